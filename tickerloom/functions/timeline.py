@@ -5,8 +5,9 @@ calendar bounds every window partition (some 25,000 rows for a century of tradin
 or skewed the table is. All expressions of one timeline share one shuffle and one sort.
 """
 
+import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -66,43 +67,58 @@ class Timeline:
         value = F.col(returns)
         return F.when(value.isNotNull(), self.so_far(F.product(1 + value)))
 
-    def trailing(self, aggregate: Column, value: str, rows: int) -> Column:
-        """An aggregate of ``value`` over the last ``rows`` rows; null unless all have a value."""
-        frame = self.window.rowsBetween(1 - rows, 0)
-        return F.when(F.count(value).over(frame) == rows, aggregate.over(frame))
+    def trailing(self, aggregate: Callable[[Column], Column], value: str, rows: int) -> Column:
+        """An aggregate of the last few values; null unless all ``rows`` of them are present.
 
-    def trailing_mean(self, value: str, rows: int) -> Column:
-        """The mean of the last ``rows`` values; null unless all are present."""
-        blocks = _blocks(rows)
-        sums = {size: self.trailing(F.sum(value), value, size) for size in set(blocks.values())}
-        return _total(self.previous(sums[size], lag) for lag, size in blocks.items()) / rows
+        A missing value enters as NaN, which spoils the result and saves counting the frame.
+        """
+        spoilable = F.coalesce(value, F.lit(math.nan))
+        result = aggregate(spoilable).over(self.window.rowsBetween(1 - rows, 0))
+        return F.when(F.row_number().over(self.window) >= rows, F.nanvl(result, F.lit(None)))
+
+    def with_trailing_means(
+        self, series: DataFrame, value: str, lengths: Mapping[str, int]
+    ) -> DataFrame:
+        """Add, under each name, the mean of that many last values; null unless all are present."""
+        frames = {name: _blocks(rows) for name, rows in lengths.items()}
+        sizes = sorted({size for blocks in frames.values() for size in blocks.values()})
+        sums = {f"_sum_{size}": self.trailing(F.sum, value, size) for size in sizes}
+        means = {
+            name: _total(self.previous(f"_sum_{size}", lag) for lag, size in blocks.items())
+            / lengths[name]
+            for name, blocks in frames.items()
+        }
+        return series.withColumns(sums).withColumns(means).drop(*sums)
 
     def with_trailing_moments(self, series: DataFrame, value: str, rows: int) -> DataFrame:
-        """Add the ``mean`` and sample ``deviation`` of the last ``rows`` values.
+        """Add the ``mean`` and sample ``deviation`` of the last ``rows`` values, if all are present.
 
         The spread within blocks and the spread between them are added up separately, so a
         constant series has no deviation even when its level is high.
         """
         blocks = _blocks(rows)
-        moments = {
-            size: F.struct(
-                self.trailing(F.avg(value), value, size).alias("mean"),
-                F.var_pop(value).over(self.window.rowsBetween(1 - size, 0)).alias("variance"),
-            )
+        kinds = {"mean": F.avg, "variance": F.var_pop}
+        newest = {
+            f"_{kind}_of_{size}": self.trailing(aggregate, value, size)
+            for kind, aggregate in kinds.items()
             for size in set(blocks.values())
         }
-        lagged = {f"_block_{lag}": self.previous(moments[n], lag) for lag, n in blocks.items()}
-        parts = [(F.col(name), size) for name, size in zip(lagged, blocks.values())]
-        mean = _total(block["mean"] * size for block, size in parts) / rows
+        lagged = {
+            f"_{kind}_at_{lag}": self.previous(f"_{kind}_of_{size}", lag)
+            for kind in kinds
+            for lag, size in blocks.items()
+        }
+        total = _total(F.col(f"_mean_at_{lag}") * size for lag, size in blocks.items())
         squares = _total(
-            (block["variance"] + (block["mean"] - F.col("mean")) ** 2) * size
-            for block, size in parts
+            (F.col(f"_variance_at_{lag}") + (F.col(f"_mean_at_{lag}") - F.col("mean")) ** 2) * size
+            for lag, size in blocks.items()
         )
         return (
-            series.withColumns(lagged)
-            .withColumn("mean", mean)
+            series.withColumns(newest)
+            .withColumns(lagged)
+            .withColumn("mean", total / rows)
             .withColumn("deviation", F.sqrt(squares / (rows - 1)))
-            .drop(*lagged)
+            .drop(*newest, *lagged)
         )
 
 

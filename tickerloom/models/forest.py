@@ -3,24 +3,33 @@
 One forest per ticker and fold means millions of fits on about a thousand rows each, which is far
 too little work for an MLlib job. As in MLlib, splits are chosen from histograms of binned
 features, and all trees grow together, a level at a time.
+
+Within a level, the nodes of all trees are numbered together. If a level has ``n`` nodes, the
+children of its node ``i`` are the nodes ``i`` (left) and ``i + n`` (right) of the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 BINS = 64
 
-# Tickers share their cuts, so a task keeps the random draws of this many training sizes.
-REMEMBERED_DRAWS = 128
+# With a weak signal the best splits tend to cut off a few extreme rows, so the quantiles between
+# the bins crowd together towards both ends.
+_STEPS = np.arange(1, BINS)
+BIN_QUANTILES = _STEPS**2 / (_STEPS**2 + _STEPS[::-1] ** 2)
+
+# Tickers share their cuts, so a task keeps its random draws for up to this many rows times trees.
+REMEMBERED_DRAWS = 32_000_000
 
 
 class ForestModel(NamedTuple):
-    """Complete binary trees, as arrays by node and tree. Node ``i`` has ``2i + 1`` and ``2i + 2``.
+    """The splits of all levels one after another, and the leaves of the last.
 
     A node that doesn't split has an infinite threshold, and passes all rows to the left.
     """
@@ -31,13 +40,21 @@ class ForestModel(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """For each row, the mean over all trees of its leaf's share of label 1."""
-        n_leaves, n_trees = self.up_shares.shape
-        row, tree = np.ogrid[: len(features), :n_trees]
-        node = np.zeros((len(features), n_trees), np.intp)
-        for _ in range(n_leaves.bit_length() - 1):
-            value = features[row, self.split_features[node, tree]]
-            node = 2 * node + 1 + (value > self.thresholds[node, tree])
-        return self.up_shares[node - (n_leaves - 1), tree].mean(axis=1)
+        n_trees = n_nodes = len(self.up_shares) - len(self.thresholds)
+        row, node = np.arange(len(features))[:, None], np.arange(n_trees)
+        while n_nodes < len(self.up_shares):
+            split = node + (n_nodes - n_trees)
+            goes_right = features[row, self.split_features[split]] > self.thresholds[split]
+            node, n_nodes = node + n_nodes * goes_right, 2 * n_nodes
+        return self.up_shares[node].mean(axis=1)
+
+
+class _Draws(NamedTuple):
+    """Per tree, its sampled ``rows`` and their ``copies``; per level, the features ``offered``."""
+
+    rows: np.ndarray
+    copies: np.ndarray
+    offered: list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,115 +82,122 @@ class Forest:
         self, features: np.ndarray, labels: np.ndarray, cuts: Sequence[int]
     ) -> list[ForestModel]:
         """One forest for each of the rising ``cuts``, trained on that many leading rows."""
+        _keep_freed_memory()
         columns = np.ascontiguousarray(features[: cuts[-1]].T)
         order = np.argsort(columns, axis=1)
+        ordered = np.take_along_axis(columns, order, axis=1)
         labels = labels[: cuts[-1]].astype(np.uint8)
         forests = []
         for cut in cuts:
-            edges, bins = _binned(columns, order[order < cut].reshape(-1, cut))
-            forests.append(_grow(edges, bins, labels[:cut], *self._draw(*bins.shape)))
+            trains = order < cut
+            edges, bins = _binned(ordered[trains].reshape(-1, cut), order[trains].reshape(-1, cut))
+            forests.append(_grow(edges, 2 * bins + labels[:cut], self._draws_for(*bins.shape)))
         return forests
 
-    def _draw(self, n_features: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """How often each tree samples each row, and the features offered to each node."""
+    def _draws_for(self, n_features: int, n_rows: int) -> _Draws:
         if (n_features, n_rows) not in self._draws:
-            if len(self._draws) >= REMEMBERED_DRAWS:
+            if self.num_trees * sum(rows for _, rows in self._draws) > REMEMBERED_DRAWS:
                 self._draws.clear()
-            random = np.random.default_rng([self.seed, n_rows])
-            picks = random.integers(n_rows, size=(self.num_trees, n_rows))
-            picks += n_rows * np.arange(self.num_trees)[:, None]
-            copies = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
-            lots = random.random((n_features, 2**self.max_depth - 1, self.num_trees))
-            offered = lots.argsort(axis=0)[: self.features_per_split]
-            self._draws[n_features, n_rows] = copies.astype(np.uint8), offered
+            self._draws[n_features, n_rows] = self._draw(n_features, n_rows)
         return self._draws[n_features, n_rows]
 
+    def _draw(self, n_features: int, n_rows: int) -> _Draws:
+        random = np.random.default_rng([self.seed, n_rows])
+        picks = random.integers(n_rows, size=(self.num_trees, n_rows))
+        picks += n_rows * np.arange(self.num_trees)[:, None]
+        copies = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
+        largest_sample = np.count_nonzero(copies, axis=1).max()
+        rows = np.argsort(copies == 0, axis=1, kind="stable")[:, :largest_sample]
+        lots = [random.random((n_features, self.num_trees << n)) for n in range(self.max_depth)]
+        return _Draws(
+            rows.astype(np.min_scalar_type(n_rows)),
+            np.take_along_axis(copies, rows, axis=1).astype(np.uint8),
+            [level.argsort(axis=0)[: self.features_per_split] for level in lots],
+        )
+
+
+def _keep_freed_memory() -> None:
+    """Free one large block, after which the C allocator stops returning small ones to the system.
+
+    Otherwise about a third of the time goes into page faults on short-lived arrays.
+    """
+    np.empty(30 << 20, np.uint8)
 
-def _binned(columns: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature, the upper edge of each bin and the bin of each training row.
 
-    ``order`` lists the training rows by rising value. With a weak signal the best splits tend to
-    cut off a few extreme rows, so the bins narrow to single rows towards both ends.
-    """
-    n_features, n_rows = order.shape
-    values = np.take_along_axis(columns, order, axis=1)
-    steps = np.arange(1, BINS)
-    quantiles = steps**2 / (steps**2 + steps[::-1] ** 2)
-    above = np.minimum(steps + np.rint(quantiles * max(n_rows - BINS, 0)).astype(int), n_rows - 1)
+def _binned(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each feature's sorted values and their rows: the bins' upper edges, and each row's bin."""
+    n_features, n_rows = values.shape
+    ranks = _STEPS + np.rint(BIN_QUANTILES * max(n_rows - BINS, 0)).astype(int)
+    above = np.minimum(ranks, n_rows - 1)
     edges = np.full((n_features, BINS), np.inf)
     edges[:, :-1] = values[:, above - 1] / 2 + values[:, above] / 2
-    bins = np.empty(order.shape, np.uint8)
+    bins = np.empty(values.shape, np.uint8)
     for feature in range(n_features):
-        bins[feature, order[feature]] = edges[feature].searchsorted(values[feature])
+        bins[feature][rows[feature]] = edges[feature].searchsorted(values[feature])
     return edges, bins
 
 
-def _grow(
-    edges: np.ndarray, bins: np.ndarray, labels: np.ndarray, copies: np.ndarray, offered: np.ndarray
-) -> ForestModel:
-    """Grow all trees. ``copies`` is by tree and row, ``offered`` by candidate, node and tree."""
-    n_trees = len(copies)
-    weights = copies.ravel().astype(float)
-    codes = bins + BINS * labels
-    node = np.zeros(copies.shape, np.uint8)
+def _grow(edges: np.ndarray, codes: np.ndarray, draws: _Draws) -> ForestModel:
+    """Grow all trees. ``codes`` is, by feature and row, twice the bin plus the label."""
+    n_trees, n_sampled = draws.rows.shape
+    tree = np.arange(n_trees)
+    sampled = codes.take(draws.rows, axis=1, mode="clip")
+    weights = draws.copies.ravel().astype(float)
+
+    # By node of a tree, tree and sampled row: 1 if the row is in that node.
+    inside = np.ones((1, n_trees, n_sampled), np.uint8)
+    # By tree and sampled row: where the histogram of the row's node begins.
+    cell_type = np.min_scalar_type(2 * BINS * draws.offered[-1].shape[1])
+    first_cell = (2 * BINS * tree[:, None]).astype(cell_type)
+
     split_features, thresholds = [], []
-    for level in range(offered.shape[1].bit_length()):
-        width = 2**level
-        candidates = offered[:, width - 1 : 2 * width - 1]
-        inside = (node == np.arange(width, dtype=np.uint8)[:, None, None]).view(np.uint8)
-
-        n_cells = width * n_trees * 2 * BINS
-        index_type = np.min_scalar_type(n_cells)
-        tree = np.arange(n_trees, dtype=index_type)[:, None]
-        first_cell = (node.astype(index_type) * n_trees + tree) * (2 * BINS)
-        counts = np.empty((len(candidates), n_cells), np.float32)
-        for histogram, feature in zip(counts, candidates):
-            cell = first_cell + _at_own_node(codes[feature], inside)
-            histogram[:] = np.bincount(cell.ravel(), weights, n_cells)
-
-        choice, last_left_bin, up_shares = _best_splits(counts.reshape(len(counts), -1, 2, BINS))
-        feature = np.choose(choice.reshape(width, n_trees), candidates)
-        last_left_bin = last_left_bin.reshape(width, n_trees).astype(np.uint8)
+    for offered in draws.offered:
+        n_nodes = offered.shape[1]
+        counts = np.empty((len(offered), n_nodes * 2 * BINS), np.int32)
+        for histogram, feature in zip(counts, offered):
+            code = sampled[feature.reshape(-1, n_trees), tree]
+            code *= inside
+            cell = first_cell + reduce(np.add, code)
+            histogram[:] = np.bincount(cell.ravel(), weights, len(histogram))
+
+        winner, last_left_bin, up_shares = _best_splits(counts.reshape(-1, BINS, 2), n_nodes)
+        feature = offered.take(winner)
         split_features.append(feature)
         thresholds.append(edges[feature, last_left_bin])
-        if 2 * width < offered.shape[1]:
-            goes_right = bins[feature] > last_left_bin[:, :, None]
-            node = 2 * node + _at_own_node(goes_right.view(np.uint8), inside)
-
-    leaves = up_shares.reshape(2, -1, n_trees).swapaxes(0, 1).reshape(-1, n_trees)
-    return ForestModel(np.concatenate(split_features), np.concatenate(thresholds), leaves)
-
-
-def _at_own_node(by_node: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """From values by node, tree and row, keep that of the node in which the row is."""
-    return by_node[0] if len(by_node) == 1 else (by_node * inside).sum(axis=0, dtype=np.uint8)
+        if offered is not draws.offered[-1]:
+            last_left_code = (2 * last_left_bin + 1).astype(np.uint8).reshape(-1, n_trees, 1)
+            is_above = sampled[feature.reshape(-1, n_trees), tree] > last_left_code
+            right = inside & is_above.view(np.uint8)
+            first_cell = first_cell + reduce(np.add, right) * cell_type.type(n_nodes * 2 * BINS)
+            inside = np.concatenate([inside ^ right, right])
+    return ForestModel(np.concatenate(split_features), np.concatenate(thresholds), up_shares)
 
 
-def _best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts by candidate, node, label and bin, each node's split with the best Gini gain.
+def _best_splits(counts: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From counts by offer, bin and label, each node's split with the greatest Gini gain.
 
-    Returns the winning candidate, the last bin that goes left, and the share of label 1 on the
-    left and on the right.
+    Returns the winning offer, the last bin that goes left, and each child's share of label 1.
     """
-    running = counts.reshape(-1, BINS) @ np.triu(np.ones((BINS, BINS), np.float32))
-    down, up = np.moveaxis(running.reshape(counts.shape), 2, 0)
-    left = down + up
-    n_rows, n_up = left[..., -1:], up[..., -1:]
-    balance = left * (n_rows - left)
-    gain = (up * n_rows - left * n_up) ** 2 / np.maximum(balance, 1) - (balance == 0)
-
-    node = np.arange(counts.shape[1])
-    best_bin = gain.argmax(axis=2)
-    choice = np.take_along_axis(gain, best_bin[..., None], axis=2)[..., 0].argmax(axis=0)
-    first_bin = best_bin[choice, node]
-    left, up = left[choice, node], up[choice, node]
-    n_left, up_left = left[node, first_bin].astype(float), up[node, first_bin].astype(float)
-    sizes = np.stack([n_left, left[:, -1] - n_left])
-    up_shares = np.stack([up_left, up[:, -1] - up_left]) / np.maximum(sizes, 1)
+    # Seen as one 64-bit number, a bin's two counts are accumulated in a single pass.
+    running = counts.view(np.int64).cumsum(axis=1).view(np.int32)
+    up = running[:, :, 1].T.astype(np.float32, order="C")
+    left = running[:, :, 0].T.astype(np.float32, order="C")
+    left += up
+    gain = up * left[-1]
+    gain -= left * up[-1]
+    gain *= gain
+    gain /= (left[-1] - left) * left + np.finfo(np.float32).tiny
+
+    node = np.arange(n_nodes)
+    winner = gain.max(axis=0).reshape(-1, n_nodes).argmax(axis=0) * n_nodes + node
+    first_bin = gain.T[winner].argmax(axis=1)
+    n_left, up_left = left[first_bin, winner], up[first_bin, winner]
+    n_rows, n_up = left[-1, winner], up[-1, winner]
+    splits = gain[first_bin, winner] > 0
 
     # Bins that are empty in this node are shared out between the two sides.
-    last_left_bin = first_bin + ((left == left[node, first_bin, None]).sum(axis=1) - node % 2) // 2
-    stays_whole = (sizes == 0).any(axis=0)
-    last_left_bin[stays_whole] = BINS - 1
-    up_shares[:, stays_whole] = up_shares[:, stays_whole].sum(axis=0)
-    return choice, last_left_bin, up_shares
+    n_equal = (left.take(winner, axis=1) == n_left).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    last_left_bin = np.where(splits, first_bin + (n_equal - node % 2) // 2, BINS - 1)
+    child_rows = np.where(splits, [n_left, n_rows - n_left], n_rows)
+    child_up = np.where(splits, [up_left, n_up - up_left], n_up)
+    return winner, last_left_bin, (child_up / np.maximum(child_rows, 1, dtype=float)).ravel()

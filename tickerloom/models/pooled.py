@@ -6,8 +6,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +28,6 @@ from tickerloom.sources.schemas import BAR_KEY
 
 FOREST_BINS = 128
 
-# Tells MLlib that there are two classes, even if the training rows show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def train_logistic(features: DataFrame, learner: Logistic = Logistic()) -> LogisticModel | None:
     """One logistic model of all these rows, or ``None`` if there are none."""
@@ -101,35 +98,34 @@ def quarterly_walk_forward(
 
 def train_forest(
     features: DataFrame, learner: Forest = Forest()
-) -> RandomForestClassificationModel | None:
+) -> RandomForestRegressionModel | None:
     """One MLlib forest of all these rows, or ``None`` if there are none.
 
+    It is grown as a regression on the label. The variance of zeros and ones is half their Gini
+    impurity, so the splits are the same, and a leaf's mean is its share of label 1. MLlib's
+    classifier would merge neighbouring leaves with the same majority and blur those shares.
     Trees only compare values, so the features need no scaling.
     """
     n_rows = features.count()
     if not n_rows:
         return None
-    rows = in_fixed_order(features, n_rows, *BAR_KEY).select(
-        _feature_vector(), F.col("label").alias("label", metadata=_TWO_CLASSES)
-    )
-    classifier = RandomForestClassifier(
+    forest = RandomForestRegressor(
         numTrees=learner.num_trees,
         maxDepth=learner.max_depth,
         featureSubsetStrategy=str(learner.features_per_split),
         maxBins=FOREST_BINS,
         seed=learner.seed,
+        predictionCol="up_probability",
     )
-    return classifier.fit(rows)
+    return forest.fit(in_fixed_order(features, n_rows, *BAR_KEY).select(_feature_vector(), "label"))
 
 
-def score_forest(rows: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+def score_forest(rows: DataFrame, model: RandomForestRegressionModel | None) -> DataFrame:
     """Add ``up_probability`` and ``rf_signal``. Without a model no row can be scored."""
     if model is None:
         scored = rows.limit(0).withColumn("up_probability", F.lit(None).cast("double"))
     else:
-        votes = model.transform(rows.select("*", _feature_vector()))
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = votes.select(*rows.columns, probability.alias("up_probability"))
+        scored = model.transform(rows.select("*", _feature_vector())).drop("features")
     return scored.withColumn("rf_signal", signal_from("up_probability"))
 
 
@@ -176,7 +172,7 @@ def _fit_growing_sets(
         *FEATURES, "label", "known_from"
     )
     means = training.where(F.col("known_from") <= periods[0]).agg(*map(F.avg, FEATURES)).head()
-    if None in means:
+    if means[0] is None:
         return []
     origin = np.array(means)
 

@@ -45,12 +45,13 @@ def with_benchmark_verdicts(
     if found is None:
         raise MissingBenchmarkError(benchmark)
     benchmark_return, benchmark_sharpe = (F.lit(figure).cast("double") for figure in found)
+    is_other = F.col("ticker") != benchmark
     return metrics.withColumns(
         {
             "benchmark_return": benchmark_return,
             "benchmark_sharpe": benchmark_sharpe,
-            "beats_return": exceeds("total_return", benchmark_return),
-            "beats_sharpe": exceeds("sharpe_ratio", benchmark_sharpe),
+            "beats_return": is_other & exceeds("total_return", benchmark_return),
+            "beats_sharpe": is_other & exceeds("sharpe_ratio", benchmark_sharpe),
         }
     )
 

@@ -34,7 +34,7 @@ def with_indicators(returns: DataFrame) -> DataFrame:
             "ma200_ratio": F.try_divide(moving_average(200), close),
             "momentum_5": BY_TICKER.change(close, 5),
             "momentum_10": BY_TICKER.change(close, 10),
-            "volatility_10": BY_TICKER.trailing(F.stddev_samp("daily_return"), "daily_return", 10),
+            "volatility_10": BY_TICKER.trailing(F.stddev_samp, "daily_return", 10),
             "volume_change": BY_TICKER.change("volume"),
             "label": (BY_TICKER.following(close) > close).cast("int"),
             "label_date": BY_TICKER.following("trade_date"),

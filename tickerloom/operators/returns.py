@@ -40,9 +40,9 @@ def with_drawdown(returns: DataFrame, timeline: Timeline = BY_TICKER) -> DataFra
 
 def with_moving_averages(bars: DataFrame, *lengths: int) -> DataFrame:
     """Add the mean close over each length, unless an earlier step has already added it."""
-    missing = [rows for rows in lengths if _average_name(rows) not in bars.columns]
-    means = {_average_name(rows): BY_TICKER.trailing_mean("close_price", rows) for rows in missing}
-    return bars.withColumns(means) if means else bars
+    names = {_average_name(rows): rows for rows in lengths}
+    missing = {name: rows for name, rows in names.items() if name not in bars.columns}
+    return BY_TICKER.with_trailing_means(bars, "close_price", missing) if missing else bars
 
 
 def moving_average(rows: int) -> Column:

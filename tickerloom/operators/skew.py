@@ -43,8 +43,10 @@ def fan_out(
     """
     blocked = with_blocks(members, [key], spread_by, block_rows).drop("n_blocks")
     copies = series.join(blocked.select(key, "block").distinct(), key)
-    spread = copies.repartition(task_count(members.sparkSession), key, "block")
-    return spread.join(blocked, [key, "block"]).drop("block")
+    # Both sides are spread, so the work is shared whichever of them Spark chooses to stream.
+    tasks = task_count(members.sparkSession)
+    copies, blocked = (side.repartition(tasks, key, "block") for side in (copies, blocked))
+    return copies.join(blocked, [key, "block"]).drop("block")
 
 
 def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int) -> DataFrame:

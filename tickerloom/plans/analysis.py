@@ -21,7 +21,6 @@ from tickerloom.operators.benchmark import (
 )
 from tickerloom.operators.features import build_features
 from tickerloom.operators.freshness import FreshnessRule, price_freshness
-from tickerloom.operators.metrics import METRICS, performance_metrics
 from tickerloom.operators.report import REPORT_COLUMNS, report_text, reportable
 from tickerloom.operators.strategies import strategy_results, strategy_summary
 from tickerloom.plans import refresh, snapshots
@@ -133,8 +132,8 @@ class AnalysisRun:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """The metrics of the watched tickers and of the benchmark."""
-        return self.folder.table("metrics", lambda: performance_metrics(self.bars))
+        """All figures that need no model, for the watched tickers and the benchmark."""
+        return self.folder.table("metrics", lambda: strategy_summary(self.bars))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -192,12 +191,9 @@ class AnalysisRun:
         )
 
     def _summarise(self) -> DataFrame:
-        bars = self.bars
-        if self.lists.where(F.col("ticker") == self.benchmark).isEmpty():
-            bars = bars.where(F.col("ticker") != self.benchmark)
-        calls = self.schedule and walk_forward(build_features(bars), schedule=self.schedule)
-        return (
-            with_benchmark_verdicts(self.metrics, self.benchmark)
-            .join(strategy_summary(bars, calls).drop(*METRICS), "ticker")
-            .select(*REPORT_COLUMNS, "model_days")
-        )
+        figures = self.metrics
+        if self.schedule:
+            calls = walk_forward(build_features(self.bars), schedule=self.schedule)
+            figures = strategy_summary(self.bars, calls)
+        compared = with_benchmark_verdicts(figures, self.benchmark, self.metrics)
+        return watchlists.only_watched(self.lists, compared).select(*REPORT_COLUMNS, "model_days")

@@ -9,6 +9,7 @@ from tickerloom.queries import sql_parts as sql
 from tickerloom.queries.common import BENCHMARK, NOW, TODAY, store_copy
 from tickerloom.sources import export_files
 from tickerloom.sources.feed import DEFAULT_PERIOD, period_bars
+from tickerloom.sources.store import HISTORY_TABLES
 from tickerloom.sources.tables import read_table
 
 
@@ -78,7 +79,7 @@ LEFT JOIN prices USING (ticker) GROUP BY ticker"""
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and null counts of a store that was set up, loaded with the history and set up again."""
-    store = store_copy(spark, data_dir, "prices", "metric_snapshots", "backtest_results")
+    store = store_copy(spark, data_dir, *HISTORY_TABLES)
     return store.create().profile()
 
 
@@ -89,7 +90,7 @@ SELECT '{table}' AS table_name, column_name,
        n_rows, n_rows - n_values AS n_nulls
 FROM (SELECT count(*) AS n_rows, count(COLUMNS(*)) FROM {table})
 UNPIVOT (n_values FOR column_name IN (COLUMNS(* EXCLUDE n_rows)))"""
-    for table in ("prices", "metric_snapshots", "backtest_results")
+    for table in HISTORY_TABLES
 )
 
 

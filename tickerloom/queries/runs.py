@@ -11,6 +11,7 @@ from tickerloom.plans.analysis import AnalysisRun, run_analysis
 from tickerloom.plans.evaluation import evaluate_models
 from tickerloom.queries import sql_parts as sql
 from tickerloom.queries.common import BENCHMARK, NOW, TODAY, store_copy
+from tickerloom.sources.store import HISTORY_TABLES
 from tickerloom.sources.tables import read_table
 
 _WITH_RUN = f"""
@@ -25,7 +26,7 @@ def _todays_run(spark: SparkSession, data_dir: str) -> Callable[..., AnalysisRun
     """``run_analysis``, bound to the input tables, a copy of the store and a new output folder."""
     return partial(
         run_analysis,
-        store_copy(spark, data_dir, "prices", "metric_snapshots", "backtest_results"),
+        store_copy(spark, data_dir, *HISTORY_TABLES),
         read_table(spark, data_dir, "price_feed"),
         read_table(spark, data_dir, "watchlists"),
         scratch_folder(spark, "analysis"),

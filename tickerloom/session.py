@@ -1,7 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression takes longer than a small job runs.
+PLANNING_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Streams keep each ticker's history as state, which belongs on disk rather than on the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -11,10 +16,13 @@ STREAM_SETTINGS = {
 }
 
 
-def build_session(name: str = "tickerloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Whatever was passed to ``spark-submit`` beats the defaults."""
-    spark = SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session, or a new one. The cluster's own choice of state store is respected."""
+    builder = SparkSession.builder.appName("tickerloom")
+    builder = builder.config(map={**PLANNING_SETTINGS, **(settings or {})})
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for key, value in STREAM_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
+        if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark

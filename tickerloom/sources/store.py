@@ -32,6 +32,8 @@ BACKTEST_RESULTS = TableSpec(
 )
 REJECTED_DELIVERIES = TableSpec("rejected_deliveries", INPUT_SCHEMAS["price_feed"], ("feed_id",))
 
+HISTORY_TABLES = (PRICES.name, METRIC_SNAPSHOTS.name, BACKTEST_RESULTS.name)
+
 
 class Store:
     """The three stored tables below ``folder``, and the feed rows that were set aside.
@@ -46,26 +48,26 @@ class Store:
         self.metric_snapshots = KeyedTable(spark, folder, METRIC_SNAPSHOTS)
         self.backtest_results = KeyedTable(spark, folder, BACKTEST_RESULTS)
         self.rejected_deliveries = KeyedTable(spark, folder, REJECTED_DELIVERIES)
-        self._tables = {
+        self.tables = {
             table.spec.name: table
             for table in (self.prices, self.metric_snapshots, self.backtest_results)
         }
 
     def create(self) -> Store:
         """Declare whichever tables are absent. Safe to call at the start of every job."""
-        for table in self._tables.values():
+        for table in self.tables.values():
             table.create()
         return self
 
     def load(self, **history: DataFrame) -> Store:
         """Upsert existing history, given by table name."""
-        loads = (partial(self._tables[name].upsert, rows) for name, rows in history.items())
+        loads = (partial(self.tables[name].upsert, rows) for name, rows in history.items())
         in_parallel(self.spark, *loads)
         return self
 
     def profile(self) -> DataFrame:
         """One row per stored column, with its table's row count and its own count of nulls."""
-        prices, metrics, results = map(_profile, self._tables.values())
+        prices, metrics, results = map(_profile, self.tables.values())
         return prices.unionByName(metrics).unionByName(results)
 
 
