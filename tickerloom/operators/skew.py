@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.cluster import task_count
@@ -28,8 +28,7 @@ def with_blocks(
     rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int
 ) -> DataFrame:
     """Hash each group into ``n_blocks`` blocks of about ``block_rows`` rows, adding ``block``."""
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    sized = lookup(rows, sizes, group, spread_by)
+    sized = lookup(rows, _block_counts(rows, group, block_rows), group, spread_by)
     return sized.withColumn("block", F.pmod(F.xxhash64(spread_by, F.lit("block")), "n_blocks"))
 
 
@@ -42,7 +41,8 @@ def fan_out(
     handling. Its members are cut into blocks, and its series is copied once per block.
     """
     blocked = with_blocks(members, [key], spread_by, block_rows).drop("n_blocks")
-    copies = series.join(blocked.select(key, "block").distinct(), key)
+    counted = series.join(_block_counts(members, [key], block_rows), key)
+    copies = counted.withColumn("block", _each_block()).drop("n_blocks")
     # Both sides are spread, so the work is shared whichever of them Spark chooses to stream.
     tasks = task_count(members.sparkSession)
     copies, blocked = (side.repartition(tasks, key, "block") for side in (copies, blocked))
@@ -56,11 +56,18 @@ def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows
     block if both are the same. A small group is a single tile, and no tile is larger than two
     blocks however large its group is.
     """
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     ends = (F.least("block", "_partner"), F.greatest("block", "_partner"))
     return (
         with_blocks(rows, group, spread_by, block_rows)
-        .withColumn("_partner", partner)
+        .withColumn("_partner", _each_block())
         .withColumns(dict(zip(TILE, ends)))
         .drop("_partner", "n_blocks")
     )
+
+
+def _block_counts(rows: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
+    return rows.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+
+
+def _each_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
