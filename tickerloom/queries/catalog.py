@@ -1,7 +1,8 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,24 @@ from tickerloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (runs, prices, performance, crossover, features, models, strategies, run_history, watchlists)
+TOPICS = (
+    runs,
+    prices,
+    performance,
+    crossover,
+    features,
+    models,
+    strategies,
+    run_history,
+    watchlists,
+)
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function that a query module defines, by its name."""
+def all_queries(topics: Iterable[ModuleType] = TOPICS) -> dict[str, Query]:
+    """Every public function that the query modules define, by its name."""
     return {
         name: function
-        for topic in _TOPICS
+        for topic in topics
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
