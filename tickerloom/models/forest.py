@@ -1,32 +1,22 @@
 """Small random forests, grown inside a task.
 
 One forest per ticker and fold means millions of fits on about a thousand rows each, which is far
-too little work for an MLlib job. As in MLlib, splits are chosen from histograms of binned
-features, and all trees grow together, a level at a time.
+too little work for an MLlib job. The method is MLlib's all the same: a Poisson bootstrap, splits
+chosen from histograms of binned features, and all trees growing together, a level at a time.
 
 Within a level, the nodes of all trees are numbered together. If a level has ``n`` nodes, the
 children of its node ``i`` are the nodes ``i`` (left) and ``i + n`` (right) of the next.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
+from itertools import combinations, pairwise
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 BINS = 64
 
-# With a weak signal the best splits tend to cut off a few extreme rows, so the quantiles between
-# the bins crowd together towards both ends.
-_STEPS = np.arange(1, BINS)
-BIN_QUANTILES = _STEPS**2 / (_STEPS**2 + _STEPS[::-1] ** 2)
-
-# Tickers share their cuts, so a task keeps its random draws for up to this many rows times trees.
-REMEMBERED_DRAWS = 32_000_000
-
 
 class ForestModel(NamedTuple):
     """The splits of all levels one after another, and the leaves of the last.
@@ -49,30 +39,32 @@ class ForestModel(NamedTuple):
         return self.up_shares[node].mean(axis=1)
 
 
-class _Draws(NamedTuple):
-    """Per tree, its sampled ``rows`` and their ``copies``; per level, the features ``offered``."""
+class _Sample(NamedTuple):
+    """The bootstrap samples of all trees, in row order: ``tree`` holds ``copies`` of ``row``."""
 
-    rows: np.ndarray
+    row: np.ndarray
+    tree: np.ndarray
     copies: np.ndarray
-    offered: list[np.ndarray]
+
+    def before(self, cut: int) -> "_Sample":
+        end = self.row.searchsorted(cut)
+        return _Sample(self.row[:end], self.tree[:end], self.copies[:end])
 
 
 @dataclass(frozen=True)
 class Forest:
     """The learner for one ticker's folds: bootstrap samples and Gini splits.
 
-    The random draws depend only on ``seed`` and the number of training rows, so a fold gets the
-    same forest in whichever task it runs.
+    A row's random draws depend only on ``seed`` and its position, so a fold gets the same forest
+    in whichever task it runs and whichever other folds run with it.
     """
 
     num_trees: int = 100
     max_depth: int = 3
     features_per_split: int = 2
     seed: int = 42
-    _draws: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     model_type: ClassVar[type] = ForestModel
-    folds_per_task: ClassVar[int] = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= 8:
@@ -82,122 +74,107 @@ class Forest:
         self, features: np.ndarray, labels: np.ndarray, cuts: Sequence[int]
     ) -> list[ForestModel]:
         """One forest for each of the rising ``cuts``, trained on that many leading rows."""
-        _keep_freed_memory()
-        columns = np.ascontiguousarray(features[: cuts[-1]].T)
-        order = np.argsort(columns, axis=1)
-        ordered = np.take_along_axis(columns, order, axis=1)
-        labels = labels[: cuts[-1]].astype(np.uint8)
-        forests = []
-        for cut in cuts:
-            trains = order < cut
-            edges, bins = _binned(ordered[trains].reshape(-1, cut), order[trains].reshape(-1, cut))
-            forests.append(_grow(edges, 2 * bins + labels[:cut], self._draws_for(*bins.shape)))
-        return forests
-
-    def _draws_for(self, n_features: int, n_rows: int) -> _Draws:
-        if (n_features, n_rows) not in self._draws:
-            if self.num_trees * sum(rows for _, rows in self._draws) > REMEMBERED_DRAWS:
-                self._draws.clear()
-            self._draws[n_features, n_rows] = self._draw(n_features, n_rows)
-        return self._draws[n_features, n_rows]
-
-    def _draw(self, n_features: int, n_rows: int) -> _Draws:
-        random = np.random.default_rng([self.seed, n_rows])
-        picks = random.integers(n_rows, size=(self.num_trees, n_rows))
-        picks += n_rows * np.arange(self.num_trees)[:, None]
-        copies = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
-        largest_sample = np.count_nonzero(copies, axis=1).max()
-        rows = np.argsort(copies == 0, axis=1, kind="stable")[:, :largest_sample]
-        lots = [random.random((n_features, self.num_trees << n)) for n in range(self.max_depth)]
-        return _Draws(
-            rows.astype(np.min_scalar_type(n_rows)),
-            np.take_along_axis(copies, rows, axis=1).astype(np.uint8),
-            [level.argsort(axis=0)[: self.features_per_split] for level in lots],
-        )
-
-
-def _keep_freed_memory() -> None:
-    """Free one large block, after which the C allocator stops returning small ones to the system.
-
-    Otherwise about a third of the time goes into page faults on short-lived arrays.
-    """
-    np.empty(30 << 20, np.uint8)
-
-
-def _binned(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From each feature's sorted values and their rows: the bins' upper edges, and each row's bin."""
-    n_features, n_rows = values.shape
-    ranks = _STEPS + np.rint(BIN_QUANTILES * max(n_rows - BINS, 0)).astype(int)
-    above = np.minimum(ranks, n_rows - 1)
-    edges = np.full((n_features, BINS), np.inf)
-    edges[:, :-1] = values[:, above - 1] / 2 + values[:, above] / 2
-    bins = np.empty(values.shape, np.uint8)
-    for feature in range(n_features):
-        bins[feature][rows[feature]] = edges[feature].searchsorted(values[feature])
-    return edges, bins
-
-
-def _grow(edges: np.ndarray, codes: np.ndarray, draws: _Draws) -> ForestModel:
-    """Grow all trees. ``codes`` is, by feature and row, twice the bin plus the label."""
-    n_trees, n_sampled = draws.rows.shape
-    tree = np.arange(n_trees)
-    sampled = codes.take(draws.rows, axis=1, mode="clip")
-    weights = draws.copies.ravel().astype(float)
-
-    # By node of a tree, tree and sampled row: 1 if the row is in that node.
-    inside = np.ones((1, n_trees, n_sampled), np.uint8)
-    # By tree and sampled row: where the histogram of the row's node begins.
-    cell_type = np.min_scalar_type(2 * BINS * draws.offered[-1].shape[1])
-    first_cell = (2 * BINS * tree[:, None]).astype(cell_type)
-
+        random = np.random.default_rng(self.seed)
+        offers = self._draw_offers(random, n_features=features.shape[1])
+        sample = self._draw_sample(random, n_rows=cuts[-1])
+        labels = labels[: cuts[-1]].astype(int)
+        return [_grow(features[:cut], labels[:cut], sample.before(cut), offers) for cut in cuts]
+
+    def _draw_offers(self, random: np.random.Generator, n_features: int) -> list[np.ndarray]:
+        """For each level, the features among which its nodes may choose, by offer and node.
+
+        Every fold uses the same draws, so a lucky feature would be favoured everywhere. The
+        possible choices are therefore dealt out at random but equally often.
+        """
+        choices = list(combinations(range(n_features), self.features_per_split))
+        level_sizes = (self.num_trees * 2**level for level in range(self.max_depth))
+        return [
+            random.permutation(choices)[random.permutation(size) % len(choices)].T
+            for size in level_sizes
+        ]
+
+    def _draw_sample(self, random: np.random.Generator, n_rows: int) -> _Sample:
+        copies = random.poisson(1, n_rows * self.num_trees)
+        drawn = np.flatnonzero(copies)
+        return _Sample(*np.divmod(drawn, self.num_trees), copies[drawn].astype(np.float32))
+
+
+def _grow(
+    features: np.ndarray, labels: np.ndarray, sample: _Sample, offers: list[np.ndarray]
+) -> ForestModel:
+    edges, bins = _binned(features)
+    node = sample.tree
     split_features, thresholds = [], []
-    for offered in draws.offered:
+    for offered in offers:
         n_nodes = offered.shape[1]
-        counts = np.empty((len(offered), n_nodes * 2 * BINS), np.int32)
-        for histogram, feature in zip(counts, offered):
-            code = sampled[feature.reshape(-1, n_trees), tree]
-            code *= inside
-            cell = first_cell + reduce(np.add, code)
-            histogram[:] = np.bincount(cell.ravel(), weights, len(histogram))
-
-        winner, last_left_bin, up_shares = _best_splits(counts.reshape(-1, BINS, 2), n_nodes)
-        feature = offered.take(winner)
+        counts = _histograms(bins, labels, sample, node, offered)
+        offer, last_left_bin, children = _best_splits(counts)
+        feature = offered[offer, np.arange(n_nodes)]
         split_features.append(feature)
         thresholds.append(edges[feature, last_left_bin])
-        if offered is not draws.offered[-1]:
-            last_left_code = (2 * last_left_bin + 1).astype(np.uint8).reshape(-1, n_trees, 1)
-            is_above = sampled[feature.reshape(-1, n_trees), tree] > last_left_code
-            right = inside & is_above.view(np.uint8)
-            first_cell = first_cell + reduce(np.add, right) * cell_type.type(n_nodes * 2 * BINS)
-            inside = np.concatenate([inside ^ right, right])
+        if len(thresholds) < len(offers):
+            goes_right = _of_node_feature(bins, feature, node, sample) > last_left_bin.take(node)
+            node = node + n_nodes * goes_right
+
+    # With very few rows a tree's sample can be empty. Such a tree answers with the overall share.
+    n_down, n_up = children.astype(float)
+    up_shares = np.where(n_down + n_up > 0, n_up / np.maximum(n_down + n_up, 1), labels.mean())
     return ForestModel(np.concatenate(split_features), np.concatenate(thresholds), up_shares)
 
 
-def _best_splits(counts: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts by offer, bin and label, each node's split with the greatest Gini gain.
+def _binned(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By feature, the upper edges of its bins and the bin of each row.
 
-    Returns the winning offer, the last bin that goes left, and each child's share of label 1.
+    With a weak signal the best splits tend to cut off a few extreme rows, so the bins get narrower
+    towards both ends, down to a single row.
     """
-    # Seen as one 64-bit number, a bin's two counts are accumulated in a single pass.
-    running = counts.view(np.int64).cumsum(axis=1).view(np.int32)
-    up = running[:, :, 1].T.astype(np.float32, order="C")
-    left = running[:, :, 0].T.astype(np.float32, order="C")
-    left += up
-    gain = up * left[-1]
-    gain -= left * up[-1]
-    gain *= gain
-    gain /= (left[-1] - left) * left + np.finfo(np.float32).tiny
+    n_rows, n_features = features.shape
+    steps = np.arange(1, BINS)
+    quantiles = steps**2 / (steps**2 + steps[::-1] ** 2)
+    ranks = steps + np.rint(quantiles * max(n_rows - BINS, 0)).astype(int)
+    above = np.minimum(ranks, n_rows - 1)
+    ordered = np.sort(features.T)
+    edges = np.full((n_features, BINS), np.inf)
+    edges[:, :-1] = ordered[:, above - 1] / 2 + ordered[:, above] / 2
+    return edges, np.stack(list(map(np.searchsorted, edges, features.T)))
+
+
+def _of_node_feature(
+    table: np.ndarray, feature: np.ndarray, node: np.ndarray, sample: _Sample
+) -> np.ndarray:
+    """``table[feature[node], sample.row]``, made fast by a flat index and no bounds checks."""
+    index = (feature * table.shape[1]).take(node, mode="wrap")
+    index += sample.row
+    return table.take(index, mode="wrap")
 
+
+def _histograms(
+    bins: np.ndarray, labels: np.ndarray, sample: _Sample, node: np.ndarray, offered: np.ndarray
+) -> np.ndarray:
+    """The number of sampled rows by bin, label, offer and node."""
+    counts = np.zeros((BINS, 2, *offered.shape), np.float32)
+    first_cell = (2 * bins + labels) * offered.size
+    for offer, feature in enumerate(offered):
+        cell = _of_node_feature(first_cell + offer * len(feature), feature, node, sample) + node
+        np.add.at(counts.ravel(), cell, sample.copies)
+    return counts
+
+
+def _best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's split with the greatest Gini gain. ``counts`` is accumulated in place.
+
+    Returns the winning offer, the last bin that goes left, and the children's rows by label.
+    """
+    for so_far, following in pairwise(counts):
+        following += so_far
+    up_left = counts[:, 1].copy()
+    n_left = counts[:, 0] + up_left
+    n_up, n_rows = up_left[-1], n_left[-1]
+    gain = (up_left * n_rows - n_left * n_up) ** 2 / np.maximum(n_left * (n_rows - n_left), 1)
+
+    n_offers, n_nodes = n_rows.shape
     node = np.arange(n_nodes)
-    winner = gain.max(axis=0).reshape(-1, n_nodes).argmax(axis=0) * n_nodes + node
-    first_bin = gain.T[winner].argmax(axis=1)
-    n_left, up_left = left[first_bin, winner], up[first_bin, winner]
-    n_rows, n_up = left[-1, winner], up[-1, winner]
-    splits = gain[first_bin, winner] > 0
-
-    # Bins that are empty in this node are shared out between the two sides.
-    n_equal = (left.take(winner, axis=1) == n_left).view(np.uint8).sum(axis=0, dtype=np.uint8)
-    last_left_bin = np.where(splits, first_bin + (n_equal - node % 2) // 2, BINS - 1)
-    child_rows = np.where(splits, [n_left, n_rows - n_left], n_rows)
-    child_up = np.where(splits, [up_left, n_up - up_left], n_up)
-    return winner, last_left_bin, (child_up / np.maximum(child_rows, 1, dtype=float)).ravel()
+    last_left_bin, offer = np.divmod(gain.reshape(-1, n_nodes).argmax(axis=0), n_offers)
+    last_left_bin[gain[last_left_bin, offer, node] == 0] = BINS - 1
+    left, whole = counts[last_left_bin, :, offer, node].T, counts[-1, :, 0]
+    return offer, last_left_bin, np.hstack([left, whole - left])

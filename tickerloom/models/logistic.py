@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ FINAL_STEP = 1e-5
 # Feature values are limited to a size whose squares can still be summed.
 LARGEST_VALUE = 1e100
 
+# A task fits this many folds at a time, which keeps its arrays of rows by folds small.
+FOLDS_AT_ONCE = 32
+
 
 class LogisticModel(NamedTuple):
     """A fitted model with its scaling. Training on one class gives an infinite intercept."""
@@ -48,7 +52,6 @@ class Logistic:
     penalty: float = 1.0
 
     model_type: ClassVar[type] = LogisticModel
-    folds_per_task: ClassVar[int] = 128
 
     def fit(
         self, features: np.ndarray, labels: np.ndarray, cuts: Sequence[int]
@@ -56,11 +59,13 @@ class Logistic:
         """One model for each of the rising ``cuts``, trained on that many leading rows."""
         origin = features[: cuts[0]].mean(axis=0)
         design = design_matrix(features[: cuts[-1]], origin)
-        labels = labels[: cuts[-1]]
-        trains = np.arange(cuts[-1])[:, None] < np.asarray(cuts)
-        return fit_together(
-            lambda trial: loss_sums(design, labels, trains, trial), origin, len(cuts), self.penalty
-        )
+        models = []
+        for start in range(0, len(cuts), FOLDS_AT_ONCE):
+            sizes = np.asarray(cuts[start : start + FOLDS_AT_ONCE])
+            trains = np.arange(sizes[-1])[:, None] < sizes
+            sums_at = partial(loss_sums, design[: sizes[-1]], labels[: sizes[-1]], trains)
+            models += fit_together(sums_at, origin, len(sizes), self.penalty)
+        return models
 
 
 def design_matrix(features: np.ndarray, origin: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from tickerloom.models.logistic import (
     fit_together,
     loss_sums,
 )
-from tickerloom.models.walk_forward import feature_matrix, signal_from
+from tickerloom.models.walk_forward import feature_matrix, from_lists, signal_from, to_lists
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row
 from tickerloom.sources.locations import Location
 from tickerloom.sources.schemas import BAR_KEY
@@ -38,8 +38,8 @@ def train_logistic(features: DataFrame, learner: Logistic = Logistic()) -> Logis
 
 def save_logistic(spark: SparkSession, model: LogisticModel | None, path: str) -> None:
     """Write a model and its scaling to a new JSON file. ``None`` is saved as well."""
-    parts = model and {name: np.asarray(part).tolist() for name, part in model._asdict().items()}
-    Location(spark, path).write_text(json.dumps({"features": FEATURES, "model": parts}, indent=2))
+    saved = {"features": FEATURES, "model": model and to_lists(model)}
+    Location(spark, path).write_text(json.dumps(saved, indent=2))
 
 
 def load_logistic(spark: SparkSession, path: str) -> LogisticModel | None:
@@ -47,16 +47,14 @@ def load_logistic(spark: SparkSession, path: str) -> LogisticModel | None:
     saved = json.loads(Location(spark, path).read_text())
     if tuple(saved["features"]) != FEATURES:
         raise ValueError(f"{path} was trained on other features: {saved['features']}")
-    parts = saved["model"]
-    return parts and LogisticModel(**{name: np.asarray(part) for name, part in parts.items()})
+    return saved["model"] and from_lists(LogisticModel, saved["model"])
 
 
 def score_logistic(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
     """Add ``up_probability`` and ``lr_signal``. Without a model no row can be scored."""
     if model is None:
         return _with_logistic_call(rows.limit(0), F.lit(None).cast("double"))
-    parts = (np.asarray(part).tolist() for part in model)
-    return _with_logistic_call(rows, _logit(*parts))
+    return _with_logistic_call(rows, _logit(**to_lists(model)))
 
 
 def quarterly_walk_forward(

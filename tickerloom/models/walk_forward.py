@@ -1,6 +1,7 @@
 """Fitting a model for every ticker and fold in one Spark job."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,55 +12,57 @@ from pyspark.sql.types import StructField, StructType
 from tickerloom.cluster import task_count
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.models.folds import Schedule, with_folds
-from tickerloom.models.forest import Forest
-from tickerloom.models.logistic import Logistic
+from tickerloom.models.forest import Forest, ForestModel
+from tickerloom.models.logistic import Logistic, LogisticModel
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row, is_forecast_row
 from tickerloom.sources.schemas import BAR_KEY, DATE, DOUBLE, INT, STRING, schema
 
 Learners = Mapping[str, Logistic | Forest]
+Model = TypeVar("Model", LogisticModel, ForestModel)
 
 LOGISTIC: Learners = {"lr": Logistic()}
 FOREST: Learners = {"rf": Forest()}
 BOTH_MODELS: Learners = {**LOGISTIC, **FOREST}
 
+# Folds are fitted together if their cuts lie in the same stretch of this many rows, some 8 years.
+BATCH_ROWS = 2000
+
 
 def signal_from(probability: str) -> Column:
     """1 if a rise is more likely than not, else 0."""
     return (F.col(probability) > 0.5).cast("int")
 
 
+def to_lists(model: Model) -> dict[str, Any]:
+    """The parts of a fitted model as plain numbers and lists, ready for JSON."""
+    return {name: np.asarray(part).tolist() for name, part in model._asdict().items()}
+
+
+def from_lists(model_type: type[Model], parts: Mapping[str, Any]) -> Model:
+    """The model that :func:`to_lists` took apart."""
+    return model_type(**{name: np.asarray(part) for name, part in parts.items()})
+
+
 def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The six features of Arrow rows, by row and feature."""
     return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
-def fold_batches(rows: DataFrame, series: Sequence[str], folds_per_task: int) -> GroupedData:
+def fold_batches(rows: DataFrame, series: Sequence[str]) -> GroupedData:
     """Deal out the folds of each series in batches, each grouped with the rows that it needs.
 
     The work for a series grows with the square of its length. Batches spread a long history over
-    many tasks, while its rows are copied only once per batch rather than once per fold. Outside
-    its own batch, a row is there for training only and has no ``cut``.
+    several tasks, while its rows are copied only once per batch rather than once per fold. Outside
+    its own batch, a row is there for training only and has no ``cut``. A series without any fold
+    is left out.
     """
-    timeline = Timeline(*series)
-    opens_fold = F.isnotnull("cut") & ~F.col("cut").eqNullSafe(timeline.previous("cut"))
-
-    def batch_of(folds_opened: Column) -> Column:
-        return F.floor((folds_opened - 1) / folds_per_task).cast("int")
-
-    own_batch, last_batch = F.col("own_batch"), F.col("last_batch")
+    own_batch = F.floor(F.col("cut") / BATCH_ROWS)
     return (
-        rows.withColumn("opens_fold", opens_fold)
-        .withColumns(
-            {
-                "own_batch": batch_of(timeline.so_far(F.count_if("opens_fold"))),
-                "last_batch": batch_of(timeline.overall(F.count_if("opens_fold"))),
-            }
-        )
-        .where(last_batch >= 0)
-        .withColumn("batch", F.explode(F.sequence(F.greatest(own_batch, F.lit(0)), last_batch)))
-        .withColumn("cut", F.when(F.col("batch") == own_batch, F.col("cut")))
-        .select(*rows.columns, "batch")
-        .repartition(task_count(rows.sparkSession), *series, "batch")
+        rows.withColumn("batches", Timeline(*series).overall(F.collect_set(own_batch)))
+        .select(*rows.columns, F.explode("batches").alias("batch"))
+        .where(F.isnull("cut") | (own_batch <= F.col("batch")))
+        .withColumn("cut", F.when(own_batch == F.col("batch"), F.col("cut")))
+        .repartition(task_count(rows.sparkSession, waves=4), *series, "batch")
         .groupBy(*series, "batch")
     )
 
@@ -76,7 +79,7 @@ def score_folds(
     kept = [StructField(x.name, x.dataType) for x in rows.schema if x.name not in FEATURES]
     added = [StructField(f"{name}_probability", DOUBLE) for name in learners]
     return (
-        fold_batches(rows, series, min(learner.folds_per_task for learner in learners.values()))
+        fold_batches(rows, series)
         .applyInArrow(lambda batch: _score_batch(batch, learners), StructType(kept + added))
         .withColumns({f"{name}_signal": signal_from(f"{name}_probability") for name in learners})
     )
@@ -127,8 +130,7 @@ def fold_coefficients(
 ) -> DataFrame:
     """Each fold's intercept and weights on the scaled features; null if it saw only one class."""
     weights = dict.fromkeys(("intercept", *FEATURES), DOUBLE)
-    batches = fold_batches(with_folds(features, schedule), ["ticker"], learner.folds_per_task)
-    return batches.applyInArrow(
+    return fold_batches(with_folds(features, schedule), ["ticker"]).applyInArrow(
         lambda batch: _describe_batch(batch, learner),
         schema(ticker=STRING, cut=INT, train_end=DATE, **weights),
     )
