@@ -1,5 +1,6 @@
 """Returns, metrics and benchmark comparisons on cases that can be checked by hand."""
 
+import statistics
 from datetime import date
 from math import inf, nan
 
@@ -98,6 +99,13 @@ def test_block_frames_equal_plain_rolling_windows(spark, rows):
     np.testing.assert_allclose(actual["deviation"], windows.apply(pd.Series.std), rtol=1e-9)
 
 
+def test_a_short_deviation_equals_a_plain_rolling_one(spark):
+    closes = random_walk(60, 1) + [1e9 + 0.1] * 15 + [None] + random_walk(20, 2, start=1e-6)
+    series = BY_TICKER.with_short_deviation(prices(spark, A=closes), "close_price", 10, "spread")
+    expected = pd.Series(closes, dtype=float).rolling(10).apply(statistics.stdev)
+    np.testing.assert_allclose(np.array(column(series, "spread"), float), expected, rtol=1e-12)
+
+
 @pytest.mark.parametrize(
     "operator", [drawdown_series, metrics.rolling_metrics, crossover_backtest, technical_indicators]
 )

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows
+from tickerloom.operators.freshness import price_freshness
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.returns import price_history
+from tickerloom.plans import refresh
 from tickerloom.queries.catalog import all_queries
-from tickerloom.queries.common import store_copy
+from tickerloom.queries.common import NOW, TODAY, store_copy
 from tickerloom.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -68,7 +71,7 @@ def test_metrics_read_three_columns_and_push_their_filter(large, small_dir, plan
 
 def test_the_feed_is_reduced_before_its_first_shuffle(large, small_dir, plan_of):
     plan = plan_of(QUERIES["read_prices"](large, small_dir))
-    assert "partial_max_by" in plan[plan.rindex("Exchange") :]
+    assert re.search(r"WindowGroupLimit .* 1, Partial", plan[plan.rindex("Exchange") :])
 
 
 def test_the_yearly_ranking_is_cut_before_its_shuffle(large, small_dir, plan_of):
@@ -81,3 +84,37 @@ def test_merging_stored_batches_shares_the_shuffle_of_the_analysis(large, small_
     stored.upsert(read_table(large, small_dir, "prices"))
     assert plan_of(performance_metrics(stored.read())).count("Exchange") == 1
     assert "EqualTo(ticker,BENCH)" in plan_of(price_history(stored.read(), tickers=["BENCH"]))
+
+
+def test_a_compacted_store_is_analysed_without_shuffling_it(large, small_dir, plan_of):
+    store, prices = store_copy(large, small_dir, "prices"), read_table(large, small_dir, "prices")
+    store.prices.compact()
+    assert "Exchange" not in plan_of(performance_metrics(store.prices.read()))
+    one_ticker = price_history(store.prices.read(), tickers=["BENCH"])
+    assert "SelectedBucketsCount: 1 out of" in plan_of(one_ticker)
+
+    store.prices.upsert(prices.where("trade_date >= '2025-06-01'"))
+    metrics = performance_metrics(store.prices.read())
+    assert re.findall("Exchange|Bucketed: true", plan_of(metrics)) == ["Bucketed: true", "Exchange"]
+    assert_same_rows(metrics, performance_metrics(prices))
+
+
+def test_a_refresh_keeps_the_buckets_of_the_store(large, sample_dir, plan_of):
+    store = store_copy(large, sample_dir, "prices")
+    store.prices.compact()
+    feed, lists = (read_table(large, sample_dir, name) for name in ("price_feed", "watchlists"))
+    served = price_history(refresh.refresh_prices(store, feed, lists, NOW))
+    assert plan_of(served).index("Bucketed: true") < plan_of(served).index("Exchange")
+    assert_same_rows(served, QUERIES["refresh_prices"](large, sample_dir))
+
+
+def test_stale_tickers_are_broadcast_only_while_they_are_few(large, small_dir, plan_of, monkeypatch):
+    feed, prices = (read_table(large, small_dir, name) for name in ("price_feed", "prices"))
+    freshness = price_freshness(feed, prices, NOW)
+    few = refresh.stale_downloads(feed, freshness, "5y", TODAY)
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_BYTES", 10)
+    many = refresh.stale_downloads(feed, freshness, "5y", TODAY)
+    assert "Broadcast" in plan_of(few)
+    assert "Broadcast" not in plan_of(many)
+    assert plan_of(many).index("Join") < plan_of(many).index("WindowGroupLimit")
+    assert_same_rows(few, many)

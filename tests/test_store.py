@@ -23,9 +23,10 @@ from tickerloom.operators.freshness import FreshnessRule, price_freshness
 from tickerloom.plans import refresh
 from tickerloom.plans.ingest import ExportLoader
 from tickerloom.sources import export_files
+from tickerloom.sources.buckets import Buckets
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import METRIC_SNAPSHOTS, PRICES, Store
-from tickerloom.sources.tables import FILE_FORMATS, read_files
+from tickerloom.sources.tables import FILE_FORMATS, read_files, read_table
 
 DAY = weekdays(3)
 
@@ -101,6 +102,44 @@ def test_a_late_old_download_never_undoes_a_newer_one(spark, store):
     assert_same_rows(store.rejected_deliveries.read(), older[-1:])
 
 
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_plain_upsert_replaces_a_streamed_bar(spark, store, compacts):
+    streamed = table(spark, "price_feed", download(bars("A", [1, 1]), LAST_DAY, first_id=1))
+    refresh.merge_feed(store, streamed, partial=True)
+    store.prices.upsert(prices(spark, A=[2]))
+    if compacts:
+        store.prices.compact()
+    assert closes(store.prices) == [1, 2]
+    late = table(spark, "price_feed", download(bars("A", [3, 3]), days_ago(1), first_id=3))
+    refresh.merge_feed(store, late, partial=True)
+    assert closes(store.prices) == [1, 3]
+
+
+def test_a_compacted_table_is_readable_after_the_catalog_has_forgotten_it(spark, store):
+    store.prices.upsert(prices(spark, A=[1, 2], B=[3]))
+    before = store.prices.read()
+    for keyed_table in store.tables.values():
+        keyed_table.compact()
+    spark.sql(f"DROP TABLE {Buckets.recorded_in(store.prices.location / 'generation=1').table}")
+    assert_same_rows(store.prices.read(), before)
+    assert store.metric_snapshots.read().isEmpty()
+
+
+def test_small_upserts_do_not_set_off_a_rewrite_of_a_large_table(spark, tmp_path, sample_dir):
+    keyed = KeyedTable(spark, str(tmp_path), PRICES, max_batches=1)
+    keyed.upsert(read_table(spark, sample_dir, "prices"))
+    keyed.upsert(prices(spark, A=[1]))
+    assert keyed.superseded_folders() == []
+    keyed.upsert(read_table(spark, sample_dir, "prices"))
+    assert len(keyed.superseded_folders()) == 1
+
+
+def test_a_bulk_load_refuses_null_keys_too(spark, store):
+    with pytest.raises(PySparkException, match="null key"):
+        store.load(prices=table(spark, "prices", bars("A", [1]) + bars(None, [2])))
+    assert store.prices.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("rows", "now", "is_fresh"),
     [

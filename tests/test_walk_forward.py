@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, bars, by_key, random_walk, table
 from tickerloom.models.folds import Schedule, history_gate, list_folds
 from tickerloom.models.forest import Forest
-from tickerloom.models.walk_forward import walk_forward
+from tickerloom.models.walk_forward import BATCH_ROWS, walk_forward
 from tickerloom.operators.features import FEATURES
 from tickerloom.operators.features import build_features as features_of
 from tickerloom.queries import models
@@ -179,6 +179,15 @@ def test_calls_do_not_depend_on_row_order_or_on_other_tickers(spark):
     )
 
 
+@pytest.mark.parametrize("every", [700, 2 * BATCH_ROWS])
+def test_a_long_history_is_scored_the_same_when_its_folds_are_dealt_out(spark, every):
+    features = features_of(table(spark, "prices", bars("A", random_walk(2 * BATCH_ROWS + 900, 4))))
+    scored = in_order(walk_forward(features, schedule=Schedule(500, every)))
+    for name, model in [("lr", brute_force.logistic), ("rf", one_forest)]:
+        chances = brute_force.walk_forward(model, in_order(features), every=every)
+        np.testing.assert_allclose(scored[f"{name}_probability"], chances, atol=1e-7)
+
+
 def test_history_needed_for_the_first_fold_and_folds_in_five_years(spark):
     volumes = [1000 + index % 7 for index in range(1255)]
     volumes[799] = 0

@@ -1,5 +1,6 @@
 """Return, risk and strategy analytics for daily price bars, from the command line."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -39,6 +40,8 @@ STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickerloom").setLevel(logging.INFO)
     options.command(build_session(), options)
 
 
@@ -84,7 +87,7 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def load(spark: SparkSession, options: Namespace) -> None:
     """Upsert existing history into one of the store's tables."""
     rows = read_files(spark, options.path, options.table, options.format)
-    Store(spark, options.store).create().load(**{options.table: rows})
+    Store(spark, options.store).create().tables[options.table].upsert(rows)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -59,15 +59,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, waves: int = 2) -> int:
     """The number of tasks for a stage whose cost doesn't show in the size of its input.
 
     Adaptive execution merges partitions by bytes, which would starve model fits and fan-outs.
-    Twice the usual number evens out the tail of such a stage. It also stops Spark from dropping
-    the repartition as a repeat of the shuffle before it.
+    Several ``waves`` of tasks even out the tail of such a stage. The number always exceeds the
+    usual one, or Spark might drop the repartition as a repeat of the shuffle before it.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return 2 * max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured + 1, waves * spark.sparkContext.defaultParallelism)
 
 
 def in_fixed_order(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:

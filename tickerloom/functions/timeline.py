@@ -5,10 +5,9 @@ calendar bounds every window partition (some 25,000 rows for a century of tradin
 or skewed the table is. All expressions of one timeline share one shuffle and one sort.
 """
 
-import math
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ class Timeline:
         self.keys = keys
         self.order = order
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The ordered window, without a frame."""
         return Window.partitionBy(*self.keys).orderBy(self.order)
@@ -67,14 +66,10 @@ class Timeline:
         value = F.col(returns)
         return F.when(value.isNotNull(), self.so_far(F.product(1 + value)))
 
-    def trailing(self, aggregate: Callable[[Column], Column], value: str, rows: int) -> Column:
-        """An aggregate of the last few values; null unless all ``rows`` of them are present.
-
-        A missing value enters as NaN, which spoils the result and saves counting the frame.
-        """
-        spoilable = F.coalesce(value, F.lit(math.nan))
-        result = aggregate(spoilable).over(self.window.rowsBetween(1 - rows, 0))
-        return F.when(F.row_number().over(self.window) >= rows, F.nanvl(result, F.lit(None)))
+    def trailing(self, aggregate: Callable[[str], Column], value: str, rows: int) -> Column:
+        """An aggregate of the last few values; null unless all ``rows`` of them are present."""
+        frame = self.window.rowsBetween(1 - rows, 0)
+        return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
     def with_trailing_means(
         self, series: DataFrame, value: str, lengths: Mapping[str, int]
@@ -90,8 +85,20 @@ class Timeline:
         }
         return series.withColumns(sums).withColumns(means).drop(*sums)
 
+    def with_short_deviation(
+        self, series: DataFrame, value: str, rows: int, name: str
+    ) -> DataFrame:
+        """Add the sample standard deviation of a handful of last values, if all are present.
+
+        Lags cost less than half of what a sliding ``stddev`` does. Values are taken relative to
+        the newest one, so that squaring them loses no precision.
+        """
+        gaps = {f"_gap_{lag}": self.previous(value, lag) - F.col(value) for lag in range(1, rows)}
+        squares = _total(F.pow(gap, 2) for gap in gaps) - _total(map(F.col, gaps)) ** 2 / rows
+        return series.withColumns(gaps).withColumn(name, F.sqrt(squares / (rows - 1))).drop(*gaps)
+
     def with_trailing_moments(self, series: DataFrame, value: str, rows: int) -> DataFrame:
-        """Add the ``mean`` and sample ``deviation`` of the last ``rows`` values, if all are present.
+        """Add the ``mean`` and sample ``deviation`` of a long frame, if all its values are present.
 
         The spread within blocks and the spread between them are added up separately, so a
         constant series has no deviation even when its level is high.

@@ -70,16 +70,16 @@ def correlation_groups(
     A group is named after its first ticker. A ticker without a strong link is a group of one.
     """
     links = watchlist_correlations(watchlists, prices, min_days, at_least)
-    roots = component_roots(links, "ticker_a", "ticker_b").withColumnRenamed("node", "ticker")
-    watched = only_watched(watchlists, usable_bars(prices).select("ticker").distinct())
-    members = watched.join(roots, "ticker", "left").select(
-        "ticker", F.coalesce("root", "ticker").alias("group_ticker")
+    followers = component_roots(links, "ticker_a", "ticker_b")
+    groups = followers.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    linked = lookup(followers, groups, ["root"], spread_by="node").unionByName(
+        groups.withColumn("node", F.col("root"))
     )
-    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(
-        (F.count("*") + 1).alias("group_size")
+    watched = only_watched(watchlists, usable_bars(prices).select("ticker").distinct())
+    return watched.join(linked, F.col("ticker") == F.col("node"), "left").select(
+        "ticker",
+        *named(group_ticker=F.coalesce("root", "ticker"), group_size=F.coalesce("size", F.lit(1))),
     )
-    sized = lookup(members, sizes, ["group_ticker"], spread_by="ticker", how="left")
-    return sized.select("ticker", "group_ticker", "group_size").fillna({"group_size": 1})
 
 
 def tile_pairs(tile: pa.Table) -> np.ndarray:

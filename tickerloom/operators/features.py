@@ -22,29 +22,44 @@ FEATURES = (
 LOOKBACK_BARS = 200
 
 
-def with_indicators(returns: DataFrame) -> DataFrame:
-    """Add the six features, and the ``label`` and ``label_date`` that the next bar gives.
+def indicator_inputs() -> list[Column]:
+    """All that the indicators need to know of a bar, so that no more is shuffled or kept."""
+    return named(
+        close_price=F.col("close_price"),
+        volume=F.col("volume"),
+        has_all_prices=F.coalesce(all_finite(*PRICE_COLUMNS), F.lit(False)),
+    )
+
+
+def with_indicators(inputs: DataFrame) -> DataFrame:
+    """Give the usable :func:`indicator_inputs` their return, features, ``label`` and its date.
 
     The label is 1 if the next close is higher, 0 if it isn't, and null on the newest bar.
     """
     close = F.col("close_price")
-    return with_moving_averages(returns, 50, 200).withColumns(
+    # Windows that read only the bars come first, which lets Spark run them all in one pass.
+    days = daily_returns(inputs).withColumns(
         {
-            "ma50_ratio": F.try_divide(moving_average(50), close),
-            "ma200_ratio": F.try_divide(moving_average(200), close),
             "momentum_5": BY_TICKER.change(close, 5),
             "momentum_10": BY_TICKER.change(close, 10),
-            "volatility_10": BY_TICKER.trailing(F.stddev_samp, "daily_return", 10),
             "volume_change": BY_TICKER.change("volume"),
             "label": (BY_TICKER.following(close) > close).cast("int"),
             "label_date": BY_TICKER.following("trade_date"),
         }
     )
+    days = with_moving_averages(days, 50, 200)
+    days = BY_TICKER.with_short_deviation(days, "daily_return", 10, "volatility_10")
+    return days.withColumns(
+        {
+            "ma50_ratio": F.try_divide(moving_average(50), close),
+            "ma200_ratio": F.try_divide(moving_average(200), close),
+        }
+    )
 
 
 def is_feature_row() -> Column:
     """Whether a model can learn from the bar: a label, all four prices and every feature."""
-    return F.isnotnull("label") & all_finite(*PRICE_COLUMNS, "daily_return", *FEATURES)
+    return F.isnotnull("label") & F.col("has_all_prices") & all_finite("daily_return", *FEATURES)
 
 
 def is_forecast_row() -> Column:
@@ -54,7 +69,7 @@ def is_forecast_row() -> Column:
 
 def indicator_days(prices: DataFrame) -> DataFrame:
     """Every usable bar with its return, features and label."""
-    return with_indicators(daily_returns(prices))
+    return with_indicators(prices.select(*BAR_KEY, *indicator_inputs()))
 
 
 def technical_indicators(prices: DataFrame) -> DataFrame:

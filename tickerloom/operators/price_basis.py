@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_positive
-from tickerloom.functions.timeline import Timeline
+from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators.returns import daily_returns, usable_bars
-from tickerloom.sources.feed import DELIVERY_ORDER, dated_deliveries, delivered_bars, newest_per_key
+from tickerloom.sources.feed import DELIVERY_ORDER, dated_deliveries, delivered_bars
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
+from tickerloom.sources.versions import newest_per_key
 
 # The median of this many shared days outvotes both a corrected and an unfinished bar.
 MIN_SHARED_DAYS = 5
@@ -37,17 +38,18 @@ def repair_price_basis(prices: DataFrame, feed: DataFrame) -> DataFrame:
     """
     versions = _versions(prices, feed)
     factors = _factors(_measured_links(versions), corporate_actions(feed))
+    price_factor, share_factor = F.col("basis.price_factor"), F.col("basis.share_factor")
+    volume = F.rint(F.col("volume") * share_factor).try_cast("bigint")
     repaired = (
         versions.where(F.col("vintage") == F.col("newest_vintage"))
-        .join(factors, ["ticker", "vintage"])
+        .join(factors, "ticker")
+        .withColumn("basis", F.element_at("factors", F.col("vintage")))
         .select(
             *BAR_KEY,
             "source",
-            *((F.col(name) * F.col("price_factor")).alias(name) for name in PRICE_COLUMNS),
-            F.when(F.col("share_factor") == 1, F.col("volume"))
-            .otherwise(F.rint(F.col("volume") * F.col("share_factor")).try_cast("bigint"))
-            .alias("volume"),
-            "price_factor",
+            *((F.col(name) * price_factor).alias(name) for name in PRICE_COLUMNS),
+            F.when(share_factor == 1, F.col("volume")).otherwise(volume).alias("volume"),
+            price_factor,
         )
     )
     return daily_returns(repaired)
@@ -76,23 +78,29 @@ def _vintage(day: Column, source: str) -> Column:
 
 
 def _versions(prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """One bar per day and vintage, beside the vintage and close of that day's newest bar."""
+    """One bar per day and vintage, beside the vintage and close of that day's newest bar.
+
+    Once repeats within a vintage are gone, the calendar bounds a ticker's rows. They are then
+    shuffled by ticker, which serves every later step.
+    """
     fetched = usable_bars(delivered_bars(feed)).withColumn(
         "vintage", _vintage(F.col("fetched_at").cast("date"), "provider")
     )
-    downloads = newest_per_key(fetched, (*BAR_KEY, "vintage"), DELIVERY_ORDER).select(
-        *BAR_COLUMNS, "vintage", F.lit("provider").alias("source")
-    )
-    last_saved = F.max("trade_date").over(Window.partitionBy("ticker"))
-    stored = usable_bars(prices).select(
-        *BAR_COLUMNS, *named(vintage=_vintage(last_saved, "store"), source=F.lit("store"))
-    )
+    downloads = newest_per_key(fetched, (*BAR_KEY, "vintage"), DELIVERY_ORDER)
+    is_stored = F.isnull("vintage")
+    last_saved = BY_TICKER.overall(F.max(F.when(is_stored, F.col("trade_date"))))
     day = Window.partitionBy(*BAR_KEY)
-    return stored.unionByName(downloads).withColumns(
-        {
-            "newest_vintage": F.max("vintage").over(day),
-            "newest_close": F.max_by("close_price", "vintage").over(day),
-        }
+    return (
+        downloads.select(*BAR_COLUMNS, "vintage")
+        .unionByName(usable_bars(prices).select(*BAR_COLUMNS), allowMissingColumns=True)
+        .withColumn("source", F.when(is_stored, "store").otherwise("provider"))
+        .withColumn("vintage", F.coalesce("vintage", _vintage(last_saved, "store")))
+        .withColumns(
+            {
+                "newest_vintage": F.max("vintage").over(day),
+                "newest_close": F.max_by("close_price", "vintage").over(day),
+            }
+        )
     )
 
 
@@ -107,8 +115,12 @@ def _measured_links(versions: DataFrame) -> DataFrame:
         & is_positive("newest_close")
     )
     ratio = F.when(comparable, F.try_divide("newest_close", "close_price"))
-    overlaps = versions.groupBy("ticker", "vintage", F.col("newest_vintage").alias("target")).agg(
-        *named(n_days=F.count(ratio), ratio=F.median(ratio))
+    # Most ratios are exactly 1, so counting equal ones first leaves little for the median to sort.
+    overlaps = (
+        versions.groupBy("ticker", "vintage", *named(target=F.col("newest_vintage"), ratio=ratio))
+        .agg(F.count(ratio).alias("n_days"))
+        .groupBy("ticker", "vintage", "target")
+        .agg(*named(n_days=F.sum("n_days"), ratio=F.percentile("ratio", 0.5, F.col("n_days"))))
     )
     link = F.when(F.col("n_days") >= MIN_SHARED_DAYS, F.struct("n_days", "target", "ratio"))
     best = overlaps.groupBy("ticker", "vintage").agg(F.max(link).alias("link"))
@@ -116,7 +128,7 @@ def _measured_links(versions: DataFrame) -> DataFrame:
 
 
 def _factors(measured: DataFrame, actions: DataFrame) -> DataFrame:
-    """The ``price_factor`` and ``share_factor`` from each vintage to its ticker's newest."""
+    """Per ticker, a map of ``factors`` that lead from each vintage to the newest."""
     events = actions.select(
         "ticker", _vintage(F.col("trade_date"), "event").alias("vintage"), "split", "payout"
     )
@@ -140,7 +152,7 @@ def _factors(measured: DataFrame, actions: DataFrame) -> DataFrame:
             }
         )
     )
-    return _follow_links(links).select("ticker", "vintage", "price_factor", _share_factor())
+    return _follow_links(links)
 
 
 def _follow_links(links: DataFrame) -> DataFrame:
@@ -153,20 +165,21 @@ def _follow_links(links: DataFrame) -> DataFrame:
         factor = F.coalesce(link["ratio"] * F.try_element_at(known, link["target"]), F.lit(1.0))
         return F.map_concat(known, F.create_map(link["vintage"], factor))
 
+    def describe(link: Column, factor: Column) -> Column:
+        return F.struct(*named(price_factor=factor, share_factor=_share_factor(link, factor)))
+
     link = F.struct("vintage", "target", "ratio", "later_splits", "later_payouts")
     chains = links.groupBy("ticker").agg(F.sort_array(F.collect_list(link), False).alias("links"))
-    factors = F.aggregate("links", F.create_map().cast("map<int,double>"), resolve)
-    resolved = chains.withColumn("price_factor", F.map_values(factors))
-    rows = resolved.select("ticker", F.inline(F.arrays_zip("links", "price_factor")))
-    return rows.select("ticker", "links.*", "price_factor")
+    resolved = F.aggregate("links", F.create_map().cast("map<int,double>"), resolve)
+    factors = F.zip_with("links", F.map_values(resolved), describe)
+    return chains.select("ticker", F.map_from_arrays("links.vintage", factors).alias("factors"))
 
 
-def _share_factor() -> Column:
+def _share_factor(link: Column, price_factor: Column) -> Column:
     """The growth in the number of shares: the part of the price factor that payouts leave open."""
-    implied, announced = F.try_divide("later_payouts", "price_factor"), F.col("later_splits")
+    implied, announced = F.try_divide(link["later_payouts"], price_factor), link["later_splits"]
     return (
         F.when(F.abs(F.try_divide(implied, announced) - 1) < SPLIT_TOLERANCE, announced)
         .when(F.abs(implied - 1) < SPLIT_TOLERANCE, 1.0)
         .otherwise(implied)
-        .alias("share_factor")
     )

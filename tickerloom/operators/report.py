@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import flag_text, number_text, share_text
 from tickerloom.operators.benchmark import return_and_sharpe, with_benchmark_verdicts
 from tickerloom.operators.metrics import METRICS
+from tickerloom.operators.signals import MODEL_FIGURES
 from tickerloom.operators.strategies import strategy_summary
 from tickerloom.sources.feed import DEFAULT_PERIOD
 
@@ -19,11 +20,7 @@ REPORT_COLUMNS = (
     "crossover_exposure",
     "n_days",
     "window_start",
-    "lr_multiple",
-    "rf_multiple",
-    "lr_exposure",
-    "rf_exposure",
-    "base_rate",
+    *MODEL_FIGURES,
 )
 
 # The wording of the report: the label of each figure, and the line that heads the backtest.

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import multiple, named
 from tickerloom.functions.timeline import BY_TICKER
-from tickerloom.operators.features import indicator_days, is_feature_row
+from tickerloom.operators.features import indicator_inputs, is_feature_row, with_indicators
 from tickerloom.operators.returns import usable_bars
-from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY
+from tickerloom.sources.schemas import BAR_KEY
 
 # Each model's column prefix and strategy name.
 MODELS = {"lr": "logistic_regression", "rf": "random_forest"}
 SIGNALS = tuple(f"{model}_signal" for model in MODELS)
+MODEL_FIGURES = ("lr_multiple", "rf_multiple", "lr_exposure", "rf_exposure", "base_rate")
 
 
 def days_with_calls(prices: DataFrame, calls: DataFrame) -> DataFrame:
@@ -31,12 +32,12 @@ def days_with_calls(prices: DataFrame, calls: DataFrame) -> DataFrame:
     same_day = BY_TICKER.window.rangeBetween(Window.currentRow, Window.currentRow)
     matched = (
         usable_bars(prices)
-        .select(*BAR_COLUMNS)
+        .select(*BAR_KEY, *indicator_inputs())
         .unionByName(decisions, allowMissingColumns=True)
         .withColumns({name: F.max(name).over(same_day) for name in SIGNALS})
     )
     usable = is_feature_row()
-    return indicator_days(matched).withColumns(
+    return with_indicators(matched).withColumns(
         {name: F.when(usable, F.col(name)) for name in SIGNALS}
     )
 
@@ -80,7 +81,7 @@ def follow_signals(scored: DataFrame) -> DataFrame:
 
 
 def model_columns() -> dict[str, Column]:
-    """Multiples, exposures and the share of up days, over rows of :func:`with_model_returns`."""
+    """The ``MODEL_FIGURES`` as aggregates over the rows of :func:`with_model_returns`."""
     return {
         **{f"{model}_multiple": multiple(f"{model}_return") for model in MODELS},
         **{f"{model}_exposure": F.avg(f"{model}_signal") for model in MODELS},

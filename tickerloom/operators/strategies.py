@@ -14,11 +14,11 @@ from tickerloom.functions import aggregates
 from tickerloom.functions.aggregates import multiple, multiple_or_one, named
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators import crossover
-from tickerloom.operators.metrics import metric_columns
+from tickerloom.operators.metrics import METRICS, metric_columns
 from tickerloom.operators.returns import daily_returns, has_started, with_drawdown
 from tickerloom.operators.signals import (
+    MODEL_FIGURES,
     MODELS,
-    SIGNALS,
     days_with_calls,
     is_scored,
     model_columns,
@@ -32,14 +32,9 @@ CROSSOVER = "ma_crossover"
 BY_STRATEGY = Timeline("ticker", "strategy_name")
 
 
-def strategy_days(prices: DataFrame, calls: DataFrame | None) -> DataFrame:
+def strategy_days(prices: DataFrame, calls: DataFrame) -> DataFrame:
     """Every usable bar with the signal, holding and return of each strategy."""
-    if calls is None:
-        unscored = dict.fromkeys(("label", *SIGNALS), F.lit(None).cast("int"))
-        days = daily_returns(prices).withColumns(unscored)
-    else:
-        days = days_with_calls(prices, calls)
-    return with_model_returns(crossover.with_crossover(days))
+    return with_model_returns(crossover.with_crossover(days_with_calls(prices, calls)))
 
 
 def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataFrame:
@@ -49,17 +44,36 @@ def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataF
     Its figures are null for a ticker that is still warming up, and the models' figures for a
     ticker without a scored bar.
     """
-    first_scored = BY_TICKER.overall(F.min(F.when(is_scored(), F.col("trade_date"))))
-    rule = crossover.summary_columns(crossover.is_warmed_up() & has_started())
+    in_window = crossover.is_warmed_up()
+    if calls is None:
+        days = crossover.with_crossover(daily_returns(prices))
+        models = dict.fromkeys(MODEL_FIGURES, F.lit(None).cast("double"))
+        models["model_days"] = F.lit(None).cast("bigint")
+    else:
+        first_scored = BY_TICKER.overall(F.min(F.when(is_scored(), F.col("trade_date"))))
+        days = strategy_days(prices, calls).withColumn("start_date", first_scored)
+        models = model_columns() | {"model_days": F.nullifzero(F.count_if(is_scored())) - 1}
+        in_window &= has_started()
+    rule = crossover.summary_columns(in_window)
     rule["n_days"] = F.nullifzero(rule["n_days"])
-    figures = named(
-        **metric_columns(),
-        **rule,
-        **model_columns(),
-        model_days=F.nullifzero(F.count_if(is_scored())) - 1,
+    return with_drawdown(days).groupBy("ticker").agg(*named(**metric_columns(), **rule, **models))
+
+
+def with_model_summary(summary: DataFrame, prices: DataFrame, models: DataFrame) -> DataFrame:
+    """Complete a :func:`strategy_summary` without calls from ``signals.summarize_signals``.
+
+    Models that are trained here come with their returns and labels, so their calls needn't be
+    matched to the bars again. Only the rule is measured anew, from each ticker's first scored bar.
+    """
+    starts = models.select("ticker", F.col("window_start").alias("start_date"))
+    rule = crossover.crossover_summary(prices, starts)
+    figures = models.select("ticker", *MODEL_FIGURES, F.col("n_days").alias("model_days"))
+    return (
+        summary.select("ticker", *METRICS)
+        .join(rule, "ticker", "left")
+        .join(figures, "ticker", "left")
+        .select(*summary.columns)
     )
-    days = strategy_days(prices, calls).withColumn("start_date", first_scored)
-    return with_drawdown(days).groupBy("ticker").agg(*figures)
 
 
 def strategy_results(summary: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,8 @@ from tickerloom.operators.benchmark import (
 from tickerloom.operators.features import build_features
 from tickerloom.operators.freshness import FreshnessRule, price_freshness
 from tickerloom.operators.report import REPORT_COLUMNS, report_text, reportable
-from tickerloom.operators.strategies import strategy_results, strategy_summary
+from tickerloom.operators.signals import summarize_signals
+from tickerloom.operators.strategies import strategy_results, strategy_summary, with_model_summary
 from tickerloom.plans import refresh, snapshots
 from tickerloom.plans.progress import RunFolder
 from tickerloom.sources.feed import DEFAULT_PERIOD
@@ -82,8 +83,8 @@ def run_analysis(
         freshness_rule=freshness_rule,
     )
     steps = (run.store_prices, run.store_metrics, run.store_results, run.publish)
-    for step in steps[: STAGES.index(stop_after) + 1]:
-        step()
+    for stage, step in zip(STAGES[: STAGES.index(stop_after) + 1], steps):
+        run.folder.once(stage, step)
     return run
 
 
@@ -106,6 +107,11 @@ class AnalysisRun:
     schedule: Schedule | None
     freshness_rule: FreshnessRule
 
+    @property
+    def run_date(self) -> date:
+        """The day under which the run's figures are stored."""
+        return self.run_at.date()
+
     @cached_property
     def freshness(self) -> DataFrame:
         """What the store held of each needed ticker when the run first started."""
@@ -120,21 +126,26 @@ class AnalysisRun:
     @cached_property
     def downloads(self) -> DataFrame:
         """The provider's bars of the tickers that weren't fresh."""
-        end = self.run_at.date()
         return self.folder.table(
-            "downloads", lambda: refresh.stale_downloads(self.feed, self.freshness, self.period, end)
+            "downloads",
+            lambda: refresh.stale_downloads(self.feed, self.freshness, self.period, self.run_date),
         )
 
     @cached_property
     def bars(self) -> DataFrame:
         """The bars that the run analyses."""
-        return refresh.served_bars(self.store.prices.read(), self.downloads, self.freshness)
+        return refresh.served_bars(self.store, self.downloads, self.freshness)
 
     @cached_property
     def metrics(self) -> DataFrame:
         """All figures that need no model, for the watched tickers and the benchmark."""
         return self.folder.table("metrics", lambda: strategy_summary(self.bars))
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """The walk-forward results per ticker, which are most of a run's cost."""
+        return self.folder.table("models", self._evaluate_models)
+
     @cached_property
     def summary(self) -> DataFrame:
         """Metrics, benchmark verdicts and strategy figures of every watched ticker with a bar."""
@@ -144,21 +155,16 @@ class AnalysisRun:
         """Save the downloads, once it is clear that there is a benchmark to compare with."""
         if benchmark_bars(self.bars, self.benchmark).isEmpty():
             raise MissingBenchmarkError(self.benchmark)
-        self.folder.once("prices", lambda: self.store.prices.upsert(self.downloads))
+        self.store.prices.upsert(self.downloads, keys_are_distinct=True)
 
     def store_metrics(self) -> None:
         """Add the watched tickers' metrics to the history."""
         watched = watchlists.only_watched(self.lists, self.metrics)
-        self.folder.once(
-            "metrics", lambda: snapshots.snapshot_metrics(self.store, watched, self.run_at.date())
-        )
+        snapshots.snapshot_metrics(self.store, watched, self.run_date)
 
     def store_results(self) -> None:
         """Add two strategy results per ticker to the history, or four where models were scored."""
-        results = strategy_results(self.summary)
-        self.folder.once(
-            "strategies", lambda: snapshots.snapshot_results(self.store, results, self.run_at.date())
-        )
+        snapshots.snapshot_results(self.store, strategy_results(self.summary), self.run_date)
 
     def publish(self) -> None:
         """Write the report, both chart tables, and the rankings that the store now gives."""
@@ -179,7 +185,7 @@ class AnalysisRun:
 
     def stored_results(self) -> DataFrame:
         """All results that the store holds for the run date, with their tickers' snapshots."""
-        on_run_date = F.col("run_date") == self.run_at.date()
+        on_run_date = F.col("run_date") == self.run_date
         results = self.store.backtest_results.read().where(on_run_date)
         metrics = self.store.metric_snapshots.read().where(on_run_date)
         return (
@@ -190,10 +196,14 @@ class AnalysisRun:
             )
         )
 
+    def _evaluate_models(self) -> DataFrame:
+        if self.schedule is None:
+            raise ValueError("this run was started without models")
+        return summarize_signals(walk_forward(build_features(self.bars), schedule=self.schedule))
+
     def _summarise(self) -> DataFrame:
         figures = self.metrics
         if self.schedule:
-            calls = walk_forward(build_features(self.bars), schedule=self.schedule)
-            figures = strategy_summary(self.bars, calls)
+            figures = with_model_summary(figures, self.bars, self.models)
         compared = with_benchmark_verdicts(figures, self.benchmark, self.metrics)
         return watchlists.only_watched(self.lists, compared).select(*REPORT_COLUMNS, "model_days")

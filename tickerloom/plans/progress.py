@@ -1,11 +1,14 @@
 """A job's output folder, which doubles as the record of how far the job has come."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.locations import Location
 
+log = logging.getLogger(__name__)
+
 
 class RunFolder:
     """Named steps that are done once, however often the job is started.
@@ -24,11 +27,15 @@ class RunFolder:
         attempts = (self.location / name).numbered("attempt")
         return next((attempt.path for attempt in attempts if attempt.is_complete()), None)
 
-    def output(self, name: str, build: Callable[[], DataFrame], file_format: str = "parquet") -> str:
+    def output(
+        self, name: str, build: Callable[[], DataFrame], file_format: str = "parquet"
+    ) -> str:
         """Build and write an output unless that has been done, and return its path."""
         if path := self.finished(name):
+            log.info("Reusing %s", path)
             return path
         attempt = (self.location / name).next_numbered("attempt")
+        log.info("Writing %s", attempt.path)
         attempt.save(build().write.format(file_format))
         return attempt.path
 
@@ -42,6 +49,9 @@ class RunFolder:
         A crash can fall between the action and its record, so it must be safe to repeat.
         """
         record = self.location / "_done" / name
-        if not record.exists():
-            action()
-            record.write_text("")
+        if record.exists():
+            log.info("Skipping the step %r, which an earlier start finished", name)
+            return
+        action()
+        record.write_text("")
+        log.info("Finished the step %r", name)

@@ -17,6 +17,10 @@ from tickerloom.sources.feed import (
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY
 from tickerloom.sources.store import Store
 
+# A list of tickers is broadcast up to this size, counting this overhead for each of them.
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_ENTRY = 64
+
 
 def merge_feed(store: Store, feed: DataFrame, partial: bool = False) -> None:
     """Upsert the newest delivery of every bar, and set aside the rows without ticker or time.
@@ -25,11 +29,11 @@ def merge_feed(store: Store, feed: DataFrame, partial: bool = False) -> None:
     bars are stored with their download time, so that a later merge of older rows can't undo them.
     """
     bars = winning_deliveries(feed) if partial else provider_bars(feed)
-    rejects = rejected_deliveries(feed).distinct()
+    rejects = rejected_deliveries(feed).dropDuplicates(["feed_id"])
     in_parallel(
         store.spark,
-        lambda: store.prices.upsert(bars),
-        lambda: store.rejected_deliveries.upsert(rejects),
+        lambda: store.prices.upsert(bars, keys_are_distinct=True),
+        lambda: store.rejected_deliveries.upsert(rejects, keys_are_distinct=True),
     )
 
 
@@ -42,21 +46,26 @@ def with_benchmark(tickers: DataFrame, benchmark: str) -> DataFrame:
 def stale_downloads(feed: DataFrame, freshness: DataFrame, period: str, end: date) -> DataFrame:
     """The provider's bars of the period for the tickers that aren't fresh.
 
-    The feed is reduced to one row per ticker and day before it meets the list of tickers, so a
-    much-downloaded ticker can't skew that join.
+    A list of stale tickers that is small enough to broadcast filters the feed as it is scanned.
+    A longer one meets the feed only after that has been reduced to one row per ticker and day,
+    so that a much-downloaded ticker can't skew the join.
     """
-    stale = freshness.where(~F.col("is_fresh"))
-    return period_bars(feed, period, end).join(stale, "ticker", "left_semi")
+    stale = freshness.where(~F.col("is_fresh")).select("ticker")
+    (n_bytes,) = stale.agg(F.sum(F.octet_length("ticker") + BYTES_PER_ENTRY)).head()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return period_bars(feed.join(F.broadcast(stale), "ticker", "left_semi"), period, end)
+    return period_bars(feed, period, end).join(stale, "ticker")
 
 
-def served_bars(stored: DataFrame, downloads: DataFrame, freshness: DataFrame) -> DataFrame:
+def served_bars(store: Store, downloads: DataFrame, freshness: DataFrame) -> DataFrame:
     """All stored rows of the fresh tickers and the downloads of the others, with their source."""
 
     def marked(bars: DataFrame, source: str) -> DataFrame:
         return bars.select(*BAR_KEY, F.lit(source).alias("source"), *BAR_COLUMNS[len(BAR_KEY) :])
 
-    from_store = stored.join(freshness.where("is_fresh"), "ticker", "left_semi")
-    return marked(from_store, "store").unionByName(marked(downloads, "provider"))
+    cached = store.prices.read().join(freshness.where("is_fresh"), "ticker", "left_semi")
+    fetched = store.prices.aligned(downloads)
+    return marked(cached, "store").unionByName(marked(fetched, "provider"))
 
 
 def refresh_prices(
@@ -68,8 +77,8 @@ def refresh_prices(
     rule: FreshnessRule = FreshnessRule(),
 ) -> DataFrame:
     """Serve fresh tickers from the store; fetch the others from the feed, save and serve them."""
-    stored = store.prices.read()
-    freshness = checkpoint(price_freshness(tickers, stored, now, rule))
+    freshness = checkpoint(price_freshness(tickers, store.prices.read(), now, rule))
     downloads = staged(stale_downloads(feed, freshness, period, now.date()), "downloads")
-    store.prices.upsert(downloads)
-    return served_bars(stored, downloads, freshness)
+    served = served_bars(store, downloads, freshness)
+    store.prices.upsert(downloads, keys_are_distinct=True)
+    return served

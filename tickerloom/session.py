@@ -1,28 +1,33 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column expression takes longer than a small job runs.
-PLANNING_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-
-# Streams keep each ticker's history as state, which belongs on disk rather than on the heap.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+PLANNING_SETTINGS = {
+    # Recording the Python call site of every column expression takes longer than a small job runs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A file stream would otherwise look up each of a batch's files in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. The cluster's own choice of state store is respected."""
+    """The active session, or a new one."""
     builder = SparkSession.builder.appName("tickerloom")
     builder = builder.config(map={**PLANNING_SETTINGS, **(settings or {})})
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in STREAM_SETTINGS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the session hasn't chosen."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -1,7 +1,7 @@
 """The provider's export files: lines of ``ticker,time,open,high,low,close,volume``.
 
-An export is one text file, named ``<anything><file_id>.csv`` or lying alone in a folder
-``file_id=<file_id>``. Later exports have higher ids. Files are read as plain lines rather than as
+An export is one text file whose name ends in its id, such as ``export-42.csv`` or
+``file_id=42.csv.gz``. Later exports have higher ids. Files are read as plain lines rather than as
 CSV, because a rejected line has to be reported with its number and its original text.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_finite
 from tickerloom.functions.timeline import Timeline
-from tickerloom.sources.feed import newest_per_key
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
+from tickerloom.sources.versions import newest_per_key
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -76,10 +76,10 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 
 def _file_id() -> Column:
-    in_folder = F.regexp_extract("path", r"/file_id=([0-9]+)/[^/]+$", 1)
-    in_name = F.regexp_extract("path", r"([0-9]+)\.csv[^/]*$", 1)
+    # A hyphen before the number is a sign only if it follows an equals sign.
+    number = F.regexp_extract("path", r"((?:(?<==)-)?[0-9]+)\.csv[^/]*$", 1)
     unnamed = F.raise_error(F.concat(F.lit("no file id in the name of "), "path"))
-    return F.coalesce(in_folder.try_cast("bigint"), in_name.try_cast("bigint"), unnamed)
+    return F.coalesce(number.try_cast("bigint"), unnamed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

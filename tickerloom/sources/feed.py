@@ -1,6 +1,5 @@
 """From the provider's overlapping deliveries to one bar per ticker and day."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import finite
 from tickerloom.sources.periods import period_start
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
+from tickerloom.sources.versions import newest_per_key
 
 DEFAULT_PERIOD = "5y"
 
@@ -16,16 +16,6 @@ DEFAULT_PERIOD = "5y"
 DELIVERY_ORDER = ("fetched_at", "feed_id")
 
 
-def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``.
-
-    This is an aggregate, so every task reduces its own copies of a key before the shuffle.
-    """
-    values = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
-
-
 def _names_a_bar() -> Column:
     return F.col("ticker").isNotNull() & F.col("bar_time").isNotNull()
 

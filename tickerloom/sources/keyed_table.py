@@ -1,18 +1,21 @@
 """Parquet tables with a primary key and insert-or-replace writes.
 
-An upsert appends its rows as a new folder, and a read keeps the newest row of every key::
+Plain Parquet has no ``MERGE``. An upsert therefore appends its rows as a new folder, and a read
+keeps the newest row of every key::
 
     <table>/generation=0/batch=0/...    the first load
     <table>/generation=0/batch=1/...    an upsert
     <table>/generation=1/batch=0/...    both, merged by ``compact``
 
-A write therefore costs as much as its own rows, whatever the size of the table. It is invisible
-until Spark has committed it, and repeating it changes nothing. Files are never modified, so a
-DataFrame from ``read`` keeps showing the table as it was then. A table has one writer at a time.
+A write costs as much as its own rows, whatever the size of the table. It is invisible until Spark
+has committed it, and repeating it changes nothing. Files are never modified, so a DataFrame from
+``read`` keeps showing the table as it was then. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 import operator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -21,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.sources.buckets import Buckets
 from tickerloom.sources.locations import Location
+from tickerloom.sources.versions import newest_first, newest_per_key
+
+log = logging.getLogger(__name__)
+
+BUCKET_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -33,9 +42,11 @@ class TableSpec:
         schema: The columns that a read returns.
         key: The columns that identify a row.
         revision: Optional columns that say how new a row is, for writers whose rows arrive out of
-            order. A row that carries them gives way only to a revision that is at least as high.
+            order. A row that carries them never replaces a higher revision. A row without them
+            replaces whatever is stored, as usual.
         series: The key column by which readers go on to group, if the calendar bounds its groups.
-            Batches are merged on a shuffle by this column, which those readers then reuse.
+            Compaction buckets the table by it. From then on only newer batches are shuffled, both
+            to merge them in and for whatever the reader computes per series.
         required: A column whose null marks the key as deleted.
     """
 
@@ -48,7 +59,11 @@ class TableSpec:
 
 
 class KeyedTable:
-    """The table ``spec`` below ``folder``. It compacts itself beyond ``max_batches`` batches."""
+    """The table ``spec`` below ``folder``.
+
+    Beyond ``max_batches`` batches it compacts itself, as soon as the later batches are together as
+    large as the first. A run of small upserts thus never sets off a rewrite of a huge table.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, spec: TableSpec, max_batches: int = 64
@@ -57,7 +72,7 @@ class KeyedTable:
         self.spec = spec
         self.max_batches = max_batches
         self.location = Location(spark, folder) / spec.name
-        self._fields = [*spec.schema, *spec.revision]
+        self._stored = StructType([*spec.schema, *spec.revision])
 
     def create(self) -> KeyedTable:
         """Declare the table if it is absent. An existing one is checked and left as it is."""
@@ -72,22 +87,40 @@ class KeyedTable:
             rows = rows.where(F.col(self.spec.required).isNotNull())
         return rows.select(*self.spec.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, keys_are_distinct: bool = False) -> None:
         """Add ``rows``, each replacing the stored row with its key whole.
 
-        A null or repeated key fails the write and leaves the table unchanged. Columns that the
-        table doesn't have are left out.
+        A null or repeated key fails the write and leaves the table unchanged. Looking for repeats
+        can cost a shuffle, which a caller saves by vouching that the ``keys_are_distinct``.
+        Columns that the table doesn't have are left out.
         """
         generation, batches = self._current()
-        generation.next_numbered("batch").save(self._checked(rows).write.format("parquet"))
-        if len(batches) >= self.max_batches:
+        checked = self._checked(rows, keys_are_distinct)
+        generation.next_numbered("batch").save(checked.write.format("parquet"))
+        if len(batches) >= self.max_batches and generation.size() >= 2 * batches[0].size():
             self.compact()
 
     def compact(self) -> None:
-        """Merge all batches into one, in key order, so that reads become plain prunable scans."""
-        ordered = self._merged().orderBy(*self.spec.key)
+        """Merge all batches into one that is sorted by key, and bucketed if there is a series."""
+        current, batches = self._current()
+        if not batches:
+            return
+        rows, spec = self._merged(), self.spec
         generation = self.location.next_numbered("generation")
-        generation.next_numbered("batch").save(ordered.write.format("parquet"))
+        files = generation.next_numbered("batch")
+        log.info("Merging %d batches into %s", len(batches), files.path)
+        if spec.series:
+            cores = self.spark.sparkContext.defaultParallelism
+            count = max(cores, math.ceil(current.size() / BUCKET_BYTES))
+            Buckets.create(generation, spec.name, spec.series, count).write(rows, files, spec.key)
+        else:
+            files.save(rows.orderBy(*spec.key).write.format("parquet"))
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Other rows, partitioned so that a union with this table keeps its buckets, if any."""
+        generation, _ = self._current()
+        buckets = Buckets.recorded_in(generation)
+        return buckets.align(rows) if buckets else rows
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has replaced, for a retention job to expire."""
@@ -105,30 +138,52 @@ class KeyedTable:
 
     def _merged(self) -> DataFrame:
         generation, batches = self._current()
-        stored = StructType(self._fields)
         if not batches:
-            return self.spark.createDataFrame([], stored).limit(0)
-        reader = self.spark.read.schema(stored).option("basePath", generation.path)
-        rows = reader.parquet(*(batch.path for batch in batches))
+            return self.spark.createDataFrame([], self._stored).limit(0)
+        rows = self._all_versions(generation, batches)
         if len(batches) > 1:
-            if self.spec.series:
-                rows = rows.repartition(self.spec.series)
-            age = [*map(F.desc, self.spec.revision.names), F.col("batch").cast("int").desc()]
-            rank = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy(*age))
-            rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        return rows.select(*stored.names)
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's types, sorted by key, failing on the first bad key."""
+            rows = self._winning_versions(rows)
+        return rows.select(*self._stored.names)
+
+    def _winning_versions(self, rows: DataFrame) -> DataFrame:
+        """Per key, the highest revision that was written since the last row without one."""
+        key, revision = self.spec.key, self.spec.revision.names
+        order = [*revision, "batch"]
+        if revision:
+            unrevised = F.when(F.isnull(revision[0]), F.col("batch")).otherwise(0)
+            whole_key = newest_first(key, order).rowsBetween(
+                Window.unboundedPreceding, Window.unboundedFollowing
+            )
+            rows = rows.withColumn("replaced_in", F.max(unrevised).over(whole_key))
+            rows = rows.where(F.col("batch") >= F.col("replaced_in"))
+        return newest_per_key(rows, key, order)
+
+    def _all_versions(self, generation: Location, batches: list[Location]) -> DataFrame:
+        """The rows of all batches with their ``batch`` number, brought together by series."""
+
+        def scan(folders: list[Location]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self._stored.toDDL()}, batch int")
+            paths = [folder.path for folder in folders]
+            return reader.option("basePath", generation.path).parquet(*paths)
+
+        first, *later = batches
+        if buckets := Buckets.recorded_in(generation):
+            rows = buckets.read(first, self._stored).withColumn("batch", F.lit(0))
+            return rows.unionByName(buckets.align(scan(later))) if later else rows
+        rows = scan(batches)
+        return rows.repartition(self.spec.series) if later and self.spec.series else rows
+
+    def _checked(self, rows: DataFrame, keys_are_distinct: bool) -> DataFrame:
+        """The rows in the table's types, failing on the first bad key."""
         name, key = self.spec.name, self.spec.key
         has_revision = set(self.spec.revision.names) <= set(rows.columns)
-        fields = self._fields if has_revision else self.spec.schema.fields
+        fields = self._stored if has_revision else self.spec.schema
         typed = rows.select(*(F.col(each.name).cast(each.dataType) for each in fields))
         is_null = reduce(operator.or_, map(F.isnull, key))
-        is_repeat = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) > 1
-        accepted = (
-            F.when(is_null, F.raise_error(f"{name} refuses a row with a null key"))
-            .when(is_repeat, F.raise_error(f"{name} refuses two rows with one key"))
-            .otherwise(True)
-        )
-        return typed.withColumn("_accepted", accepted).where("_accepted").drop("_accepted")
+        verdict = F.when(is_null, F.raise_error(f"{name} refuses a row with a null key"))
+        if not keys_are_distinct:
+            is_repeat = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) > 1
+            refusal = F.raise_error(f"{name} refuses two rows with one key")
+            verdict = verdict.when(is_repeat, refusal)
+        judged = typed.withColumn("_accepted", verdict.otherwise(True))
+        return judged.where("_accepted").drop("_accepted")

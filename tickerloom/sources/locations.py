@@ -22,6 +22,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def size(self) -> int:
+        """The number of bytes in all files below here."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolve()
@@ -57,10 +67,16 @@ class Location:
         elif (recorded := self.read_text()) != text:
             raise ValueError(f"{self.path} was set up as {recorded}, not as {text}")
 
-    def save(self, writer: DataFrameWriter) -> None:
-        """Run a write into this new folder. It counts as complete only once Spark has committed."""
+    def save(self, writer: DataFrameWriter, table: str | None = None) -> None:
+        """Run a write into this new folder, as an external ``table`` if one is named.
+
+        The folder counts as complete only once Spark has committed the write.
+        """
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("errorifexists").save(self.path)
+        if table:
+            writer.saveAsTable(table, mode="errorifexists", path=self.qualified())
+        else:
+            writer.save(self.path, mode="errorifexists")
 
     def is_complete(self) -> bool:
         """Whether a write into this folder ran to its end."""

@@ -60,8 +60,14 @@ class Store:
         return self
 
     def load(self, **history: DataFrame) -> Store:
-        """Upsert existing history, given by table name."""
-        loads = (partial(self.tables[name].upsert, rows) for name, rows in history.items())
+        """Bulk-load tables, given by name, that were kept under the same keys elsewhere.
+
+        This is a plain copy without a shuffle. Rows that might repeat a key belong in an upsert.
+        """
+        loads = [
+            partial(self.tables[name].upsert, rows, keys_are_distinct=True)
+            for name, rows in history.items()
+        ]
         in_parallel(self.spark, *loads)
         return self
 

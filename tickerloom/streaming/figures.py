@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.cluster import cached
 from tickerloom.models.pooled import load_logistic, score_logistic
 from tickerloom.operators.crossover import SLOW_BARS, fresh_crosses
-from tickerloom.operators.features import LOOKBACK_BARS, indicator_days, is_forecast_row
+from tickerloom.operators.features import LOOKBACK_BARS, is_forecast_row, with_indicators
 from tickerloom.operators.metrics import METRICS, performance_metrics
 from tickerloom.sources.keyed_table import TableSpec
 from tickerloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
-from tickerloom.streaming.history import changed_histories
+from tickerloom.streaming.history import HISTORY_SETTINGS, changed_histories, history_bars
 from tickerloom.streaming.job import TableJob
 
 
@@ -22,11 +22,13 @@ class TickerFigures(TableJob):
     If a correction leaves a ticker without figures, its row is taken out.
     """
 
+    settings = HISTORY_SETTINGS
+
     # How many of a ticker's newest bars the figures depend on; None for all of them.
     newest_bars: ClassVar[int | None] = None
 
     @abstractmethod
-    def figures(self, prices: DataFrame) -> DataFrame:
+    def figures(self, bars: DataFrame) -> DataFrame:
         """At most one row per ticker, from these tickers' bars."""
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -35,9 +37,10 @@ class TickerFigures(TableJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the rows of the changed tickers."""
-        with cached(batch) as prices:
-            changed = prices.select("ticker").distinct()
-            self.table.upsert(changed.join(self.figures(prices), "ticker", "left"))
+        with cached(batch) as histories:
+            figures = self.figures(history_bars(histories))
+            rows = histories.select("ticker").join(figures, "ticker", "left")
+            self.table.upsert(rows, keys_are_distinct=True)
 
 
 class LiveMetrics(TickerFigures):
@@ -50,9 +53,9 @@ class LiveMetrics(TickerFigures):
         required="n_bars",
     )
 
-    def figures(self, prices: DataFrame) -> DataFrame:
+    def figures(self, bars: DataFrame) -> DataFrame:
         """Measure the whole histories."""
-        return performance_metrics(prices)
+        return performance_metrics(bars)
 
 
 class LiveCrossover(TickerFigures):
@@ -74,9 +77,9 @@ class LiveCrossover(TickerFigures):
         required="trade_date",
     )
 
-    def figures(self, prices: DataFrame) -> DataFrame:
+    def figures(self, bars: DataFrame) -> DataFrame:
         """Compare the signals of the two newest bars."""
-        return fresh_crosses(prices)
+        return fresh_crosses(bars)
 
 
 class LiveDirection(TickerFigures):
@@ -94,6 +97,6 @@ class LiveDirection(TickerFigures):
         super().__init__(spark, folder)
         self.model = load_logistic(spark, model_path)
 
-    def figures(self, prices: DataFrame) -> DataFrame:
+    def figures(self, bars: DataFrame) -> DataFrame:
         """Score the newest bar, if it has all its features."""
-        return score_logistic(indicator_days(prices).where(is_forecast_row()), self.model)
+        return score_logistic(with_indicators(bars).where(is_forecast_row()), self.model)

@@ -18,84 +18,91 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickerloom.sources.feed import delivered_bars
-from tickerloom.sources.schemas import BAR_COLUMNS, PRICE_COLUMNS
+from tickerloom.operators.features import indicator_inputs
+from tickerloom.sources.feed import DELIVERY_ORDER, delivered_bars
+from tickerloom.sources.schemas import BAR_KEY
+from tickerloom.streaming.job import LARGE_STATE_SETTINGS
 
-# One delivery. Days count from 1970, the download time is in microseconds, a null price is NaN.
+# What is kept of one delivery. A missing close or volume is NaN.
 DELIVERY = np.dtype(
     [
-        ("day", "<i4"),
-        ("fetched_at", "<i8"),
+        ("trade_date", "<M8[D]"),
+        ("fetched_at", "<M8[us]"),
         ("feed_id", "<i8"),
-        *((name, "<f8") for name in PRICE_COLUMNS),
-        ("volume", "<i8"),
-        ("has_volume", "?"),
+        ("close_price", "<f8"),
+        ("volume", "<f8"),
+        ("has_all_prices", "?"),
     ]
 )
 
 # A task reduces this many deliveries at a time, which limits its memory.
 ROWS_PER_REDUCTION = 2_000_000
 
-_HISTORY_SCHEMA = ", ".join(
-    ["ticker string", "day int", *(f"{name} double" for name in PRICE_COLUMNS), "volume bigint"]
+# A row here is a whole history, so Arrow's usual 10,000 rows per batch could run to gigabytes.
+HISTORY_SETTINGS = {**LARGE_STATE_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+_PACKED_SCHEMA = "ticker string, deliveries binary"
+_UNPACKED_SCHEMA = (
+    "ticker string, trade_date date, close_price double, volume double, has_all_prices boolean"
 )
 
 
 def deliveries_by_ticker(feed: DataFrame) -> GroupedData:
     """The feed as packed ``deliveries``, grouped by ticker for a stateful function."""
-    packed = delivered_bars(feed).mapInArrow(_pack, "ticker string, deliveries binary")
-    return packed.groupBy("ticker")
+    rows = delivered_bars(feed).select(*BAR_KEY, *DELIVERY_ORDER, *indicator_inputs())
+    return rows.mapInArrow(_pack, _PACKED_SCHEMA).groupBy("ticker")
 
 
 def merge_deliveries(known: bytes, arrivals: Iterable[pd.DataFrame]) -> np.ndarray:
     """One ticker's winning delivery of each day, in date order."""
-    bars = np.frombuffer(known, DELIVERY)
     for chunk in arrivals:
-        arrived = np.frombuffer(b"".join(chunk["deliveries"]), DELIVERY)
-        candidates = np.concatenate([bars, arrived])
-        bars = candidates.take(_winners(candidates, candidates["day"]))
-    return bars
+        candidates = np.frombuffer(b"".join([known, *chunk["deliveries"]]), DELIVERY)
+        known = candidates.take(_winners(candidates, candidates["trade_date"])).tobytes()
+    return np.frombuffer(known, DELIVERY)
+
+
+def usable_deliveries(bars: np.ndarray) -> np.ndarray:
+    """The deliveries that have a close."""
+    return bars.compress(~np.isnan(bars["close_price"]))
 
 
 def changed_histories(feed: DataFrame, newest_bars: int | None = None) -> DataFrame:
-    """In each batch, the current bars of every ticker that the batch changed.
+    """In each batch, one row with the usable ``deliveries`` of every ticker that it changed.
 
-    A ticker without any close left appears as one row without a close. ``newest_bars`` limits the
-    output for consumers that look back no further; the state always keeps every day.
+    ``newest_bars`` limits the output for consumers that look back no further. The state always
+    keeps every day.
     """
-    histories = deliveries_by_ticker(feed).applyInPandasWithState(
+    return deliveries_by_ticker(feed).applyInPandasWithState(
         partial(_update_history, newest_bars=newest_bars),
-        outputStructType=_HISTORY_SCHEMA,
-        stateStructType="bars binary",
+        outputStructType=_PACKED_SCHEMA,
+        stateStructType="deliveries binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return histories.withColumn("trade_date", F.date_from_unix_date("day")).select(*BAR_COLUMNS)
+
+
+def history_bars(histories: DataFrame) -> DataFrame:
+    """A batch of :func:`changed_histories` as one row of ``indicator_inputs`` per bar."""
+    return histories.mapInArrow(_unpack, _UNPACKED_SCHEMA)
 
 
 def _update_history(
     key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, *, newest_bars: int | None
 ) -> Iterator[pd.DataFrame]:
-    known = state.get[0] if state.exists else b""
+    (known,) = state.getOption or (b"",)
     bars = merge_deliveries(known, arrivals)
-    if bars.tobytes() == known:
-        return
-    state.update((bars.tobytes(),))
-    usable = bars.compress(~np.isnan(bars["close_price"]))
-    shown = usable[-newest_bars if newest_bars else 0 :] if len(usable) else bars[:1]
-    yield pd.DataFrame(
-        {
-            "ticker": key[0],
-            **{name: shown[name] for name in ("day", *PRICE_COLUMNS)},
-            "volume": pd.arrays.IntegerArray(shown["volume"].copy(), ~shown["has_volume"]),
-        }
-    )
+    if bars.tobytes() != known:
+        state.update((bars.tobytes(),))
+        usable = usable_deliveries(bars)
+        shown = usable[-newest_bars:] if newest_bars else usable
+        yield pd.DataFrame({"ticker": key, "deliveries": [shown.tobytes()]})
 
 
 def _winners(deliveries: np.ndarray, key: np.ndarray) -> np.ndarray:
     """The position of the newest delivery of each key, in key order."""
     order = np.lexsort((deliveries["feed_id"], deliveries["fetched_at"], key))
-    return order[np.append(np.diff(key[order]) != 0, True)]
+    ordered_key = key[order]
+    return order[np.append(ordered_key[1:] != ordered_key[:-1], True)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +120,23 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _reduce(rows: pa.RecordBatch) -> pa.RecordBatch:
     """One row per ticker, holding its winning deliveries among ``rows``."""
     deliveries = np.empty(len(rows), DELIVERY)
-    deliveries["day"] = rows["trade_date"].cast(pa.int32())
-    deliveries["fetched_at"] = rows["fetched_at"].cast(pa.int64())
-    deliveries["volume"] = rows["volume"].fill_null(0)
-    deliveries["has_volume"] = rows["volume"].is_valid()
-    for name in ("feed_id", *PRICE_COLUMNS):
+    for name in DELIVERY.names:
         deliveries[name] = rows[name]
 
     tickers = rows["ticker"].dictionary_encode()
     ticker_ids = tickers.indices.to_numpy().astype(np.int64)
-    kept = _winners(deliveries, (ticker_ids << 32) + deliveries["day"])
+    kept = _winners(deliveries, (ticker_ids << 32) + deliveries["trade_date"].astype(np.int64))
     per_ticker = np.split(deliveries.take(kept), np.flatnonzero(np.diff(ticker_ids[kept])) + 1)
     packed = pa.array([bars.tobytes() for bars in per_ticker], pa.binary())
     return pa.record_batch({"ticker": tickers.dictionary, "deliveries": packed})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shown = [name for name in DELIVERY.names if name not in DELIVERY_ORDER]
+    for histories in batches:
+        packed = histories["deliveries"].to_pylist()
+        bars = np.frombuffer(b"".join(packed), DELIVERY)
+        lengths = [len(history) // DELIVERY.itemsize for history in packed]
+        tickers = histories["ticker"].take(np.arange(len(packed)).repeat(lengths))
+        values = {name: pa.array(bars[name].copy(), from_pandas=True) for name in shown}
+        yield pa.record_batch({"ticker": tickers, **values})

@@ -1,13 +1,23 @@
 """What all streaming jobs share: a folder, saved progress, and a way to start and catch up."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.session import with_defaults
 from tickerloom.sources.keyed_table import KeyedTable, TableSpec
 
+# For state that grows with the number of tickers, and so belongs on disk rather than on the heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose tables and progress live below ``folder``.
@@ -18,6 +28,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "update"
 
+    # Spark settings for this job's query, where the session doesn't have its own.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self.spark = spark
         self.progress_folder = f"{folder}/_progress/{name}"
@@ -36,14 +49,16 @@ class StreamJob(ABC):
         Without an interval, the query ends once it has processed what has arrived so far.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .foreachBatch(self.save)
-            .start()
         )
+        # A query works on its own copy of the settings, which it takes when it starts.
+        with with_defaults(stream.sparkSession, self.settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last start, then stop."""
@@ -64,5 +79,5 @@ class TableJob(StreamJob):
         self.table = KeyedTable(spark, folder, self.spec).create()
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the rows that this batch changed."""
-        self.table.upsert(batch)
+        """Upsert the rows that this batch changed. A stateful plan gives each key once."""
+        self.table.upsert(batch, keys_are_distinct=True)

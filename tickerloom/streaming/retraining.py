@@ -7,32 +7,32 @@ later fits but never rewrite the log. On a feed that arrives in date order witho
 the calls equal those of the batch walk-forward.
 """
 
-import io
+from __future__ import annotations
+
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerloom.models.folds import Schedule
-from tickerloom.models.walk_forward import BOTH_MODELS, signal_from
+from tickerloom.models.forest import ForestModel
+from tickerloom.models.logistic import LogisticModel
+from tickerloom.models.walk_forward import BOTH_MODELS, from_lists, signal_from, to_lists
 from tickerloom.operators.features import FEATURES, LOOKBACK_BARS
 from tickerloom.sources.keyed_table import TableSpec
-from tickerloom.sources.schemas import (
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    INT,
-    PRICE_COLUMNS,
-    STRING,
-    WALL_CLOCK,
-    schema,
+from tickerloom.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, WALL_CLOCK, schema
+from tickerloom.streaming.history import (
+    HISTORY_SETTINGS,
+    deliveries_by_ticker,
+    merge_deliveries,
+    usable_deliveries,
 )
-from tickerloom.streaming.history import deliveries_by_ticker, merge_deliveries
 from tickerloom.streaming.job import TableJob
 
 _CALL_COLUMNS = {
@@ -46,8 +46,7 @@ _CALL_COLUMNS = {
     "lr_probability": DOUBLE,
     "rf_probability": DOUBLE,
 }
-_STATE_SCHEMA = "bars binary, last_called int, cut int, train_end int, models array<binary>"
-_NO_STATE = (b"", None, None, None, [])
+_STATE_SCHEMA = "deliveries binary, last_called date, fold_in_force string"
 
 
 class LiveWalkForward(TableJob):
@@ -58,6 +57,7 @@ class LiveWalkForward(TableJob):
     ``cut`` and ``train_end`` say how many rows its models were trained on, and up to which day.
     """
 
+    settings = HISTORY_SETTINGS
     spec = TableSpec(
         "live_calls",
         schema(**_CALL_COLUMNS, lr_signal=INT, rf_signal=INT),
@@ -82,63 +82,88 @@ class LiveWalkForward(TableJob):
         return calls.withColumns(signals)
 
 
-def _call_new_bars(
-    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, *, schedule: Schedule
-) -> Iterator[pd.DataFrame]:
-    known, last_called, cut_in_force, train_end, saved = state.getOption or _NO_STATE
-    bars = merge_deliveries(known, arrivals)
-    rows, features, labels = feature_rows(bars)
-    first_new = 0 if last_called is None else rows["day"].searchsorted(last_called, "right")
-    new = np.arange(max(first_new, schedule.initial_train), len(rows))
-    if not len(new):
-        state.update((bars.tobytes(), last_called, cut_in_force, train_end, saved))
-        return
-
-    row_cuts = schedule.cut_at(new)
-    cuts, starts = np.unique(row_cuts, return_index=True)
-    keeps_models = cuts[0] == cut_in_force
-    due = cuts[1:].tolist() if keeps_models else cuts.tolist()
-    train_ends = rows["day"][row_cuts - 1]
-    if keeps_models:
-        train_ends[row_cuts == cut_in_force] = train_end
-
-    blocks = np.split(features[new], starts[1:])
-    probabilities, in_force = {}, []
-    for index, (name, learner) in enumerate(BOTH_MODELS.items()):
-        models = [_unpack_model(learner.model_type, saved[index])] if keeps_models else []
-        models += learner.fit(features, labels, due) if due else []
-        predictions = [model.predict(block) for model, block in zip(models, blocks)]
-        probabilities[f"{name}_probability"] = np.concatenate(predictions)
-        in_force.append(_pack_model(models[-1]))
-
-    progress = (int(rows["day"][-1]), int(cuts[-1]), int(train_ends[-1]))
-    state.update((bars.tobytes(), *progress, in_force))
-    yield pd.DataFrame(
-        {
-            "ticker": key[0],
-            "trade_date": rows["day"][new].astype("datetime64[D]").tolist(),
-            "close_price": rows["close_price"][new],
-            "known_at": bars["fetched_at"].max().astype("datetime64[us]"),
-            "is_forecast": np.isnan(labels[new]),
-            "cut": row_cuts.astype(np.int32),
-            "train_end": train_ends.astype("datetime64[D]").tolist(),
-            **probabilities,
-        }
-    )
+class _Rows(NamedTuple):
+    """One ticker's feature rows and forecast row. The label of the forecast row is NaN."""
 
+    bars: np.ndarray
+    features: np.ndarray
+    labels: np.ndarray
 
-def feature_rows(bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One ticker's feature rows and forecast row, with their features and labels (NaN if unknown).
 
-    This is ``operators.features`` for bars that are held as state, out of reach of Spark's windows.
-    """
-    bars = bars.compress(~np.isnan(bars["close_price"]))
+class _Fold(NamedTuple):
+    """Both models as trained on the first ``cut`` rows, the last of which is of ``train_end``."""
+
+    cut: int
+    train_end: str
+    models: dict[str, LogisticModel | ForestModel]
+
+    def to_json(self) -> str:
+        models = {name: to_lists(model) for name, model in self.models.items()}
+        return json.dumps([self.cut, self.train_end, models])
+
+    @classmethod
+    def from_json(cls, text: str) -> _Fold:
+        cut, train_end, saved = json.loads(text)
+        models = {name: from_lists(BOTH_MODELS[name].model_type, saved[name]) for name in saved}
+        return cls(cut, train_end, models)
+
+
+def _call_new_bars(
+    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, *, schedule: Schedule
+) -> Iterator[pd.DataFrame]:
+    known, last_called, in_force = state.getOption or (b"", None, None)
+    deliveries = merge_deliveries(known, arrivals)
+    rows = _feature_rows(deliveries)
+    days = rows.bars["trade_date"]
+    n_passed = np.count_nonzero(days <= np.datetime64(last_called)) if last_called else 0
+    new = np.arange(max(n_passed, schedule.initial_train), len(days))
+    if len(new):
+        cuts, sizes = np.unique(schedule.cut_at(new), return_counts=True)
+        folds = _folds(rows, cuts.tolist(), in_force and _Fold.from_json(in_force))
+        calls = _calls(rows, new, folds, sizes)
+        yield pd.DataFrame({"ticker": key[0], "known_at": deliveries["fetched_at"].max(), **calls})
+        last_called, in_force = days[-1].item(), folds[-1].to_json()
+    state.update((deliveries.tobytes(), last_called, in_force))
+
+
+def _folds(rows: _Rows, cuts: list[int], in_force: _Fold | None) -> list[_Fold]:
+    """The folds of the rising ``cuts``. The one in force is used as it is; the others are fitted."""
+    folds = [in_force] if in_force and in_force.cut == cuts[0] else []
+    if due := cuts[len(folds) :]:
+        fits = [learner.fit(rows.features, rows.labels, due) for learner in BOTH_MODELS.values()]
+        for cut, *models in zip(due, *fits):
+            train_end = str(rows.bars["trade_date"][cut - 1])
+            folds.append(_Fold(cut, train_end, dict(zip(BOTH_MODELS, models))))
+    return folds
+
+
+def _calls(rows: _Rows, new: np.ndarray, folds: list[_Fold], sizes: np.ndarray) -> dict:
+    """The log's columns for the rows at ``new``, of which each fold calls the next ``sizes``."""
+    blocks = np.split(rows.features[new], sizes.cumsum()[:-1])
+    probabilities = {
+        f"{name}_probability": np.concatenate(
+            [fold.models[name].predict(block) for fold, block in zip(folds, blocks)]
+        )
+        for name in BOTH_MODELS
+    }
+    return {
+        "trade_date": rows.bars["trade_date"][new].tolist(),
+        "close_price": rows.bars["close_price"][new],
+        "is_forecast": np.isnan(rows.labels[new]),
+        "cut": np.array([fold.cut for fold in folds], np.int32).repeat(sizes),
+        "train_end": np.array([fold.train_end for fold in folds], "M8[D]").repeat(sizes).tolist(),
+        **probabilities,
+    }
+
+
+def _feature_rows(deliveries: np.ndarray) -> _Rows:
+    """``operators.features`` for bars that are held as state, out of reach of Spark's windows."""
+    bars = usable_deliveries(deliveries)
     if len(bars) < LOOKBACK_BARS:
-        return bars[:0], np.empty((0, len(FEATURES))), np.empty(0)
-    rows = bars[LOOKBACK_BARS - 1 :]
+        return _Rows(bars[:0], np.empty((0, len(FEATURES))), np.empty(0))
     closes = sliding_window_view(bars["close_price"].copy(), LOOKBACK_BARS)
-    volumes = np.where(bars["has_volume"], bars["volume"], np.nan)[LOOKBACK_BARS - 2 :]
-    close = closes[:, -1]
+    volumes = sliding_window_view(bars["volume"], LOOKBACK_BARS)
+    bars, close = bars[LOOKBACK_BARS - 1 :], closes[:, -1]
     with np.errstate(all="ignore"):
         columns = {
             "ma50_ratio": closes[:, -50:].mean(axis=1) / close,
@@ -146,20 +171,9 @@ def feature_rows(bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             "momentum_5": close / closes[:, -6] - 1,
             "momentum_10": close / closes[:, -11] - 1,
             "volatility_10": (closes[:, -10:] / closes[:, -11:-1] - 1).std(axis=1, ddof=1),
-            "volume_change": volumes[1:] / volumes[:-1] - 1,
+            "volume_change": volumes[:, -1] / volumes[:, -2] - 1,
         }
     features = np.column_stack([columns[name] for name in FEATURES])
     labels = np.append(close[1:] > close[:-1], np.nan)
-    has_prices = np.isfinite([rows[name] for name in PRICE_COLUMNS]).all(axis=0)
-    kept = np.isfinite(features).all(axis=1) & (has_prices | np.isnan(labels))
-    return rows.compress(kept), features[kept], labels[kept]
-
-
-def _pack_model(model: tuple) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, **model._asdict())
-    return buffer.getvalue()
-
-
-def _unpack_model(model_type: type, packed: bytes) -> tuple:
-    return model_type(**np.load(io.BytesIO(packed)))
+    kept = np.isfinite(features).all(axis=1) & (bars["has_all_prices"] | np.isnan(labels))
+    return _Rows(bars.compress(kept), features[kept], labels[kept])

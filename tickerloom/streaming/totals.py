@@ -8,12 +8,13 @@ from tickerloom.operators.freshness import FreshnessRule, delivered_days
 from tickerloom.operators.run_history import averages_per_run
 from tickerloom.sources.keyed_table import TableSpec
 from tickerloom.sources.schemas import BIGINT, DATE, DOUBLE, STRING, WALL_CLOCK, schema
-from tickerloom.streaming.job import TableJob
+from tickerloom.streaming.job import LARGE_STATE_SETTINGS, TableJob
 
 
 class LiveFreshness(TableJob):
     """Tracks, from a stream of feed rows, how many days each ticker has and how recent they are."""
 
+    settings = LARGE_STATE_SETTINGS
     spec = TableSpec(
         "delivery_status",
         schema(ticker=STRING, n_rows=BIGINT, latest_date=DATE, last_fetched_at=WALL_CLOCK),
