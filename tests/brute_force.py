@@ -46,7 +46,8 @@ def forest(features, labels, unseen, seed, trees=100, depth=3):
 def walk_forward(model, history, initial=500, every=10):
     """The probabilities of one ticker's scored rows, from a separate fit per fold."""
     x, y = arrays(history)
-    blocks = [model(x[:cut], y[:cut], x[cut : cut + every]) for cut in range(initial, len(y), every)]
+    cuts = range(initial, len(y), every)
+    blocks = [model(x[:cut], y[:cut], x[cut : cut + every]) for cut in cuts]
     return np.concatenate(blocks or [[]])
 
 

@@ -96,7 +96,7 @@ def _histories():
         bars("ENDED", random_walk(260, 13), days=weekdays(260, date(2020, 7, 3))),
         holes,
         halted[:300] + halted[340:],
-        *(bars(f"N{count}", random_walk(count, count)) for count in (1, 2, 199, 200, 201, 700, 701)),
+        *(bars(f"N{size}", random_walk(size, size)) for size in (1, 2, 199, 200, 201, 700, 701)),
         *(bars(name, random_walk(260, 20 + index)) for index, name in enumerate(LOOKALIKES)),
     ]
     return {rows[0][0]: rows for rows in histories}

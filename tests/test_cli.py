@@ -18,7 +18,8 @@ def run(command):
 
 
 def test_from_loading_history_to_live_calls(spark, small_dir, tmp_path, capsys):
-    store, feed, model = f"{tmp_path}/store", f"{small_dir}/price_feed.parquet", f"{tmp_path}/m.json"
+    store, model = f"{tmp_path}/store", f"{tmp_path}/model.json"
+    feed = f"{small_dir}/price_feed.parquet"
     run(f"load prices {small_dir}/prices.parquet --store {store}")
     run(
         f"analyze --store {store} --feed {feed} --watchlists {small_dir}/watchlists.parquet"

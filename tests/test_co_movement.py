@@ -92,7 +92,8 @@ def all_twins(returns):
         wide = rows.pivot(index="trade_date", columns="ticker", values="daily_return")
         if "BENCH" in wide and wide["BENCH"].count() >= 100:
             matrix = wide.dropna(subset="BENCH").dropna(axis=1).corr().stack()
-            twins |= {(year, a, b): value for (a, b), value in matrix[matrix >= 0.9].items() if a < b}
+            close = matrix[matrix >= 0.9]
+            twins |= {(year, a, b): value for (a, b), value in close.items() if a < b}
     return twins
 
 
@@ -105,7 +106,8 @@ def assert_finds_twins(found, twins):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_twin_search_against_all_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_finds_twins(near_twin_search(spark, data_dir), all_twins(drawdown_series(spark, data_dir)))
+    twins = all_twins(drawdown_series(spark, data_dir))
+    assert_finds_twins(near_twin_search(spark, data_dir), twins)
 
 
 def test_twin_search_with_many_bands_borderline_pairs_and_a_crowd_of_trackers(spark):

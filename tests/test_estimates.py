@@ -67,12 +67,14 @@ def test_risk_profiles_are_settled_and_numbered_by_volatility(spark, data_dir):
     measured = measured.set_index("ticker")[list(AXES.values())].dropna()
     points = profiles.loc[measured.index, list(AXES)]
     assert len(profiles) == len(measured)
-    np.testing.assert_allclose(points, (measured - measured.mean()) / measured.std(ddof=0), atol=1e-9)
+    standardised = (measured - measured.mean()) / measured.std(ddof=0)
+    np.testing.assert_allclose(points, standardised, atol=1e-9)
 
     centres = profiles.groupby("cluster")[list(AXES)].mean()
     assert centres.index.tolist() == [1, 2, 3, 4, 5]
     assert centres["volatility_z"].is_monotonic_increasing
-    distances = np.linalg.norm(profiles[list(AXES)].to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    offsets = profiles[list(AXES)].to_numpy()[:, None] - centres.to_numpy()
+    distances = np.linalg.norm(offsets, axis=2)
     assert (distances.argmin(axis=1) + 1 == profiles["cluster"]).all()
     np.testing.assert_allclose(profiles["distance"], distances.min(axis=1), atol=1e-9)
 
@@ -85,6 +87,7 @@ def test_risk_profiles_do_not_depend_on_partitioning(spark, sample_dir):
 @pytest.mark.parametrize("different", [0, 1, 3, 5])
 def test_there_are_as_many_profiles_as_different_tickers_allow(spark, different):
     closes = {f"T{n}_{copy}": random_walk(210, n) for n in range(different) for copy in range(3)}
-    profiles = risk_profiles(performance_metrics(prices(spark, SHORT=[1, 2, 4], **closes))).collect()
+    metrics = performance_metrics(prices(spark, SHORT=[1, 2, 4], **closes))
+    profiles = risk_profiles(metrics).collect()
     assert len(profiles) == len(closes)
     assert {row.cluster for row in profiles} == set(range(1, different + 1))

@@ -49,7 +49,7 @@ def test_an_undefined_figure_never_beats_the_benchmark(five_tickers):
     verdicts = benchmark.compare_to_benchmark(five_tickers, "BENCH")
     assert_same_rows(
         verdicts.select("ticker", "beats_return", "beats_sharpe"),
-        [("ZIG", True, False), ("GAP", False, False), ("FLAT", False, False), ("ONE", False, False)],
+        [("ZIG", True, False), *((ticker, False, False) for ticker in ("GAP", "FLAT", "ONE"))],
     )
 
 

@@ -108,7 +108,7 @@ def test_a_refresh_keeps_the_buckets_of_the_store(large, sample_dir, plan_of):
     assert_same_rows(served, QUERIES["refresh_prices"](large, sample_dir))
 
 
-def test_stale_tickers_are_broadcast_only_while_they_are_few(large, small_dir, plan_of, monkeypatch):
+def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monkeypatch):
     feed, prices = (read_table(large, small_dir, name) for name in ("price_feed", "prices"))
     freshness = price_freshness(feed, prices, NOW)
     few = refresh.stale_downloads(feed, freshness, "5y", TODAY)

@@ -79,7 +79,8 @@ def expected_lines(record):
         return "nan" if record[name] is None else f"{record[name] * scale:.{decimals}f}"
 
     def strategy(prefix):
-        return f"{number(prefix + '_multiple')}x  (in market {number(prefix + '_exposure', 100, 1)}%)"
+        multiple, exposure = number(f"{prefix}_multiple"), number(f"{prefix}_exposure", 100, 1)
+        return f"{multiple}x  (in market {exposure}%)"
 
     labelled = [
         ("Total Return (5y):", number("total_return") + "%"),

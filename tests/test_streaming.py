@@ -168,7 +168,8 @@ def test_live_calls_on_an_orderly_feed_equal_the_batch_walk_forward(spark, landi
 
     log = job.table.read()
     expected = walk_forward(build_features(table(spark, "prices", history)), schedule=SCHEDULE)
-    assert_same_rows(log.where(F.col("trade_date") < LAST_DAY).select(*CALL), expected.select(*CALL))
+    labelled = log.where(F.col("trade_date") < LAST_DAY)
+    assert_same_rows(labelled.select(*CALL), expected.select(*CALL))
     forecasts = column(log.where("is_forecast"), "trade_date")
     assert forecasts == [history[index][1] for index in (263, 264, 329)]
     assert log.where("train_end >= trade_date").isEmpty()
@@ -176,14 +177,16 @@ def test_live_calls_on_an_orderly_feed_equal_the_batch_walk_forward(spark, landi
 
 def test_a_correction_changes_neither_past_calls_nor_the_models_in_force(spark, landing, folder):
     history = bars("A", random_walk(260, 2))
-    job = landing.deliver(LiveWalkForward(spark, folder, SCHEDULE), download(history[:243], LAST_DAY, 0))
+    job = LiveWalkForward(spark, folder, SCHEDULE)
+    landing.deliver(job, download(history[:243], LAST_DAY, 0))
     first_calls = rows_of(job.table.read())
-    corrected = [(*row[:-1], row[-1] * (2 + index % 3)) for index, row in enumerate(history[200:230])]
+    corrected = [(*row[:-1], row[-1] * (2 + day % 3)) for day, row in enumerate(history[200:230])]
     landing.deliver(job, download(corrected + history[243:], LAST_DAY, 1000))
 
     log = job.table.read()
     assert set(first_calls) < set(rows_of(log))
     uncorrected = walk_forward(build_features(table(spark, "prices", history)), schedule=SCHEDULE)
-    assert_same_rows(log.where("cut = 40").select(*CALL), uncorrected.where("cut = 40").select(*CALL))
-    refitted, stale = (column(rows.where("cut = 50"), "lr_probability") for rows in (log, uncorrected))
+    both = (log, uncorrected)
+    assert_same_rows(*(rows.where("cut = 40").select(*CALL) for rows in both))
+    refitted, stale = (column(rows.where("cut = 50"), "lr_probability") for rows in both)
     assert refitted != pytest.approx(stale)

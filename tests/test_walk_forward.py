@@ -116,6 +116,16 @@ def test_forecast_scores_the_newest_bar_from_the_whole_history(spark, data_dir,
     assert_same_rows(models.next_day_forecast(spark, data_dir), wanted, 1e-7)
 
 
+def test_calibration_sorts_every_scored_row_into_its_band(spark, data_dir, expected):
+    bands = expected.groupby(np.minimum(np.floor(expected["lr"] * 20), 19) / 20)
+    wanted = [
+        (start, len(rows), rows.lr.mean(), rows.label.mean(), ((rows.lr - rows.label) ** 2).mean())
+        for start, rows in bands
+    ]
+    actual = models.walk_forward_calibration(spark, data_dir).orderBy("band_start").toPandas()
+    np.testing.assert_allclose(actual, wanted, atol=1e-7)
+
+
 def test_interval_sweep_scores_the_same_rows_three_ways(spark, data_dir, histories, expected):
     wanted = []
     for ticker, rows in expected.groupby("ticker"):
@@ -128,7 +138,10 @@ def test_interval_sweep_scores_the_same_rows_three_ways(spark, data_dir, histori
 
 
 def test_leakage_comparison_judges_both_fits_on_the_same_rows(spark, data_dir, histories, expected):
-    kinds = [("logistic_regression", "lr", brute_force.logistic), ("random_forest", "rf", one_forest)]
+    kinds = [
+        ("logistic_regression", "lr", brute_force.logistic),
+        ("random_forest", "rf", one_forest),
+    ]
     wanted = []
     for ticker, rows in expected.groupby("ticker"):
         n_train = len(histories[ticker]) * 4 // 5
@@ -194,7 +207,8 @@ def test_history_needed_for_the_first_fold_and_folds_in_five_years(spark):
     rows = [row for count in (700, 701, 1255) for row in bars(f"N{count}", random_walk(count, 3))]
     stored = table(spark, "prices", rows + bars("IDLE_DAY", random_walk(1255, 3), volumes))
     gate = by_key(history_gate(stored), "ticker")
-    assert {name: (row.n_feature_rows, row.n_dropped, row.eligible) for name, row in gate.items()} == {
+    counts = {name: (row.n_feature_rows, row.n_dropped, row.eligible) for name, row in gate.items()}
+    assert counts == {
         "N700": (500, 0, False),
         "N701": (501, 0, True),
         "N1255": (1055, 0, True),

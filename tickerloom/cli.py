@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,17 @@ STREAM_JOBS = {
     "averages": LiveStrategyAverages,
 }
 
+OPTION_HELP = {
+    "--store": "the folder of the stored prices, metrics and results",
+    "--feed": "the files with the provider's deliveries",
+    "--output": "this run's own folder; name it again to resume the run",
+    "--benchmark": "the ticker to compare with",
+    "--model": "a new file for the model",
+    "--landing": "the folder in which files arrive",
+    "--tables": "the folder for the job's tables and progress",
+    "--data-dir": "a folder with one NAME.parquet for each input table",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -107,14 +119,19 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the files that arrive in a landing folder."""
     job_type = STREAM_JOBS[options.job]
-    if (job_type is LiveDirection) != bool(options.model):
-        raise SystemExit("--model goes with the direction job, and with no other")
-    job = job_type(spark, options.tables, *filter(None, [options.model]))
+    if job_type is not LiveDirection:
+        job = job_type(spark, options.tables)
+    elif options.model:
+        job = LiveDirection(spark, options.tables, options.model)
+    else:
+        raise SystemExit("the direction job needs a --model")
+
+    landing, files_per_batch = options.landing, options.files_per_batch
     if job_type is FileIngest:
-        source = stream_export_text(spark, options.landing, options.files_per_batch)
+        source = stream_export_text(spark, landing, files_per_batch)
     else:
         table = "backtest_results" if job_type is LiveStrategyAverages else "price_feed"
-        source = stream_files(spark, options.landing, table, options.format, options.files_per_batch)
+        source = stream_files(spark, landing, table, options.format, files_per_batch)
     job.start(source, options.every).awaitTermination()
 
 
@@ -137,36 +154,40 @@ def build_parser() -> ArgumentParser:
     result_help = "a new folder for the result as Parquet; without it the first rows are shown"
 
     def add(command: Callable, *required: str, reads_files: bool = False) -> ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        sub = commands.add_parser(command.__name__, help=summary, description=summary)
         sub.set_defaults(command=command)
         for option in required:
-            sub.add_argument(option, required=True)
+            sub.add_argument(option, required=True, help=OPTION_HELP[option])
         if reads_files:
             sub.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         return sub
 
     def add_model_options(sub: ArgumentParser) -> None:
         sub.add_argument("--period", default=DEFAULT_PERIOD, help="such as 6mo, 5y, ytd or max")
-        sub.add_argument("--initial-train", type=int, default=Schedule.initial_train)
-        sub.add_argument("--retrain-every", type=int, default=Schedule.retrain_every)
+        sub.add_argument("--initial-train", type=int, help="rows to train the first models on")
+        sub.add_argument("--retrain-every", type=int, help="rows to score before each refit")
+        sub.set_defaults(**asdict(Schedule()))
 
     sub = add(analyze, "--store", "--feed", "--output", "--benchmark", reads_files=True)
     universe = sub.add_mutually_exclusive_group(required=True)
     universe.add_argument("--tickers", nargs="+")
     universe.add_argument("--watchlists", help="files with list_id and ticker")
     sub.add_argument("--run-at", type=datetime.fromisoformat, help="exchange time; default now")
-    sub.add_argument("--no-models", action="store_true")
+    sub.add_argument("--no-models", action="store_true", help="skip the walk-forward models")
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     add_model_options(sub)
 
     sub = add(evaluate, "--feed", reads_files=True)
     sub.add_argument("--tickers", nargs="+")
-    sub.add_argument("--end", type=date.fromisoformat, default=date.today())
+    sub.add_argument("--end", type=date.fromisoformat, default=date.today(), help="the last day")
     sub.add_argument("--output", help=result_help)
     add_model_options(sub)
 
     sub = add(train, "--store", "--model")
-    sub.add_argument("--before", type=date.fromisoformat, default=date.today())
+    sub.add_argument(
+        "--before", type=date.fromisoformat, default=date.today(), help="train on earlier days only"
+    )
 
     sub = add(load, "--store", reads_files=True)
     sub.add_argument("table", choices=HISTORY_TABLES)

@@ -11,8 +11,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.session import with_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached table keeps all its shuffle partitions, however small they turn out.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -52,7 +57,8 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. What an executor loses is recomputed."""
-    rows.persist()
+    with with_defaults(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

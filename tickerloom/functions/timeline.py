@@ -40,9 +40,9 @@ class Timeline:
         """The value ``rows`` rows earlier."""
         return F.lag(value, rows).over(self.window) if rows else as_column(value)
 
-    def following(self, value: ColumnOrName) -> Column:
-        """The value on the next row."""
-        return F.lead(value).over(self.window)
+    def following(self, value: ColumnOrName, rows: int = 1) -> Column:
+        """The value ``rows`` rows later."""
+        return F.lead(value, rows).over(self.window)
 
     def so_far(self, aggregate: Column) -> Column:
         """An aggregate over this row and all earlier ones."""

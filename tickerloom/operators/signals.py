@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.aggregates import multiple, named
 from tickerloom.functions.timeline import BY_TICKER
-from tickerloom.operators.features import indicator_inputs, is_feature_row, with_indicators
+from tickerloom.operators.features import (
+    LOOKBACK_BARS,
+    indicator_inputs,
+    is_feature_row,
+    with_indicators,
+)
 from tickerloom.operators.returns import usable_bars
 from tickerloom.sources.schemas import BAR_KEY
 
@@ -20,28 +25,37 @@ SIGNALS = tuple(f"{model}_signal" for model in MODELS)
 MODEL_FIGURES = ("lr_multiple", "rf_multiple", "lr_exposure", "rf_exposure", "base_rate")
 
 
-def days_with_calls(prices: DataFrame, calls: DataFrame) -> DataFrame:
+def days_with_calls(prices: DataFrame, calls: DataFrame, whole_history: bool = True) -> DataFrame:
     """Every usable bar with its indicators and both signals, which are null unless it is scored.
 
     Any call other than 1 means cash. Calls are sorted in among the bars rather than joined to
-    them, so the one shuffle by ticker serves both the matching and all windows.
+    them, so the one shuffle by ticker serves both the matching and all windows. Without the
+    ``whole_history``, a ticker starts just early enough for the indicators of its first call and
+    of the bar before it.
     """
     decisions = calls.select(
         *BAR_KEY, *(F.col(name).eqNullSafe(1).cast("int").alias(name) for name in SIGNALS)
     )
+    bars = usable_bars(prices).select(*BAR_KEY, *indicator_inputs())
     same_day = BY_TICKER.window.rangeBetween(Window.currentRow, Window.currentRow)
-    matched = (
-        usable_bars(prices)
-        .select(*BAR_KEY, *indicator_inputs())
-        .unionByName(decisions, allowMissingColumns=True)
-        .withColumns({name: F.max(name).over(same_day) for name in SIGNALS})
+    matched = bars.unionByName(decisions, allowMissingColumns=True).withColumns(
+        {
+            **{name: F.max(name).over(same_day) for name in SIGNALS},
+            "is_needed": F.lit(True) if whole_history else _leads_up_to_a_call(),
+        }
     )
     usable = is_feature_row()
-    return with_indicators(matched).withColumns(
+    return with_indicators(matched.where("is_needed")).withColumns(
         {name: F.when(usable, F.col(name)) for name in SIGNALS}
     )
 
 
+def _leads_up_to_a_call() -> Column:
+    """Whether the ticker has a call, and its first is at most ``LOOKBACK_BARS`` rows ahead."""
+    first_call = BY_TICKER.overall(F.min(F.when(is_scored(), F.col("trade_date"))))
+    return F.coalesce(BY_TICKER.following("trade_date", LOOKBACK_BARS), first_call) >= first_call
+
+
 def is_scored() -> Column:
     """Whether a row of :func:`days_with_calls` is scored."""
     return F.isnotnull(SIGNALS[0])
@@ -49,7 +63,7 @@ def is_scored() -> Column:
 
 def attach_calls(prices: DataFrame, calls: DataFrame) -> DataFrame:
     """The scored bars, with their return, label and both signals."""
-    scored = days_with_calls(prices, calls).where(is_scored())
+    scored = days_with_calls(prices, calls, whole_history=False).where(is_scored())
     return scored.select(*BAR_KEY, "daily_return", "label", *SIGNALS)
 
 

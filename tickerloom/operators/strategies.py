@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import aggregates
 from tickerloom.functions.aggregates import multiple, multiple_or_one, named
+from tickerloom.functions.numeric import NEGLIGIBLE
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators import crossover
 from tickerloom.operators.metrics import METRICS, metric_columns
@@ -32,9 +33,9 @@ CROSSOVER = "ma_crossover"
 BY_STRATEGY = Timeline("ticker", "strategy_name")
 
 
-def strategy_days(prices: DataFrame, calls: DataFrame) -> DataFrame:
-    """Every usable bar with the signal, holding and return of each strategy."""
-    return with_model_returns(crossover.with_crossover(days_with_calls(prices, calls)))
+def with_strategies(days: DataFrame) -> DataFrame:
+    """Add the signal, holding and return of each strategy to ``signals.days_with_calls``."""
+    return with_model_returns(crossover.with_crossover(days))
 
 
 def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataFrame:
@@ -50,8 +51,8 @@ def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataF
         models = dict.fromkeys(MODEL_FIGURES, F.lit(None).cast("double"))
         models["model_days"] = F.lit(None).cast("bigint")
     else:
-        first_scored = BY_TICKER.overall(F.min(F.when(is_scored(), F.col("trade_date"))))
-        days = strategy_days(prices, calls).withColumn("start_date", first_scored)
+        start = BY_TICKER.overall(F.min(F.when(is_scored(), F.col("trade_date"))))
+        days = with_strategies(days_with_calls(prices, calls).withColumn("start_date", start))
         models = model_columns() | {"model_days": F.nullifzero(F.count_if(is_scored())) - 1}
         in_window &= has_started()
     rule = crossover.summary_columns(in_window)
@@ -118,7 +119,7 @@ def common_days(prices: DataFrame, calls: DataFrame) -> DataFrame:
         ),
     )
     return (
-        strategy_days(prices, calls)
+        with_strategies(days_with_calls(prices, calls, whole_history=False))
         .where(F.isnotnull("lr_held"))
         .select(*BAR_KEY, "daily_return", F.inline(positions))
         .withColumn("strategy_return", F.col("daily_return") * F.col("held"))
@@ -179,3 +180,23 @@ def days_out_of_market(days: DataFrame) -> DataFrame:
     )
     timed = days.where(F.col("strategy_name") != BUY_AND_HOLD)
     return timed.groupBy(*BY_STRATEGY.keys).agg(*figures)
+
+
+def timing_skill(days: DataFrame) -> DataFrame:
+    """Whether the :func:`common_days` that a strategy held were better than those it sat out.
+
+    A multiple mostly reflects time in the market. Welch's ``t_statistic`` of the two mean returns
+    doesn't: under random timing it lies between -2 and 2 about 19 times in 20. It is null unless
+    there are two days of each kind and the returns vary.
+    """
+    held, out = (F.when(F.col("held") == flag, F.col("daily_return")) for flag in (1, 0))
+    error = F.sqrt(sum(F.try_divide(F.var_samp(side), F.count(side)) for side in (held, out)))
+    figures = named(
+        n_days_held=F.count(held),
+        n_days_out=F.count(out),
+        mean_held=F.avg(held),
+        mean_out=F.avg(out),
+        t_statistic=F.when(error >= NEGLIGIBLE, F.try_divide(F.avg(held) - F.avg(out), error)),
+    )
+    timed = days.where(F.col("strategy_name") != BUY_AND_HOLD)
+    return timed.groupBy(*BY_STRATEGY.keys).agg(*figures)

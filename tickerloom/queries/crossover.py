@@ -82,7 +82,8 @@ def current_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_CROSSOVER_SIGNALS_SQL = f"""{_WITH_CROSSOVER},
 newest AS (
-  SELECT * FROM crossover WHERE bar_no >= 200 QUALIFY bar_no = max(bar_no) OVER (PARTITION BY ticker)
+  SELECT * FROM crossover WHERE bar_no >= 200
+  QUALIFY bar_no = max(bar_no) OVER (PARTITION BY ticker)
 ), turns AS (
   SELECT ticker, max(trade_date) AS since_date, max(bar_no) AS since_no
   FROM crossover WHERE bar_no = 200 OR signal <> held GROUP BY ticker
@@ -105,7 +106,8 @@ spells AS (
 )
 SELECT spells.ticker, entry_date, max(trade_date) FILTER (bar_no = exit_no) AS exit_date,
        count(bar_no) AS n_days, coalesce(product(1 + daily_return), 1) AS multiple
-FROM spells LEFT JOIN bars ON bars.ticker = spells.ticker AND bar_no > entry_no AND bar_no <= exit_no
+FROM spells LEFT JOIN bars
+  ON bars.ticker = spells.ticker AND bar_no > entry_no AND bar_no <= exit_no
 GROUP BY 1, 2"""
 
 

@@ -95,7 +95,7 @@ LEFT JOIN bars recovery ON recovery.ticker = spells.ticker AND recovery.bar_no =
 
 
 def trailing_period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's metrics over the last month, quarter, half year, and one, two and five years."""
+    """Each ticker's metrics over the last 1, 3, 6, 12, 24 and 60 months, side by side."""
     return metrics.trailing_period_metrics(read_table(spark, data_dir, "prices"), TODAY)
 
 
@@ -138,7 +138,8 @@ WITH {sql.STORED}, {sql.BARS}, yearly AS (
          count(daily_return) AS n_returns
   FROM bars GROUP BY 1, 2
 )
-SELECT year, (row_number() OVER (PARTITION BY year ORDER BY sharpe_ratio DESC, ticker))::INT AS place,
+SELECT year,
+       (row_number() OVER (PARTITION BY year ORDER BY sharpe_ratio DESC, ticker))::INT AS place,
        ticker, sharpe_ratio, n_returns
 FROM yearly WHERE n_returns >= 200 AND sharpe_ratio IS NOT NULL QUALIFY place <= 10"""
 

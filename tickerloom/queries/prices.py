@@ -150,6 +150,24 @@ SELECT ticker, count(*) AS n_compared, count(*) FILTER (changed) AS n_changed,
 FROM pairs GROUP BY ticker"""
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and payouts in the feed, which explain restated prices but are never stored."""
+    return price_basis.corporate_actions(read_table(spark, data_dir, "price_feed"))
+
+
+CORPORATE_ACTIONS_SQL = """
+WITH announced AS (
+  SELECT *, isfinite(stock_splits) AND stock_splits > 0 AS splits,
+         isfinite(dividends) AND dividends > 0 AND isfinite(close_price) AND close_price > 0 AS pays
+  FROM price_feed WHERE ticker IS NOT NULL AND bar_time IS NOT NULL
+)
+SELECT ticker, bar_time::DATE AS trade_date, if(splits, stock_splits, 1) AS split,
+       if(pays, close_price / (close_price + dividends), 1) AS payout
+FROM announced WHERE splits OR pays
+QUALIFY row_number() OVER (
+  PARTITION BY ticker, bar_time::DATE ORDER BY fetched_at DESC, feed_id DESC) = 1"""
+
+
 def repair_price_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and feed merged on one price basis, so that splits and payouts leave no false jump."""
     feed = read_table(spark, data_dir, "price_feed")

@@ -11,7 +11,9 @@ from tickerloom.queries.strategies import strategy_results
 from tickerloom.sources.tables import read_table
 
 _WITH_NEWEST = f"""WITH {sql.FINITE_RESULTS},
-newest AS (SELECT * FROM finite_results QUALIFY run_date = max(run_date) OVER (PARTITION BY ticker))"""
+newest AS (
+  SELECT * FROM finite_results QUALIFY run_date = max(run_date) OVER (PARTITION BY ticker)
+)"""
 
 _IS_PAIR = """own.strategy_name <> 'buy_and_hold' AND base.strategy_name = 'buy_and_hold'
   AND own.cumulative_return IS NOT NULL AND base.cumulative_return IS NOT NULL"""
@@ -63,10 +65,10 @@ def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRATEGY_LEADERBOARD_SQL = f"""{_WITH_NEWEST}
-SELECT ticker, run_date, (row_number() OVER (
-         PARTITION BY ticker ORDER BY cumulative_return DESC NULLS LAST, strategy_name))::INT AS place,
+SELECT ticker, run_date, (row_number() OVER best_first)::INT AS place,
        strategy_name, cumulative_return, pct_days_in_market, n_days, window_start
-FROM newest"""
+FROM newest WINDOW best_first AS (
+  PARTITION BY ticker ORDER BY cumulative_return DESC NULLS LAST, strategy_name)"""
 
 
 def strategy_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +77,11 @@ def strategy_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRATEGY_AVERAGES_SQL = f"""WITH {sql.FINITE_RESULTS}
-SELECT strategy_name, run_date,
-  (row_number() OVER (ORDER BY avg(cumulative_return) DESC NULLS LAST, strategy_name))::INT AS place,
-  avg(cumulative_return) AS avg_return, avg(pct_days_in_market) AS avg_exposure,
-  count(*) AS n_tickers
-FROM finite_results WHERE run_date >= ALL (SELECT run_date FROM backtest_results) GROUP BY 1, 2"""
+SELECT strategy_name, run_date, (row_number() OVER best_first)::INT AS place,
+       avg(cumulative_return) AS avg_return, avg(pct_days_in_market) AS avg_exposure,
+       count(*) AS n_tickers
+FROM finite_results WHERE run_date >= ALL (SELECT run_date FROM backtest_results) GROUP BY 1, 2
+WINDOW best_first AS (ORDER BY avg(cumulative_return) DESC NULLS LAST, strategy_name)"""
 
 
 def window_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

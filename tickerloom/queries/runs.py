@@ -46,8 +46,9 @@ def analysis_run_without_models(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 ANALYSIS_RUN_WITHOUT_MODELS_SQL = f"""{_WITH_RUN},
-snapshots AS (SELECT *, DATE '2025-06-30' AS run_date FROM metrics SEMI JOIN watchlists USING (ticker)),
-{sql.METRICS_AFTER_SNAPSHOTS}
+snapshots AS (
+  SELECT *, DATE '2025-06-30' AS run_date FROM metrics SEMI JOIN watchlists USING (ticker)
+), {sql.METRICS_AFTER_SNAPSHOTS}
 SELECT ticker, strategy_name, cumulative_return, pct_days_in_market, n_days, window_start,
        total_return, sharpe_ratio,
        count(DISTINCT n_days) OVER w < 2 AND count(DISTINCT window_start) OVER w < 2 AS same_window

@@ -134,3 +134,23 @@ SELECT ticker, strategy_name, count(*) FILTER (held = 0) AS n_days_out,
   product(1 + least(forgone, 0)) AS avoided_multiple
 FROM (SELECT *, price_return * (1 - held) AS forgone FROM common_days)
 WHERE strategy_name <> 'buy_and_hold' GROUP BY 1, 2"""
+
+
+def strategy_timing_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each strategy chose its days better than chance, however often it was invested."""
+    return strategies.timing_skill(_common_days(spark, data_dir))
+
+
+STRATEGY_TIMING_SKILL_SQL = f"""{_WITH_COMMON_DAYS},
+sides AS (
+  SELECT ticker, strategy_name,
+         count(*) FILTER (held = 1) AS n_days_held, count(*) FILTER (held = 0) AS n_days_out,
+         avg(price_return) FILTER (held = 1) AS mean_held,
+         avg(price_return) FILTER (held = 0) AS mean_out,
+         sqrt(var_samp(price_return) FILTER (held = 1) / n_days_held
+              + var_samp(price_return) FILTER (held = 0) / n_days_out) AS standard_error
+  FROM common_days WHERE strategy_name <> 'buy_and_hold' GROUP BY 1, 2
+)
+SELECT * EXCLUDE standard_error,
+       if(standard_error >= 1e-12, (mean_held - mean_out) / standard_error, NULL) AS t_statistic
+FROM sides"""

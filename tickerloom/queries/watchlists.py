@@ -66,10 +66,12 @@ WATCHLIST_PORTFOLIO_METRICS_SQL = f"""WITH {_MEMBERS}, days AS (
 ), peaks AS (
   SELECT *, max(growth) OVER (PARTITION BY list_id ORDER BY trade_date) AS peak FROM curves
 )
-SELECT list_id, n_members, count(*) AS n_days, 100 * (product(1 + daily_return) - 1) AS total_return,
+SELECT list_id, n_members, count(*) AS n_days,
+       100 * (product(1 + daily_return) - 1) AS total_return,
        100 * avg(daily_return) AS avg_daily_return, {sql.RISK_FIGURES}
 FROM (SELECT *, (growth - peak) / nullif(peak, 0) AS drawdown FROM peaks)
-JOIN (SELECT list_id, count(*) AS n_members FROM members GROUP BY 1) USING (list_id) GROUP BY 1, 2"""
+JOIN (SELECT list_id, count(*) AS n_members FROM members GROUP BY 1) USING (list_id)
+GROUP BY 1, 2"""
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

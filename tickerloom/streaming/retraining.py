@@ -127,7 +127,7 @@ def _call_new_bars(
 
 
 def _folds(rows: _Rows, cuts: list[int], in_force: _Fold | None) -> list[_Fold]:
-    """The folds of the rising ``cuts``. The one in force is used as it is; the others are fitted."""
+    """The folds of the rising ``cuts``. The one in force is kept, and the others are fitted."""
     folds = [in_force] if in_force and in_force.cut == cuts[0] else []
     if due := cuts[len(folds) :]:
         fits = [learner.fit(rows.features, rows.labels, due) for learner in BOTH_MODELS.values()]

@@ -26,7 +26,7 @@ class LiveFreshness(TableJob):
         return delivered_days(stream)
 
     def status(self, now: datetime, rule: FreshnessRule = FreshnessRule()) -> DataFrame:
-        """The table with ``is_fresh``, judged on reading: a ticker goes stale by getting no rows."""
+        """The table with ``is_fresh``, decided on reading: going stale takes no new row."""
         return self.table.read().withColumn("is_fresh", rule.is_met(now))
 
 
