@@ -43,11 +43,11 @@ class Workplace:
     def store(self):
         return Store(self.spark, f"{self.folder}/store")
 
-    def run(self, **settings):
+    def run(self, delivered=STALE + MARKET, **settings):
         defaults = {"benchmark": "MARKET", "period": "1y", "use_models": False}
         return run_analysis(
             self.store(),
-            table(self.spark, "price_feed", download(STALE + MARKET, LAST_DAY, 1)),
+            table(self.spark, "price_feed", download(delivered, LAST_DAY, 1)),
             ["STALE", "FRESH", "UNKNOWN"],
             f"{self.folder}/output",
             run_at=datetime(2025, 6, 30, 18),
@@ -110,6 +110,13 @@ def test_without_a_benchmark_nothing_is_stored(workplace):
     assert workplace.contents() == before
 
 
+def test_a_run_that_lacked_its_benchmark_can_be_resumed_once_that_has_arrived(workplace, unbroken):
+    with pytest.raises(MissingBenchmarkError):
+        workplace.run(delivered=STALE)
+    workplace.run()
+    assert workplace.contents() == unbroken.contents()
+
+
 def test_a_run_with_models_stores_and_publishes_its_figures(spark, workplace):
     run = workplace.run(use_models=True)
     fresh, stale = (by_key(run.summary, "ticker")[name] for name in ("FRESH", "STALE"))

@@ -20,7 +20,7 @@ from tickerloom.session import build_session
 from tickerloom.sources.export_files import stream_export_text
 from tickerloom.sources.feed import DEFAULT_PERIOD
 from tickerloom.sources.store import HISTORY_TABLES, Store
-from tickerloom.sources.tables import FILE_FORMATS, read_files, stream_files
+from tickerloom.sources.tables import FILE_FORMATS, FILES_PER_BATCH, read_files, stream_files
 from tickerloom.streaming.figures import LiveCrossover, LiveDirection, LiveMetrics
 from tickerloom.streaming.loading import FileIngest, PriceUpserts
 from tickerloom.streaming.retraining import LiveWalkForward
@@ -199,7 +199,7 @@ def build_parser() -> ArgumentParser:
     sub = add(stream, "--landing", "--tables", reads_files=True)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--every", help="such as '1 minute'; without it the job catches up and ends")
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     sub.add_argument("--model", help="a model saved by the train command")
 
     sub = add(query, "--data-dir")

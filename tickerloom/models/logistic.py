@@ -27,6 +27,9 @@ FINAL_STEP = 1e-5
 # Feature values are limited to a size whose squares can still be summed.
 LARGEST_VALUE = 1e100
 
+# Beyond this, odds would soon overflow, and the loss simply grows in step with the logit.
+LARGEST_LOGIT = 500.0
+
 # A task fits this many folds at a time, which keeps its arrays of rows by folds small.
 FOLDS_AT_ONCE = 32
 
@@ -81,20 +84,16 @@ def loss_sums(
 
     ``trains`` says, by row and model, which rows belong to which training set.
     """
-    logits = design @ coefficients.T
-    decay = np.exp(-np.abs(logits))
-    confidence = 1 / (1 + decay)
-    labels = labels[:, None]
-    loss = np.maximum(logits, 0) - labels * logits - np.log(confidence)
-    error = np.where(logits >= 0, confidence, 1 - confidence) - labels
+    # With the sign flipped on rises, a logit is the log-odds of the wrong label.
+    signed = design * (1 - 2 * labels[:, None])
+    logits = signed @ coefficients.T * trains
+    capped = np.minimum(logits, LARGEST_LOGIT)
+    odds = np.exp(capped) * trains
+    right = 1 / (1 + odds)
+    wrong = odds * right
+    loss = (logits - capped - np.log(right)).sum(axis=0)
     products = (design[:, :, None] * design[:, None, :]).reshape(len(design), -1)
-    return np.column_stack(
-        [
-            (loss * trains).sum(axis=0),
-            (error * trains).T @ design,
-            (decay * confidence**2 * trains).T @ products,
-        ]
-    )
+    return np.column_stack([loss, wrong.T @ signed, (wrong * right).T @ products])
 
 
 def fit_together(

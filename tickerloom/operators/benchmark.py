@@ -26,6 +26,12 @@ def benchmark_bars(prices: DataFrame, benchmark: str) -> DataFrame:
     return usable_bars(prices).where(F.col("ticker") == benchmark)
 
 
+def require_benchmark(prices: DataFrame, benchmark: str) -> None:
+    """Raise :class:`MissingBenchmarkError` unless the benchmark has a usable bar."""
+    if benchmark_bars(prices, benchmark).isEmpty():
+        raise MissingBenchmarkError(benchmark)
+
+
 def return_and_sharpe(prices: DataFrame) -> DataFrame:
     """Each ticker's total return and Sharpe ratio, the two figures that are compared."""
     figures = named(total_return=aggregates.total_return(), sharpe_ratio=aggregates.sharpe_ratio())
@@ -64,10 +70,10 @@ def compare_to_benchmark(prices: DataFrame, benchmark: str) -> DataFrame:
 
 def compare_on_shared_dates(prices: DataFrame, benchmark: str) -> DataFrame:
     """Every other ticker against the benchmark over only the days that both have, with beta."""
-    market = benchmark_bars(prices, benchmark)
-    if market.isEmpty():
-        raise MissingBenchmarkError(benchmark)
-    market = market.select("trade_date", F.col("close_price").alias("market_close"))
+    require_benchmark(prices, benchmark)
+    market = benchmark_bars(prices, benchmark).select(
+        "trade_date", F.col("close_price").alias("market_close")
+    )
     own_return, market_return = F.col("daily_return"), F.col("market_return")
     days = (
         usable_bars(prices)

@@ -14,11 +14,7 @@ from tickerloom.cluster import in_parallel
 from tickerloom.models.folds import Schedule
 from tickerloom.models.walk_forward import walk_forward
 from tickerloom.operators import run_history, watchlists
-from tickerloom.operators.benchmark import (
-    MissingBenchmarkError,
-    benchmark_bars,
-    with_benchmark_verdicts,
-)
+from tickerloom.operators.benchmark import require_benchmark, with_benchmark_verdicts
 from tickerloom.operators.features import build_features
 from tickerloom.operators.freshness import FreshnessRule, price_freshness
 from tickerloom.operators.report import REPORT_COLUMNS, report_text, reportable
@@ -126,10 +122,7 @@ class AnalysisRun:
     @cached_property
     def downloads(self) -> DataFrame:
         """The provider's bars of the tickers that weren't fresh."""
-        return self.folder.table(
-            "downloads",
-            lambda: refresh.stale_downloads(self.feed, self.freshness, self.period, self.run_date),
-        )
+        return self.folder.table("downloads", self._download)
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -152,9 +145,7 @@ class AnalysisRun:
         return self.folder.table("summary", self._summarise)
 
     def store_prices(self) -> None:
-        """Save the downloads, once it is clear that there is a benchmark to compare with."""
-        if benchmark_bars(self.bars, self.benchmark).isEmpty():
-            raise MissingBenchmarkError(self.benchmark)
+        """Save the downloads."""
         self.store.prices.upsert(self.downloads, keys_are_distinct=True)
 
     def store_metrics(self) -> None:
@@ -196,6 +187,13 @@ class AnalysisRun:
             )
         )
 
+    def _download(self) -> DataFrame:
+        """Fail before anything is recorded, so that a resumed run looks at the feed again."""
+        downloads = refresh.stale_downloads(self.feed, self.freshness, self.period, self.run_date)
+        served = refresh.served_bars(self.store, downloads, self.freshness)
+        require_benchmark(served, self.benchmark)
+        return downloads
+
     def _evaluate_models(self) -> DataFrame:
         if self.schedule is None:
             raise ValueError("this run was started without models")

@@ -12,6 +12,7 @@ from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_finite
 from tickerloom.functions.timeline import Timeline
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
+from tickerloom.sources.tables import FILES_PER_BATCH
 from tickerloom.sources.versions import newest_per_key
 
 LINE_KEY = ("file_id", "line_no")
@@ -35,12 +36,10 @@ def read_export_text(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_export_text(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The unnumbered lines of the exports that arrive below ``landing``, as a stream."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _with_origin(reader.text(landing))
 
 
@@ -85,9 +84,9 @@ def _file_id() -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Validate numbered lines and add the typed bar columns.
 
-    ``status`` is ``skipped`` for blank lines and headers, ``good`` or ``rejected``. A rejected
-    line's ``reason`` names the first thing wrong with it. The trading day is the date as written;
-    a clock time and offset after it don't move it.
+    ``status`` is ``skipped`` for blank lines and headers, ``good`` or ``rejected``. Only a rejected
+    line keeps its text, with a ``reason`` that names the first thing wrong with it. The trading
+    day is the date as written; a clock time and offset after it don't move it.
     """
     parts = F.split("line_text", ",", len(FIELDS) + 1)
     trimmed = [
@@ -127,6 +126,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .select("*", *trimmed)
         .withColumns(values)
         .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
         .select(*LINE_KEY, "line_text", status.alias("status"), "reason", *BAR_COLUMNS)
     )
 

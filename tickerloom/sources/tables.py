@@ -13,6 +13,9 @@ _FORMAT_OPTIONS = {
 }
 FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
+# A stream works off a backlog this many files at a time, saving its progress in between.
+FILES_PER_BATCH = 10_000
+
 
 def read_files(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet"
@@ -32,10 +35,9 @@ def stream_files(
     landing: str,
     table: str,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The files that arrive anywhere below ``landing``, as a stream of ``table`` rows."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(**_FORMAT_OPTIONS[file_format])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).format(file_format).load(landing)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.format(file_format).load(landing)
