@@ -92,6 +92,12 @@ def test_a_crashed_run_resumes_without_refreshing_again(workplace, unbroken, mon
     assert summary["STALE"].n_days == 261 - 199
 
 
+def test_a_run_does_not_read_back_the_prices_that_it_has_just_saved(workplace):
+    run = workplace.run(stop_after="prices")
+    saved = {path for path in run.store.prices.read().inputFiles() if "/batch=1/" in path}
+    assert saved and saved.isdisjoint(run.bars.inputFiles())
+
+
 def test_resuming_a_finished_run_writes_nothing(unbroken):
     files = unbroken.files()
     unbroken.run()

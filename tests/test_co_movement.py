@@ -13,8 +13,13 @@ from tickerloom.operators.components import component_roots
 from tickerloom.operators.correlations import watchlist_correlations
 from tickerloom.operators.returns import daily_returns
 from tickerloom.operators.twins import near_twins
+from tickerloom.operators.watchlists import portfolio_metrics
 from tickerloom.queries.performance import drawdown_series
-from tickerloom.queries.watchlists import WATCHLIST_CORRELATIONS_SQL, near_twin_search
+from tickerloom.queries.watchlists import (
+    WATCHLIST_CORRELATIONS_SQL,
+    WATCHLIST_PORTFOLIO_METRICS_SQL,
+    near_twin_search,
+)
 from tickerloom.sources.tables import read_table
 
 
@@ -71,6 +76,12 @@ def test_correlations_are_the_same_when_lists_are_cut_into_tiles(spark, odd_dir)
     assert_same_rows(watchlist_correlations(*tables, block_tickers=4), expected)
 
 
+def test_portfolios_are_the_same_when_lists_are_cut_into_blocks(spark, odd_dir):
+    tables = (read_table(spark, odd_dir, name) for name in ("watchlists", "prices"))
+    _, expected = run_sql(odd_dir, WATCHLIST_PORTFOLIO_METRICS_SQL)
+    assert_same_rows(portfolio_metrics(*tables, block_tickers=4), expected)
+
+
 @pytest.mark.parametrize("batches", ["spark", "tiny_batches"])
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, request, batches):
     request.getfixturevalue(batches)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.session import with_defaults
+from tickerloom.session import temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,7 +57,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. What an executor loses is recomputed."""
-    with with_defaults(rows.sparkSession, CACHE_SETTINGS):
+    with temporary_defaults(rows.sparkSession, CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

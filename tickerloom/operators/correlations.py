@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.cluster import task_count
 from tickerloom.functions.aggregates import named
-from tickerloom.functions.numeric import NEGLIGIBLE, is_finite
+from tickerloom.functions.numeric import NEGLIGIBLE
 from tickerloom.operators.components import component_roots
-from tickerloom.operators.returns import daily_returns, usable_bars
-from tickerloom.operators.skew import TILE, lookup, with_tiles
-from tickerloom.operators.watchlists import list_members, only_watched
+from tickerloom.operators.returns import usable_bars
+from tickerloom.operators.skew import TILE, fan_out, lookup, with_tiles
+from tickerloom.operators.watchlists import BLOCK_TICKERS, list_members, only_watched, return_arrays
 
 MIN_SHARED_DAYS = 200
-BLOCK_TICKERS = 256
 
 # Sums of squares have lost too many digits once the variance is this small a part of them.
 CANCELLATION_LIMIT = 1e-4
@@ -38,18 +37,10 @@ def watchlist_correlations(
     The result grows with the square of a list's length. With ``at_least``, weaker pairs are
     dropped inside the tasks and never become rows.
     """
-    points = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "value")))
-    series = (
-        daily_returns(only_watched(watchlists, prices))
-        .where(is_finite("daily_return"))
-        .withColumnRenamed("daily_return", "value")
-        .groupBy("ticker")
-        .agg(*named(days=points["day"], returns=points["value"]))
-        .where(F.size("days") >= min_days)
-    )
+    series = return_arrays(only_watched(watchlists, prices)).where(F.size("days") >= min_days)
     tiles = with_tiles(list_members(watchlists), ["list_id"], "ticker", block_tickers)
     pairs = (
-        lookup(tiles, series, ["ticker"], spread_by="list_id")
+        fan_out(tiles, series, "ticker", spread_by="list_id")
         .repartition(task_count(prices.sparkSession), "list_id", *TILE)
         .groupBy("list_id", *TILE)
         .applyInArrow(lambda tile: _correlate_tile(tile, min_days, at_least), PAIR_SCHEMA)

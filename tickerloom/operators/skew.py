@@ -13,7 +13,7 @@ TILE = ("low_block", "high_block")
 def lookup(
     many: DataFrame, one: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``many`` to a table with one row per key, salting the key by the column ``spread_by``.
+    """Join ``many`` to one small row per key, salting the key by the column ``spread_by``.
 
     A row of ``one`` is copied only to the salts that ask for it: once for a rare key, and at most
     once per task for a hot one.
@@ -24,50 +24,61 @@ def lookup(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def with_blocks(
-    rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int
-) -> DataFrame:
-    """Hash each group into ``n_blocks`` blocks of about ``block_rows`` rows, adding ``block``."""
-    sized = lookup(rows, _block_counts(rows, group, block_rows), group, spread_by)
-    return sized.withColumn("block", F.pmod(F.xxhash64(spread_by, F.lit("block")), "n_blocks"))
-
-
 def fan_out(
-    members: DataFrame, series: DataFrame, key: str, spread_by: str, block_rows: int = 64
+    members: DataFrame, series: DataFrame, key: str, spread_by: str, share_rows: int = 64
 ) -> DataFrame:
-    """Give every member all ``series`` rows of its key.
+    """Give every member the ``series`` of its key, be that many rows or one large one.
 
     The output is much larger than the input, which hides a popular key from Spark's own skew
-    handling. Its members are cut into blocks, and its series is copied once per block.
+    handling. Its members are cut into shares, and its series is copied once per share.
     """
-    blocked = with_blocks(members, [key], spread_by, block_rows).drop("n_blocks")
-    counted = series.join(_block_counts(members, [key], block_rows), key)
-    copies = counted.withColumn("block", _each_block()).drop("n_blocks")
+    counts = _part_counts(members, [key], share_rows)
+    shared = lookup(members, counts, [key], spread_by).withColumn("_share", _own_part(spread_by))
+    copies = series.join(counts, key).withColumn("_share", _each_part())
     # Both sides are spread, so the work is shared whichever of them Spark chooses to stream.
     tasks = task_count(members.sparkSession)
-    copies, blocked = (side.repartition(tasks, key, "block") for side in (copies, blocked))
-    return copies.join(blocked, [key, "block"]).drop("block")
+    copies, shared = (side.repartition(tasks, key, "_share") for side in (copies, shared))
+    return copies.join(shared, [key, "_share"]).drop("_share", "_n_parts")
+
+
+def with_blocks(
+    rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int
+) -> DataFrame:
+    """Hash each group into blocks of about ``block_rows`` rows, adding each row's ``block``."""
+    counted = lookup(rows, _part_counts(rows, group, block_rows), group, spread_by)
+    return counted.withColumn("block", _own_part(spread_by)).drop("_n_parts")
 
 
 def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int) -> DataFrame:
     """Copy rows into tiles so that any two rows of a group meet in exactly one ``TILE``.
 
     A tile is a pair of blocks. Its pairs are those across the two blocks, or those within the
-    block if both are the same. A small group is a single tile, and no tile is larger than two
-    blocks however large its group is.
+    ``block`` if both are the same. A small group is a single tile, and no tile is larger than two
+    blocks however large its group is. A row that is alone in its group is in no tile.
     """
+    counts = _part_counts(rows, group, block_rows, min_rows=2)
     ends = (F.least("block", "_partner"), F.greatest("block", "_partner"))
     return (
-        with_blocks(rows, group, spread_by, block_rows)
-        .withColumn("_partner", _each_block())
+        lookup(rows, counts, group, spread_by)
+        .withColumn("block", _own_part(spread_by))
+        .withColumn("_partner", _each_part())
         .withColumns(dict(zip(TILE, ends)))
-        .drop("_partner", "n_blocks")
+        .drop("_partner", "_n_parts")
     )
 
 
-def _block_counts(rows: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
-    return rows.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+def _part_counts(
+    rows: DataFrame, group: Sequence[str], part_rows: int, min_rows: int = 1
+) -> DataFrame:
+    """Into how many parts each group has to be cut."""
+    sizes = rows.groupBy(*group).count().where(F.col("count") >= min_rows)
+    return sizes.select(*group, F.ceil(F.col("count") / part_rows).alias("_n_parts"))
+
+
+def _own_part(spread_by: str) -> Column:
+    # The constant makes this hash independent of the salt that lookup takes from the same column.
+    return F.pmod(F.xxhash64(spread_by, F.lit("part")), "_n_parts")
 
 
-def _each_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1))

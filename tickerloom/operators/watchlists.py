@@ -6,14 +6,19 @@ A ticker's series is computed once, however many lists hold it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.cluster import task_count
 from tickerloom.functions.aggregates import multiple, named
-from tickerloom.functions.timeline import BY_TICKER, Timeline
+from tickerloom.functions.numeric import is_finite
+from tickerloom.functions.timeline import Timeline
 from tickerloom.operators.freshness import distinct_tickers
 from tickerloom.operators.metrics import metric_columns
 from tickerloom.operators.returns import daily_returns, price_history, with_drawdown
-from tickerloom.operators.skew import fan_out, lookup
+from tickerloom.operators.skew import fan_out, lookup, with_blocks
 from tickerloom.sources.schemas import BAR_KEY
 
+# A longer list is cut into blocks of about this many tickers, which different tasks work on.
+BLOCK_TICKERS = 256
+
 # The title of each risk chart, by the metric it shows.
 RISK_CHARTS = {"daily_volatility": "Volatility", "max_drawdown": "Max Drawdown"}
 
@@ -28,6 +33,17 @@ def only_watched(watchlists: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(distinct_tickers(watchlists), "ticker", "left_semi")
 
 
+def return_arrays(prices: DataFrame) -> DataFrame:
+    """One row per ticker with a bar: its ``returns`` in date order, and their ``days`` as numbers.
+
+    The calendar bounds both arrays.
+    """
+    point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
+    points = F.sort_array(F.collect_list(F.when(is_finite("daily_return"), point)))
+    arrays = named(days=points["day"], returns=points["daily_return"])
+    return daily_returns(prices).groupBy("ticker").agg(*arrays)
+
+
 def growth_chart(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
     """Per list, each member's growth over its own whole history."""
     growth = price_history(only_watched(watchlists, prices)).select(*BAR_KEY, "growth")
@@ -46,23 +62,29 @@ def risk_chart(watchlists: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_metrics(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
+def portfolio_metrics(
+    watchlists: DataFrame, prices: DataFrame, block_tickers: int = BLOCK_TICKERS
+) -> DataFrame:
     """The metrics of each list as a portfolio that is reset to equal weights every day.
 
-    A day's return is the mean over the members that have one on that day.
+    A day's return is the mean over the members that have one on that day. Each member's returns
+    travel as one array to a block of its list, where they are summed before the next shuffle.
     """
-    returns = daily_returns(only_watched(watchlists, prices)).select(
-        *BAR_KEY, "daily_return", (BY_TICKER.position() == 0).alias("is_first_bar")
-    )
+    series = return_arrays(only_watched(watchlists, prices))
+    members = with_blocks(list_members(watchlists), ["list_id"], "ticker", block_tickers)
+    # A member without any return still gives one row, without a day, by which it is counted.
+    opens_series = F.coalesce("pos", F.lit(0)) == 0
     days = (
-        fan_out(list_members(watchlists), returns, "ticker", spread_by="list_id")
-        .groupBy("list_id", "trade_date")
-        .agg(*named(daily_return=F.avg("daily_return"), n_joining=F.count_if("is_first_bar")))
+        fan_out(members, series, "ticker", spread_by="list_id")
+        .repartition(task_count(prices.sparkSession), "list_id", "block")
+        .select("list_id", F.posexplode_outer(F.arrays_zip("days", "returns")))
+        .groupBy("list_id", F.col("col.days").alias("day"))
+        .agg(*named(daily_return=F.avg("col.returns"), n_members=F.count_if(opens_series)))
     )
     metrics = metric_columns() | {"total_return": (multiple("daily_return") - 1) * 100}
     return (
-        with_drawdown(days, Timeline("list_id"))
+        with_drawdown(days, Timeline("list_id", order="day"))
         .groupBy("list_id")
-        .agg(*named(n_members=F.sum("n_joining"), n_days=F.count("daily_return"), **metrics))
+        .agg(*named(n_members=F.sum("n_members"), n_days=F.count("daily_return"), **metrics))
         .where(F.col("n_days") > 0)
     )

@@ -69,6 +69,7 @@ def run_analysis(
     settings = f"{run_at.date()}, benchmark {benchmark}, period {period}, models {model_schedule}"
     run = AnalysisRun(
         store=store.create(),
+        stored_prices=store.prices.read(),
         feed=feed,
         lists=tickers,
         folder=RunFolder(store.spark, output, settings),
@@ -94,6 +95,8 @@ class AnalysisRun:
     """
 
     store: Store
+    # The prices as this start found them. Fresh tickers need nothing that the run itself saves.
+    stored_prices: DataFrame
     feed: DataFrame
     lists: DataFrame
     folder: RunFolder
@@ -114,9 +117,7 @@ class AnalysisRun:
         needed = refresh.with_benchmark(self.lists, self.benchmark)
         return self.folder.table(
             "freshness",
-            lambda: price_freshness(
-                needed, self.store.prices.read(), self.run_at, self.freshness_rule
-            ),
+            lambda: price_freshness(needed, self.stored_prices, self.run_at, self.freshness_rule),
         )
 
     @cached_property
@@ -127,7 +128,8 @@ class AnalysisRun:
     @cached_property
     def bars(self) -> DataFrame:
         """The bars that the run analyses."""
-        return refresh.served_bars(self.store, self.downloads, self.freshness)
+        downloads = self.store.prices.aligned(self.downloads)
+        return refresh.served_bars(self.stored_prices, downloads, self.freshness)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -190,7 +192,7 @@ class AnalysisRun:
     def _download(self) -> DataFrame:
         """Fail before anything is recorded, so that a resumed run looks at the feed again."""
         downloads = refresh.stale_downloads(self.feed, self.freshness, self.period, self.run_date)
-        served = refresh.served_bars(self.store, downloads, self.freshness)
+        served = refresh.served_bars(self.stored_prices, downloads, self.freshness)
         require_benchmark(served, self.benchmark)
         return downloads
 

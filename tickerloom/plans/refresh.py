@@ -57,15 +57,14 @@ def stale_downloads(feed: DataFrame, freshness: DataFrame, period: str, end: dat
     return period_bars(feed, period, end).join(stale, "ticker")
 
 
-def served_bars(store: Store, downloads: DataFrame, freshness: DataFrame) -> DataFrame:
+def served_bars(stored: DataFrame, downloads: DataFrame, freshness: DataFrame) -> DataFrame:
     """All stored rows of the fresh tickers and the downloads of the others, with their source."""
 
     def marked(bars: DataFrame, source: str) -> DataFrame:
         return bars.select(*BAR_KEY, F.lit(source).alias("source"), *BAR_COLUMNS[len(BAR_KEY) :])
 
-    cached = store.prices.read().join(freshness.where("is_fresh"), "ticker", "left_semi")
-    fetched = store.prices.aligned(downloads)
-    return marked(cached, "store").unionByName(marked(fetched, "provider"))
+    from_store = stored.join(freshness.where("is_fresh"), "ticker", "left_semi")
+    return marked(from_store, "store").unionByName(marked(downloads, "provider"))
 
 
 def refresh_prices(
@@ -77,8 +76,8 @@ def refresh_prices(
     rule: FreshnessRule = FreshnessRule(),
 ) -> DataFrame:
     """Serve fresh tickers from the store; fetch the others from the feed, save and serve them."""
-    freshness = checkpoint(price_freshness(tickers, store.prices.read(), now, rule))
+    stored = store.prices.read()
+    freshness = checkpoint(price_freshness(tickers, stored, now, rule))
     downloads = staged(stale_downloads(feed, freshness, period, now.date()), "downloads")
-    served = served_bars(store, downloads, freshness)
     store.prices.upsert(downloads, keys_are_distinct=True)
-    return served
+    return served_bars(stored, store.prices.aligned(downloads), freshness)

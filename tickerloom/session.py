@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,13 +21,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session hasn't chosen."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block, then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """As :func:`temporary_settings`, for only those that the session hasn't chosen itself."""
+    unchosen = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unchosen)

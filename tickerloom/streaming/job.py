@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.session import with_defaults
+from tickerloom.session import temporary_defaults
 from tickerloom.sources.keyed_table import KeyedTable, TableSpec
 
 # For state that grows with the number of tickers, and so belongs on disk rather than on the heap.
@@ -57,7 +57,7 @@ class StreamJob(ABC):
             .foreachBatch(self.save)
         )
         # A query works on its own copy of the settings, which it takes when it starts.
-        with with_defaults(stream.sparkSession, self.settings):
+        with temporary_defaults(stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
