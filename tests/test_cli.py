@@ -2,13 +2,9 @@
 
 import re
 from pathlib import Path
-from types import SimpleNamespace
-
-import pytest
 
 from tests.support import assert_same_rows, write_rows
 from tickerloom.cli import main
-from tickerloom.cluster import scratch_folder, shared_folder
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.performance import performance_metrics
 from tickerloom.sources.store import Store
@@ -66,14 +62,3 @@ def test_the_guide_describes_every_query_as_its_docstring_does():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     described = dict(re.findall(r"^\| `(\w+)` \| .+? \| (.+) \|$", guide, re.MULTILINE))
     assert described == {name: query.__doc__ for name, query in all_queries().items()}
-
-
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -9,6 +9,7 @@ from tickerloom.operators.freshness import price_freshness
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.returns import price_history
 from tickerloom.plans import refresh
+from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.common import NOW, TODAY, store_copy
 from tickerloom.sources.tables import read_table
@@ -108,6 +109,15 @@ def test_a_refresh_keeps_the_buckets_of_the_store(large, sample_dir, plan_of):
     assert_same_rows(served, QUERIES["refresh_prices"](large, sample_dir))
 
 
+def test_a_run_on_named_tickers_reads_only_their_buckets(large, small_dir, plan_of, tmp_path):
+    store, feed = store_copy(large, small_dir, "prices"), read_table(large, small_dir, "price_feed")
+    store.prices.compact()
+    run = run_analysis(
+        store, feed, ["BENCH"], str(tmp_path), benchmark="BENCH", run_at=NOW, stop_after="prices"
+    )
+    assert "SelectedBucketsCount: 1 out of" in plan_of(performance_metrics(run.bars))
+
+
 def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monkeypatch):
     feed, prices = (read_table(large, small_dir, name) for name in ("price_feed", "prices"))
     freshness = price_freshness(feed, prices, NOW)

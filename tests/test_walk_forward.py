@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, bars, by_key, random_walk, table
 from tickerloom.models.folds import Schedule, history_gate, list_folds
 from tickerloom.models.forest import Forest
+from tickerloom.models.studies import leakage_comparison
 from tickerloom.models.walk_forward import BATCH_ROWS, walk_forward
 from tickerloom.operators.features import FEATURES
 from tickerloom.operators.features import build_features as features_of
@@ -201,6 +202,17 @@ def test_a_long_history_is_scored_the_same_when_its_folds_are_dealt_out(spark, e
         np.testing.assert_allclose(scored[f"{name}_probability"], chances, atol=1e-7)
 
 
+def test_a_leaky_fit_sees_all_its_rows_when_folds_are_dealt_out(spark):
+    features = features_of(table(spark, "prices", bars("A", random_walk(2 * BATCH_ROWS + 900, 4))))
+    found = by_key(leakage_comparison(features, schedule=Schedule(500, 900)), "strategy_name")
+    history = in_order(features)
+    seen, scored = history[: len(history) * 4 // 5], history[500:]
+    leaky = one_forest(*brute_force.arrays(seen), brute_force.arrays(scored)[0])
+    honest = brute_force.walk_forward(one_forest, history, every=900)
+    assert found["random_forest"].leaky_multiple == pytest.approx(multiple_of(scored, leaky))
+    assert found["random_forest"].honest_multiple == pytest.approx(multiple_of(scored, honest))
+
+
 def test_history_needed_for_the_first_fold_and_folds_in_five_years(spark):
     volumes = [1000 + index % 7 for index in range(1255)]
     volumes[799] = 0

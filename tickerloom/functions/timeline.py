@@ -94,8 +94,9 @@ class Timeline:
         the newest one, so that squaring them loses no precision.
         """
         gaps = {f"_gap_{lag}": self.previous(value, lag) - F.col(value) for lag in range(1, rows)}
-        squares = _total(F.pow(gap, 2) for gap in gaps) - _total(map(F.col, gaps)) ** 2 / rows
-        return series.withColumns(gaps).withColumn(name, F.sqrt(squares / (rows - 1))).drop(*gaps)
+        total, squares = " + ".join(gaps), " + ".join(f"{gap} * {gap}" for gap in gaps)
+        deviation = F.expr(f"sqrt(({squares} - pow({total}, 2) / {rows}) / {rows - 1})")
+        return series.withColumns(gaps).withColumn(name, deviation).drop(*gaps)
 
     def with_trailing_moments(self, series: DataFrame, value: str, rows: int) -> DataFrame:
         """Add the ``mean`` and sample ``deviation`` of a long frame, if all its values are present.
@@ -115,16 +116,16 @@ class Timeline:
             for kind in kinds
             for lag, size in blocks.items()
         }
-        total = _total(F.col(f"_mean_at_{lag}") * size for lag, size in blocks.items())
-        squares = _total(
-            (F.col(f"_variance_at_{lag}") + (F.col(f"_mean_at_{lag}") - F.col("mean")) ** 2) * size
+        total = " + ".join(f"{size} * _mean_at_{lag}" for lag, size in blocks.items())
+        squares = " + ".join(
+            f"{size} * (_variance_at_{lag} + pow(_mean_at_{lag} - mean, 2))"
             for lag, size in blocks.items()
         )
         return (
             series.withColumns(newest)
             .withColumns(lagged)
-            .withColumn("mean", total / rows)
-            .withColumn("deviation", F.sqrt(squares / (rows - 1)))
+            .withColumn("mean", F.expr(total) / rows)
+            .withColumn("deviation", F.sqrt(F.expr(squares) / (rows - 1)))
             .drop(*newest, *lagged)
         )
 

@@ -9,7 +9,7 @@ children of its node ``i`` are the nodes ``i`` (left) and ``i + n`` (right) of t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations, pairwise
 from typing import ClassVar, NamedTuple
 
@@ -63,6 +63,7 @@ class Forest:
     max_depth: int = 3
     features_per_split: int = 2
     seed: int = 42
+    _draws: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     model_type: ClassVar[type] = ForestModel
 
@@ -74,12 +75,19 @@ class Forest:
         self, features: np.ndarray, labels: np.ndarray, cuts: Sequence[int]
     ) -> list[ForestModel]:
         """One forest for each of the rising ``cuts``, trained on that many leading rows."""
-        random = np.random.default_rng(self.seed)
-        offers = self._draw_offers(random, n_features=features.shape[1])
-        sample = self._draw_sample(random, n_rows=cuts[-1])
+        offers, sample = self._draws_for(features.shape[1], cuts[-1])
         labels = labels[: cuts[-1]].astype(int)
         return [_grow(features[:cut], labels[:cut], sample.before(cut), offers) for cut in cuts]
 
+    def _draws_for(self, n_features: int, n_rows: int) -> tuple[list[np.ndarray], _Sample]:
+        """The draws for at least ``n_rows`` rows, which a task reuses from ticker to ticker."""
+        capacity = 2 ** int(n_rows).bit_length()
+        if (n_features, capacity) not in self._draws:
+            random = np.random.default_rng(self.seed)
+            offers = self._draw_offers(random, n_features)
+            self._draws[n_features, capacity] = offers, self._draw_sample(random, capacity)
+        return self._draws[n_features, capacity]
+
     def _draw_offers(self, random: np.random.Generator, n_features: int) -> list[np.ndarray]:
         """For each level, the features among which its nodes may choose, by offer and node.
 
@@ -102,6 +110,7 @@ class Forest:
 def _grow(
     features: np.ndarray, labels: np.ndarray, sample: _Sample, offers: list[np.ndarray]
 ) -> ForestModel:
+    """Grow all trees, moving each sampled row down from ``node`` to node."""
     edges, bins = _binned(features)
     node = sample.tree
     split_features, thresholds = [], []
@@ -170,6 +179,7 @@ def _best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     up_left = counts[:, 1].copy()
     n_left = counts[:, 0] + up_left
     n_up, n_rows = up_left[-1], n_left[-1]
+    # For two classes this is the fall in Gini impurity, up to a factor that a node's splits share.
     gain = (up_left * n_rows - n_left * n_up) ** 2 / np.maximum(n_left * (n_rows - n_left), 1)
 
     n_offers, n_nodes = n_rows.shape

@@ -1,6 +1,6 @@
 """Fitting a model for every ticker and fold in one Spark job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any, TypeVar
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickerloom.cluster import task_count
-from tickerloom.functions.timeline import BY_TICKER, Timeline
+from tickerloom.functions.timeline import BY_TICKER
 from tickerloom.models.folds import Schedule, with_folds
 from tickerloom.models.forest import Forest, ForestModel
 from tickerloom.models.logistic import Logistic, LogisticModel
@@ -48,47 +48,52 @@ def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
-def fold_batches(rows: DataFrame, series: Sequence[str]) -> GroupedData:
-    """Deal out the folds of each series in batches, each grouped with the rows that it needs.
+def fold_batches(rows: DataFrame) -> GroupedData:
+    """Deal out the folds of each ticker in batches, each grouped with the rows that it needs.
 
-    The work for a series grows with the square of its length. Batches spread a long history over
+    The work for a ticker grows with the square of its history. Batches spread a long one over
     several tasks, while its rows are copied only once per batch rather than once per fold. Outside
-    its own batch, a row is there for training only and has no ``cut``. A series without any fold
+    its own batch, a row is there for training only and has no ``cut``. A ticker without any fold
     is left out.
     """
     own_batch = F.floor(F.col("cut") / BATCH_ROWS)
     return (
-        rows.withColumn("batches", Timeline(*series).overall(F.collect_set(own_batch)))
+        rows.withColumn("batches", BY_TICKER.overall(F.collect_set(own_batch)))
         .select(*rows.columns, F.explode("batches").alias("batch"))
         .where(F.isnull("cut") | (own_batch <= F.col("batch")))
         .withColumn("cut", F.when(own_batch == F.col("batch"), F.col("cut")))
-        .repartition(task_count(rows.sparkSession, waves=4), *series, "batch")
-        .groupBy(*series, "batch")
+        .repartition(task_count(rows.sparkSession, waves=4), "ticker", "batch")
+        .groupBy("ticker", "batch")
     )
 
 
-def score_folds(
-    rows: DataFrame, learners: Learners, series: Sequence[str] = ("ticker",)
-) -> DataFrame:
-    """Score each row that has a ``cut`` with models of the first ``cut`` rows of its series.
+def score_folds(rows: DataFrame, learners: Learners) -> DataFrame:
+    """Score each row that has a ``cut`` with models of its ticker's first ``cut`` positions.
 
-    ``rows`` has the features, ``label``, ``position`` and a ``cut`` that never falls within a
-    series. The result has the scored rows, with ``<learner>_probability`` and ``<learner>_signal``
-    in place of the features.
+    ``rows`` is the output of ``folds.with_folds``. To score a row by other folds as well, repeat it
+    with their cuts; each fold is still fitted only once. The result has the scored rows, with
+    ``<learner>_probability`` and ``<learner>_signal`` in place of the features.
     """
     kept = [StructField(x.name, x.dataType) for x in rows.schema if x.name not in FEATURES]
     added = [StructField(f"{name}_probability", DOUBLE) for name in learners]
     return (
-        fold_batches(rows, series)
+        fold_batches(rows)
         .applyInArrow(lambda batch: _score_batch(batch, learners), StructType(kept + added))
         .withColumns({f"{name}_signal": signal_from(f"{name}_probability") for name in learners})
     )
 
 
+def _history(rows: pa.Table) -> pa.Table:
+    """One row per position, in order."""
+    _, first_copies = np.unique(rows["position"].to_numpy(), return_index=True)
+    return rows.take(first_copies)
+
+
 def _score_batch(rows: pa.Table, learners: Learners) -> pa.Table:
-    rows = rows.sort_by("position")
-    features, labels = feature_matrix(rows), rows["label"].to_numpy()
+    history = _history(rows)
+    features, labels = feature_matrix(history), history["label"].to_numpy()
     scored = rows.filter(rows["cut"].is_valid())
+    scored = scored.sort_by([("cut", "ascending"), ("position", "ascending")])
     cuts, starts = np.unique(scored["cut"].to_numpy(), return_index=True)
     blocks = np.split(feature_matrix(scored), starts[1:])
     result = scored.drop_columns([*FEATURES, "batch"])
@@ -130,14 +135,14 @@ def fold_coefficients(
 ) -> DataFrame:
     """Each fold's intercept and weights on the scaled features; null if it saw only one class."""
     weights = dict.fromkeys(("intercept", *FEATURES), DOUBLE)
-    return fold_batches(with_folds(features, schedule), ["ticker"]).applyInArrow(
+    return fold_batches(with_folds(features, schedule)).applyInArrow(
         lambda batch: _describe_batch(batch, learner),
         schema(ticker=STRING, cut=INT, train_end=DATE, **weights),
     )
 
 
 def _describe_batch(rows: pa.Table, learner: Logistic) -> pa.Table:
-    rows = rows.sort_by("position")
+    rows = _history(rows)
     cuts = np.unique(rows["cut"].drop_null().to_numpy())
     models = learner.fit(feature_matrix(rows), rows["label"].to_numpy(), cuts.tolist())
     weights = np.array([[model.intercept, *model.weights] for model in models])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -32,7 +32,7 @@ STAGES = ("prices", "metrics", "strategies", "report")
 def run_analysis(
     store: Store,
     feed: DataFrame,
-    tickers: DataFrame | Iterable[str],
+    tickers: DataFrame | Sequence[str],
     output: str,
     *,
     benchmark: str,
@@ -61,15 +61,19 @@ def run_analysis(
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}")
+    stored_prices = store.create().prices.read()
     if not isinstance(tickers, DataFrame):
+        # Names that are known up front reach the scans, which then skip most buckets and files.
+        is_needed = F.col("ticker").isin(benchmark, *tickers)
+        stored_prices, feed = stored_prices.where(is_needed), feed.where(is_needed)
         rows = [(0, ticker) for ticker in tickers]
         tickers = store.spark.createDataFrame(rows, INPUT_SCHEMAS["watchlists"])
     run_at = run_at or datetime.now()
     model_schedule = schedule if use_models else None
     settings = f"{run_at.date()}, benchmark {benchmark}, period {period}, models {model_schedule}"
     run = AnalysisRun(
-        store=store.create(),
-        stored_prices=store.prices.read(),
+        store=store,
+        stored_prices=stored_prices,
         feed=feed,
         lists=tickers,
         folder=RunFolder(store.spark, output, settings),

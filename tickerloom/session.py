@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 PLANNING_SETTINGS = {
     # Recording the Python call site of every column expression takes longer than a small job runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Windows do much work per shuffled byte, so even a small shuffle should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # A file stream would otherwise look up each of a batch's files in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }

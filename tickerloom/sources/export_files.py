@@ -89,46 +89,60 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     day is the date as written; a clock time and offset after it don't move it.
     """
     parts = F.split("line_text", ",", len(FIELDS) + 1)
-    trimmed = [
-        F.btrim(F.get("parts", index), F.lit(PADDING)).alias(f"{name}_text")
+    texts = {
+        f"{name}_text": F.btrim(F.get("parts", index), F.lit(PADDING))
         for index, name in enumerate(FIELDS)
-    ]
-    text = {name: F.col(f"{name}_text") for name in FIELDS}
+    }
+    is_rejected = F.isnotnull("reason")
+    status = F.when(_is_skipped(), "skipped").when(is_rejected, "rejected").otherwise("good")
+    verdict = named(line_text=F.when(is_rejected, F.col("line_text")), status=status)
+    # Filters don't pass a generator. Without one, Spark would rewrite a filter on the status in
+    # terms of the raw line, and parse that line again for every field that the status depends on.
+    parsed = F.inline(F.array(F.struct(*verdict, "reason", *BAR_COLUMNS)))
+    return (
+        lines.withColumn("parts", parts)
+        .withColumns(texts)
+        .withColumns(_typed_fields())
+        .withColumn("reason", _reason())
+        .select(*LINE_KEY, parsed)
+    )
 
-    def typed(name: str, pattern: str, kind: str) -> Column:
-        return F.when(text[name].rlike(pattern), text[name].try_cast(kind))
 
-    def is_malformed(name: str) -> Column:
-        return ~text[name].isin(*NO_VALUE) & ~F.coalesce(is_finite(name), F.lit(False))
-
-    day = F.when(text["time"].rlike(DATE_PATTERN), text["time"].substr(1, 10).try_cast("date"))
-    values = {
-        "ticker": text["ticker"],
-        "trade_date": day,
-        **{name: typed(name, DECIMAL_PATTERN, "double") for name in PRICE_COLUMNS},
-        "volume": typed("volume", INTEGER_PATTERN, "bigint"),
+def _text(field: str) -> Column:
+    return F.col(f"{field}_text")
+
+
+def _typed_fields() -> dict[str, Column]:
+    """The bar's columns, each null unless its field is spelt as the format demands."""
+
+    def typed(text: Column, pattern: str, kind: str) -> Column:
+        return F.when(text.rlike(pattern), text.try_cast(kind))
+
+    return {
+        "ticker": _text("ticker"),
+        "trade_date": typed(_text("time").substr(1, 10), DATE_PATTERN, "date"),
+        **{name: typed(_text(name), DECIMAL_PATTERN, "double") for name in PRICE_COLUMNS},
+        "volume": typed(_text("volume"), INTEGER_PATTERN, "bigint"),
     }
-    is_blank = (F.size("parts") == 1) & (text["ticker"] == "")
-    is_skipped = is_blank | (text["ticker"] == HEADER_START)
-    reason = (
-        F.when(is_skipped, None)
+
+
+def _is_skipped() -> Column:
+    is_blank = (F.size("parts") == 1) & (_text("ticker") == "")
+    return is_blank | (_text("ticker") == HEADER_START)
+
+
+def _reason() -> Column:
+    def is_malformed(name: str) -> Column:
+        return ~_text(name).isin(*NO_VALUE) & ~F.coalesce(is_finite(name), F.lit(False))
+
+    return (
+        F.when(_is_skipped(), None)
         .when(F.size("parts") != len(FIELDS), "field_count")
-        .when(text["ticker"] == "", "ticker")
+        .when(_text("ticker") == "", "ticker")
         .when(F.isnull("trade_date"), "date")
         .when(F.greatest(*map(is_malformed, PRICE_COLUMNS)), "price")
         .when(is_malformed("volume"), "volume")
     )
-    status = F.when(is_skipped, "skipped").when(F.isnull("reason"), "good").otherwise("rejected")
-    # Filters don't pass a generator. Without it, a filter on the status would be rewritten in
-    # terms of the raw line and split that line again for every field it mentions.
-    return (
-        lines.withColumn("parts", F.explode(F.array(parts)))
-        .select("*", *trimmed)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        .select(*LINE_KEY, "line_text", status.alias("status"), "reason", *BAR_COLUMNS)
-    )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

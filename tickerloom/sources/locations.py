@@ -95,7 +95,7 @@ class Location:
         if not system.exists(path):
             return []
         names = (entry.getPath().getName().partition("=") for entry in system.listStatus(path))
-        return sorted(int(number) for name, _, number in names if name == label)
+        return sorted(int(text) for name, _, text in names if name == label and text.isdigit())
 
     def _resolve(self):
         context = self.spark.sparkContext
