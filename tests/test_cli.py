@@ -38,6 +38,18 @@ def test_from_loading_history_to_live_calls(spark, small_dir, tmp_path, capsys):
     assert not LiveDirection(spark, store, model).table.read().isEmpty()
 
 
+def test_rankings_of_one_ticker_beside_the_averages_of_all(spark, odd_dir, tmp_path, capsys):
+    run(f"load backtest_results {odd_dir}/backtest_results.parquet --store {tmp_path}")
+    run(f"rankings --store {tmp_path} --tickers OLD")
+    board, check, averages = capsys.readouterr().out.strip().split("\n\n")
+    assert re.findall(r"\|OLD +\|\S+\|(\d) +\|(\w+)", board) == [
+        ("1", "ma_crossover"),
+        ("2", "buy_and_hold"),
+    ]
+    assert "true" in check and "WALK" not in board + check
+    assert "random_forest" in averages
+
+
 def test_evaluate_one_ticker(spark, small_dir, tmp_path):
     run(
         f"evaluate --feed {small_dir}/price_feed.parquet --tickers BENCH --end 2025-06-30"

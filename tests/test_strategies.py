@@ -1,14 +1,17 @@
 """The crossover rule, imported calls and the report on cases that can be checked by hand."""
 
 from datetime import date
+from itertools import pairwise, repeat
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, prices, random_walk, table, weekdays
+from tests.support import assert_same_rows, by_key, column, prices, random_walk, table, weekdays
 from tickerloom.operators import crossover, report, strategies
 from tickerloom.operators.run_history import window_consistency
+from tickerloom.operators.signals import days_with_calls, is_scored
 from tickerloom.queries import runs
 
 DAY = weekdays(8)
@@ -74,6 +77,28 @@ def test_only_the_common_window_gives_all_strategies_equal_lengths(spark):
         assert checked.head().same_window is verdict
 
 
+def test_timing_skill_tells_foresight_from_chance(spark):
+    closes = random_walk(700, seed=5)
+    rises = [int(after > before) for before, after in pairwise(closes)]
+    coins = np.random.default_rng(6).integers(2, size=len(rises)).tolist()
+    calls = table(spark, "imported_signals", list(zip(repeat("A"), weekdays(700), rises, coins)))
+    days = strategies.common_days(prices(spark, A=closes), calls)
+    skill = by_key(strategies.timing_skill(days), "strategy_name")
+    assert skill["logistic_regression"].t_statistic > 20
+    assert abs(skill["random_forest"].t_statistic) < 3
+
+
+def test_calls_see_the_same_indicators_without_the_early_history(spark):
+    stored = prices(spark, A=random_walk(500, seed=7), UNCALLED=random_walk(300, seed=8))
+    calls = table(spark, "imported_signals", [("A", day, 1, 0) for day in weekdays(50)])
+    whole, trimmed = (
+        strategies.with_strategies(days_with_calls(stored, calls, whole_history))
+        for whole_history in (True, False)
+    )
+    assert trimmed.count() == 200 + 50
+    assert_same_rows(trimmed.where(is_scored()), whole.where(is_scored()), tolerance=0)
+
+
 def expected_lines(record):
     def number(name, scale=1, decimals=2):
         return "nan" if record[name] is None else f"{record[name] * scale:.{decimals}f}"

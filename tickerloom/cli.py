@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.models.folds import Schedule
 from tickerloom.models.pooled import save_logistic, train_logistic
 from tickerloom.operators.features import build_features
+from tickerloom.operators.run_history import leaderboard, strategy_averages, window_consistency
 from tickerloom.plans.analysis import STAGES, run_analysis
 from tickerloom.plans.evaluation import evaluate_models
 from tickerloom.plans.ingest import ExportLoader
@@ -76,6 +77,15 @@ def analyze(spark: SparkSession, options: Namespace) -> None:
         print(f"Report: {report}")
 
 
+def rankings(spark: SparkSession, options: Namespace) -> None:
+    """Show the leaderboard, the window check and the strategy averages of the stored results."""
+    results = Store(spark, options.store).backtest_results.read()
+    chosen = results.where(F.col("ticker").isin(options.tickers)) if options.tickers else results
+    leaderboard(chosen).orderBy("ticker", "place").show(options.rows, truncate=False)
+    window_consistency(chosen).orderBy("ticker").show(options.rows, truncate=False)
+    strategy_averages(results).orderBy("place").show(options.rows, truncate=False)
+
+
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Evaluate the walk-forward models on the feed, without a store."""
     feed = read_files(spark, options.feed, "price_feed", options.format)
@@ -178,6 +188,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     add_model_options(sub)
 
+    sub = add(rankings, "--store")
+    sub.add_argument("--tickers", nargs="+", help="the averages always cover all tickers")
+    sub.add_argument("--rows", type=int, default=40, help="how many rows of each table to show")
+
     sub = add(evaluate, "--feed", reads_files=True)
     sub.add_argument("--tickers", nargs="+")
     sub.add_argument("--end", type=date.fromisoformat, default=date.today(), help="the last day")
