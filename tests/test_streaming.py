@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,6 +128,35 @@ def test_a_correction_can_take_a_ticker_out_and_bring_it_back(spark, landing, fo
         assert column(job.table.read(), "total_return", "ticker") == expected
 
 
+@pytest.mark.parametrize("job_type", [LiveMetrics, LiveFreshness, LiveWalkForward])
+def test_batches_of_only_resent_or_unusable_rows_change_nothing(spark, landing, folder, job_type):
+    rows = download(bars("A", random_walk(705, 1)), LAST_DAY, 1)
+    job = landing.deliver(job_type(spark, folder), rows)
+    before = rows_of(job.table.read())
+    landing.deliver(job, rows[-3:], download(bars(None, [1]), LAST_DAY, 9000))
+    assert before
+    assert_same_rows(job.table.read(), before)
+
+
+def test_a_stream_carries_on_after_its_table_has_compacted_itself(spark, landing, folder):
+    job = PriceUpserts(spark, folder)
+    job.store.prices.max_batches = 1
+    newer, older, newest = (
+        download(bars("A", [close] * length), days_ago(age), 10 * age)
+        for close, length, age in [(2, 2, 2), (1, 3, 3), (3, 1, 1)]
+    )
+    landing.deliver(job, newer, older, older, newest)
+    assert job.store.prices.superseded_folders()
+    assert column(job.store.prices.read(), "close_price") == [1, 2, 3]
+
+
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, landing, folder):
+    before = spark.conf.getAll
+    landing.deliver(LiveMetrics(spark, folder), download(bars("A", [1]), LAST_DAY, 1))
+    assert spark.conf.getAll == before
+    assert "RocksDB" in Path(f"{folder}/_progress/live_metrics/offsets/0").read_text()
+
+
 def test_a_batch_that_crashed_after_its_write_is_replayed_harmlessly(spark, landing, folder):
     class Crashing(LiveMetrics):
         def save(self, batch, batch_id):

@@ -115,15 +115,13 @@ def _grow(
     node = sample.tree
     split_features, thresholds = [], []
     for offered in offers:
-        n_nodes = offered.shape[1]
         counts = _histograms(bins, labels, sample, node, offered)
         offer, last_left_bin, children = _best_splits(counts)
-        feature = offered[offer, np.arange(n_nodes)]
+        feature = offered[offer, np.arange(len(offer))]
         split_features.append(feature)
         thresholds.append(edges[feature, last_left_bin])
         if len(thresholds) < len(offers):
-            goes_right = _of_node_feature(bins, feature, node, sample) > last_left_bin.take(node)
-            node = node + n_nodes * goes_right
+            node = _moved_down(bins, sample, node, feature, last_left_bin)
 
     # With very few rows a tree's sample can be empty. Such a tree answers with the overall share.
     n_down, n_up = children.astype(float)
@@ -164,7 +162,8 @@ def _histograms(
     counts = np.zeros((BINS, 2, *offered.shape), np.float32)
     first_cell = (2 * bins + labels) * offered.size
     for offer, feature in enumerate(offered):
-        cell = _of_node_feature(first_cell + offer * len(feature), feature, node, sample) + node
+        cell = _of_node_feature(first_cell + offer * len(feature), feature, node, sample)
+        cell += node
         np.add.at(counts.ravel(), cell, sample.copies)
     return counts
 
@@ -188,3 +187,14 @@ def _best_splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     last_left_bin[gain[last_left_bin, offer, node] == 0] = BINS - 1
     left, whole = counts[last_left_bin, :, offer, node].T, counts[-1, :, 0]
     return offer, last_left_bin, np.hstack([left, whole - left])
+
+
+def _moved_down(
+    bins: np.ndarray, sample: _Sample, node: np.ndarray, feature: np.ndarray, last_left: np.ndarray
+) -> np.ndarray:
+    """The child that each sampled row goes to, looked up by its bin and its node."""
+    n_nodes = len(feature)
+    child = np.arange(n_nodes) + n_nodes * (np.arange(BINS)[:, None] > last_left)
+    cell = _of_node_feature(bins * n_nodes, feature, node, sample)
+    cell += node
+    return child.take(cell, mode="wrap")

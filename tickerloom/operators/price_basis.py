@@ -59,7 +59,8 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
     """The announced events per ticker and day.
 
     ``split`` is the number of new shares per old one, and ``payout`` the share of its value that
-    a security keeps when it pays its dividend.
+    a security keeps when it pays its dividend. The newest delivery that reports an event describes
+    it, and one that is silent about it doesn't withdraw it.
     """
     close, dividend = F.col("close_price"), F.col("dividends")
     splits, pays = is_positive("stock_splits"), is_positive(dividend) & is_positive(close)
