@@ -9,6 +9,7 @@ BAR_VALUES = "open_price, high_price, low_price, close_price, volume"
 
 STORED = "quotes AS (SELECT * FROM prices)"
 
+# The newest delivery of every bar, and the last five years of those.
 PROVIDER = """
 provider AS (
   SELECT ticker, bar_time::DATE AS trade_date,
@@ -25,6 +26,7 @@ provider AS (
   SELECT * FROM provider WHERE trade_date BETWEEN DATE '2020-06-30' AND DATE '2025-06-30'
 )"""
 
+# Quotes as a refresh serves them: stored rows if a ticker is fresh, else provider bars.
 SERVED = f"""{PROVIDER},
 requested AS (SELECT ticker FROM watchlists WHERE ticker IS NOT NULL UNION SELECT 'BENCH'),
 fresh AS (
@@ -37,6 +39,7 @@ fresh AS (
   WHERE ticker NOT IN (SELECT ticker FROM fresh)
 )"""
 
+# The quotes that have a close, numbered from 1 and with their daily return.
 BARS = f"""
 bars AS (
   SELECT *, row_number() OVER w AS bar_no,
@@ -44,6 +47,7 @@ bars AS (
   FROM quotes WHERE isfinite(close_price) {BY_DATE}
 )"""
 
+# From bars: growth, its running peak, and the fall from that peak.
 DRAWDOWNS = f"""
 grown AS (
   SELECT *, if(daily_return IS NULL, NULL, product(1 + daily_return) OVER {SO_FAR}) AS growth
@@ -52,6 +56,7 @@ grown AS (
   SELECT *, if(growth IS NULL, NULL, max(growth) OVER {SO_FAR}) AS peak FROM grown {BY_DATE}
 ), drawdowns AS (SELECT *, (growth - peak) / nullif(peak, 0) AS drawdown FROM peaked)"""
 
+# Aggregates over one series' rows of drawdowns.
 TOTAL_RETURN = """100 * ((arg_max(close_price, trade_date) - arg_min(close_price, trade_date))
   / nullif(arg_min(close_price, trade_date), 0))"""
 
@@ -67,6 +72,7 @@ FIVE_METRICS = f"""{TOTAL_RETURN} AS total_return,
 METRICS = f"""{DRAWDOWNS},
 metrics AS (SELECT ticker, count(*) AS n_bars, {FIVE_METRICS} FROM drawdowns GROUP BY ticker)"""
 
+# From metrics: every other ticker beside the benchmark.
 VERDICTS = """
 compared AS (
   SELECT *, (SELECT total_return FROM metrics WHERE ticker = 'BENCH') AS benchmark_return,
@@ -78,6 +84,7 @@ compared AS (
   FROM compared
 )"""
 
+# From bars: both averages, the rule's signal and what it earns.
 CROSSOVER = f"""
 averaged AS (
   SELECT *, if(bar_no >= 50, avg(close_price) OVER (w ROWS 49 PRECEDING), NULL) AS ma_fast,
@@ -96,6 +103,7 @@ CROSSOVER_FIGURES = """product(1 + daily_return) AS buy_hold_multiple,
 
 SIX_FEATURES = "ma50_ratio, ma200_ratio, momentum_5, momentum_10, volatility_10, volume_change"
 
+# From bars: the indicators of every bar, and the complete rows among them.
 FEATURES = f"""
 indicators AS (
   SELECT *,
@@ -120,6 +128,7 @@ indicators AS (
   {BY_DATE}
 )"""
 
+# From bars: the feature rows that have an imported call, and their summary per ticker.
 SCORED = f"""{FEATURES},
 called AS (
   SELECT ticker, trade_date, daily_return, label,
@@ -143,6 +152,7 @@ RULE_RESULTS = """
   SELECT ticker, 'ma_crossover', crossover_multiple, crossover_exposure, n_days, window_start
   FROM rules"""
 
+# From bars: all four strategies, starting on the models' first scored day.
 RESULTS = f"""{CROSSOVER}, {SCORED},
 rules AS (
   SELECT ticker, {CROSSOVER_FIGURES}
@@ -156,6 +166,7 @@ rules AS (
   SELECT ticker, 'random_forest', rf_multiple, rf_exposure, n_days, window_start FROM models
 )"""
 
+# The result history once results have been upserted under today's date.
 RESULTS_AFTER_TODAY = """
 todays_results AS (SELECT *, DATE '2025-06-30' AS run_date FROM results),
 stored_results AS (
@@ -165,6 +176,7 @@ stored_results AS (
 
 TODAYS_SNAPSHOTS = "snapshots AS (SELECT *, DATE '2025-06-30' AS run_date FROM metrics)"
 
+# The metric history once snapshots have been upserted.
 METRICS_AFTER_SNAPSHOTS = """
 stored_metrics AS (
   SELECT * FROM metric_snapshots ANTI JOIN snapshots USING (ticker, run_date)
@@ -172,6 +184,7 @@ stored_metrics AS (
   SELECT ticker, run_date, total_return, daily_volatility, sharpe_ratio, max_drawdown FROM snapshots
 )"""
 
+# The stored results, with NaN and infinite figures as null.
 FINITE_RESULTS = """
 finite_results AS (
   SELECT * REPLACE (
@@ -180,6 +193,7 @@ finite_results AS (
   FROM backtest_results
 )"""
 
+# Every export line with its fields, whether it is skipped, and why it is rejected.
 EXPORT_LINES = r"""
 split_lines AS (
   SELECT *, [trim(part, ' ' || chr(13)) FOR part IN string_split(line_text, ',')] AS field
