@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a shared scratch folder, checkpoints and parallelism."""
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -8,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import temporary_defaults
@@ -65,6 +66,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ship(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, which executors may not have."""
+    payload = cloudpickle.dumps(model)
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (payload,)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def task_count(spark: SparkSession, waves: int = 2) -> int:
     """The number of tasks for a stage whose cost doesn't show in the size of its input.
 

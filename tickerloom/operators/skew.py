@@ -9,36 +9,41 @@ from tickerloom.cluster import task_count
 
 TILE = ("low_block", "high_block")
 
+# A key with more rows than this is hot, and is cut into shares.
+SHARE_ROWS = 64
+
+# Only the hottest keys are broadcast, at 16 bytes each. No other holds over 1 / HOT_KEYS of the rows.
+HOT_KEYS = 10_000
+
 
 def lookup(
-    many: DataFrame, one: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``many`` to one small row per key, salting the key by the column ``spread_by``.
+    """Join ``many`` to one small row per key, salting hot keys by the column ``spread_by``.
 
-    A row of ``one`` is copied only to the salts that ask for it: once for a rare key, and at most
-    once per task for a hot one.
+    ``counts`` gives the ``count`` of rows per key, for callers that know it already.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(task_count(many.sparkSession)))
-    salted = many.withColumn("_salt", salt)
-    copies = salted.select(*key, "_salt").distinct().join(one, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    shared, copies = _in_shares(many, one, key, spread_by, counts)
+    return shared.join(copies, [*key, "_share"], how).drop("_share")
 
 
-def fan_out(
-    members: DataFrame, series: DataFrame, key: str, spread_by: str, share_rows: int = 64
-) -> DataFrame:
+def fan_out(members: DataFrame, series: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give every member the ``series`` of its key, be that many rows or one large one.
 
     The output is much larger than the input, which hides a popular key from Spark's own skew
     handling. Its members are cut into shares, and its series is copied once per share.
     """
-    counts = _part_counts(members, [key], share_rows)
-    shared = lookup(members, counts, [key], spread_by).withColumn("_share", _own_part(spread_by))
-    copies = series.join(counts, key).withColumn("_share", _each_part())
     # Both sides are spread, so the work is shared whichever of them Spark chooses to stream.
-    tasks = task_count(members.sparkSession)
-    copies, shared = (side.repartition(tasks, key, "_share") for side in (copies, shared))
-    return copies.join(shared, [key, "_share"]).drop("_share", "_n_parts")
+    shared, copies = (
+        side.repartition(task_count(members.sparkSession), key, "_share")
+        for side in _in_shares(members, series, [key], spread_by)
+    )
+    return copies.join(shared, [key, "_share"]).drop("_share")
 
 
 def with_blocks(
@@ -67,6 +72,35 @@ def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows
     )
 
 
+def _in_shares(
+    many: DataFrame,
+    one: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``many`` with the ``_share`` that each row falls into, and ``one`` once for every share."""
+    counts = many.groupBy(*key).count() if counts is None else counts
+    n_parts = F.least(F.ceil(F.col("count") / SHARE_ROWS), F.lit(task_count(many.sparkSession)))
+    hot = F.broadcast(
+        counts.where(F.col("count") > SHARE_ROWS)
+        .groupBy(F.xxhash64(*key).alias("_hot"))
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "_hot")
+        .limit(HOT_KEYS)
+        .select("_hot", n_parts.alias("_n_shares"))
+    )
+    n_shares = F.coalesce("_n_shares", F.lit(1))
+    own_share = F.pmod(F.xxhash64(spread_by), n_shares)
+    each_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+    return tuple(
+        side.join(hot, F.xxhash64(*key) == F.col("_hot"), "left")
+        .withColumn("_share", share)
+        .drop("_hot", "_n_shares")
+        for side, share in ((many, own_share), (one, each_share))
+    )
+
+
 def _part_counts(
     rows: DataFrame, group: Sequence[str], part_rows: int, min_rows: int = 1
 ) -> DataFrame:
