@@ -45,7 +45,7 @@ class Vocabulary:
         if self.unknown in self.byte_ids or processor.normalize(NORMALISATION_PROBE) != unchanged:
             raise ValueError("lossless coding needs byte fallback and no text normalisation")
 
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         pieces = {
             processor.id_to_piece(number).replace(SPACE_MARK, " "): number
             for number in range(self.size)
@@ -82,13 +82,14 @@ class Vocabulary:
         symbols = _Merger(self, symbols, places, dropout).run()
         kept = np.flatnonzero((symbols != MERGED_AWAY) & (symbols != self.unknown))
         bounds = np.searchsorted(kept, bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, symbols[kept].astype(np.int32), mask=texts.is_null())
+        ids = symbols[kept].astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text that each array of ids spells. Ids that are no piece of text spell nothing."""
         flat = ids.flatten().fill_null(self.unknown).to_numpy()
-        spelled = self.spellings.take(np.where((flat >= 0) & (flat < self.size), flat, self.unknown))
-        _, offsets, data = spelled.buffers()
+        flat = np.where((flat >= 0) & (flat < self.size), flat, self.unknown)
+        _, offsets, data = self.spellings.take(flat).buffers()
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         texts = [
             bytes(data[start:end]).removeprefix(b" ").decode(errors="replace")
@@ -158,7 +159,8 @@ class _Merger:
         while heap and heap[0] < NO_CANDIDATE:
             entry = heapq.heappop(heap)
             at = entry & (1 << POSITION_BITS) - 1
-            if self.agenda[at] != entry or self._skipped(self.places.item(at), self.merged.item(at)):
+            is_stale = self.agenda[at] != entry
+            if is_stale or self._skipped(self.places.item(at), self.merged.item(at)):
                 continue
             self._merge(at)
             for left in (self.before.item(at), at):

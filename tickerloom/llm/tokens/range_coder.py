@@ -37,6 +37,10 @@ PAIR_BITS = 18
 # from. This gives the next confidence after a miss and after a hit.
 NEXT_CONFIDENCE = np.array([[1, 1], [1, 2], [1, 3], [1, 3]]).ravel() << ID_BITS
 N_SITUATIONS = 32
+CREDIT_PER_ID = 1 << 12
+
+# The weights adapt in each of the first steps, and then once in this many.
+ADAPT_EVERY = 16
 
 WORD = 1 << 32
 
@@ -146,9 +150,10 @@ class _Mixture:
         self.step = 0
         self.counts = np.zeros(alphabet, np.int64)
         self.first, self.second = _Guesses(alphabet, n_lanes), _Guesses(1 << PAIR_BITS, n_lanes)
-        # Per situation: how often no guess was right, only the first, only the second, and both.
-        self.outcomes = np.tile([2, 0, 0, 1], N_SITUATIONS)
+        # Per order and situation, its share in the probability of the ids that came lately.
+        self.credit = np.full((3, N_SITUATIONS), CREDIT_PER_ID)
         self._rebuild()
+        self._reweigh()
         self._weigh()
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
@@ -169,14 +174,20 @@ class _Mixture:
         start = self.starts[ids] * self.weight
         start += self.first_mass * (self.first.ids < ids)
         start += self.second_mass * (self.second.ids < ids)
-        size = self.sizes[ids] * self.weight
-        size += self.first_mass * first_hit
-        size += self.second_mass * second_hit
+        parts = (
+            self.sizes[ids] * self.weight,
+            self.first_mass * first_hit,
+            self.second_mass * second_hit,
+        )
+        size = parts[0] + parts[1] + parts[2]
 
         self.step += 1
         np.add.at(self.counts, ids, 1)
-        outcome = first_hit.view(np.int8) + 2 * second_hit.view(np.int8)
-        np.add.at(self.outcomes, self.situation * 4 + outcome, 1)
+        if self.step < ADAPT_EVERY or self.step % ADAPT_EVERY == 0:
+            self.credit -= self.credit >> 1
+            for credit, part in zip(self.credit, parts):
+                np.add.at(credit, self.situation, part * CREDIT_PER_ID // size)
+            self._reweigh()
         self.first.learn(ids, first_hit, self.step)
         self.second.learn(ids, second_hit, self.step)
         pairs = (self.first.contexts << ID_BITS | ids).view(np.uint64) * 0x9E3779B97F4A7C15
@@ -196,16 +207,16 @@ class _Mixture:
         )
 
     def _rebuild(self) -> None:
-        """Turn the counts into tables. Every id and every order keeps a chance."""
-        counts = 16 * self.counts + 1
+        """Turn the counts into tables. Every id keeps a chance."""
+        counts = self.counts if self.step else self.counts + 1
         self.sizes = 1 + counts * ((1 << COUNT_BITS) - len(counts)) // counts.sum()
         self.sizes[np.argmax(counts)] += (1 << COUNT_BITS) - self.sizes.sum()
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.id_of_slot = None
 
-        outcomes = self.outcomes.reshape(-1, 4).T
-        credit = 2 * outcomes[1:3] + outcomes[3]
-        first, second = credit * ((1 << WEIGHT_BITS) - 1) // (2 * outcomes.sum(axis=0))
+    def _reweigh(self) -> None:
+        """Turn the credit into weights. Every order keeps a chance to earn more."""
+        _, first, second = 1 + self.credit * ((1 << WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
         rest = (1 << WEIGHT_BITS) - first - second
         self.weights = rest, first << COUNT_BITS, second << COUNT_BITS
 

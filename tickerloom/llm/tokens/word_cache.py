@@ -1,23 +1,26 @@
 """Encoding texts with a ``tokenizers`` tokenizer, asking it about each different word only once."""
 
+import os
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickerloom.llm.texts import bounds_of
 
-# When the remembered words and ids outgrow this, the later half is forgotten. Common words come
-# early, and so stay.
-CACHE_BYTES = 64 << 20
+# Beyond this many words, some 200 MB, the later half is forgotten. Common words come early.
+CACHE_WORDS = 1_300_000
 
-WORDS_PER_CALL = 128
+# New words go to the tokenizer in one text, parted by a word that real texts hardly ever hold.
+WORDS_PER_CALL = 200
+PARTING_WORD = b"\x01"
 
 # A tokenizer that encodes this word by word as it does whole pays no heed to white space.
-SPACING_PROBE = " It's  12 o'clock,\tand\nall is\r\n\fwell !\v( e ́ ) 3 4 "
+SPACING_PROBE = " It's  12 o'clock,\tand\nall is\r\n\fwell !\v( e ́ ) 3 4 ".encode()
 
 
 class WordCache:
@@ -29,58 +32,71 @@ class WordCache:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.words = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.list_(pa.int32()))
+        # Word number n has the ids from bounds[n] up to the next bound.
+        self.words: defaultdict[bytes, int] = defaultdict()
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer, built where it is first used. It neither cuts nor pads."""
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def ignores_spacing(self) -> bool:
-        """Whether a text's ids are those of its words, one after another."""
-        by_word = self._encode_each(SPACING_PROBE.split()).flatten()
-        return by_word.equals(self._encode_each([SPACING_PROBE]).flatten())
+    def parting_id(self) -> int | None:
+        """The id of ``PARTING_WORD``, if a text's ids are those of its words one after another."""
+        parting = self._ask(PARTING_WORD)
+        by_word = list(chain.from_iterable(map(self._ask, SPACING_PROBE.split())))
+        return parting[0] if len(parting) == 1 and by_word == self._ask(SPACING_PROBE) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text. A null text has none."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        if not self.ignores_spacing:
-            ids = self._encode_each(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _ids_of(self, different: pa.Array) -> pa.ListArray:
-        if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
-            half = len(self.words) // 2
-            self.words, self.ids = self.words[:half], self.ids[:half]
-        # The hash table is built on the few words asked for, and probed with the many remembered.
-        asked_at = pc.index_in(self.words, different).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
-        places = np.full(len(different), -1)
-        places[asked_at[known]] = known
-
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self.words) + np.arange(len(unknown))
-        new_words = different.take(unknown)
-        self.words, self.ids = (
-            pa.concat_arrays([self.words, new_words]),
-            pa.concat_arrays([self.ids, self._encode_each(new_words.to_pylist())]),
-        )
-        return self.ids.take(places)
-
-    def _encode_each(self, pieces: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for some in batched(pieces, WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return pa.ListArray.from_arrays(bounds_of(lengths, np.int32), flat)
+        encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+        if self.parting_id is None:
+            ids, lengths = self._ask_singly(encoded)
+            return ids, bounds_of(lengths)
+
+        if len(self.words) > CACHE_WORDS:
+            self._forget_from(CACHE_WORDS // 2)
+        self.words.default_factory = count(len(self.words)).__next__
+        by_text = [np.fromiter(map(self.words.__getitem__, x.split()), np.int64) for x in encoded]
+        self._learn_new_words()
+
+        numbers = np.concatenate(by_text)
+        starts = self.bounds[numbers]
+        lengths = self.bounds[1:][numbers] - starts
+        bounds = bounds_of(lengths)
+        places = np.repeat(starts - bounds[:-1], lengths)
+        places += np.arange(len(places))
+        return self.ids[places], bounds[bounds_of([len(each) for each in by_text])]
+
+    def _forget_from(self, number: int) -> None:
+        self.words = defaultdict(None, islice(self.words.items(), number))
+        self.bounds, self.ids = self.bounds[: number + 1], self.ids[: self.bounds[number]]
+
+    def _learn_new_words(self) -> None:
+        new = list(islice(reversed(self.words), len(self.words) + 1 - len(self.bounds)))[::-1]
+        if new:
+            ids, lengths = zip(*map(self._ask_together, batched(new, WORDS_PER_CALL)))
+            self.ids = np.concatenate([self.ids, *ids])
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.concatenate(lengths).cumsum())
+
+    def _ask_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        ids = np.array(self._ask((b" %b " % PARTING_WORD).join([*words, b""])), np.int32)
+        is_parting = ids == self.parting_id
+        ends = np.flatnonzero(is_parting)
+        if len(ends) != len(words):
+            return self._ask_singly(words)
+        return ids[~is_parting], np.diff(ends, prepend=-1) - 1
+
+    def _ask_singly(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        each = [np.array(self._ask(piece), np.int32) for piece in pieces]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
+
+    def _ask(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
