@@ -63,10 +63,10 @@ class WordVectors:
             contexts[used, dimension] = column
         np.put_along_axis(own, places.T, INDEX_SIGNS, axis=1)
 
-        # All contexts are dominated by the same few common words, so the average one is taken out.
+        # All contexts are dominated by the same few common words, so that direction is taken out.
         # A word's own index vector then sets it apart from others that keep the same company.
         typical = _unit(contexts.sum(axis=0, keepdims=True))
-        return cls(_unit(_unit(contexts) - typical) + _unit(own))
+        return cls(_unit(contexts - contexts @ typical.T * typical) + _unit(own))
 
     @property
     def pooled_size(self) -> int:
