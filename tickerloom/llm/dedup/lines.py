@@ -80,7 +80,8 @@ def fingerprints(docs: DataFrame, window: int) -> DataFrame:
     def selected(lines: Column) -> Column:
         def minimum_at(_: Column, start: Column) -> Column:
             backwards = F.reverse(F.slice(lines, start + 1, window)["hash"])
-            return (start + window - F.array_position(backwards, F.array_min(backwards))).cast("int")
+            from_end = F.array_position(backwards, F.array_min(backwards)).cast("int")
+            return start + window - from_end
 
         def with_neighbours(at: Column) -> Column:
             n_before = F.least(at, F.lit(window - 1))

@@ -70,12 +70,11 @@ def with_total_before(
     # struct lets a null group take part in the join.
     ranged = staged(ranged, "ranges").withColumn("_group", F.struct(*group or [F.lit(0)]))
 
-    def before(window: Window) -> Window:
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    earlier_ranges = F.sum(F.sum(value)).over(before(Window.partitionBy("_group").orderBy("_range")))
-    offsets = ranged.groupBy("_group", "_range").agg(earlier_ranges.alias("_offset"))
-    in_range = F.sum(value).over(before(Window.partitionBy("_group", "_range").orderBy(*order)))
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(*earlier)
+    offset, in_range = F.sum(F.sum(value)).over(earlier_ranges), F.sum(value).over(earlier_rows)
+    offsets = ranged.groupBy("_group", "_range").agg(offset.alias("_offset"))
     return (
         ranged.join(offsets, ["_group", "_range"])
         .withColumn("total_before", F.zeroifnull("_offset") + F.zeroifnull(in_range))

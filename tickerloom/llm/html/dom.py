@@ -88,6 +88,10 @@ class Forest:
     def __len__(self) -> int:
         return len(self.parent)
 
+    def is_kind(self, kind: str) -> np.ndarray:
+        """For each node, whether it is of this one of the ``KINDS``."""
+        return self.kind == list(KINDS).index(kind)
+
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and its descendants."""
         totals = np.concatenate([[0], np.cumsum(values)])

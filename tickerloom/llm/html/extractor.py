@@ -83,7 +83,8 @@ class MainTextExtractor:
     def main_texts(self, htmls: pa.Array) -> pa.Array:
         """The main text of each page of a batch."""
         forest = Forest(htmls.to_pylist())
-        kept = best_selection(forest, self.trees.margins(node_features(forest))) & (forest.kind == 0)
+        margins = self.trees.margins(node_features(forest))
+        kept = best_selection(forest, margins) & forest.is_kind("text")
         pages = map(slice, forest.roots, forest.end[forest.roots])
         texts = [" ".join(compress(forest.texts[page], kept[page])) for page in pages]
         return pa.array(texts, pa.string())
@@ -109,9 +110,10 @@ def _self_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             forest = Forest([html])
             in_article = forest.path_sum(forest.cues == ARTICLE_CUE) > 0
             in_furniture = forest.path_sum(forest.cues > ARTICLE_CUE) > 0
-            is_main = forest.subtree_sum((forest.kind == 0) & in_article & ~in_furniture) > 0
+            is_main = forest.subtree_sum(forest.is_kind("text") & in_article & ~in_furniture) > 0
             if is_main.any():
-                nodes = np.random.default_rng(abs(page)).permutation(len(forest))[:EXAMPLES_PER_PAGE]
+                random = np.random.default_rng(abs(page))
+                nodes = random.permutation(len(forest))[:EXAMPLES_PER_PAGE]
                 features = as_lists(node_features(forest).T[nodes])
                 yield pa.record_batch(
                     {"page": [page] * len(nodes), "features": features, "is_main": is_main[nodes]}

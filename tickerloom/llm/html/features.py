@@ -12,7 +12,7 @@ def node_features(forest: Forest) -> np.ndarray:
     """Features by nodes: densities, attribute cues, depth and place, and the siblings' figures."""
     nodes, parent = np.arange(len(forest)), forest.parent
     root = np.repeat(forest.roots, forest.end[forest.roots] - forest.roots)
-    kinds = {name: forest.kind == number for number, name in enumerate(KINDS)}
+    kinds = {name: forest.is_kind(name) for name in KINDS}
     own_chars = np.fromiter(map(len, forest.texts), np.int64, len(forest))
     own_prose = own_chars - forest.link_chars
     chars, prose, n_texts = map(forest.subtree_sum, (own_chars, own_prose, kinds["text"]))
@@ -76,7 +76,7 @@ def _cue_features(
     closest = [forest.nearest(marked) for marked in marks]
     article, furniture = closest[:2]
     n_articles = forest.subtree_sum(is_article)
-    n_headlines = forest.subtree_sum(forest.kind == list(KINDS).index("headline"))
+    n_headlines = forest.subtree_sum(forest.is_kind("headline"))
     return [
         *(np.where(marked[at], page_share[at], -1) for marked, at in zip(marks, closest)),
         depth[furniture] - depth[article],

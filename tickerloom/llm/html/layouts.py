@@ -45,7 +45,8 @@ class PageComposer:
         tag = self.random.choice(("p", "p", "p", "div"))
         blocks = []
         for _ in range(self._count(1, 25)):
-            blocks.append(f"<{tag}>{self._prose(MAIN_WORD, self.random.choice((1, 20, 20)), 250)}</{tag}>")
+            least_words = self.random.choice((1, 20, 20))
+            blocks.append(f"<{tag}>{self._prose(MAIN_WORD, least_words, 250)}</{tag}>")
             blocks.append(self._some(0.06, self._subheading, self._listing, self._quotation))
             blocks.append(self._some(0.025, self._advert, self._sidebar, self._notice, self._form))
         body = "".join(blocks)
@@ -83,7 +84,8 @@ class PageComposer:
 
     def _sidebar(self) -> str:
         title = f"<h3>{self._words(OTHER_WORD, 1, 4)}</h3>" * self._chance(0.6)
-        teaser = f"<article><h3><a>{self._words(OTHER_WORD, 3, 9)}</a></h3>{self._remark()}</article>"
+        headline = f"<h3><a>{self._words(OTHER_WORD, 3, 9)}</a></h3>"
+        teaser = f"<article>{headline}{self._remark()}</article>"
         parts = (self._links(10), self._remark(), teaser * self._count(1, 4))
         return self._box("sidebar", title + "".join(self.random.sample(parts, self._count(1, 2))))
 
@@ -116,7 +118,8 @@ class PageComposer:
         return self._prose(OTHER_WORD, 2, 50) + " "
 
     def _links(self, most_words: int) -> str:
-        links = [f"<a>{self._words(OTHER_WORD, 1, most_words)}</a>" for _ in range(self._count(1, 9))]
+        names = (self._words(OTHER_WORD, 1, most_words) for _ in range(self._count(1, 9)))
+        links = [f"<a>{name}</a>" for name in names]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
 
     def _box(self, purpose: str, content: str, always_named: bool = False) -> str:

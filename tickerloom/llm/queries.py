@@ -59,7 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of copies and near copies, and whether it is the one kept."""
     classed = NearDuplicates().classify(read_texts(spark, data_dir))
-    return classed.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    kept = F.col("doc_id") == F.col("class_id")
+    return classed.select("doc_id", "class_id", kept.alias("kept"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

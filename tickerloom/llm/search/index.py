@@ -69,7 +69,7 @@ class PartitionIndex:
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. A
         query never finds the row with its own id. Unusable queries give no rows. A query visits
-        more partitions if its first hold too few rows, so it gets ``k`` rows unless there are fewer.
+        more partitions if its first hold too few rows, so it gets ``k`` unless there are fewer.
 
         Queries may be as many as the rows: neither side is broadcast. A task holds one shard of
         about ``shard_rows`` rows, however crowded the partition, while its queries stream by.
@@ -131,7 +131,7 @@ def usable_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
 
 
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The true neighbours among usable ``vectors``, in one scan. ``queries`` must be a bounded set."""
+    """The true neighbours among usable ``vectors``, in one scan, of a bounded set of queries."""
     shipped = ship(queries.sparkSession, _Vectors(queries.toArrow()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
