@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 
@@ -41,15 +41,17 @@ def lines_removed_in_turn(texts, length):
     return results
 
 
-def spans_removed_in_turn(texts, length=3, min_words=20):
+def spans_removed_in_turn(texts, length=3, span_words=25, min_words=25):
     seen, results = set(), []
     for text in texts:
         sentences, covered = list(SENTENCE.finditer(text)), set()
-        for at in range(len(sentences) - length + 1):
-            span = tuple(found[0] for found in sentences[at : at + length])
-            if span in seen:
-                covered.update(range(at, at + length))
-            seen.add(span)
+        for at, count in product(range(len(sentences)), range(1, length + 1)):
+            span = tuple(found[0] for found in sentences[at : at + count])
+            is_long = count == length or len(split_words(" ".join(span))) >= span_words
+            if len(span) == count and is_long:
+                if span in seen:
+                    covered.update(range(at, at + count))
+                seen.add(span)
         runs = groupby(range(len(sentences)), covered.__contains__)
         runs = [list(run) for is_covered, run in runs if is_covered]
         ranges = [(sentences[run[0]].start(), sentences[run[-1]].end()) for run in runs]
@@ -100,17 +102,17 @@ def test_lines_of_odd_rows(spark):
     assert_own_columns_survive(found)
 
 
-@pytest.mark.parametrize(("length", "min_words"), [(1, 0), (3, 0), (3, 9), (4, 0)])
-def test_every_repeated_span_of_sentences_goes(spark, length, min_words):
-    draw = random.Random(length)
+@pytest.mark.parametrize("settings", [(1, 999, 0), (3, 999, 0), (3, 999, 9), (4, 6, 0)])
+def test_every_repeated_span_of_sentences_goes(spark, settings):
+    draw = random.Random(settings[0])
     pieces = ["Één twee.", "Pi is 3.14!", '"Who?"', "(So 😀 it is.)", "no stop", "?"]
     gaps = [" ", " ", " ", "  ", "\n", " \r\n\n"]
     texts = [
         "".join(draw.choice(pieces) + draw.choice(gaps) for _ in range(draw.randint(0, 14)))
         for _ in range(150)
     ]
-    rows = remove_repeated_spans(documents(spark, texts), length, min_words).orderBy("doc_id")
-    expected = spans_removed_in_turn(texts, length, min_words)
+    rows = remove_repeated_spans(documents(spark, texts), *settings).orderBy("doc_id")
+    expected = spans_removed_in_turn(texts, *settings)
     for row, text, ranges in zip(rows.collect(), texts, expected, strict=True):
         assert row.removed_spans == ranges
         for start, end in reversed(ranges):
@@ -146,7 +148,9 @@ def test_spans_of_odd_rows(spark):
         (11, f"New. {long}", "New."),
         (12, chinese, chinese),
         (13, f"头。{chinese}尾。", "头。尾。"),
-        *((key, passage, "") for key in range(14, 400)),
+        (14, sentence(2, 60), sentence(2, 60)),
+        (15, f"Before. {sentence(2, 60)} After.", "Before. After."),
+        *((key, passage, "") for key in range(16, 400)),
     ]
     ids, texts, _ = zip(*rows)
     found = remove_repeated_spans(with_clashing_columns(documents(spark, texts, ids))).collect()

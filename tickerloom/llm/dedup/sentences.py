@@ -6,7 +6,7 @@ every span that was not awarded to it. Since documents are told what they own ra
 lost, a passage that millions share is one row per task on the way in and one row on the way out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import WHITE_SPACE, packed, unpacked
-from tickerloom.llm.texts import (
-    STRIDE,
-    Spans,
-    TextBuffer,
-    owners,
-    run_hashes,
-    sliced_udf,
-    slices,
-)
+from tickerloom.llm.texts import STRIDE, Spans, TextBuffer, owners, run_hashes, sliced_udf, slices
 
 SPAN_SENTENCES = 3
 
+# Fewer sentences make a span too if they have this many words, so long ones can't hide a passage.
+SPAN_WORDS = 25
+
 # A few very short sentences in a row repeat by chance, so a shorter passage is left alone.
-MIN_WORDS = 20
+MIN_WORDS = 25
 
 STOPS = ".!?"
 CLOSERS = "\"')]"
@@ -40,13 +35,17 @@ _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_RANGE)})
 
 
 def remove_repeated_spans(
-    docs: DataFrame, span_sentences: int = SPAN_SENTENCES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    span_sentences: int = SPAN_SENTENCES,
+    span_words: int = SPAN_WORDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Remove the sentences covered by any span that also starts at an earlier place.
 
-    A span is ``span_sentences`` sentences in a row. Earlier means in a document with a smaller
-    ``doc_id``, or further up in the same one. Covered sentences that adjoin form a passage, which
-    goes if it has ``min_words``. The white space on one side goes with it; a line break stays.
+    A span is ``span_sentences`` sentences in a row, or fewer that have ``span_words``. Earlier
+    means in a document with a smaller ``doc_id``, or further up in the same one. Covered sentences
+    that adjoin form a passage, which goes if it has ``min_words``. The white space on one side goes
+    with it; a line break stays.
 
     Rewrites ``text`` and adds ``removed_spans``: each passage's ``start`` and ``end`` in code
     points of the old text. A null text stays null, and a wholly repeated one becomes empty. Rows
@@ -55,16 +54,17 @@ def remove_repeated_spans(
     if span_sentences < 1:
         raise ValueError("span_sentences must be at least 1")
     doc_id = F.col("doc_id").cast("long")
+    split = partial(_Sentences, span_sentences=span_sentences, span_words=span_words)
     owned = (
         docs.select(doc_id, "text")
         .dropna()
-        .mapInArrow(partial(_span_rows, span_sentences), "doc_id bigint, span bigint")
+        .mapInArrow(partial(_span_rows, split), "doc_id bigint, span bigint")
         .groupBy("span")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("owned"))
     )
-    cut = sliced_udf(partial(_cut, span_sentences, min_words), _CUT_TYPE)
+    cut = sliced_udf(partial(_cut, split, min_words), _CUT_TYPE)
     text = F.when(F.isnotnull("doc_id"), F.col("row.text"))
     rows = packed(docs, doc_id=doc_id).join(owned, "doc_id", "left")
     return unpacked(
@@ -81,14 +81,18 @@ class _Sentences:
     of ``STOPS``, with or without one of ``CLOSERS`` between.
     """
 
-    def __init__(self, texts: pa.Array, span_sentences: int) -> None:
+    def __init__(self, texts: pa.Array, span_sentences: int, span_words: int) -> None:
         self.buffer = TextBuffer(texts)
         self.ranges, self.words_before = self._split()
         self.text = owners(self.ranges.bounds)
-        hashes = run_hashes(self.buffer.hashes(self.ranges), span_sentences)
-        in_one_text = self.text[: len(hashes)] == self.text[span_sentences - 1 :]
-        self.span_starts = np.flatnonzero(in_one_text)
-        self.span_hashes = hashes[self.span_starts]
+        hashes, spans = self.buffer.hashes(self.ranges), []
+        for length in range(1, span_sentences + 1):
+            runs = run_hashes(hashes, length)
+            starts = np.flatnonzero(self.text[: len(runs)] == self.text[length - 1 :])
+            n_words = self.words_before[starts + length] - self.words_before[starts]
+            starts = starts[(length == span_sentences) | (n_words >= span_words)]
+            spans.append((starts, starts + length, runs[starts]))
+        self.span_starts, self.span_ends, self.span_hashes = map(np.concatenate, zip(*spans))
         self.span_texts = self.text[self.span_starts]
 
     def _split(self) -> tuple[Spans, np.ndarray]:
@@ -110,21 +114,26 @@ class _Sentences:
         return self.buffer.spans(starts[words_before[:-1]], ends[closes]), words_before
 
 
-def _span_rows(span_sentences: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_Splitter = Callable[[pa.Array], _Sentences]
+
+
+def _span_rows(split: _Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
-            found = _Sentences(batch["text"][part], span_sentences)
+            found = split(batch["text"][part])
             doc_ids = batch["doc_id"][part].take(found.span_texts)
             yield pa.record_batch({"doc_id": doc_ids, "span": found.span_hashes.view(np.int64)})
 
 
-def _cut(span_sentences: int, min_words: int, texts: pa.Array, owned: pa.ListArray) -> pa.Array:
+def _cut(split: _Splitter, min_words: int, texts: pa.Array, owned: pa.ListArray) -> pa.Array:
     """Per text, what is left of it, or null if it is unchanged, and the ranges removed."""
-    found = _Sentences(texts, span_sentences)
-    covered = np.zeros(len(found.text), bool)
-    repeats = found.span_starts[~_are_first(found, owned)]
-    for step in range(span_sentences):
-        covered[repeats + step] = True
+    found = split(texts)
+    repeats = ~_are_first(found, owned)
+    opened, closed = (
+        np.bincount(edges[repeats], minlength=len(found.text) + 1)
+        for edges in (found.span_starts, found.span_ends)
+    )
+    covered = np.cumsum(opened - closed)[:-1] > 0
 
     continued = covered[1:] & covered[:-1] & (found.text[1:] == found.text[:-1])
     firsts = np.flatnonzero(covered & ~np.append(False, continued))
