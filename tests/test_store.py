@@ -96,7 +96,7 @@ def test_a_late_old_download_never_undoes_a_newer_one(spark, store):
     newer = download(bars("A", [3]), LAST_DAY, first_id=1)
     older = download(bars("A", [2, 2]) + bars(None, [9]), days_ago(1), first_id=2)
     for rows in (newer, older + older):
-        refresh.merge_feed(store, table(spark, "price_feed", rows), partial=True)
+        refresh.merge_feed(store, table(spark, "price_feed", rows))
         store.prices.compact()
     assert closes(store.prices) == [1, 2, 3]
     assert_same_rows(store.rejected_deliveries.read(), older[-1:])
@@ -105,13 +105,13 @@ def test_a_late_old_download_never_undoes_a_newer_one(spark, store):
 @pytest.mark.parametrize("compacts", [False, True])
 def test_a_plain_upsert_replaces_a_streamed_bar(spark, store, compacts):
     streamed = table(spark, "price_feed", download(bars("A", [1, 1]), LAST_DAY, first_id=1))
-    refresh.merge_feed(store, streamed, partial=True)
+    refresh.merge_feed(store, streamed)
     store.prices.upsert(prices(spark, A=[2]))
     if compacts:
         store.prices.compact()
     assert closes(store.prices) == [1, 2]
     late = table(spark, "price_feed", download(bars("A", [3, 3]), days_ago(1), first_id=3))
-    refresh.merge_feed(store, late, partial=True)
+    refresh.merge_feed(store, late)
     assert closes(store.prices) == [1, 3]
 
 
@@ -126,12 +126,46 @@ def test_a_compacted_table_is_readable_after_the_catalog_has_forgotten_it(spark,
 
 
 def test_small_upserts_do_not_set_off_a_rewrite_of_a_large_table(spark, tmp_path, sample_dir):
-    keyed = KeyedTable(spark, str(tmp_path), PRICES, max_batches=1)
-    keyed.upsert(read_table(spark, sample_dir, "prices"))
-    keyed.upsert(prices(spark, A=[1]))
-    assert keyed.superseded_folders() == []
-    keyed.upsert(read_table(spark, sample_dir, "prices"))
-    assert len(keyed.superseded_folders()) == 1
+    keyed = KeyedTable(spark, str(tmp_path), PRICES)
+    stored = read_table(spark, sample_dir, "prices")
+    keyed.upsert(stored)
+    (base,) = keyed.live_batches()
+    days = weekdays(150)
+    for number in range(200):
+        bar = table(spark, "prices", bars("NEW", [number], days=[days[number % 150]]))
+        keyed.upsert(bar, keys_are_distinct=True)
+        assert len(keyed.live_batches()) <= keyed.max_batches + 1
+    assert keyed.live_batches()[0].path == base.path
+    assert len(keyed.superseded_folders()) > 180
+    new_closes = column(keyed.read().where("ticker = 'NEW'"), "close_price")
+    assert new_closes == [*range(150, 200), *range(50, 150)]
+
+    keyed.max_batches = 1
+    for _ in range(2):
+        keyed.upsert(stored)
+    assert f"{tmp_path}/prices/generation=0" in keyed.superseded_folders()
+
+
+def test_merged_upserts_go_on_hiding_what_a_plain_row_replaced(spark, store, sample_dir):
+    def feed_of(close, age):
+        return table(spark, "price_feed", download(bars("NEW", [close]), days_ago(age), -age))
+
+    refresh.merge_feed(store, read_table(spark, sample_dir, "price_feed").union(feed_of(1, age=1)))
+    store.prices.max_batches = 1
+    store.prices.upsert(prices(spark, NEW=[2]))
+    refresh.merge_feed(store, feed_of(3, age=5))
+    assert [batch.name for batch in store.prices.live_batches()] == ["batch=0", "batch=3"]
+    assert column(store.prices.read().where("ticker = 'NEW'"), "close_price") == [3]
+
+
+def test_a_late_streamed_row_cannot_undo_what_a_refresh_saved(spark, store):
+    evening, morning = (
+        table(spark, "price_feed", download(bars("A", [close]), datetime(2025, 6, 30, hour), first))
+        for close, hour, first in [(20, 17, 1), (10, 11, 2)]
+    )
+    refresh.refresh_prices(store, evening, evening, datetime(2025, 6, 30, 18))
+    refresh.merge_feed(store, morning)
+    assert closes(store.prices) == [20]
 
 
 def test_a_bulk_load_refuses_null_keys_too(spark, store):

@@ -9,8 +9,7 @@ from tickerloom.cluster import checkpoint, in_parallel, staged
 from tickerloom.operators.freshness import FreshnessRule, price_freshness
 from tickerloom.sources.feed import (
     DEFAULT_PERIOD,
-    period_bars,
-    provider_bars,
+    period_deliveries,
     rejected_deliveries,
     winning_deliveries,
 )
@@ -22,13 +21,13 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_ENTRY = 64
 
 
-def merge_feed(store: Store, feed: DataFrame, partial: bool = False) -> None:
+def merge_feed(store: Store, feed: DataFrame) -> None:
     """Upsert the newest delivery of every bar, and set aside the rows without ticker or time.
 
-    If ``feed`` is only a ``partial`` view of the deliveries, such as one batch of a stream, its
-    bars are stored with their download time, so that a later merge of older rows can't undo them.
+    Bars are stored with their download time, so that no later merge of older rows can undo them,
+    be it by a batch job or by a stream.
     """
-    bars = winning_deliveries(feed) if partial else provider_bars(feed)
+    bars = winning_deliveries(feed)
     rejects = rejected_deliveries(feed).dropDuplicates(["feed_id"])
     in_parallel(
         store.spark,
@@ -44,7 +43,7 @@ def with_benchmark(tickers: DataFrame, benchmark: str) -> DataFrame:
 
 
 def stale_downloads(feed: DataFrame, freshness: DataFrame, period: str, end: date) -> DataFrame:
-    """The provider's bars of the period for the tickers that aren't fresh.
+    """The winning deliveries of the period for the tickers that aren't fresh.
 
     A list of stale tickers that is small enough to broadcast filters the feed as it is scanned.
     A longer one meets the feed only after that has been reduced to one row per ticker and day,
@@ -53,8 +52,8 @@ def stale_downloads(feed: DataFrame, freshness: DataFrame, period: str, end: dat
     stale = freshness.where(~F.col("is_fresh")).select("ticker")
     (n_bytes,) = stale.agg(F.sum(F.octet_length("ticker") + BYTES_PER_ENTRY)).head()
     if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-        return period_bars(feed.join(F.broadcast(stale), "ticker", "left_semi"), period, end)
-    return period_bars(feed, period, end).join(stale, "ticker")
+        return period_deliveries(feed.join(F.broadcast(stale), "ticker", "left_semi"), period, end)
+    return period_deliveries(feed, period, end).join(stale, "ticker")
 
 
 def served_bars(stored: DataFrame, downloads: DataFrame, freshness: DataFrame) -> DataFrame:

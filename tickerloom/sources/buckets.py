@@ -8,6 +8,7 @@ the files, and every session declares them as an external table when it first re
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,21 @@ from tickerloom.sources.locations import Location
 
 LAYOUT_FILE = "_buckets"
 
+BUCKET_BYTES = 256 * 2**20
+
+
+def bucket_count(rows: DataFrame, n_bytes: int | None = None) -> int:
+    """Enough buckets for ``n_bytes``, and one per core at least.
+
+    An unknown size is taken from Spark's estimate. That can be far too high after a join, so it
+    never gives more buckets than the session has shuffle partitions.
+    """
+    spark = rows.sparkSession
+    if n_bytes is None:
+        estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        n_bytes = min(estimate, int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKET_BYTES)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BUCKET_BYTES))
+
 
 @dataclass(frozen=True)
 class Buckets:

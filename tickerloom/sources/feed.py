@@ -46,7 +46,12 @@ def provider_bars(feed: DataFrame) -> DataFrame:
     return winning_deliveries(feed).select(*BAR_COLUMNS)
 
 
-def period_bars(feed: DataFrame, period: str, end: date) -> DataFrame:
-    """The provider's bars of the trailing ``period``, both ends included."""
+def period_deliveries(feed: DataFrame, period: str, end: date) -> DataFrame:
+    """The winning deliveries of the trailing ``period``, both ends included."""
     start, day = period_start(period, end), F.col("trade_date")
-    return provider_bars(feed).where(day.between(start, end) if start else day <= end)
+    return winning_deliveries(feed).where(day.between(start, end) if start else day <= end)
+
+
+def period_bars(feed: DataFrame, period: str, end: date) -> DataFrame:
+    """The same in the shape of the price table."""
+    return period_deliveries(feed, period, end).select(*BAR_COLUMNS)

@@ -3,9 +3,10 @@
 Plain Parquet has no ``MERGE``. An upsert therefore appends its rows as a new folder, and a read
 keeps the newest row of every key::
 
-    <table>/generation=0/batch=0/...    the first load
+    <table>/generation=0/batch=0/...    the first load: the base
     <table>/generation=0/batch=1/...    an upsert
-    <table>/generation=1/batch=0/...    both, merged by ``compact``
+    <table>/generation=0/batch=17/...   recent upserts, merged; ``_follows`` names what it leaves
+    <table>/generation=1/batch=0/...    everything, merged by ``compact``
 
 A write costs as much as its own rows, whatever the size of the table. It is invisible until Spark
 has committed it, and repeating it changes nothing. Files are never modified, so a DataFrame from
@@ -15,7 +16,6 @@ has committed it, and repeating it changes nothing. Files are never modified, so
 from __future__ import annotations
 
 import logging
-import math
 import operator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.sources.buckets import Buckets
+from tickerloom.sources.buckets import Buckets, bucket_count
 from tickerloom.sources.locations import Location
 from tickerloom.sources.versions import newest_first, newest_per_key
 
 log = logging.getLogger(__name__)
 
-BUCKET_BYTES = 256 * 2**20
+FOLLOWS_FILE = "_follows"
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,8 @@ class TableSpec:
             order. A row that carries them never replaces a higher revision. A row without them
             replaces whatever is stored, as usual.
         series: The key column by which readers go on to group, if the calendar bounds its groups.
-            Compaction buckets the table by it. From then on only newer batches are shuffled, both
-            to merge them in and for whatever the reader computes per series.
+            The base is bucketed by it. Only later batches are ever shuffled, both to merge them in
+            and for whatever the reader computes per series.
         required: A column whose null marks the key as deleted.
     """
 
@@ -61,12 +61,12 @@ class TableSpec:
 class KeyedTable:
     """The table ``spec`` below ``folder``.
 
-    Beyond ``max_batches`` batches it compacts itself, as soon as the later batches are together as
-    large as the first. A run of small upserts thus never sets off a rewrite of a huge table.
+    At most ``max_batches`` batches lie on top of the base. Beyond that the recent ones are merged,
+    and the base is rewritten only once they are together as large as it is.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: TableSpec, max_batches: int = 64
+        self, spark: SparkSession, folder: str, spec: TableSpec, max_batches: int = 16
     ) -> None:
         self.spark = spark
         self.spec = spec
@@ -80,12 +80,12 @@ class KeyedTable:
         (self.location / "_definition").declare(definition)
         return self
 
-    def read(self) -> DataFrame:
+    def read(self, with_revision: bool = False) -> DataFrame:
         """The table's current rows. Filters on key columns reach the file scans."""
         rows = self._merged()
         if self.spec.required:
             rows = rows.where(F.col(self.spec.required).isNotNull())
-        return rows.select(*self.spec.schema.names)
+        return rows if with_revision else rows.select(*self.spec.schema.names)
 
     def upsert(self, rows: DataFrame, keys_are_distinct: bool = False) -> None:
         """Add ``rows``, each replacing the stored row with its key whole.
@@ -96,57 +96,101 @@ class KeyedTable:
         """
         generation, batches = self._current()
         checked = self._checked(rows, keys_are_distinct)
-        generation.next_numbered("batch").save(checked.write.format("parquet"))
-        if len(batches) >= self.max_batches and generation.size() >= 2 * batches[0].size():
-            self.compact()
+        if not batches:
+            self._write_base(checked)
+            return
+        batch = generation.next_numbered("batch")
+        batch.save(checked.write.format("parquet"))
+        if len(batches) > self.max_batches:
+            self._merge_recent(generation, [*batches, batch])
 
     def compact(self) -> None:
         """Merge all batches into one that is sorted by key, and bucketed if there is a series."""
-        current, batches = self._current()
-        if not batches:
-            return
-        rows, spec = self._merged(), self.spec
-        generation = self.location.next_numbered("generation")
-        files = generation.next_numbered("batch")
-        log.info("Merging %d batches into %s", len(batches), files.path)
-        if spec.series:
-            cores = self.spark.sparkContext.defaultParallelism
-            count = max(cores, math.ceil(current.size() / BUCKET_BYTES))
-            Buckets.create(generation, spec.name, spec.series, count).write(rows, files, spec.key)
-        else:
-            files.save(rows.orderBy(*spec.key).write.format("parquet"))
+        if batches := self.live_batches():
+            rows = self._merged() if self.spec.series else self._merged().orderBy(*self.spec.key)
+            self._write_base(rows, sum(batch.size() for batch in batches))
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Other rows, partitioned so that a union with this table keeps its buckets, if any."""
-        generation, _ = self._current()
-        buckets = Buckets.recorded_in(generation)
+        buckets = self.buckets()
         return buckets.align(rows) if buckets else rows
 
+    def buckets(self) -> Buckets | None:
+        """How the base is bucketed."""
+        return Buckets.recorded_in(self._current()[0])
+
+    def live_batches(self) -> list[Location]:
+        """The folders that a read looks at, the base first."""
+        return self._current()[1]
+
     def superseded_folders(self) -> list[str]:
-        """The folders that compaction has replaced, for a retention job to expire."""
-        paths = [generation.path for generation in self.location.numbered("generation")]
+        """The folders that merging has replaced, for a retention job to expire."""
         current, batches = self._current()
-        return paths[: paths.index(current.path)] if batches else []
+        if not batches:
+            return []
+        live = [batch.path for batch in batches]
+        generations = [generation.path for generation in self.location.numbered("generation")]
+        written = [batch.path for batch in current.numbered("batch")]
+        merged = [path for path in written[: written.index(live[-1])] if path not in live]
+        return generations[: generations.index(current.path)] + merged
 
     def _current(self) -> tuple[Location, list[Location]]:
-        """The newest generation that holds a committed batch, and its committed batches."""
+        """The newest generation that holds a committed batch, and its live batches.
+
+        Only the folders since the last merge are probed.
+        """
         for generation in reversed(self.location.numbered("generation")):
-            batches = [batch for batch in generation.numbered("batch") if batch.is_complete()]
+            batches = []
+            for batch in filter(Location.is_complete, reversed(generation.numbered("batch"))):
+                batches.insert(0, batch)
+                if (follows := batch / FOLLOWS_FILE).exists():
+                    batches[:0] = [generation / name for name in follows.read_text().split()]
+                    break
             if batches:
                 return generation, batches
         return self.location / "generation=0", []
 
+    def _write_base(self, rows: DataFrame, n_bytes: int | None = None) -> None:
+        spec, generation = self.spec, self.location.next_numbered("generation")
+        files = generation.next_numbered("batch")
+        log.info("Writing %s", files.path)
+        if spec.series:
+            count = bucket_count(rows, n_bytes)
+            buckets = Buckets.create(generation, spec.name, spec.series, count)
+            buckets.write(rows.to(self._stored), files, spec.key)
+        else:
+            files.save(rows.write.format("parquet"))
+
+    def _merge_recent(self, generation: Location, batches: list[Location]) -> None:
+        """Merge the newest batches, back to the first that is larger than all after it together.
+
+        A row is so rewritten about once for every doubling of the data that came with it.
+        """
+        sizes = [batch.size() for batch in batches]
+        first = min(max(len(batches) // 2, 1), len(batches) - 2)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if not first:
+            self.compact()
+            return
+        merged = generation.next_numbered("batch")
+        rows = self._winning_versions(self._scan(generation, batches[first:]), keep_resets=True)
+        merged.save(rows.write.format("parquet"))
+        # Until this is written the merged batch only repeats the others, which changes nothing.
+        (merged / FOLLOWS_FILE).write_text(" ".join(batch.name for batch in batches[:first]))
+
     def _merged(self) -> DataFrame:
         generation, batches = self._current()
         if not batches:
             return self.spark.createDataFrame([], self._stored).limit(0)
         rows = self._all_versions(generation, batches)
-        if len(batches) > 1:
-            rows = self._winning_versions(rows)
-        return rows.select(*self._stored.names)
+        return self._winning_versions(rows) if len(batches) > 1 else rows.drop("batch")
 
-    def _winning_versions(self, rows: DataFrame) -> DataFrame:
-        """Per key, the highest revision that was written since the last row without one."""
+    def _winning_versions(self, rows: DataFrame, keep_resets: bool = False) -> DataFrame:
+        """Per key, the highest revision that was written since the last row without one.
+
+        With ``keep_resets`` that row stays as well, to go on hiding what older batches hold.
+        """
         key, revision = self.spec.key, self.spec.revision.names
         order = [*revision, "batch"]
         if revision:
@@ -156,22 +200,22 @@ class KeyedTable:
             )
             rows = rows.withColumn("replaced_in", F.max(unrevised).over(whole_key))
             rows = rows.where(F.col("batch") >= F.col("replaced_in"))
-        return newest_per_key(rows, key, order)
+            if keep_resets:
+                rows, key = rows.withColumn("is_reset", F.isnull(revision[0])), [*key, "is_reset"]
+        return newest_per_key(rows, key, order).select(*self._stored.names)
 
     def _all_versions(self, generation: Location, batches: list[Location]) -> DataFrame:
         """The rows of all batches with their ``batch`` number, brought together by series."""
-
-        def scan(folders: list[Location]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self._stored.toDDL()}, batch int")
-            paths = [folder.path for folder in folders]
-            return reader.option("basePath", generation.path).parquet(*paths)
-
         first, *later = batches
         if buckets := Buckets.recorded_in(generation):
             rows = buckets.read(first, self._stored).withColumn("batch", F.lit(0))
-            return rows.unionByName(buckets.align(scan(later))) if later else rows
-        rows = scan(batches)
-        return rows.repartition(self.spec.series) if later and self.spec.series else rows
+            return rows.unionByName(buckets.align(self._scan(generation, later))) if later else rows
+        return self._scan(generation, batches)
+
+    def _scan(self, generation: Location, batches: list[Location]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._stored.toDDL()}, batch int")
+        paths = [batch.path for batch in batches]
+        return reader.option("basePath", generation.path).parquet(*paths)
 
     def _checked(self, rows: DataFrame, keys_are_distinct: bool) -> DataFrame:
         """The rows in the table's types, failing on the first bad key."""

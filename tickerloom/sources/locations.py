@@ -5,6 +5,7 @@ Nothing here removes or overwrites a file.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -22,6 +23,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def qualified(self) -> str:
         """The absolute path with its file system."""
         system, path = self._resolve()
@@ -94,8 +100,11 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (entry.getPath().getName().partition("=") for entry in system.listStatus(path))
-        return sorted(int(text) for name, _, text in names if name == label and text.isdigit())
+        # The listing comes over as one text, since a call to the JVM for each entry is slow.
+        jvm = self.spark.sparkContext._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=([0-9]+)(?:,|}}$)", listing)))
 
     def _resolve(self):
         context = self.spark.sparkContext

@@ -44,6 +44,7 @@ INPUT_SCHEMAS = {
         stock_splits=DOUBLE,
         fetched_at=WALL_CLOCK,
     ),
+    "price_downloads": schema(ticker=STRING, trade_date=DATE, downloaded_on=DATE),
     "price_file_lines": schema(file_id=BIGINT, line_no=INT, line_text=STRING),
     "watchlists": schema(list_id=BIGINT, ticker=STRING),
     "start_dates": schema(ticker=STRING, start_date=DATE),

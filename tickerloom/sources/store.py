@@ -62,7 +62,7 @@ class Store:
     def load(self, **history: DataFrame) -> Store:
         """Bulk-load tables, given by name, that were kept under the same keys elsewhere.
 
-        This is a plain copy without a shuffle. Rows that might repeat a key belong in an upsert.
+        Keys aren't checked for repeats. Rows that might repeat one belong in an upsert.
         """
         loads = [
             partial(self.tables[name].upsert, rows, keys_are_distinct=True)

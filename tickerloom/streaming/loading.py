@@ -19,7 +19,7 @@ class PriceUpserts(StreamJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the batch's bars and set aside its unusable rows."""
-        merge_feed(self.store, batch, partial=True)
+        merge_feed(self.store, batch)
 
 
 class FileIngest(StreamJob):
