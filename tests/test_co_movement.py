@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from tests.support import assert_same_rows, by_key, prices, run_sql
 from tickerloom.operators import skew
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.correlations import watchlist_correlations
+from tickerloom.operators.groups import map_groups
 from tickerloom.operators.returns import daily_returns
-from tickerloom.operators.twins import near_twins
+from tickerloom.operators.twins import _Search, near_twins
 from tickerloom.operators.watchlists import portfolio_metrics
 from tickerloom.queries.performance import drawdown_series
 from tickerloom.queries.watchlists import (
@@ -114,7 +116,7 @@ def assert_finds_twins(found, twins):
     assert len(found) >= 0.97 * len(twins) > 0
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["large_dir", "sample_dir", "odd_dir"])
 def test_twin_search_against_all_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     twins = all_twins(drawdown_series(spark, data_dir))
@@ -132,3 +134,16 @@ def test_twin_search_with_many_bands_borderline_pairs_and_a_crowd_of_trackers(sp
     assert_finds_twins(near_twins(stored, "BENCH", bucket_tickers=8), twins)
     borderline = near_twins(stored, "BENCH", bucket_tickers=8).where("correlation < 0.95")
     assert_finds_twins(borderline, {key: value for key, value in twins.items() if value < 0.95})
+
+
+def test_even_a_handful_of_tickers_is_searched_by_bands():
+    assert _Search.sized_for(0.01, at_least=0.9, miss_rate=0.005, seed=1).bands.shape == (11, 6)
+
+
+def test_groups_are_whole_and_sorted_across_batches(lopsided, tiny_batches):
+    def describe(group):
+        return pa.table({"key": group["key"][:1], "ids": [group["id"].to_pylist()]})
+
+    rows = lopsided.where("id % 7 = 0")
+    found = map_groups(rows, ["key"], describe, "key long, ids array<long>", order=["id"])
+    assert_same_rows(found, rows.groupBy("key").agg(F.sort_array(F.collect_list("id"))))

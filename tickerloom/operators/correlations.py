@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import task_count
+from tickerloom.cluster import staged
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import NEGLIGIBLE
 from tickerloom.operators.components import component_roots
+from tickerloom.operators.groups import map_groups
 from tickerloom.operators.returns import usable_bars
 from tickerloom.operators.skew import TILE, fan_out, lookup, with_tiles
 from tickerloom.operators.watchlists import BLOCK_TICKERS, list_members, only_watched, return_arrays
@@ -39,11 +40,12 @@ def watchlist_correlations(
     """
     series = return_arrays(only_watched(watchlists, prices)).where(F.size("days") >= min_days)
     tiles = with_tiles(list_members(watchlists), ["list_id"], "ticker", block_tickers)
-    pairs = (
-        fan_out(tiles, series, "ticker", spread_by="list_id")
-        .repartition(task_count(prices.sparkSession), "list_id", *TILE)
-        .groupBy("list_id", *TILE)
-        .applyInArrow(lambda tile: _correlate_tile(tile, min_days, at_least), PAIR_SCHEMA)
+    pairs = map_groups(
+        fan_out(staged(tiles, "list-tiles"), series, "ticker", spread_by="list_id"),
+        ["list_id", *TILE],
+        lambda tile: _correlate_tile(tile, min_days, at_least),
+        PAIR_SCHEMA,
+        order=["ticker"],
     )
     ends = named(ticker_a=F.least("one", "other"), ticker_b=F.greatest("one", "other"))
     figures = named(n_days=F.max("n_days"), correlation=F.max("correlation"))
@@ -82,7 +84,6 @@ def tile_pairs(tile: pa.Table) -> np.ndarray:
 
 
 def _correlate_tile(tile: pa.Table, min_days: int, at_least: float | None) -> pa.Table:
-    tile = tile.sort_by("ticker")
     returns, present = _return_matrix(tile)
     n_days = present @ present.T
     one, other = np.nonzero(tile_pairs(tile) & (n_days >= min_days))

@@ -1,19 +1,24 @@
-"""Joins and groupings that stay balanced when one key holds much of the data."""
+"""Joins and groupings that stay balanced when one key holds much of the data.
 
+Each first finds the hot keys in a small job of its own, and then salts only those. The rows to be
+salted are thus read twice, and callers stage them if they are costly to compute.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import task_count
+from tickerloom.cluster import staged, task_count
 
 TILE = ("low_block", "high_block")
 
-# A key with more rows than this is hot, and is cut into shares.
+# A key with more rows than this may be cut into shares.
 SHARE_ROWS = 64
 
-# Only the hottest keys are broadcast, at 16 bytes each. No other holds over 1 / HOT_KEYS of the rows.
-HOT_KEYS = 10_000
+# Only this many keys per task count as hot. Any other holds less than a quarter of a task's rows.
+HOT_KEYS_PER_TASK = 4
 
 
 def lookup(
@@ -50,8 +55,7 @@ def with_blocks(
     rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int
 ) -> DataFrame:
     """Hash each group into blocks of about ``block_rows`` rows, adding each row's ``block``."""
-    counted = lookup(rows, _part_counts(rows, group, block_rows), group, spread_by)
-    return counted.withColumn("block", _own_part(spread_by)).drop("_n_parts")
+    return _in_blocks(rows, group, spread_by, block_rows, min_rows=1).drop("_n_blocks")
 
 
 def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int) -> DataFrame:
@@ -61,15 +65,25 @@ def with_tiles(rows: DataFrame, group: Sequence[str], spread_by: str, block_rows
     ``block`` if both are the same. A small group is a single tile, and no tile is larger than two
     blocks however large its group is. A row that is alone in its group is in no tile.
     """
-    counts = _part_counts(rows, group, block_rows, min_rows=2)
+    blocks = _in_blocks(rows, group, spread_by, block_rows, min_rows=2)
+    return paired_with_blocks(blocks, F.col("_n_blocks")).drop("_n_blocks")
+
+
+def paired_with_blocks(rows: DataFrame, n_partners: Column) -> DataFrame:
+    """Copy each row into the ``TILE`` of its ``block`` and each of the first ``n_partners``."""
     ends = (F.least("block", "_partner"), F.greatest("block", "_partner"))
-    return (
-        lookup(rows, counts, group, spread_by)
-        .withColumn("block", _own_part(spread_by))
-        .withColumn("_partner", _each_part())
-        .withColumns(dict(zip(TILE, ends)))
-        .drop("_partner", "_n_parts")
-    )
+    paired = rows.withColumn("_partner", _each_below(n_partners))
+    return paired.withColumns(dict(zip(TILE, ends))).drop("_partner")
+
+
+def _in_blocks(
+    rows: DataFrame, group: Sequence[str], spread_by: str, block_rows: int, min_rows: int
+) -> DataFrame:
+    counts = staged(rows.groupBy(*group).count().where(F.col("count") >= min_rows), "group-sizes")
+    n_blocks = counts.select(*group, F.ceil(F.col("count") / block_rows).alias("_n_blocks"))
+    # The constant makes this hash independent of the salt that lookup takes from the same column.
+    block = F.pmod(F.xxhash64(spread_by, F.lit("block")), "_n_blocks")
+    return lookup(rows, n_blocks, group, spread_by, counts=counts).withColumn("block", block)
 
 
 def _in_shares(
@@ -80,39 +94,24 @@ def _in_shares(
     counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``many`` with the ``_share`` that each row falls into, and ``one`` once for every share."""
-    counts = many.groupBy(*key).count() if counts is None else counts
-    n_parts = F.least(F.ceil(F.col("count") / SHARE_ROWS), F.lit(task_count(many.sparkSession)))
-    hot = F.broadcast(
-        counts.where(F.col("count") > SHARE_ROWS)
-        .groupBy(F.xxhash64(*key).alias("_hot"))
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .select("_hot", n_parts.alias("_n_shares"))
-    )
-    n_shares = F.coalesce("_n_shares", F.lit(1))
-    own_share = F.pmod(F.xxhash64(spread_by), n_shares)
-    each_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
-    return tuple(
-        side.join(hot, F.xxhash64(*key) == F.col("_hot"), "left")
-        .withColumn("_share", share)
-        .drop("_hot", "_n_shares")
-        for side, share in ((many, own_share), (one, each_share))
-    )
-
-
-def _part_counts(
-    rows: DataFrame, group: Sequence[str], part_rows: int, min_rows: int = 1
-) -> DataFrame:
-    """Into how many parts each group has to be cut."""
-    sizes = rows.groupBy(*group).count().where(F.col("count") >= min_rows)
-    return sizes.select(*group, F.ceil(F.col("count") / part_rows).alias("_n_parts"))
-
-
-def _own_part(spread_by: str) -> Column:
-    # The constant makes this hash independent of the salt that lookup takes from the same column.
-    return F.pmod(F.xxhash64(spread_by, F.lit("part")), "_n_parts")
-
-
-def _each_part() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1))
+    n_shares = _share_counts(many.groupBy(*key).count() if counts is None else counts, key)
+    shared = many.withColumn("_share", F.pmod(F.xxhash64(spread_by), n_shares))
+    return shared, one.withColumn("_share", _each_below(n_shares))
+
+
+def _share_counts(counts: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many shares a row's key is cut. The hot keys enter the plan as sets of hashes."""
+    tasks = task_count(counts.sparkSession)
+    crowded = counts.where(F.col("count") > SHARE_ROWS).select(F.xxhash64(*key), "count")
+    hashes_by_shares = defaultdict(list)
+    for key_hash, count in crowded.orderBy(F.desc("count")).take(HOT_KEYS_PER_TASK * tasks):
+        hashes_by_shares[min(1 << (count // SHARE_ROWS).bit_length(), tasks)].append(f"{key_hash}L")
+    n_shares = F.lit(1)
+    for shares, hashes in hashes_by_shares.items():
+        is_hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(hashes)})")
+        n_shares = F.when(is_hot, shares).otherwise(n_shares)
+    return n_shares.cast("long")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -23,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import checkpoint, task_count
+from tickerloom.cluster import checkpoint
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators.benchmark import benchmark_bars
 from tickerloom.operators.correlations import tile_pairs
+from tickerloom.operators.groups import map_groups
 from tickerloom.operators.returns import daily_returns
 from tickerloom.operators.skew import TILE, with_tiles
 
@@ -37,6 +38,9 @@ MAX_DAYS_PER_YEAR = 366
 # Unrelated tickers still share the market's moves. Bands are sized for this much correlation.
 BACKGROUND_CORRELATION = 0.3
 
+# However few the tickers are, a band has this many bits, so every size takes the same path.
+MIN_BAND_BITS = 6
+
 BUCKET = ("year", "band", "bucket")
 
 
@@ -64,17 +68,14 @@ def near_twins(
     sketches = checkpoint(series.mapInArrow(search.sketch, sketch_schema))
     members = sketches.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
     tiles = with_tiles(members, BUCKET, "ticker", 2 * bucket_tickers)
-    pairs = (
-        tiles.repartition(task_count(spark), *BUCKET, *TILE)
-        .groupBy(*BUCKET, *TILE)
-        .applyInArrow(lambda tile: search.shortlist(tile), tiles.schema)
-        .join(series, ["year", "ticker"])
-        .repartition(task_count(spark), *BUCKET, *TILE)
-        .groupBy(*BUCKET, *TILE)
-        .applyInArrow(
-            lambda tile: search.verify(tile),
-            "year int, one string, other string, correlation double",
-        )
+    tile = (*BUCKET, *TILE)
+    shortlisted = map_groups(tiles, tile, search.shortlist, tiles.schema)
+    pairs = map_groups(
+        shortlisted.join(series, ["year", "ticker"]),
+        tile,
+        search.verify,
+        "year int, one string, other string, correlation double",
+        order=["ticker"],
     )
     ends = named(ticker_a=F.least("one", "other"), ticker_b=F.greatest("one", "other"))
     return pairs.select("year", *ends, "correlation")
@@ -113,11 +114,10 @@ class _Search:
     @classmethod
     def sized_for(cls, thinning: float, at_least: float, miss_rate: float, seed: int) -> _Search:
         """Bands long enough to thin out strangers ``thinning``-fold, and enough to find twins."""
-        length, count = 0, 1
-        if thinning > 1:
-            length = math.ceil(math.log(thinning) / -math.log(_agreement(BACKGROUND_CORRELATION)))
-            slips_through = max(1 - _agreement(at_least) ** length, miss_rate)
-            count = math.ceil(math.log(miss_rate) / math.log(slips_through))
+        bits = math.log(thinning) / -math.log(_agreement(BACKGROUND_CORRELATION))
+        length = max(math.ceil(bits), MIN_BAND_BITS)
+        slips_through = max(1 - _agreement(at_least) ** length, miss_rate)
+        count = math.ceil(math.log(miss_rate) / math.log(slips_through))
         random = np.random.default_rng([seed, length])
         bands = [random.choice(SKETCH_BITS, length, replace=False) for _ in range(count)]
         return cls(at_least, np.stack(bands), seed)
@@ -144,7 +144,6 @@ class _Search:
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """The likely pairs of a tile that really are twins."""
-        tile = tile.sort_by("ticker")
         one, other = self._likely_pairs(tile)
         vectors = _unit_vectors(tile["returns"].combine_chunks())
         correlation = (vectors @ vectors.T)[one, other]

@@ -6,7 +6,7 @@ A ticker's series is computed once, however many lists hold it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import task_count
+from tickerloom.cluster import staged, task_count
 from tickerloom.functions.aggregates import multiple, named
 from tickerloom.functions.numeric import is_finite
 from tickerloom.functions.timeline import Timeline
@@ -75,7 +75,7 @@ def portfolio_metrics(
     # A member without any return still gives one row, without a day, by which it is counted.
     opens_series = F.coalesce("pos", F.lit(0)) == 0
     days = (
-        fan_out(members, series, "ticker", spread_by="list_id")
+        fan_out(staged(members, "list-blocks"), series, "ticker", spread_by="list_id")
         .repartition(task_count(prices.sparkSession), "list_id", "block")
         .select("list_id", F.posexplode_outer(F.arrays_zip("days", "returns")))
         .groupBy("list_id", F.col("col.days").alias("day"))
