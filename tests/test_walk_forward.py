@@ -169,7 +169,7 @@ def test_setting_search_ranks_on_the_past_and_tests_only_the_winners(spark, smal
     for setting in found[found["strategy_name"] == "logistic_regression"].itertuples():
         model = partial(brute_force.logistic, penalty=setting.penalty)
         scored = pd.concat(
-            history[500:].assign(chance=brute_force.walk_forward(model, history, every=125))
+            history[500:].assign(chance=brute_force.walk_forward(model, history))
             for _, history in rows.groupby("ticker")
             if len(history) > 500
         )

@@ -35,12 +35,16 @@ FOLDS_AT_ONCE = 32
 
 
 class LogisticModel(NamedTuple):
-    """A fitted model with its scaling. Training on one class gives an infinite intercept."""
+    """A fitted model with its scaling. Training on one class gives an infinite intercept.
+
+    A fit that ``MAX_PASSES`` cut short is the best so far, and is marked as not ``converged``.
+    """
 
     intercept: float
     weights: np.ndarray
     means: np.ndarray
     scales: np.ndarray
+    converged: bool = True
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row."""
@@ -145,7 +149,7 @@ def fit_together(
         loss, gradient, hessian = one_pass(((best + step)[:, None, :] @ standardise)[:, 0])
 
     intercepts = best[:, 0] + one_class_intercept
-    return list(map(LogisticModel, intercepts, best[:, 1:], origin + shifts, scales))
+    return list(map(LogisticModel, intercepts, best[:, 1:], origin + shifts, scales, ~is_open))
 
 
 def _standardising_maps(shifts: np.ndarray, scales: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Models trained across the cluster on the feature rows of all tickers together."""
 
 import json
+import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -28,6 +29,9 @@ from tickerloom.sources.schemas import BAR_KEY
 
 FOREST_BINS = 128
 
+# The parts of a logistic model that its linear term is made of.
+LOGIT_PARTS = ("intercept", "weights", "means", "scales")
+
 
 def train_logistic(features: DataFrame, learner: Logistic = Logistic()) -> LogisticModel | None:
     """One logistic model of all these rows, or ``None`` if there are none."""
@@ -54,7 +58,7 @@ def score_logistic(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
     """Add ``up_probability`` and ``lr_signal``. Without a model no row can be scored."""
     if model is None:
         return _with_logistic_call(rows.limit(0), F.lit(None).cast("double"))
-    return _with_logistic_call(rows, _logit(**to_lists(model)))
+    return _with_logistic_call(rows, _logit(*map(to_lists(model).get, LOGIT_PARTS)))
 
 
 def quarterly_walk_forward(
@@ -90,7 +94,7 @@ def quarterly_walk_forward(
         ),
     )
     matched = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "quarter")
-    scored = _with_logistic_call(matched, _logit(*map(F.col, LogisticModel._fields)))
+    scored = _with_logistic_call(matched, _logit(*map(F.col, LOGIT_PARTS)))
     return scored.select(*BAR_KEY, "n_train", "label", "up_probability", "lr_signal")
 
 
@@ -180,7 +184,10 @@ def _fit_growing_sets(
         totals = parts.groupBy("entry").agg(F.sum("part").alias("total")).collect()
         return np.array([row.total for row in sorted(totals)]).reshape(len(periods), -1)
 
-    return fit_together(sums_at, origin, len(periods), learner.penalty)
+    models = fit_together(sums_at, origin, len(periods), learner.penalty)
+    if n_open := sum(not model.converged for model in models):
+        warnings.warn(f"{n_open} of {len(models)} logistic fits did not converge", stacklevel=3)
+    return models
 
 
 def _partial_sums(

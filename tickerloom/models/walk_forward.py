@@ -1,5 +1,6 @@
 """Fitting a model for every ticker and fold in one Spark job."""
 
+import json
 from collections.abc import Mapping
 from typing import Any, TypeVar
 
@@ -15,7 +16,7 @@ from tickerloom.models.folds import Schedule, with_folds
 from tickerloom.models.forest import Forest, ForestModel
 from tickerloom.models.logistic import Logistic, LogisticModel
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row, is_forecast_row
-from tickerloom.sources.schemas import BAR_KEY, DATE, DOUBLE, INT, STRING, schema
+from tickerloom.sources.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
 
 Learners = Mapping[str, Logistic | Forest]
 Model = TypeVar("Model", LogisticModel, ForestModel)
@@ -27,6 +28,9 @@ BOTH_MODELS: Learners = {**LOGISTIC, **FOREST}
 # Folds are fitted together if their cuts lie in the same stretch of this many rows, some 8 years.
 BATCH_ROWS = 2000
 
+# The optional column in which a fold's fitted models travel from one job to the next, as JSON.
+SAVED_MODELS = "saved_models"
+
 
 def signal_from(probability: str) -> Column:
     """1 if a rise is more likely than not, else 0."""
@@ -72,10 +76,17 @@ def score_folds(rows: DataFrame, learners: Learners) -> DataFrame:
 
     ``rows`` is the output of ``folds.with_folds``. To score a row by other folds as well, repeat it
     with their cuts; each fold is still fitted only once. The result has the scored rows, with
-    ``<learner>_probability`` and ``<learner>_signal`` in place of the features.
+    ``<learner>_probability`` and ``<learner>_signal`` in place of the features. A logistic
+    learner also tells whether its fit ``<learner>_converged``.
+
+    If ``rows`` has the column ``SAVED_MODELS``, a fold that holds models there isn't fitted again.
+    In the result it holds the models of a ticker's newest row, if they are newly fitted.
     """
     kept = [StructField(x.name, x.dataType) for x in rows.schema if x.name not in FEATURES]
     added = [StructField(f"{name}_probability", DOUBLE) for name in learners]
+    added += [StructField(f"{name}_converged", BOOLEAN) for name in _logistic(learners)]
+    if SAVED_MODELS in rows.columns:
+        rows = rows.withColumn("is_newest", BY_TICKER.following("position").isNull())
     return (
         fold_batches(rows)
         .applyInArrow(lambda batch: _score_batch(batch, learners), StructType(kept + added))
@@ -89,19 +100,48 @@ def _history(rows: pa.Table) -> pa.Table:
     return rows.take(first_copies)
 
 
+def _logistic(learners: Learners) -> list[str]:
+    return [name for name, learner in learners.items() if isinstance(learner, Logistic)]
+
+
 def _score_batch(rows: pa.Table, learners: Learners) -> pa.Table:
-    history = _history(rows)
-    features, labels = feature_matrix(history), history["label"].to_numpy()
     scored = rows.filter(rows["cut"].is_valid())
     scored = scored.sort_by([("cut", "ascending"), ("position", "ascending")])
-    cuts, starts = np.unique(scored["cut"].to_numpy(), return_index=True)
+    cuts, starts, sizes = np.unique(scored["cut"].to_numpy(), return_index=True, return_counts=True)
+    remembers = SAVED_MODELS in rows.column_names
+    saved = scored[SAVED_MODELS].take(starts).to_pylist() if remembers else [None] * len(cuts)
+    folds = _fit_folds(_history(rows), dict(zip(cuts.tolist(), saved)), learners)
+
     blocks = np.split(feature_matrix(scored), starts[1:])
-    result = scored.drop_columns([*FEATURES, "batch"])
-    for name, learner in learners.items():
-        models = learner.fit(features, labels, cuts.tolist())
-        probabilities = [model.predict(block) for model, block in zip(models, blocks)]
-        result = result.append_column(f"{name}_probability", [np.concatenate(probabilities)])
-    return result
+    result = {name: scored[name] for name in rows.column_names if name not in (*FEATURES, "batch")}
+    for name in learners:
+        probabilities = [fold[name].predict(block) for fold, block in zip(folds, blocks)]
+        result[f"{name}_probability"] = np.concatenate(probabilities)
+    for name in _logistic(learners):
+        result[f"{name}_converged"] = np.repeat([fold[name].converged for fold in folds], sizes)
+    if remembers:
+        texts = [None] * len(scored)
+        if result.pop("is_newest")[-1].as_py() and not saved[-1]:
+            texts[-1] = json.dumps({name: to_lists(model) for name, model in folds[-1].items()})
+        result[SAVED_MODELS] = pa.array(texts, pa.string())
+    return pa.table(result)
+
+
+def _fit_folds(history: pa.Table, saved: dict[int, str | None], learners: Learners) -> list[dict]:
+    """For each of the rising cuts, its models by learner: those ``saved``, or else new ones."""
+    folds = {
+        cut: {
+            name: from_lists(learners[name].model_type, parts)
+            for name, parts in json.loads(text or "{}").items()
+        }
+        for cut, text in saved.items()
+    }
+    if due := [cut for cut, models in folds.items() if not models]:
+        features, labels = feature_matrix(history), history["label"].to_numpy()
+        for name, learner in learners.items():
+            for cut, model in zip(due, learner.fit(features, labels, due)):
+                folds[cut][name] = model
+    return list(folds.values())
 
 
 def walk_forward(
@@ -133,11 +173,14 @@ def forecast_next_day(
 def fold_coefficients(
     features: DataFrame, learner: Logistic = Logistic(), schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Each fold's intercept and weights on the scaled features; null if it saw only one class."""
+    """Each fold's intercept and weights on the scaled features, and whether they ``converged``.
+
+    They are null for a fold that saw only one class.
+    """
     weights = dict.fromkeys(("intercept", *FEATURES), DOUBLE)
     return fold_batches(with_folds(features, schedule)).applyInArrow(
         lambda batch: _describe_batch(batch, learner),
-        schema(ticker=STRING, cut=INT, train_end=DATE, **weights),
+        schema(ticker=STRING, cut=INT, train_end=DATE, **weights, converged=BOOLEAN),
     )
 
 
@@ -157,5 +200,6 @@ def _describe_batch(rows: pa.Table, learner: Logistic) -> pa.Table:
                 name: pa.array(column, mask=one_class)
                 for name, column in zip(("intercept", *FEATURES), weights.T)
             },
+            "converged": [model.converged for model in models],
         }
     )
