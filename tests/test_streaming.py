@@ -150,11 +150,27 @@ def test_a_stream_carries_on_after_its_table_has_compacted_itself(spark, landing
     assert column(job.store.prices.read(), "close_price") == [1, 2, 3]
 
 
+def test_one_new_bar_writes_one_row_of_state(spark, landing, folder):
+    closes = random_walk(1500, 1)
+    rows = download(bars("A", closes), LAST_DAY, 1)
+    job = landing.deliver(LiveMetrics(spark, folder), rows[:-1], rows[-1:])
+    assert [pq.read_table(batch.path).num_rows for batch in job.bars.live_batches()] == [1499, 1]
+    assert job.table.read().head().total_return == pytest.approx(100 * (closes[-1] / closes[0] - 1))
+
+
+def test_a_batch_with_too_many_tickers_to_name(spark, landing, folder, monkeypatch):
+    monkeypatch.setattr("tickerloom.streaming.history.MAX_NAMED_TICKERS", 1)
+    first = download(bars("A", [4, 5]) + bars("B", [2, 1]) + bars("C", [1, 2]), days_ago(1), 1)
+    second = download(bars("A", [6]) + bars("B", [3]), LAST_DAY, 10)
+    job = landing.deliver(LiveMetrics(spark, folder), first, second)
+    assert column(job.table.read(), "total_return", "ticker") == [50, 50, 100]
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, landing, folder):
     before = spark.conf.getAll
-    landing.deliver(LiveMetrics(spark, folder), download(bars("A", [1]), LAST_DAY, 1))
+    landing.deliver(LiveFreshness(spark, folder), download(bars("A", [1]), LAST_DAY, 1))
     assert spark.conf.getAll == before
-    assert "RocksDB" in Path(f"{folder}/_progress/live_metrics/offsets/0").read_text()
+    assert "RocksDB" in Path(f"{folder}/_progress/delivery_status/offsets/0").read_text()
 
 
 def test_a_batch_that_crashed_after_its_write_is_replayed_harmlessly(spark, landing, folder):
@@ -220,3 +236,19 @@ def test_a_correction_changes_neither_past_calls_nor_the_models_in_force(spark,
     assert_same_rows(*(rows.where("cut = 40").select(*CALL) for rows in both))
     refitted, stale = (column(rows.where("cut = 50"), "lr_probability") for rows in both)
     assert refitted != pytest.approx(stale)
+
+
+def test_backfilled_days_are_called_once_and_flagged_as_late(spark, landing, folder):
+    history = bars("A", random_walk(330, 3))
+    job = LiveWalkForward(spark, folder, SCHEDULE)
+    landing.deliver(job, download(history[20:290] + history[295:], days_ago(1), 0))
+    first_calls = rows_of(job.table.read())
+    landing.deliver(job, download(history[:20] + history[290:295], LAST_DAY, 1000))
+
+    log = job.table.read()
+    assert column(log, "trade_date") == [row[1] for row in history[239:]]
+    assert_same_rows(log.where("NOT is_late"), first_calls)
+    late = log.where("is_late")
+    assert column(late, "trade_date") == [row[1] for row in history[239:259] + history[290:295]]
+    expected = walk_forward(build_features(table(spark, "prices", history)), schedule=SCHEDULE)
+    assert_same_rows(late.select(*CALL), expected.join(late, "trade_date", "semi").select(*CALL))

@@ -4,26 +4,25 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.cluster import cached
 from tickerloom.models.pooled import load_logistic, score_logistic
 from tickerloom.operators.crossover import SLOW_BARS, fresh_crosses
 from tickerloom.operators.features import LOOKBACK_BARS, is_forecast_row, with_indicators
 from tickerloom.operators.metrics import METRICS, performance_metrics
+from tickerloom.operators.returns import usable_bars
 from tickerloom.sources.keyed_table import TableSpec
 from tickerloom.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
-from tickerloom.streaming.history import HISTORY_SETTINGS, changed_histories, history_bars
-from tickerloom.streaming.job import TableJob
+from tickerloom.sources.versions import newest_first
+from tickerloom.streaming.history import BatchTickers, HistoryJob
 
 
-class TickerFigures(TableJob):
-    """A table with a row per ticker, recomputed for the tickers that a batch changes.
+class TickerFigures(HistoryJob):
+    """A table with a row per ticker, recomputed for the tickers that a batch mentions.
 
     If a correction leaves a ticker without figures, its row is taken out.
     """
 
-    settings = HISTORY_SETTINGS
-
     # How many of a ticker's newest bars the figures depend on; None for all of them.
     newest_bars: ClassVar[int | None] = None
 
@@ -31,16 +30,14 @@ class TickerFigures(TableJob):
     def figures(self, bars: DataFrame) -> DataFrame:
         """At most one row per ticker, from these tickers' bars."""
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        """Fold the deliveries into the tickers' histories."""
-        return changed_histories(stream, self.newest_bars)
-
-    def save(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the changed tickers."""
-        with cached(batch) as histories:
-            figures = self.figures(history_bars(histories))
-            rows = histories.select("ticker").join(figures, "ticker", "left")
-            self.table.upsert(rows, keys_are_distinct=True)
+    def update(self, tickers: BatchTickers) -> None:
+        """Replace the rows of these tickers."""
+        bars = usable_bars(tickers.of(self.bars))
+        if self.newest_bars:
+            age = F.row_number().over(newest_first(["ticker"], ["trade_date"]))
+            bars = bars.withColumn("age", age).where(F.col("age") <= self.newest_bars)
+        rows = tickers.rows.join(self.figures(bars), "ticker", "left")
+        self.table.upsert(rows, keys_are_distinct=True)
 
 
 class LiveMetrics(TickerFigures):

@@ -1,141 +1,71 @@
-"""Each ticker's bars as streaming state.
+"""Streaming jobs that work on the whole history of the tickers that a batch mentions.
 
 A drawdown can't be patched when an old close is corrected; it takes the whole series again. The
-series is therefore kept in the state store, as a packed array with the winning delivery of each
-day. A batch reads and rewrites only the tickers it mentions, and the calendar bounds each array.
-
-Deliveries are reduced to the same form before the shuffle. A ticker that is downloaded over and
-over sends one array per input split to its task, not all of its rows.
+bars are therefore kept in a keyed table of the job's own, bucketed by ticker. A batch appends only
+its own rows to it, and reads back only its own tickers.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from abc import abstractmethod
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.cluster import cached
 from tickerloom.operators.features import indicator_inputs
-from tickerloom.sources.feed import DELIVERY_ORDER, delivered_bars
-from tickerloom.sources.schemas import BAR_KEY
-from tickerloom.streaming.job import LARGE_STATE_SETTINGS
-
-# What is kept of one delivery. A missing close or volume is NaN.
-DELIVERY = np.dtype(
-    [
-        ("trade_date", "<M8[D]"),
-        ("fetched_at", "<M8[us]"),
-        ("feed_id", "<i8"),
-        ("close_price", "<f8"),
-        ("volume", "<f8"),
-        ("has_all_prices", "?"),
-    ]
+from tickerloom.sources.feed import DELIVERY_ORDER, winning_deliveries
+from tickerloom.sources.keyed_table import KeyedTable, TableSpec
+from tickerloom.sources.schemas import BAR_KEY, BIGINT, BOOLEAN, DATE, DOUBLE, STRING, schema
+from tickerloom.sources.store import PRICES
+from tickerloom.streaming.job import TableJob
+
+BARS = TableSpec(
+    "bars",
+    schema(
+        ticker=STRING, trade_date=DATE, close_price=DOUBLE, volume=BIGINT, has_all_prices=BOOLEAN
+    ),
+    key=BAR_KEY,
+    revision=PRICES.revision,
+    series="ticker",
 )
 
-# A task reduces this many deliveries at a time, which limits its memory.
-ROWS_PER_REDUCTION = 2_000_000
+# Up to this many tickers are named in the scan, which then skips the other buckets and row groups.
+MAX_NAMED_TICKERS = 200
 
-# A row here is a whole history, so Arrow's usual 10,000 rows per batch could run to gigabytes.
-HISTORY_SETTINGS = {**LARGE_STATE_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
-_PACKED_SCHEMA = "ticker string, deliveries binary"
-_UNPACKED_SCHEMA = (
-    "ticker string, trade_date date, close_price double, volume double, has_all_prices boolean"
-)
+class BatchTickers:
+    """The tickers that one batch mentions."""
+
+    def __init__(self, deliveries: DataFrame) -> None:
+        self.rows = deliveries.select("ticker").distinct()
+        self.names = [row.ticker for row in self.rows.take(MAX_NAMED_TICKERS + 1)]
+
+    def of(self, table: KeyedTable) -> DataFrame:
+        """Their rows in a table, with its revision columns."""
+        rows = table.read(with_revision=True)
+        if len(self.names) <= MAX_NAMED_TICKERS:
+            return rows.where(F.col("ticker").isin(self.names))
+        return rows.join(self.rows, "ticker", "left_semi")
+
+
+class HistoryJob(TableJob):
+    """A job that keeps the winning delivery of every bar, and derives its table from them."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.state_folder = f"{folder}/{self.spec.name}_state"
+        self.bars = KeyedTable(spark, self.state_folder, BARS).create()
 
+    @abstractmethod
+    def update(self, tickers: BatchTickers) -> None:
+        """Bring the table up to date with these tickers' bars. It must be safe to repeat."""
 
-def deliveries_by_ticker(feed: DataFrame) -> GroupedData:
-    """The feed as packed ``deliveries``, grouped by ticker for a stateful function."""
-    rows = delivered_bars(feed).select(*BAR_KEY, *DELIVERY_ORDER, *indicator_inputs())
-    return rows.mapInArrow(_pack, _PACKED_SCHEMA).groupBy("ticker")
-
-
-def merge_deliveries(known: bytes, arrivals: Iterable[pd.DataFrame]) -> np.ndarray:
-    """One ticker's winning delivery of each day, in date order."""
-    for chunk in arrivals:
-        candidates = np.frombuffer(b"".join([known, *chunk["deliveries"]]), DELIVERY)
-        known = candidates.take(_winners(candidates, candidates["trade_date"])).tobytes()
-    return np.frombuffer(known, DELIVERY)
-
-
-def usable_deliveries(bars: np.ndarray) -> np.ndarray:
-    """The deliveries that have a close."""
-    return bars.compress(~np.isnan(bars["close_price"]))
-
-
-def changed_histories(feed: DataFrame, newest_bars: int | None = None) -> DataFrame:
-    """In each batch, one row with the usable ``deliveries`` of every ticker that it changed.
-
-    ``newest_bars`` limits the output for consumers that look back no further. The state always
-    keeps every day.
-    """
-    return deliveries_by_ticker(feed).applyInPandasWithState(
-        partial(_update_history, newest_bars=newest_bars),
-        outputStructType=_PACKED_SCHEMA,
-        stateStructType="deliveries binary",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def history_bars(histories: DataFrame) -> DataFrame:
-    """A batch of :func:`changed_histories` as one row of ``indicator_inputs`` per bar."""
-    return histories.mapInArrow(_unpack, _UNPACKED_SCHEMA)
-
-
-def _update_history(
-    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, *, newest_bars: int | None
-) -> Iterator[pd.DataFrame]:
-    (known,) = state.getOption or (b"",)
-    bars = merge_deliveries(known, arrivals)
-    if bars.tobytes() != known:
-        state.update((bars.tobytes(),))
-        usable = usable_deliveries(bars)
-        shown = usable[-newest_bars:] if newest_bars else usable
-        yield pd.DataFrame({"ticker": key, "deliveries": [shown.tobytes()]})
-
-
-def _winners(deliveries: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """The position of the newest delivery of each key, in key order."""
-    order = np.lexsort((deliveries["feed_id"], deliveries["fetched_at"], key))
-    ordered_key = key[order]
-    return order[np.append(ordered_key[1:] != ordered_key[:-1], True)]
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, n_rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        n_rows += len(batch)
-        if n_rows >= ROWS_PER_REDUCTION:
-            yield _reduce(pa.concat_batches(pending))
-            pending, n_rows = [], 0
-    if n_rows:
-        yield _reduce(pa.concat_batches(pending))
-
-
-def _reduce(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per ticker, holding its winning deliveries among ``rows``."""
-    deliveries = np.empty(len(rows), DELIVERY)
-    for name in DELIVERY.names:
-        deliveries[name] = rows[name]
-
-    tickers = rows["ticker"].dictionary_encode()
-    ticker_ids = tickers.indices.to_numpy().astype(np.int64)
-    kept = _winners(deliveries, (ticker_ids << 32) + deliveries["trade_date"].astype(np.int64))
-    per_ticker = np.split(deliveries.take(kept), np.flatnonzero(np.diff(ticker_ids[kept])) + 1)
-    packed = pa.array([bars.tobytes() for bars in per_ticker], pa.binary())
-    return pa.record_batch({"ticker": tickers.dictionary, "deliveries": packed})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shown = [name for name in DELIVERY.names if name not in DELIVERY_ORDER]
-    for histories in batches:
-        packed = histories["deliveries"].to_pylist()
-        bars = np.frombuffer(b"".join(packed), DELIVERY)
-        lengths = [len(history) // DELIVERY.itemsize for history in packed]
-        tickers = histories["ticker"].take(np.arange(len(packed)).repeat(lengths))
-        values = {name: pa.array(bars[name].copy(), from_pandas=True) for name in shown}
-        yield pa.record_batch({"ticker": tickers, **values})
+    def save(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's bars to the histories, then update the tickers that it mentions."""
+        bars = winning_deliveries(batch).select(*BAR_KEY, *indicator_inputs(), *DELIVERY_ORDER)
+        with cached(bars) as deliveries:
+            tickers = BatchTickers(deliveries)
+            if tickers.names:
+                self.bars.upsert(deliveries, keys_are_distinct=True)
+                self.update(tickers)

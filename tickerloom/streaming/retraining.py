@@ -1,179 +1,104 @@
 """Walk-forward run live: each ticker's models are refitted as its bars come in.
 
-A ticker's state is its bars, the last day it called and the models in force. A new bar is called
-by those models until the schedule says that they are due, so a daily feed costs one fit per ticker
-every ten days. A call is made once, from what is known at that time. Later corrections improve
-later fits but never rewrite the log. On a feed that arrives in date order without corrections,
-the calls equal those of the batch walk-forward.
+Every batch runs the batch operators on the tickers that it mentions, and scores the days that the
+log doesn't hold yet. The models in force are kept until the schedule says that they are due, so a
+daily feed costs one fit per ticker every ten days. A call is made once, from what is known at that
+time. Later corrections improve later fits but never rewrite the log. On a feed that arrives in
+date order without corrections, the calls equal those of the batch walk-forward.
 """
 
-from __future__ import annotations
-
-import json
-from collections.abc import Iterable, Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tickerloom.models.folds import Schedule
-from tickerloom.models.forest import ForestModel
-from tickerloom.models.logistic import LogisticModel
-from tickerloom.models.walk_forward import BOTH_MODELS, from_lists, signal_from, to_lists
-from tickerloom.operators.features import FEATURES, LOOKBACK_BARS
-from tickerloom.sources.keyed_table import TableSpec
-from tickerloom.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, WALL_CLOCK, schema
-from tickerloom.streaming.history import (
-    HISTORY_SETTINGS,
-    deliveries_by_ticker,
-    merge_deliveries,
-    usable_deliveries,
+from pyspark.sql import functions as F
+
+from tickerloom.cluster import cached
+from tickerloom.functions.timeline import BY_TICKER
+from tickerloom.models.folds import Schedule, with_folds
+from tickerloom.models.walk_forward import BOTH_MODELS, SAVED_MODELS, score_folds
+from tickerloom.operators.features import FEATURES, is_feature_row, is_forecast_row, with_indicators
+from tickerloom.sources.keyed_table import KeyedTable, TableSpec
+from tickerloom.sources.schemas import (
+    BAR_KEY,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    STRING,
+    WALL_CLOCK,
+    schema,
 )
-from tickerloom.streaming.job import TableJob
+from tickerloom.streaming.history import BatchTickers, HistoryJob
 
-_CALL_COLUMNS = {
-    "ticker": STRING,
-    "trade_date": DATE,
-    "close_price": DOUBLE,
-    "known_at": WALL_CLOCK,
-    "is_forecast": BOOLEAN,
-    "cut": INT,
-    "train_end": DATE,
-    "lr_probability": DOUBLE,
-    "rf_probability": DOUBLE,
-}
-_STATE_SCHEMA = "deliveries binary, last_called date, fold_in_force string"
+FOLD = ("ticker", "cut", "train_end")
+
+MODELS_IN_FORCE = TableSpec(
+    "models",
+    schema(ticker=STRING, cut=INT, train_end=DATE, **{SAVED_MODELS: STRING}),
+    key=("ticker",),
+    series="ticker",
+)
 
 
-class LiveWalkForward(TableJob):
-    """The log of calls, one per ticker and day.
+class LiveWalkForward(HistoryJob):
+    """The log of calls, one for every ticker and day that can be scored.
 
     ``close_price`` is the close that the call saw and ``known_at`` the newest download behind it.
     ``is_forecast`` is false for a call that was caught up on after the next bar had come too.
+    ``is_late`` marks a day that became scorable only after a later one had been called.
     ``cut`` and ``train_end`` say how many rows its models were trained on, and up to which day.
     """
 
-    settings = HISTORY_SETTINGS
     spec = TableSpec(
         "live_calls",
-        schema(**_CALL_COLUMNS, lr_signal=INT, rf_signal=INT),
-        key=("ticker", "trade_date"),
+        schema(
+            ticker=STRING,
+            trade_date=DATE,
+            close_price=DOUBLE,
+            known_at=WALL_CLOCK,
+            is_forecast=BOOLEAN,
+            is_late=BOOLEAN,
+            cut=INT,
+            train_end=DATE,
+            lr_probability=DOUBLE,
+            rf_probability=DOUBLE,
+            lr_signal=INT,
+            rf_signal=INT,
+            lr_converged=BOOLEAN,
+        ),
+        key=BAR_KEY,
         series="ticker",
     )
 
     def __init__(self, spark: SparkSession, folder: str, schedule: Schedule = Schedule()) -> None:
         super().__init__(spark, folder)
         self.schedule = schedule
-
-    def plan(self, stream: DataFrame) -> DataFrame:
-        """Call each ticker's new bars, refitting its models where they are due."""
-        calls = deliveries_by_ticker(stream).applyInPandasWithState(
-            partial(_call_new_bars, schedule=self.schedule),
-            outputStructType=schema(**_CALL_COLUMNS),
-            stateStructType=_STATE_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        self.models = KeyedTable(spark, self.state_folder, MODELS_IN_FORCE).create()
+
+    def update(self, tickers: BatchTickers) -> None:
+        """Call the days that aren't logged yet, refitting models where they are due."""
+        rows = self._rows_to_call(tickers.of(self.bars), tickers.of(self.table))
+        rows = rows.join(tickers.of(self.models), list(FOLD), "left")
+        with cached(score_folds(rows, BOTH_MODELS)) as calls:
+            # The models go first: if the batch is replayed, they make the same calls again.
+            self.models.upsert(calls.where(F.isnotnull(SAVED_MODELS)), keys_are_distinct=True)
+            self.table.upsert(calls, keys_are_distinct=True)
+
+    def _rows_to_call(self, bars: DataFrame, log: DataFrame) -> DataFrame:
+        """All feature and forecast rows. Only those still to be called have a ``cut``."""
+        days = with_indicators(bars.withColumn("known_at", BY_TICKER.overall(F.max("fetched_at"))))
+        logged = log.select(*BAR_KEY, F.col("trade_date").alias("logged_date"))
+        last_called = BY_TICKER.overall(F.max("logged_date"))
+        days = days.join(logged, list(BAR_KEY), "full").withColumn("last_called", last_called)
+
+        day, cut = F.col("trade_date"), F.col("cut")
+        end_of_training = F.when(F.col("position") == cut, BY_TICKER.previous(day))
+        return (
+            with_folds(days.where(is_feature_row() | is_forecast_row()), self.schedule)
+            .withColumn("train_end", end_of_training)
+            .select(
+                *(*BAR_KEY, *FEATURES, "label", "position", "close_price", "known_at"),
+                F.isnull("label").alias("is_forecast"),
+                F.coalesce(day < F.col("last_called"), F.lit(False)).alias("is_late"),
+                F.when(F.isnull("logged_date"), cut).alias("cut"),
+                BY_TICKER.so_far(F.max("train_end")).alias("train_end"),
+            )
         )
-        signals = {f"{name}_signal": signal_from(f"{name}_probability") for name in BOTH_MODELS}
-        return calls.withColumns(signals)
-
-
-class _Rows(NamedTuple):
-    """One ticker's feature rows and forecast row. The label of the forecast row is NaN."""
-
-    bars: np.ndarray
-    features: np.ndarray
-    labels: np.ndarray
-
-
-class _Fold(NamedTuple):
-    """Both models as trained on the first ``cut`` rows, the last of which is of ``train_end``."""
-
-    cut: int
-    train_end: str
-    models: dict[str, LogisticModel | ForestModel]
-
-    def to_json(self) -> str:
-        models = {name: to_lists(model) for name, model in self.models.items()}
-        return json.dumps([self.cut, self.train_end, models])
-
-    @classmethod
-    def from_json(cls, text: str) -> _Fold:
-        cut, train_end, saved = json.loads(text)
-        models = {name: from_lists(BOTH_MODELS[name].model_type, saved[name]) for name in saved}
-        return cls(cut, train_end, models)
-
-
-def _call_new_bars(
-    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, *, schedule: Schedule
-) -> Iterator[pd.DataFrame]:
-    known, last_called, in_force = state.getOption or (b"", None, None)
-    deliveries = merge_deliveries(known, arrivals)
-    rows = _feature_rows(deliveries)
-    days = rows.bars["trade_date"]
-    n_passed = np.count_nonzero(days <= np.datetime64(last_called)) if last_called else 0
-    new = np.arange(max(n_passed, schedule.initial_train), len(days))
-    if len(new):
-        cuts, sizes = np.unique(schedule.cut_at(new), return_counts=True)
-        folds = _folds(rows, cuts.tolist(), in_force and _Fold.from_json(in_force))
-        calls = _calls(rows, new, folds, sizes)
-        yield pd.DataFrame({"ticker": key[0], "known_at": deliveries["fetched_at"].max(), **calls})
-        last_called, in_force = days[-1].item(), folds[-1].to_json()
-    state.update((deliveries.tobytes(), last_called, in_force))
-
-
-def _folds(rows: _Rows, cuts: list[int], in_force: _Fold | None) -> list[_Fold]:
-    """The folds of the rising ``cuts``. The one in force is kept, and the others are fitted."""
-    folds = [in_force] if in_force and in_force.cut == cuts[0] else []
-    if due := cuts[len(folds) :]:
-        fits = [learner.fit(rows.features, rows.labels, due) for learner in BOTH_MODELS.values()]
-        for cut, *models in zip(due, *fits):
-            train_end = str(rows.bars["trade_date"][cut - 1])
-            folds.append(_Fold(cut, train_end, dict(zip(BOTH_MODELS, models))))
-    return folds
-
-
-def _calls(rows: _Rows, new: np.ndarray, folds: list[_Fold], sizes: np.ndarray) -> dict:
-    """The log's columns for the rows at ``new``, of which each fold calls the next ``sizes``."""
-    blocks = np.split(rows.features[new], sizes.cumsum()[:-1])
-    probabilities = {
-        f"{name}_probability": np.concatenate(
-            [fold.models[name].predict(block) for fold, block in zip(folds, blocks)]
-        )
-        for name in BOTH_MODELS
-    }
-    return {
-        "trade_date": rows.bars["trade_date"][new].tolist(),
-        "close_price": rows.bars["close_price"][new],
-        "is_forecast": np.isnan(rows.labels[new]),
-        "cut": np.array([fold.cut for fold in folds], np.int32).repeat(sizes),
-        "train_end": np.array([fold.train_end for fold in folds], "M8[D]").repeat(sizes).tolist(),
-        **probabilities,
-    }
-
-
-def _feature_rows(deliveries: np.ndarray) -> _Rows:
-    """``operators.features`` for bars that are held as state, out of reach of Spark's windows."""
-    bars = usable_deliveries(deliveries)
-    if len(bars) < LOOKBACK_BARS:
-        return _Rows(bars[:0], np.empty((0, len(FEATURES))), np.empty(0))
-    closes = sliding_window_view(bars["close_price"].copy(), LOOKBACK_BARS)
-    volumes = sliding_window_view(bars["volume"], LOOKBACK_BARS)
-    bars, close = bars[LOOKBACK_BARS - 1 :], closes[:, -1]
-    with np.errstate(all="ignore"):
-        columns = {
-            "ma50_ratio": closes[:, -50:].mean(axis=1) / close,
-            "ma200_ratio": closes[:, -200:].mean(axis=1) / close,
-            "momentum_5": close / closes[:, -6] - 1,
-            "momentum_10": close / closes[:, -11] - 1,
-            "volatility_10": (closes[:, -10:] / closes[:, -11:-1] - 1).std(axis=1, ddof=1),
-            "volume_change": volumes[:, -1] / volumes[:, -2] - 1,
-        }
-    features = np.column_stack([columns[name] for name in FEATURES])
-    labels = np.append(close[1:] > close[:-1], np.nan)
-    kept = np.isfinite(features).all(axis=1) & (bars["has_all_prices"] | np.isnan(labels))
-    return _Rows(bars.compress(kept), features[kept], labels[kept])
