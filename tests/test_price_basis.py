@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bars, column, download, random_walk, table, weekdays
-from tickerloom.operators.price_basis import repair_price_basis
+from tickerloom.operators.price_basis import corporate_actions, repair_price_basis
 from tickerloom.operators.returns import daily_returns
 from tickerloom.queries import prices as queries
 from tickerloom.sources.schemas import BAR_COLUMNS
+from tickerloom.sources.tables import read_table
 
 DAY = weekdays(100)
 TRUTH = random_walk(100, seed=1)
@@ -68,6 +69,66 @@ def test_an_old_download_is_brought_to_the_basis_of_a_newer_store(spark):
     assert_restored(repaired(spark, stretch(30, 100), fetched(stretch(0, 50, 0.5, 2))))
 
 
+@pytest.mark.parametrize(("shared_days", "factor"), [(3, 0.25), (1, 0.25), (3, 0.98)])
+def test_a_short_overlap_counts_when_its_ratios_agree(spark, shared_days, factor):
+    stored = stretch(0, 60, factor, round(1 / factor))
+    rows = repaired(spark, stored, fetched(stretch(60 - shared_days, 100)))
+    assert_restored(rows)
+    assert column(rows, "rests_on")[::99] == ["overlap", "newest"]
+
+
+def test_one_shared_day_that_differs_a_little_is_a_correction(spark):
+    stored = stretch(0, 59) + stretch(59, 60, price=1.04)
+    assert_restored(repaired(spark, stored, fetched(stretch(59, 100))))
+
+
+@pytest.mark.parametrize("feed_start", [40, 85])
+def test_a_store_with_two_bases_is_cut_where_a_split_explains_the_jump(spark, feed_start):
+    stored = stretch(0, 40, 0.25, 4) + stretch(40, 100)
+    feed = fetched(stretch(feed_start, 100), splits={DAY[90]: 4.0})
+    assert_restored(repaired(spark, stored, feed))
+
+
+def test_a_real_crash_stays(spark):
+    stored = stretch(0, 40, 0.5) + stretch(40, 100)
+    rows = repaired(spark, stored, fetched(stretch(85, 100), splits={DAY[90]: 4.0}))
+    assert_same_rows(rows.select(*BAR_COLUMNS), stored)
+
+
+def test_download_days_tell_which_stored_rows_lack_a_payout(spark):
+    stored = table(spark, "prices", stretch(0, 30, 0.98) + stretch(30, 60))
+    feed = fetched(stretch(60, 100), dividends={DAY[80]: TRUTH[80] / 49, DAY[65]: 1.0})
+    fetched_on = [DAY[70]] * 10 + [None] + [DAY[70]] * 19 + [DAY[85]] * 30
+    downloads = table(spark, "price_downloads", [("A", *days) for days in zip(DAY, fetched_on)])
+    assert_restored(repair_price_basis(stored, table(spark, "price_feed", feed), downloads))
+
+
+@pytest.mark.parametrize("is_dated", [False, True])
+def test_an_updated_store_is_repaired_as_well_as_the_given_one(spark, sample_dir, is_dated):
+    feed, downloads = (read_table(spark, sample_dir, x) for x in ("price_feed", "price_downloads"))
+    updated = queries.upsert_prices(spark, sample_dir)
+    before, given, after = (
+        rows.where(F.abs("daily_return") > 0.4).count()
+        for rows in (
+            daily_returns(updated),
+            queries.repair_price_basis(spark, sample_dir),
+            repair_price_basis(updated, feed, downloads if is_dated else None),
+        )
+    )
+    assert after <= given < before
+
+
+def test_each_kind_of_event_is_resolved_on_its_own(spark):
+    day, other = DAY[-1], DAY[-2]
+    feed = [
+        *download(bars("A", [98]), DAY[-1], 1, splits={day: 2.0}, dividends={day: 1.0}),
+        *download(bars("A", [98]), DAY[-1], 2, dividends={day: 2.0}),
+        *download(bars("A", [None, 98]), DAY[-1], 3, dividends={other: 0.5}),
+    ]
+    expected = [("A", day, 2.0, 2.0, 0.49), ("A", other, None, 0.5, None)]
+    assert_same_rows(corporate_actions(table(spark, "price_feed", feed)), expected)
+
+
 def test_false_jumps_vanish_from_the_sample_tables(spark, sample_dir):
     merged = daily_returns(queries.upsert_prices(spark, sample_dir))
     rows = queries.repair_price_basis(spark, sample_dir)

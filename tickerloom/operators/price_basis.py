@@ -1,18 +1,26 @@
 """Putting stored bars and downloads of different ages on one price basis.
 
 The provider adjusts a download for the splits and payouts known on the day it is fetched. Merging
-an old download, or the store, with a newer one therefore leaves a false jump wherever the newer
-one doesn't reach back far enough.
+an old download with a newer one therefore leaves a false jump wherever the newer one doesn't reach
+back far enough. A store that has been updated is such a merge itself.
 
-A *vintage* is one source of a ticker's bars: the store, or everything fetched on one day. Each
-vintage is linked to a newer one by a price ratio. Where they share enough days the ratio is
-measured, which also catches changes that were never announced. Otherwise it follows from the
-events announced between the two. Chaining the links gives the factor to the newest basis.
+A *vintage* is a set of a ticker's bars on one basis: everything fetched on one day, or a segment of
+the store. Each vintage is linked to a newer one by a price ratio, which rests on the first of:
+
+``overlap``
+    The days that both have. This also catches changes that were never announced.
+``announcement``
+    The events between the two, if the days of both downloads are known.
+``seam``
+    The jump where a segment of the store ends, if a split explains it.
+
+Chaining the links gives the factor to the newest basis.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.cluster import staged
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_positive
 from tickerloom.functions.timeline import BY_TICKER, Timeline
@@ -21,23 +29,38 @@ from tickerloom.sources.feed import DELIVERY_ORDER, dated_deliveries, delivered_
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
 from tickerloom.sources.versions import newest_per_key
 
-# The median of this many shared days outvotes both a corrected and an unfinished bar.
+# The median of this many shared days outvotes both a corrected and an unfinished bar. Fewer days
+# count if their ratios agree to within ``AGREEMENT``, or all show the same jump.
 MIN_SHARED_DAYS = 5
+AGREEMENT = 1e-3
+
+# A price that moves by this factor, up or down, may have changed its basis.
+JUMP = 1.24
 
 # A change in the number of shares that is this close to the announced one, or to none, is that.
 SPLIT_TOLERANCE = 0.1
 
+# Within a day the events come first, then the store, then downloads. A stored segment whose
+# download day is unknown counts from its last bar, the earliest that it can have been fetched.
+ORIGINS = ("event", "undated", "store", "provider")
+
 BY_VINTAGE = Timeline("ticker", order="vintage")
 
 
-def repair_price_basis(prices: DataFrame, feed: DataFrame) -> DataFrame:
+def repair_price_basis(
+    prices: DataFrame, feed: DataFrame, downloads: DataFrame | None = None
+) -> DataFrame:
     """Each day's newest bar with a close, from the store or the feed, on its ticker's newest basis.
 
+    ``downloads`` tells on which day stored rows were ``downloaded_on``, as far as that is known. A
+    stored row that an upsert took from ``feed`` is recognised without it.
+
     ``price_factor`` is what the bar's prices were multiplied by, and is 1 where nothing had to be
-    done. Volumes follow splits but not payouts. ``daily_return`` is that of the repaired closes.
+    done. ``rests_on`` is the evidence for the link of the bar's own vintage, or "newest". Volumes
+    follow splits but not payouts. ``daily_return`` is that of the repaired closes.
     """
-    versions = _versions(prices, feed)
-    factors = _factors(_measured_links(versions), corporate_actions(feed))
+    versions = staged(_versions(prices, feed, downloads), "price-versions")
+    factors = _follow_links(_links(_evidence(versions), corporate_actions(feed)))
     price_factor, share_factor = F.col("basis.price_factor"), F.col("basis.share_factor")
     volume = F.rint(F.col("volume") * share_factor).try_cast("bigint")
     repaired = (
@@ -46,10 +69,11 @@ def repair_price_basis(prices: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("basis", F.element_at("factors", F.col("vintage")))
         .select(
             *BAR_KEY,
-            "source",
+            F.when(_is_from("provider"), "provider").otherwise("store").alias("source"),
             *((F.col(name) * price_factor).alias(name) for name in PRICE_COLUMNS),
             F.when(share_factor == 1, F.col("volume")).otherwise(volume).alias("volume"),
             price_factor,
+            "basis.rests_on",
         )
     )
     return daily_returns(repaired)
@@ -58,27 +82,49 @@ def repair_price_basis(prices: DataFrame, feed: DataFrame) -> DataFrame:
 def corporate_actions(feed: DataFrame) -> DataFrame:
     """The announced events per ticker and day.
 
-    ``split`` is the number of new shares per old one, and ``payout`` the share of its value that
-    a security keeps when it pays its dividend. The newest delivery that reports an event describes
-    it, and one that is silent about it doesn't withdraw it.
+    ``split`` is the number of new shares per old one and ``dividend`` the cash paid per share; each
+    is null on a day without one. The newest delivery that reports an event of a kind describes it,
+    and one that is silent about it doesn't withdraw it. ``price_factor`` is what both together
+    multiply earlier prices by, and is null if no delivery of the dividend had a usable close.
     """
     close, dividend = F.col("close_price"), F.col("dividends")
-    splits, pays = is_positive("stock_splits"), is_positive(dividend) & is_positive(close)
-    announcements = dated_deliveries(feed.where(splits | pays)).select(
-        *BAR_KEY,
-        *DELIVERY_ORDER,
-        F.when(splits, F.col("stock_splits")).otherwise(1.0).alias("split"),
-        F.when(pays, close / (close + dividend)).otherwise(1.0).alias("payout"),
+    splits, pays = is_positive("stock_splits"), is_positive(dividend)
+
+    def newest(value: Column, reported: Column) -> Column:
+        return F.max_by(value, F.when(reported, F.struct(*DELIVERY_ORDER)))
+
+    split, cash = newest(F.col("stock_splits"), splits), newest(dividend, pays)
+    value_kept = newest(F.try_divide(close, close + dividend), pays & is_positive(close))
+    factor = F.when(cash.isNull(), 1.0).otherwise(value_kept) / F.coalesce(split, F.lit(1.0))
+    return (
+        dated_deliveries(feed.where(splits | pays))
+        .groupBy(*BAR_KEY)
+        .agg(*named(split=split, dividend=cash, price_factor=factor))
     )
-    return newest_per_key(announcements, BAR_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
-def _vintage(day: Column, source: str) -> Column:
-    """A sortable number. Within a day the events come first, then the store, then downloads."""
-    return F.unix_date(day) * 3 + ("event", "store", "provider").index(source)
+def _vintage(day: Column, origin: str) -> Column:
+    """A number that sorts by day, and then as ``ORIGINS`` do."""
+    return F.unix_date(day) * len(ORIGINS) + ORIGINS.index(origin)
+
+
+def _is_from(origin: str) -> Column:
+    return F.pmod("vintage", len(ORIGINS)) == ORIGINS.index(origin)
 
 
-def _versions(prices: DataFrame, feed: DataFrame) -> DataFrame:
+def _ratio(new: Column, old: Column) -> Column:
+    return F.when(is_positive(new) & is_positive(old), F.try_divide(new, old))
+
+
+def _is_jump(ratio: Column) -> Column:
+    return (ratio >= JUMP) | (ratio <= 1 / JUMP)
+
+
+def _is_near(one: Column, other: Column, tolerance: float = SPLIT_TOLERANCE) -> Column:
+    return F.abs(F.try_divide(one, other) - 1) < tolerance
+
+
+def _versions(prices: DataFrame, feed: DataFrame, downloads: DataFrame | None) -> DataFrame:
     """One bar per day and vintage, beside the vintage and close of that day's newest bar.
 
     Once repeats within a vintage are gone, the calendar bounds a ticker's rows. They are then
@@ -87,79 +133,163 @@ def _versions(prices: DataFrame, feed: DataFrame) -> DataFrame:
     fetched = usable_bars(delivered_bars(feed)).withColumn(
         "vintage", _vintage(F.col("fetched_at").cast("date"), "provider")
     )
-    downloads = newest_per_key(fetched, (*BAR_KEY, "vintage"), DELIVERY_ORDER)
+    fetched = newest_per_key(fetched, (*BAR_KEY, "vintage"), DELIVERY_ORDER)
+    stored = usable_bars(prices).select(*BAR_COLUMNS)
+    if downloads is None:
+        stored = stored.withColumn("downloaded_on", F.lit(None).cast("date"))
+    else:
+        stored = stored.join(downloads.select(*BAR_KEY, "downloaded_on"), list(BAR_KEY), "left")
+
+    both = fetched.select(*BAR_COLUMNS, "vintage").unionByName(stored, allowMissingColumns=True)
+    both = _without_upserted_copies(both.repartition("ticker"))
     is_stored = F.isnull("vintage")
-    last_saved = BY_TICKER.overall(F.max(F.when(is_stored, F.col("trade_date"))))
+    rows = both.where(~is_stored).unionByName(_segments(both.where(is_stored)))
     day = Window.partitionBy(*BAR_KEY)
+    return rows.drop("downloaded_on").withColumns(
+        {
+            "newest_vintage": F.max("vintage").over(day),
+            "newest_close": F.max_by("close_price", "vintage").over(day),
+        }
+    )
+
+
+def _without_upserted_copies(rows: DataFrame) -> DataFrame:
+    """Leave out the stored rows that came from a download of the feed, which stands for them.
+
+    They equal its bars, and the store reaches as far as it does. Taken as an overlap, they would
+    only show that the download is on its own basis.
+    """
+    day, is_stored = F.col("trade_date"), F.isnull("vintage")
+    store_end = BY_TICKER.overall(F.max(F.when(is_stored, day)))
+    download_end = F.max(day).over(Window.partitionBy("ticker", "vintage"))
+    merged_close = F.when(~is_stored & (download_end <= store_end), F.col("close_price"))
+    merged_closes = F.collect_set("merged_close").over(Window.partitionBy(*BAR_KEY))
     return (
-        downloads.select(*BAR_COLUMNS, "vintage")
-        .unionByName(usable_bars(prices).select(*BAR_COLUMNS), allowMissingColumns=True)
-        .withColumn("source", F.when(is_stored, "store").otherwise("provider"))
-        .withColumn("vintage", F.coalesce("vintage", _vintage(last_saved, "store")))
-        .withColumns(
-            {
-                "newest_vintage": F.max("vintage").over(day),
-                "newest_close": F.max_by("close_price", "vintage").over(day),
-            }
-        )
+        rows.withColumn("merged_close", merged_close)
+        .withColumn("is_copy", is_stored & F.array_contains(merged_closes, F.col("close_price")))
+        .where(~F.col("is_copy"))
+        .select(*rows.columns)
     )
 
 
-def _measured_links(versions: DataFrame) -> DataFrame:
-    """Every vintage, with the newer ``target`` it overlaps most and their median price ``ratio``.
+def _segments(stored: DataFrame) -> DataFrame:
+    """Give stored rows their vintage: that of their download, or of their run of undated rows.
 
-    Both are null if no newer vintage shares enough days with it.
+    An undated row between two of one download belongs to it. An undated run is cut at every jump.
     """
-    comparable = (
-        (F.col("vintage") < F.col("newest_vintage"))
-        & is_positive("close_price")
-        & is_positive("newest_close")
+    ahead = BY_TICKER.window.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0)
+    known = F.last("downloaded_on", ignorenulls=True)
+    before, after = BY_TICKER.so_far(known), known.over(ahead)
+    close = F.col("close_price")
+    ends_run = (
+        BY_TICKER.following(close).isNull()
+        | BY_TICKER.following("downloaded_on").isNotNull()
+        | _is_jump(_ratio(BY_TICKER.following(close), close))
+    )
+    dated = _vintage(F.col("downloaded_on"), "store")
+    return (
+        stored.withColumn("downloaded_on", F.when(before == after, before))
+        .withColumn("run_end", F.when(ends_run, F.col("trade_date")))
+        .withColumn("vintage", F.coalesce(dated, _vintage(F.min("run_end").over(ahead), "undated")))
+        .drop("run_end")
+    )
+
+
+def _evidence(versions: DataFrame) -> DataFrame:
+    """Every vintage with its ``overlap`` and ``seam``: each a newer ``target`` and a ``ratio``."""
+    is_newest = F.col("vintage") == F.col("newest_vintage")
+    ratio = F.when(~is_newest, _ratio(F.col("newest_close"), F.col("close_price")))
+    n_days, low, high = F.sum("n_days"), F.min("ratio"), F.max("ratio")
+    telling = (
+        (n_days >= MIN_SHARED_DAYS)
+        | _is_near(low, high, AGREEMENT) & ((n_days > 1) | (low == 1))
+        | _is_near(low, high) & _is_jump(low) & _is_jump(high)
     )
-    ratio = F.when(comparable, F.try_divide("newest_close", "close_price"))
+    median = F.percentile("ratio", 0.5, F.col("n_days"))
+    overlap = F.when(telling, F.struct(*named(n_days=n_days, target=F.col("target"), ratio=median)))
     # Most ratios are exactly 1, so counting equal ones first leaves little for the median to sort.
     overlaps = (
         versions.groupBy("ticker", "vintage", *named(target=F.col("newest_vintage"), ratio=ratio))
         .agg(F.count(ratio).alias("n_days"))
         .groupBy("ticker", "vintage", "target")
-        .agg(*named(n_days=F.sum("n_days"), ratio=F.percentile("ratio", 0.5, F.col("n_days"))))
+        .agg(overlap.alias("overlap"))
+    )
+
+    close, target = F.col("close_price"), BY_TICKER.following("vintage")
+    step = named(target=target, ratio=_ratio(BY_TICKER.following(close), close))
+    seam = F.when(target > F.col("vintage"), F.struct("trade_date", *step))
+    seams = versions.where(is_newest & is_positive(close)).withColumn("seam", seam)
+    return (
+        seams.where(F.isnotnull("seam"))
+        .select("ticker", "vintage", "seam")
+        .unionByName(overlaps.drop("target"), allowMissingColumns=True)
+        .groupBy("ticker", "vintage")
+        .agg(*named(overlap=F.max("overlap"), seam=F.max("seam")))
     )
-    link = F.when(F.col("n_days") >= MIN_SHARED_DAYS, F.struct("n_days", "target", "ratio"))
-    best = overlaps.groupBy("ticker", "vintage").agg(F.max(link).alias("link"))
-    return best.select("ticker", "vintage", "link.target", "link.ratio")
 
 
-def _factors(measured: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per ticker, a map of ``factors`` that lead from each vintage to the newest."""
+def _links(evidence: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every vintage with the ``link`` that its best evidence gives, and the events after it."""
+    split = F.coalesce("split", F.lit(1.0))
     events = actions.select(
-        "ticker", _vintage(F.col("trade_date"), "event").alias("vintage"), "split", "payout"
+        "ticker",
+        _vintage(F.col("trade_date"), "event").alias("vintage"),
+        *named(split=split, payout=F.coalesce(F.col("price_factor") * split, F.lit(1.0))),
     )
 
     def announced_later(name: str) -> Column:
         so_far = F.product(F.coalesce(name, F.lit(1.0)))
         return F.try_divide(BY_VINTAGE.overall(so_far), BY_VINTAGE.so_far(so_far))
 
+    def link(rests_on: str, target: Column, ratio: Column) -> Column:
+        return F.struct(*named(target=target, ratio=ratio, rests_on=F.lit(rests_on)))
+
     announced = F.try_divide("later_payouts", "later_splits")
-    announced_ratio = F.try_divide(announced, BY_VINTAGE.following(announced))
-    links = (
-        measured.unionByName(events, allowMissingColumns=True)
-        .withColumns(
-            {"later_splits": announced_later("split"), "later_payouts": announced_later("payout")}
-        )
-        .where(F.isnull("split"))
+    announced = F.try_divide(announced, BY_VINTAGE.following(announced))
+    following = BY_VINTAGE.following("vintage")
+
+    # The jump at a seam is false as far as one split, or all later ones, account for it.
+    jump = F.col("seam.ratio")
+    splits = F.array_prepend("splits", F.col("later_splits"))
+    fitting = F.filter(splits, lambda each: _is_jump(jump) & _is_near(jump * each, F.lit(1)))
+    explained = 1 / F.coalesce(F.get(fitting, 0), F.lit(1.0))
+    # An undated segment may hold the events after its last bar already. A split shows at the seam.
+    # Payouts are too small for that, and count only if they come after the whole store.
+    smooths = F.abs(F.log(jump) - F.log(announced)) < F.abs(F.log(jump))
+    lacks_events = F.when(_is_jump(announced), smooths).otherwise(
+        F.col("ends_store") & (explained == 1)
+    )
+    by_seam = _is_from("undated") & F.isnotnull("seam") & ~lacks_events
+
+    stored = F.when(_is_from("undated") | _is_from("store"), F.col("vintage"))
+    return (
+        evidence.unionByName(events, allowMissingColumns=True)
         .withColumns(
             {
-                "target": F.coalesce("target", BY_VINTAGE.following("vintage")),
-                "ratio": F.coalesce("ratio", announced_ratio),
+                "later_splits": announced_later("split"),
+                "later_payouts": announced_later("payout"),
+                "splits": BY_VINTAGE.overall(F.collect_list(F.nullif("split", F.lit(1.0)))),
+                "ends_store": F.col("vintage") == BY_VINTAGE.overall(F.max(stored)),
             }
         )
+        .where(~_is_from("event"))
+        .withColumn(
+            "link",
+            F.when(following.isNull(), link("newest", following, F.lit(1.0)))
+            .when(
+                F.isnotnull("overlap"),
+                link("overlap", F.col("overlap.target"), F.col("overlap.ratio")),
+            )
+            .when(by_seam, link("seam", F.col("seam.target"), explained))
+            .otherwise(link("announcement", following, announced)),
+        )
     )
-    return _follow_links(links)
 
 
 def _follow_links(links: DataFrame) -> DataFrame:
-    """Multiply the ratios along each chain, working back from the newest vintage.
+    """Per ticker, a map of ``factors`` from each vintage to the newest, multiplied along the links.
 
-    A ticker has at most one download vintage per calendar day, which bounds its list of links.
+    A ticker has at most three vintages per calendar day, which bounds its list of links.
     """
 
     def resolve(known: Column, link: Column) -> Column:
@@ -167,9 +297,10 @@ def _follow_links(links: DataFrame) -> DataFrame:
         return F.map_concat(known, F.create_map(link["vintage"], factor))
 
     def describe(link: Column, factor: Column) -> Column:
-        return F.struct(*named(price_factor=factor, share_factor=_share_factor(link, factor)))
+        shares = _share_factor(link, factor)
+        return F.struct(*named(price_factor=factor, share_factor=shares, rests_on=link["rests_on"]))
 
-    link = F.struct("vintage", "target", "ratio", "later_splits", "later_payouts")
+    link = F.struct("vintage", "link.*", "later_splits", "later_payouts")
     chains = links.groupBy("ticker").agg(F.sort_array(F.collect_list(link), False).alias("links"))
     resolved = F.aggregate("links", F.create_map().cast("map<int,double>"), resolve)
     factors = F.zip_with("links", F.map_values(resolved), describe)
@@ -180,7 +311,7 @@ def _share_factor(link: Column, price_factor: Column) -> Column:
     """The growth in the number of shares: the part of the price factor that payouts leave open."""
     implied, announced = F.try_divide(link["later_payouts"], price_factor), link["later_splits"]
     return (
-        F.when(F.abs(F.try_divide(implied, announced) - 1) < SPLIT_TOLERANCE, announced)
-        .when(F.abs(implied - 1) < SPLIT_TOLERANCE, 1.0)
+        F.when(_is_near(implied, announced), announced)
+        .when(_is_near(implied, F.lit(1)), 1.0)
         .otherwise(implied)
     )

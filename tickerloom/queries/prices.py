@@ -9,6 +9,7 @@ from tickerloom.queries import sql_parts as sql
 from tickerloom.queries.common import BENCHMARK, NOW, TODAY, store_copy
 from tickerloom.sources import export_files
 from tickerloom.sources.feed import DEFAULT_PERIOD, period_bars
+from tickerloom.sources.locations import Location
 from tickerloom.sources.store import HISTORY_TABLES
 from tickerloom.sources.tables import read_table
 
@@ -156,22 +157,29 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORPORATE_ACTIONS_SQL = """
-WITH announced AS (
-  SELECT *, isfinite(stock_splits) AND stock_splits > 0 AS splits,
-         isfinite(dividends) AND dividends > 0 AND isfinite(close_price) AND close_price > 0 AS pays
-  FROM price_feed WHERE ticker IS NOT NULL AND bar_time IS NOT NULL
+WITH deliveries AS (
+  SELECT *, bar_time::DATE AS trade_date FROM price_feed
+  WHERE ticker IS NOT NULL AND bar_time IS NOT NULL
+), splits AS (
+  SELECT DISTINCT ON (ticker, trade_date) ticker, trade_date, stock_splits AS split FROM deliveries
+  WHERE isfinite(stock_splits) AND stock_splits > 0 ORDER BY fetched_at DESC, feed_id DESC
+), payouts AS (
+  SELECT ticker, trade_date, last(dividends ORDER BY fetched_at, feed_id) AS dividend,
+         last(close_price / (close_price + dividends) ORDER BY fetched_at, feed_id)
+           FILTER (isfinite(close_price) AND close_price > 0) AS value_kept
+  FROM deliveries WHERE isfinite(dividends) AND dividends > 0 GROUP BY 1, 2
 )
-SELECT ticker, bar_time::DATE AS trade_date, if(splits, stock_splits, 1) AS split,
-       if(pays, close_price / (close_price + dividends), 1) AS payout
-FROM announced WHERE splits OR pays
-QUALIFY row_number() OVER (
-  PARTITION BY ticker, bar_time::DATE ORDER BY fetched_at DESC, feed_id DESC) = 1"""
+SELECT ticker, trade_date, split, dividend,
+       if(dividend IS NULL, 1, value_kept) / coalesce(split, 1) AS price_factor
+FROM splits FULL JOIN payouts USING (ticker, trade_date)"""
 
 
 def repair_price_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and feed merged on one price basis, so that splits and payouts leave no false jump."""
-    feed = read_table(spark, data_dir, "price_feed")
-    return price_basis.repair_price_basis(read_table(spark, data_dir, "prices"), feed)
+    prices, feed = (read_table(spark, data_dir, name) for name in ("prices", "price_feed"))
+    is_recorded = Location(spark, f"{data_dir}/price_downloads.parquet").exists()
+    downloads = read_table(spark, data_dir, "price_downloads") if is_recorded else None
+    return price_basis.repair_price_basis(prices, feed, downloads)
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
