@@ -1,6 +1,7 @@
 """The whole run: its figures, its outputs, and resuming it."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -20,8 +21,10 @@ from tickerloom.models.walk_forward import walk_forward
 from tickerloom.operators.benchmark import MissingBenchmarkError, compare_to_benchmark
 from tickerloom.operators.crossover import crossover_summary
 from tickerloom.operators.features import build_features
+from tickerloom.operators.freshness import FreshnessRule
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.signals import follow_signals, summarize_signals
+from tickerloom.operators.strategies import common_days, common_window_results
 from tickerloom.plans import refresh, snapshots
 from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries import prices, runs
@@ -43,12 +46,12 @@ class Workplace:
     def store(self):
         return Store(self.spark, f"{self.folder}/store")
 
-    def run(self, delivered=STALE + MARKET, **settings):
+    def run(self, delivered=STALE + MARKET, tickers=("STALE", "FRESH", "UNKNOWN"), **settings):
         defaults = {"benchmark": "MARKET", "period": "1y", "use_models": False}
         return run_analysis(
             self.store(),
             table(self.spark, "price_feed", download(delivered, LAST_DAY, 1)),
-            ["STALE", "FRESH", "UNKNOWN"],
+            tickers,
             f"{self.folder}/output",
             run_at=datetime(2025, 6, 30, 18),
             **(defaults | settings),
@@ -95,7 +98,7 @@ def test_a_crashed_run_resumes_without_refreshing_again(workplace, unbroken, mon
 def test_a_run_does_not_read_back_the_prices_that_it_has_just_saved(workplace):
     run = workplace.run(stop_after="prices")
     saved = {path for path in run.store.prices.read().inputFiles() if "/batch=1/" in path}
-    assert saved and saved.isdisjoint(run.bars.inputFiles())
+    assert saved and saved.isdisjoint(run.served_bars().inputFiles())
 
 
 def test_resuming_a_finished_run_writes_nothing(unbroken):
@@ -104,9 +107,30 @@ def test_resuming_a_finished_run_writes_nothing(unbroken):
     assert unbroken.files() == files
 
 
-def test_a_run_cannot_be_resumed_with_other_settings(unbroken):
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"period": "2y"},
+        {"tickers": ["STALE", "FRESH", "OTHER"]},
+        {"freshness_rule": FreshnessRule(min_rows=1)},
+        {"start": LAST_DAY},
+        {"align": "common"},
+    ],
+)
+def test_a_run_cannot_be_resumed_with_other_settings(unbroken, change):
     with pytest.raises(ValueError, match="was set up as"):
-        unbroken.run(period="2y")
+        unbroken.run(**change)
+
+
+def test_once_the_bars_are_written_no_stage_reads_the_store_or_shuffles_them(workplace, capsys):
+    run = workplace.run(use_models=True, stop_after="prices")
+    performance_metrics(run.bars).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    cut_off = replace(run, stored_prices=None, feed=None)
+    for stage in (cut_off.store_metrics, cut_off.store_results, cut_off.publish):
+        stage()
+    assert cut_off.stored_results().count() == 6
 
 
 def test_without_a_benchmark_nothing_is_stored(workplace):
@@ -171,6 +195,38 @@ def test_the_full_run_equals_its_parts_run_one_by_one(spark, request, tables):
     assert_same_rows(actual, expected.select(*actual.columns))
 
 
+def test_a_common_window_passes_the_window_check(workplace):
+    run = workplace.run(use_models=True, align="common", start=FRESH[5][1])
+    rows = by_key(run.stored_comparison(), "ticker")
+    assert rows["FRESH"][1:4] == (FRESH[705][1], 14, True) and rows["FRESH"].rf_multiple
+    assert rows["STALE"][2:4] == (261 - 199, True) and rows["STALE"].rf_multiple is None
+
+
+def test_a_single_scored_bar_leaves_no_common_window(workplace):
+    run = workplace.run(use_models=True, align="common", start=FRESH[19][1])
+    fresh = by_key(run.stored_comparison(), "ticker")["FRESH"]
+    assert (fresh.n_days, fresh.lr_exposure, fresh.same_window) == (701 - 199, None, True)
+
+
+def test_the_common_window_run_equals_its_parts_run_one_by_one(spark, small_dir):
+    served = prices.refresh_prices(spark, small_dir).select(*BAR_COLUMNS)
+    served = served.where(F.col("trade_date") >= date(2020, 6, 30)).checkpoint()
+    calls = walk_forward(build_features(served))
+    common = by_key(common_window_results(common_days(served, calls)), "ticker", "strategy_name")
+    rule = by_key(crossover_summary(served), "ticker")
+    rows = runs.analysis_run_common_window(spark, small_dir).collect()
+    assert any(row.lr_multiple for row in rows)
+    for row in rows:
+        if (row.ticker, "buy_and_hold") in common:
+            names = ("buy_and_hold", "ma_crossover", "logistic_regression", "random_forest")
+            held, crossed, lr, rf = (common[row.ticker, name] for name in names)
+            expected = (held[5], held[4], held[2], *crossed[2:4], lr[2], rf[2], lr[3], rf[3])
+        else:
+            own = rule[row.ticker]
+            expected = (own.window_start, own.n_days, *own[1:4], *[None] * 4)
+        assert_same_rows([row[1:-1]], [expected])
+
+
 def test_model_evaluation_sums_up_the_daily_backtest(spark, odd_dir):
     days = follow_signals(walk_forward(build_features(prices.read_prices(spark, odd_dir))))
     expected = days.groupBy("ticker").agg(

@@ -1,6 +1,7 @@
 """The properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -64,6 +65,19 @@ def test_nothing_that_grows_is_broadcast_or_gathered(large, small_dir, plan_of,
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["watchlist_correlations", "watchlist_portfolio_metrics"])
+def test_watchlist_plans_are_flat(large, small_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](large, small_dir))
+    assert plan.count("Exchange") <= 8 and plan.count("FileScan") <= 3
+
+
+def test_a_single_start_date_reaches_the_scan(large, small_dir, plan_of):
+    history = price_history(read_table(large, small_dir, "prices"), date(2024, 1, 2))
+    pushed = plan_of(history).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(trade_date,2024-01-02)" in pushed
+    assert history.where("trade_date = '2024-01-02' AND daily_return IS NOT NULL").isEmpty()
+
+
 def test_metrics_read_three_columns_and_push_their_filter(large, small_dir, plan_of):
     plan = plan_of(QUERIES["performance_metrics"](large, small_dir))
     assert "ReadSchema: struct<ticker:string,trade_date:date,close_price:double>" in plan
@@ -87,9 +101,11 @@ def test_merging_stored_batches_shares_the_shuffle_of_the_analysis(large, small_
     assert "EqualTo(ticker,BENCH)" in plan_of(price_history(stored.read(), tickers=["BENCH"]))
 
 
-def test_a_compacted_store_is_analysed_without_shuffling_it(large, small_dir, plan_of):
+@pytest.mark.parametrize("compacts", [False, True])
+def test_a_store_is_analysed_without_shuffling_it(large, small_dir, plan_of, compacts):
     store, prices = store_copy(large, small_dir, "prices"), read_table(large, small_dir, "prices")
-    store.prices.compact()
+    if compacts:
+        store.prices.compact()
     assert "Exchange" not in plan_of(performance_metrics(store.prices.read()))
     one_ticker = price_history(store.prices.read(), tickers=["BENCH"])
     assert "SelectedBucketsCount: 1 out of" in plan_of(one_ticker)
@@ -115,7 +131,7 @@ def test_a_run_on_named_tickers_reads_only_their_buckets(large, small_dir, plan_
     run = run_analysis(
         store, feed, ["BENCH"], str(tmp_path), benchmark="BENCH", run_at=NOW, stop_after="prices"
     )
-    assert "SelectedBucketsCount: 1 out of" in plan_of(performance_metrics(run.bars))
+    assert "SelectedBucketsCount: 1 out of" in plan_of(run.served_bars())
 
 
 def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monkeypatch):

@@ -13,7 +13,7 @@ from tickerloom.models.folds import Schedule
 from tickerloom.models.pooled import save_logistic, train_logistic
 from tickerloom.operators.features import build_features
 from tickerloom.operators.run_history import leaderboard, strategy_averages, window_consistency
-from tickerloom.plans.analysis import STAGES, run_analysis
+from tickerloom.plans.analysis import ALIGNMENTS, STAGES, run_analysis
 from tickerloom.plans.evaluation import evaluate_models
 from tickerloom.plans.ingest import ExportLoader
 from tickerloom.queries.catalog import all_queries
@@ -67,8 +67,10 @@ def analyze(spark: SparkSession, options: Namespace) -> None:
         options.output,
         benchmark=options.benchmark,
         period=options.period,
+        start=options.start,
         run_at=options.run_at,
         use_models=not options.no_models,
+        align=options.align,
         schedule=Schedule(options.initial_train, options.retrain_every),
         stop_after=options.stop_after,
     )
@@ -185,6 +187,13 @@ def build_parser() -> ArgumentParser:
     universe.add_argument("--watchlists", help="files with list_id and ticker")
     sub.add_argument("--run-at", type=datetime.fromisoformat, help="exchange time; default now")
     sub.add_argument("--no-models", action="store_true", help="skip the walk-forward models")
+    sub.add_argument("--start", type=date.fromisoformat, help="analyse no earlier bar")
+    sub.add_argument(
+        "--align",
+        choices=ALIGNMENTS,
+        default=ALIGNMENTS[0],
+        help="begin all strategies on one day, or measure them on common days",
+    )
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     add_model_options(sub)
 

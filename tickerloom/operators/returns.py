@@ -1,6 +1,7 @@
 """Daily returns, growth and drawdown: the columns on which every other analysis builds."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +60,22 @@ def has_started() -> Column:
     return F.isnull("start_date") | (F.col("trade_date") >= F.col("start_date"))
 
 
-def from_start_dates(rows: DataFrame, start_dates: DataFrame | None) -> DataFrame:
-    """The rows from their ticker's start date on. A ticker without one keeps all its rows."""
+def from_start_dates(rows: DataFrame, start_dates: DataFrame | date | None) -> DataFrame:
+    """The rows from their ticker's start date on. A ticker without one keeps all its rows.
+
+    A single date holds for all tickers, and reaches the file scans.
+    """
     if start_dates is None:
         return rows
+    if isinstance(start_dates, date):
+        return rows.where(F.col("trade_date") >= start_dates)
     limits = start_dates.select("ticker", "start_date")
     return rows.join(limits, "ticker", "left").where(has_started()).drop("start_date")
 
 
 def price_history(
     prices: DataFrame,
-    start_dates: DataFrame | None = None,
+    start_dates: DataFrame | date | None = None,
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bars with ``daily_return`` and ``growth``, both beginning anew at the start date."""

@@ -15,7 +15,7 @@ from tickerloom.functions.aggregates import multiple, multiple_or_one, named
 from tickerloom.functions.numeric import NEGLIGIBLE
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators import crossover
-from tickerloom.operators.metrics import METRICS, metric_columns
+from tickerloom.operators.metrics import metric_columns
 from tickerloom.operators.returns import daily_returns, has_started, with_drawdown
 from tickerloom.operators.signals import (
     MODEL_FIGURES,
@@ -60,20 +60,44 @@ def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataF
     return with_drawdown(days).groupBy("ticker").agg(*named(**metric_columns(), **rule, **models))
 
 
-def with_model_summary(summary: DataFrame, prices: DataFrame, models: DataFrame) -> DataFrame:
-    """Complete a :func:`strategy_summary` without calls from ``signals.summarize_signals``.
+def summarize_trained(scored: DataFrame) -> DataFrame:
+    """Per ticker, the models' figures from its first scored bar, and all on ``common`` days.
 
-    Models that are trained here come with their returns and labels, so their calls needn't be
-    matched to the bars again. Only the rule is measured anew, from each ticker's first scored bar.
+    ``scored`` has the columns of ``crossover.with_crossover`` as well as both signals. The common
+    days are the scored bars but the first, and ``common`` is null if there are none.
     """
-    starts = models.select("ticker", F.col("window_start").alias("start_date"))
-    rule = crossover.crossover_summary(prices, starts)
-    figures = models.select("ticker", *MODEL_FIGURES, F.col("n_days").alias("model_days"))
+    shared = F.isnotnull("lr_held")
+    means = {f"{model}_exposure": f"{model}_signal" for model in MODELS} | {"base_rate": "label"}
+    from_start = model_columns() | {"model_days": F.count_if(shared)}
+    common = from_start | crossover.summary_columns(shared)
+    common |= {name: F.avg(F.when(shared, F.col(column))) for name, column in means.items()}
+    figures = named(
+        **from_start,
+        start_date=F.min("trade_date"),
+        common=F.when(F.count_if(shared) > 0, F.struct(*named(**common))),
+    )
+    return with_model_returns(scored).groupBy("ticker").agg(*figures)
+
+
+def aligned_figures(bars: DataFrame, trained: DataFrame, align: str) -> DataFrame:
+    """All strategy figures per ticker with a backtest, given :func:`summarize_trained`.
+
+    With ``align="start"`` the rule is measured from the first scored bar on. With ``"common"`` all
+    four are measured on the common days. A ticker without them has only the rule and buy-and-hold.
+    """
+    model_figures = [*MODEL_FIGURES, "model_days"]
+    if align == "start":
+        models = trained.select("ticker", *model_figures)
+        return crossover.crossover_summary(bars, trained).join(models, "ticker", "left")
+    common = F.col("common")
+    rule = {
+        name: F.when(common.isNull(), F.col(name)).otherwise(common[name])
+        for name in crossover.summary_columns()
+    }
     return (
-        summary.select("ticker", *METRICS)
-        .join(rule, "ticker", "left")
-        .join(figures, "ticker", "left")
-        .select(*summary.columns)
+        crossover.crossover_summary(bars)
+        .join(trained.select("ticker", common), "ticker", "left")
+        .select("ticker", *named(**rule, **{name: common[name] for name in model_figures}))
     )
 
 

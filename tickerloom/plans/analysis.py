@@ -7,26 +7,35 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.cluster import in_parallel
+from tickerloom.functions.aggregates import named
 from tickerloom.models.folds import Schedule
 from tickerloom.models.walk_forward import walk_forward
-from tickerloom.operators import run_history, watchlists
+from tickerloom.operators import run_history, strategies, watchlists
 from tickerloom.operators.benchmark import require_benchmark, with_benchmark_verdicts
-from tickerloom.operators.features import build_features
+from tickerloom.operators.crossover import FAST_BARS, SLOW_BARS, with_crossover
+from tickerloom.operators.features import (
+    FEATURES,
+    indicator_inputs,
+    is_feature_row,
+    with_indicators,
+)
 from tickerloom.operators.freshness import FreshnessRule, price_freshness
+from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.report import REPORT_COLUMNS, report_text, reportable
-from tickerloom.operators.signals import summarize_signals
-from tickerloom.operators.strategies import strategy_results, strategy_summary, with_model_summary
+from tickerloom.operators.returns import from_start_dates, usable_bars, with_moving_averages
+from tickerloom.operators.signals import MODELS
 from tickerloom.plans import refresh, snapshots
 from tickerloom.plans.progress import RunFolder
 from tickerloom.sources.feed import DEFAULT_PERIOD
-from tickerloom.sources.schemas import INPUT_SCHEMAS
+from tickerloom.sources.schemas import BAR_KEY, INPUT_SCHEMAS
 from tickerloom.sources.store import Store
 
 STAGES = ("prices", "metrics", "strategies", "report")
+ALIGNMENTS = ("start", "common")
 
 
 def run_analysis(
@@ -37,8 +46,10 @@ def run_analysis(
     *,
     benchmark: str,
     period: str = DEFAULT_PERIOD,
+    start: date | None = None,
     run_at: datetime | None = None,
     use_models: bool = True,
+    align: str = ALIGNMENTS[0],
     schedule: Schedule = Schedule(),
     freshness_rule: FreshnessRule = FreshnessRule(),
     stop_after: str = STAGES[-1],
@@ -50,17 +61,22 @@ def run_analysis(
         feed: The provider's deliveries, used for the tickers that the store can't serve.
         tickers: Watchlists with ``list_id`` and ``ticker``, or the names on a single list.
         output: This run's own folder. Calling again with the same folder resumes the run, and
-            does only what is still missing.
+            does only what is still missing. Other tickers or settings are refused.
         benchmark: The ticker to compare with. The run fails if it has no bars.
         period: How much history to take from the provider.
+        start: The first day to analyse. Returns, averages and features see no earlier bar.
         run_at: The exchange's wall-clock time, which gives the run date. The default is now.
         use_models: Whether to train the walk-forward models, which is most of the work.
+        align: "start" lets the strategies of a ticker begin on one day, and "common" measures
+            them on the very same days, so that their windows agree.
         schedule: The folds of those models.
         freshness_rule: When the store may serve a ticker.
         stop_after: The last of ``STAGES`` to run, for schedulers that run a stage at a time.
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}")
+    if align not in ALIGNMENTS:
+        raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
     stored_prices = store.create().prices.read()
     if not isinstance(tickers, DataFrame):
         # Names that are known up front reach the scans, which then skip most buckets and files.
@@ -70,7 +86,10 @@ def run_analysis(
         tickers = store.spark.createDataFrame(rows, INPUT_SCHEMAS["watchlists"])
     run_at = run_at or datetime.now()
     model_schedule = schedule if use_models else None
-    settings = f"{run_at.date()}, benchmark {benchmark}, period {period}, models {model_schedule}"
+    settings = (
+        f"{run_at.date()}, {_describe(tickers)}, benchmark {benchmark}, period {period}, "
+        f"start {start}, {freshness_rule}, models {model_schedule}, align {align}"
+    )
     run = AnalysisRun(
         store=store,
         stored_prices=stored_prices,
@@ -79,8 +98,10 @@ def run_analysis(
         folder=RunFolder(store.spark, output, settings),
         benchmark=benchmark,
         period=period,
+        start=start,
         run_at=run_at,
         schedule=model_schedule,
+        align=align,
         freshness_rule=freshness_rule,
     )
     steps = (run.store_prices, run.store_metrics, run.store_results, run.publish)
@@ -89,6 +110,13 @@ def run_analysis(
     return run
 
 
+def _describe(lists: DataFrame) -> str:
+    """The size and a checksum of the watchlists, whatever their order and their repeats."""
+    checksum = F.hex(F.bit_xor(F.xxhash64("list_id", "ticker")))
+    n_entries, checksum = watchlists.list_members(lists).agg(F.count("*"), checksum).head()
+    return f"{n_entries} list entries with checksum {checksum}"
+
+
 @dataclass(frozen=True, eq=False)
 class AnalysisRun:
     """The stages of one run, and the tables they hand on.
@@ -106,8 +134,10 @@ class AnalysisRun:
     folder: RunFolder
     benchmark: str
     period: str
+    start: date | None
     run_at: datetime
     schedule: Schedule | None
+    align: str
     freshness_rule: FreshnessRule
 
     @property
@@ -131,14 +161,18 @@ class AnalysisRun:
 
     @cached_property
     def bars(self) -> DataFrame:
-        """The bars that the run analyses."""
-        downloads = self.store.prices.aligned(self.downloads)
-        return refresh.served_bars(self.stored_prices, downloads, self.freshness)
+        """The bars that the run analyses, with their moving averages and bucketed by ticker.
+
+        No later stage reads the store's prices or shuffles the bars.
+        """
+        buckets = self.store.prices.buckets()
+        return self.folder.series_table("bars", self.served_bars, BAR_KEY, like=buckets)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """All figures that need no model, for the watched tickers and the benchmark."""
-        return self.folder.table("metrics", lambda: strategy_summary(self.bars))
+        """All figures that needn't wait for a model, for the watched tickers and the benchmark."""
+        measure = performance_metrics if self.schedule else strategies.strategy_summary
+        return self.folder.table("metrics", lambda: measure(self.bars))
 
     @cached_property
     def models(self) -> DataFrame:
@@ -150,6 +184,13 @@ class AnalysisRun:
         """Metrics, benchmark verdicts and strategy figures of every watched ticker with a bar."""
         return self.folder.table("summary", self._summarise)
 
+    def served_bars(self) -> DataFrame:
+        """What :attr:`bars` is written from: the store for fresh tickers, downloads for others."""
+        downloads = self.store.prices.aligned(self.downloads)
+        served = refresh.served_bars(self.stored_prices, downloads, self.freshness)
+        bars = from_start_dates(served, self.start).select(*BAR_KEY, *indicator_inputs())
+        return with_moving_averages(usable_bars(bars), FAST_BARS, SLOW_BARS)
+
     def store_prices(self) -> None:
         """Save the downloads."""
         self.store.prices.upsert(self.downloads, keys_are_distinct=True)
@@ -161,7 +202,8 @@ class AnalysisRun:
 
     def store_results(self) -> None:
         """Add two strategy results per ticker to the history, or four where models were scored."""
-        snapshots.snapshot_results(self.store, strategy_results(self.summary), self.run_date)
+        results = strategies.strategy_results(self.summary)
+        snapshots.snapshot_results(self.store, results, self.run_date)
 
     def publish(self) -> None:
         """Write the report, both chart tables, and the rankings that the store now gives."""
@@ -193,21 +235,42 @@ class AnalysisRun:
             )
         )
 
+    def stored_comparison(self) -> DataFrame:
+        """This run's own results as the store holds them, each ticker's in one row."""
+        key = ["ticker", "strategy_name"]
+        own = strategies.strategy_results(self.summary).select(*key)
+        timed = {"crossover": strategies.CROSSOVER, **MODELS}
+
+        def of(strategy: str, figure: str) -> Column:
+            return F.max(F.when(F.col("strategy_name") == strategy, F.col(figure)))
+
+        figures = {name: F.max(name) for name in ("window_start", "n_days", "same_window")}
+        figures["buy_hold_multiple"] = of(strategies.BUY_AND_HOLD, "cumulative_return")
+        for prefix, strategy in timed.items():
+            figures[f"{prefix}_multiple"] = of(strategy, "cumulative_return")
+            figures[f"{prefix}_exposure"] = of(strategy, "pct_days_in_market")
+        stored = self.stored_results().join(own, key, "left_semi")
+        return stored.groupBy("ticker").agg(*named(**figures))
+
     def _download(self) -> DataFrame:
         """Fail before anything is recorded, so that a resumed run looks at the feed again."""
         downloads = refresh.stale_downloads(self.feed, self.freshness, self.period, self.run_date)
         served = refresh.served_bars(self.stored_prices, downloads, self.freshness)
-        require_benchmark(served, self.benchmark)
+        require_benchmark(from_start_dates(served, self.start), self.benchmark)
         return downloads
 
     def _evaluate_models(self) -> DataFrame:
         if self.schedule is None:
             raise ValueError("this run was started without models")
-        return summarize_signals(walk_forward(build_features(self.bars), schedule=self.schedule))
+        rows = with_crossover(with_indicators(self.bars)).where(is_feature_row())
+        returns = ("daily_return", "strategy_return")
+        rows = rows.select(*BAR_KEY, *FEATURES, "label", "signal", *returns)
+        return strategies.summarize_trained(walk_forward(rows, schedule=self.schedule))
 
     def _summarise(self) -> DataFrame:
         figures = self.metrics
         if self.schedule:
-            figures = with_model_summary(figures, self.bars, self.models)
+            backtests = strategies.aligned_figures(self.bars, self.models, self.align)
+            figures = figures.join(backtests, "ticker", "left")
         compared = with_benchmark_verdicts(figures, self.benchmark, self.metrics)
         return watchlists.only_watched(self.lists, compared).select(*REPORT_COLUMNS, "model_days")

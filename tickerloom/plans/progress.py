@@ -1,10 +1,11 @@
 """A job's output folder, which doubles as the record of how far the job has come."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.sources.buckets import Buckets, bucket_count
 from tickerloom.sources.locations import Location
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,23 @@ class RunFolder:
         """As :meth:`output`, returning the written rows."""
         return self.spark.read.parquet(self.output(name, build))
 
+    def series_table(
+        self, name: str, build: Callable[[], DataFrame], key: Sequence[str], like: Buckets | None
+    ) -> DataFrame:
+        """As :meth:`table`, sorted by ``key`` and bucketed by its first column.
+
+        Rows that come from a table with the buckets ``like`` are written without a shuffle.
+        """
+        for attempt in (self.location / name).numbered("attempt"):
+            if (files := attempt / "rows").is_complete():
+                schema = self.spark.read.parquet(files.path).schema
+                return Buckets.recorded_in(attempt).read(files, schema)
+        rows, attempt = build(), (self.location / name).next_numbered("attempt")
+        log.info("Writing %s", attempt.path)
+        buckets = Buckets.create(attempt, name, key[0], like.count if like else bucket_count(rows))
+        buckets.write(rows, attempt / "rows", key)
+        return buckets.read(attempt / "rows", rows.schema)
+
     def once(self, name: str, action: Callable[[], None]) -> None:
         """Run an action unless it is on record as done.
 

@@ -11,6 +11,8 @@ from tickerloom.plans.analysis import AnalysisRun, run_analysis
 from tickerloom.plans.evaluation import evaluate_models
 from tickerloom.queries import sql_parts as sql
 from tickerloom.queries.common import BENCHMARK, NOW, TODAY, store_copy
+from tickerloom.sources.feed import DEFAULT_PERIOD
+from tickerloom.sources.periods import period_start
 from tickerloom.sources.store import HISTORY_TABLES
 from tickerloom.sources.tables import read_table
 
@@ -40,6 +42,16 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _todays_run(spark, data_dir)(use_models=True).summary
 
 
+def analysis_run_common_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's run on the last five years, with all four strategies measured on the same days."""
+    run = _todays_run(spark, data_dir)(start=period_start(DEFAULT_PERIOD, TODAY), align="common")
+    return run.stored_comparison().select(
+        *("ticker", "window_start", "n_days", "buy_hold_multiple"),
+        *("crossover_multiple", "crossover_exposure"),
+        *("lr_multiple", "rf_multiple", "lr_exposure", "rf_exposure", "same_window"),
+    )
+
+
 def analysis_run_without_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's run without the costly models, returning what the store then holds for today."""
     return _todays_run(spark, data_dir)(use_models=False).stored_results()
