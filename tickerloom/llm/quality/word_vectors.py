@@ -71,13 +71,14 @@ class WordVectors:
     @property
     def pooled_size(self) -> int:
         """The length of a document's vector."""
-        return 3 * self.table.shape[1]
+        return 2 * self.table.shape[1]
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, over all its words; zeros for a text without any.
 
-        The row holds the mean vector, the mean square, and the mean product of neighbouring words'
-        vectors. The last shows how a text moves: it is large where words repeat.
+        The first half is the direction of the mean vector, which tells what words a text uses. The
+        second is the typical step from word to word in each dimension, which is small where words
+        repeat.
         """
         words, bounds = word_buckets(texts, len(self.table))
         sums = np.zeros((len(texts), 3, self.table.shape[1]))
@@ -88,8 +89,8 @@ class WordVectors:
                 total += np.einsum("wd->d", vectors)
                 squares += np.einsum("wd,wd->d", vectors, vectors)
                 products += np.einsum("wd,wd->d", with_next[:-1], with_next[1:])
-        means = sums.reshape(len(texts), -1) / np.maximum(np.diff(bounds), 1)[:, None]
-        return means.astype(np.float32)
+        mean, square, product = sums.swapaxes(0, 1) / np.maximum(np.diff(bounds), 1)[:, None]
+        return np.hstack([_unit(mean), np.sqrt(np.abs(square - product))], dtype=np.float32)
 
 
 def word_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
