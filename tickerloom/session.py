@@ -10,6 +10,8 @@ PLANNING_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Windows do much work per shuffled byte, so even a small shuffle should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # A run has more than the usual 100 pieces of generated code, and repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A file stream would otherwise look up each of a batch's files in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
