@@ -12,19 +12,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import checkpoint
+from tickerloom.cluster import checkpoint, staged
 from tickerloom.functions.aggregates import named
 from tickerloom.operators.skew import lookup
 from tickerloom.session import temporary_defaults
 
 # The more links a task reduces at a time, the fewer distributed passes remain.
-CONTRACTION_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500000"}
+LINKS_PER_TASK = 500_000
+CONTRACTION_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(LINKS_PER_TASK)}
 
 
 def component_roots(links: DataFrame, source: str, target: str) -> DataFrame:
     """``(node, root)`` for every linked node but the roots, the smallest of their components."""
     ends = named(high=F.greatest(source, target), low=F.least(source, target))
-    edges = links.select(*ends).hint("rebalance", "low")
+    edges = staged(links.select(*ends), "links")
+    edges = edges.coalesce(edges.count() // LINKS_PER_TASK + 1)
     with temporary_defaults(links.sparkSession, CONTRACTION_SETTINGS):
         edges = checkpoint(edges.mapInPandas(_contract_batches, edges.schema).distinct())
     while not _are_stars(edges):
