@@ -34,7 +34,7 @@ from tickerloom.llm.frames import packed, unpacked
 from tickerloom.llm.texts import bounds_of, sliced_udf
 from tickerloom.operators.components import component_roots
 from tickerloom.operators.groups import map_groups
-from tickerloom.operators.skew import TILE, lookup
+from tickerloom.operators.skew import TILE, lookup, paired_with_blocks
 
 LINK_SCHEMA = "doc_id bigint, other bigint"
 
@@ -76,22 +76,23 @@ class NearDuplicates:
     def _roots(self, texts: DataFrame) -> DataFrame:
         sketch = sliced_udf(self.sketcher.sketch, SKETCH_TYPE)("text").alias("sketch")
         sketches = staged(texts.select("doc_id", sketch).select("doc_id", "sketch.*"), "sketches")
-        members = self._members(texts, self._cells(sketches))
-        links = _copy_links(sketches).union(self._links(_blocks_with_hubs(members)))
-        roots = component_roots(links, "doc_id", "other")
+        first = {name: F.min(name) for name in ("doc_id", "n_shingles", "buckets")}
+        originals = sketches.groupBy("digest").agg(*named(**first, count=F.count("*")))
+        originals = staged(originals, "originals")
+        members = self._members(texts, self._cells(originals))
+        near_links = staged(self._links(_blocks_with_hubs(members)), "near-links")
+        links = _copy_links(sketches, originals).union(near_links)
+        roots = component_roots(links, *links.columns)
 
         crowded = members.where(F.col("n_blocks") > 1)
         if crowded.isEmpty():
             return roots
-        return component_roots(self._links(_open_tiles(crowded, roots)).union(roots), *links.columns)
+        links = self._links(_open_tiles(crowded, roots)).union(roots)
+        return component_roots(links, *links.columns)
 
-    def _cells(self, sketches: DataFrame) -> DataFrame:
+    def _cells(self, originals: DataFrame) -> DataFrame:
         """``(doc_id, hub, load)`` for each cell that a document is to be compared in."""
-        entries = (
-            sketches.groupBy("digest")
-            .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "buckets")))
-            .select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        )
+        entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
         brevity = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
         shared = staged(
             entries.groupBy("bucket")
@@ -113,9 +114,9 @@ class NearDuplicates:
     def _members(self, texts: DataFrame, cells: DataFrame) -> DataFrame:
         """The rows of ``cells`` with their texts, and the ``n_blocks`` of their cell."""
         sizes = cells.groupBy("hub").agg(*named(count=F.count("*"), n_blocks=F.ceil(F.sum("load"))))
-        sizes = sizes.where(F.col("count") > 1)
+        sizes = staged(sizes.where(F.col("count") > 1), "cell-sizes")
         sized = lookup(cells, sizes, ["hub"], "doc_id", counts=sizes).drop("count")
-        return staged(sized.join(texts, "doc_id"), "candidates")
+        return staged(sized.join(texts, "doc_id").distinct(), "candidates")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         key = ["hub", *TILE]
@@ -151,12 +152,11 @@ class NearDuplicates:
         return pa.table({"doc_id": ends[:, 0], "other": ends[:, 1]})
 
 
-def _copy_links(sketches: DataFrame) -> DataFrame:
+def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """A link from every exact copy to the first document with its text."""
+    copied = originals.where(F.col("count") > 1).withColumnRenamed("doc_id", "other")
     digests = sketches.select("digest", "doc_id").distinct()
-    groups = digests.groupBy("digest").agg(*named(other=F.min("doc_id"), count=F.count("*")))
-    groups = groups.where(F.col("count") > 1)
-    copies = lookup(digests, groups, ["digest"], "doc_id", counts=groups)
+    copies = lookup(digests, copied.select("digest", "other"), ["digest"], "doc_id", counts=copied)
     return copies.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 
 
@@ -177,7 +177,7 @@ def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     classed = members.join(roots, F.col("doc_id") == F.col("node"), "left")
     classed = staged(classed.withColumn("class_id", F.coalesce("root", "doc_id")), "crowded")
     main = F.max(F.struct("count", "class_id", "load"))
-    cells = (
+    cells = staged(
         classed.groupBy("hub", "class_id")
         .agg(*named(count=F.count("*"), load=F.sum("load")))
         .groupBy("hub")
@@ -185,17 +185,14 @@ def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
             *named(count=F.sum("count"), n_classes=F.count("*"), main_class=main["class_id"]),
             *named(n_loose=F.ceil(F.sum("load") - main["load"]), n_main=F.ceil(main["load"])),
         )
-        .where(F.col("n_classes") > 1)
+        .where(F.col("n_classes") > 1),
+        "open-cells",
     )
     loose, n_loose = F.col("class_id") != F.col("main_class"), F.col("n_loose")
     block = F.when(loose, _block_among("n_loose")).otherwise(n_loose + _block_among("n_main"))
     n_partners = F.when(loose, n_loose + F.col("n_main")).otherwise(n_loose)
-    return (
-        lookup(classed, cells, ["hub"], "doc_id", counts=cells)
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns(dict(zip(TILE, (F.least("block", "partner"), F.greatest("block", "partner")))))
-    )
+    blocks = lookup(classed, cells, ["hub"], "doc_id", counts=cells).withColumn("block", block)
+    return paired_with_blocks(blocks, n_partners)
 
 
 def _block_among(n_blocks: str) -> Column:
