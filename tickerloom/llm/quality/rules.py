@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +68,15 @@ class QualityRules:
         roles = F.broadcast(staged(roles, "trusted"))
         texts = docs.select("doc_id", "text").join(roles, "doc_id", "left")
 
-        ngrams = let(_word_hashes(words_of(F.col("text"))), lambda each: _buckets(each, buckets))
+        words = F.col("words")
+        neighbours = F.inline(F.arrays_zip(words, _following(words))).alias("word", "next")
+        own, pair = _buckets(F.xxhash64("word"), F.xxhash64("next"), buckets)
+        ngrams = F.explode(F.array(own, F.when(F.isnotnull("next"), pair)))
         counts = (
-            texts.select("held_back", F.explode(ngrams).alias("bucket"))
+            texts.withColumn("words", words_of(F.col("text")))
+            .select("held_back", neighbours)
+            .select("held_back", ngrams.alias("bucket"))
+            .dropna(subset="bucket")
             .groupBy("bucket")
             .agg(F.count("*"), F.count_if(~F.col("held_back")))
         )
@@ -115,21 +122,23 @@ class QualityRules:
                 F.length(F.concat_ws("", words)),
                 F.regexp_count(text, F.lit(SYMBOL_PATTERN)),
                 let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-                _n_repeat_words(hashes),
+                _n_repeat_words(words, hashes),
             )
             longs = {name: count.cast("long") for name, count in zip(BASE_COUNTS, counts)}
             return F.struct(*named(**longs, log_ratio=self._log_ratio(hashes)))
 
-        return let(_word_hashes(words), figures)
+        return let(F.transform(words, lambda word: F.xxhash64(word)), figures)
 
     def _log_ratio(self, hashes: Column) -> Column:
         # One string crosses to the JVM much faster than a literal per weight, and is parsed once.
         weights = F.from_json(F.lit(json.dumps(self.weights, separators=",:")), "array<int>")
-        total = F.aggregate(
-            _buckets(hashes, len(self.weights)),
-            F.lit(0).cast("long"),
-            lambda so_far, bucket: so_far + F.get(weights, bucket),
-        )
+
+        def weigh(word: Column, following: Column) -> Column:
+            own, pair = (F.get(weights, at) for at in _buckets(word, following, len(self.weights)))
+            return own + F.when(following.isNull(), 0).otherwise(pair)
+
+        by_word = F.zip_with(hashes, _following(hashes), weigh)
+        total = F.aggregate(by_word, F.lit(0).cast("long"), lambda so_far, each: so_far + each)
         return F.when(F.size(hashes) > 0, total * WEIGHT_UNIT / (2 * F.size(hashes) - 1))
 
 
@@ -145,36 +154,29 @@ def _log_ratios(counts: list[tuple[int, int, int]], buckets: int) -> tuple[int,
     return tuple(weights)
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _following(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
 
 
-def _window_hashes(hashes: Column, length: int) -> Column:
-    """A hash of every run of ``length`` words."""
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - length + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *(hashes[at + k] for k in range(1, length)))
-    )
+def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    """From the hashes of two neighbouring words, the bucket of the first and that of the pair."""
+    return [F.pmod(ngram, buckets).cast("int") for ngram in (word, F.xxhash64(word, following))]
 
 
-def _buckets(hashes: Column, buckets: int) -> Column:
-    """The bucket of every word and of every pair of neighbouring words."""
-    ngrams = F.concat(hashes, _window_hashes(hashes, 2))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, buckets).cast("int"))
+def _n_repeat_words(words: Column, hashes: Column) -> Column:
+    """Sorting brings equal windows together; their positions then give the words they cover.
 
+    Plain numbers sort much faster than text. So each window is first only a short hash above its
+    position, and just the few whose hash repeats are spelled out and compared.
+    """
 
-def _n_repeat_words(hashes: Column) -> Column:
-    """Sorting brings equal windows together; their positions then give the words they cover."""
-    windows = F.transform(
-        _window_hashes(hashes, REPEAT_WINDOW), lambda key, at: F.struct(*named(key=key, at=at))
-    )
+    def tagged(first: Column, at: Column) -> Column:
+        rest = (F.get(hashes, at + step) for step in range(1, REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(first, *rest), 32).bitwiseOR(at)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["key"] for step in (-1, 1))
-            return (window["key"] == before) | (window["key"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def spelled(tag: Column) -> Column:
+        at = tag.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(*named(text=F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)), at=at))
 
     def n_covered(starts: Column) -> Column:
         new_words = F.transform(
@@ -182,4 +184,20 @@ def _n_repeat_words(hashes: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda so_far, count: so_far + count)
 
-    return let(let(F.sort_array(windows), repeated_starts), n_covered)
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
+    suspects = _repeated(F.transform(firsts, tagged), lambda tag: F.shiftright(tag, 32))
+    repeats = _repeated(F.transform(suspects, spelled), lambda window: window["text"])
+    return let(F.sort_array(repeats["at"]), n_covered)
+
+
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, which they must sort by, with another."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), with_twins)
