@@ -192,8 +192,9 @@ class AnalysisRun:
         return with_moving_averages(usable_bars(bars), FAST_BARS, SLOW_BARS)
 
     def store_prices(self) -> None:
-        """Save the downloads."""
-        self.store.prices.upsert(self.downloads, keys_are_distinct=True)
+        """Save the downloads to the store, and the bars to the run's folder."""
+        save = partial(self.store.prices.upsert, self.downloads, keys_are_distinct=True)
+        in_parallel(self.store.spark, save, lambda: self.bars)
 
     def store_metrics(self) -> None:
         """Add the watched tickers' metrics to the history."""
