@@ -47,6 +47,9 @@ LAYOUTS = {
     "furniture inside": f"""<article>{ARTICLE.replace("</p>", "</p>" + ADVERT, 1)}
         <form><label>Your address</label><input><button>Send</button></form>
         <div class="comment-list">{COMMENTS}</div></article>""",
+    "mixed names": f"""<div class="main-nav">{LINKS}</div>
+        <div class="post has-comments">{ARTICLE}</div><div class="post-comments">{COMMENTS}</div>
+        <div class="footer-content">{sentence(5)}</div>""",
     "bare": ARTICLE,
 }
 

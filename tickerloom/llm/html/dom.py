@@ -62,14 +62,29 @@ CUES = {
     " feedback",
 }
 
+# Each cue is a bit. The first hints at the article, and all others at the furniture around it.
+CUE_BITS = {name: 1 << bit for bit, name in enumerate(CUES)}
+ARTICLE_CUE = CUE_BITS["article"]
+
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
-_CUE_OF_TOKEN = {token: 1 << bit for bit, cue in enumerate(CUES.values()) for token in cue.split()}
+_CUE_OF_TOKEN = {token: CUE_BITS[name] for name, tokens in CUES.items() for token in tokens.split()}
 _NAMING_ATTRIBUTES = _names("class id role itemprop")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+def is_furniture(cues):
+    """Whether the cues of a node, or of each in an array, hint at furniture and nothing else."""
+    return (cues > 0) & (cues & ARTICLE_CUE == 0)
+
+
+def _cues_of(name: str) -> int:
+    """The cues in one class name or id. "main-nav" and "post-comments" name only furniture."""
+    cues = sum({_CUE_OF_TOKEN.get(token.lower(), 0) for token in _TOKEN.findall(name)})
+    return cues & ~ARTICLE_CUE or cues
+
+
 class Forest:
     """The nodes of some pages in document order, as parallel arrays.
 
@@ -145,13 +160,12 @@ class _TreeBuilder(HTMLParser):
         cues, hides = _CUE_OF_TOKEN.get(tag, 0), tag in UNSEEN_TAGS
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES:
-                for token in _TOKEN.findall(value or ""):
-                    cues |= _CUE_OF_TOKEN.get(token.lower(), 0)
+                for each in (value or "").split():
+                    cues |= _cues_of(each)
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 hides = True
 
-        # An inline element is a node only if it hints at being something other than the article.
-        is_node = not hides and not self.n_hiding and (tag not in INLINE_TAGS or cues > 1)
+        is_node = not (hides or self.n_hiding) and (tag not in INLINE_TAGS or is_furniture(cues))
         if is_node and tag not in INLINE_TAGS:
             while self.block_tags[-1] == "p" or self.block_tags[-1] in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(self.block_tags[-1])

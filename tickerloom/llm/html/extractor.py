@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import sample_ids
 from tickerloom.llm.html.boosting import BoostedTrees
-from tickerloom.llm.html.dom import Forest
-from tickerloom.llm.html.features import ARTICLE_CUE, node_features
+from tickerloom.llm.html.dom import ARTICLE_CUE, CUE_BITS, Forest, is_furniture
+from tickerloom.llm.html.features import node_features
 from tickerloom.llm.html.layouts import MAIN_WORD, PageComposer
 from tickerloom.llm.texts import as_lists, sliced_udf
 
@@ -108,9 +108,7 @@ def _self_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for page, html in zip(*batch.to_pydict().values()):
             forest = Forest([html])
-            in_article = forest.path_sum(forest.cues == ARTICLE_CUE) > 0
-            in_furniture = forest.path_sum(forest.cues > ARTICLE_CUE) > 0
-            is_main = forest.subtree_sum(forest.is_kind("text") & in_article & ~in_furniture) > 0
+            is_main = forest.subtree_sum(_marked_as_main(forest)) > 0
             if is_main.any():
                 random = np.random.default_rng(abs(page))
                 nodes = random.permutation(len(forest))[:EXAMPLES_PER_PAGE]
@@ -118,3 +116,10 @@ def _self_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch(
                     {"page": [page] * len(nodes), "features": features, "is_main": is_main[nodes]}
                 )
+
+
+def _marked_as_main(forest: Forest) -> np.ndarray:
+    """The texts in an article and in no furniture. An article's own header isn't furniture."""
+    in_article = forest.path_sum(forest.cues & ARTICLE_CUE) > 0
+    furniture = is_furniture(forest.cues) & ~(in_article & (forest.cues == CUE_BITS["header"]))
+    return forest.is_kind("text") & in_article & (forest.path_sum(furniture) == 0)

@@ -2,10 +2,7 @@
 
 import numpy as np
 
-from tickerloom.llm.html.dom import CUES, KINDS, Forest
-
-# The first cue hints at the article, and all others at the furniture around it.
-ARTICLE_CUE = 1
+from tickerloom.llm.html.dom import ARTICLE_CUE, CUE_BITS, KINDS, Forest, is_furniture
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -71,8 +68,8 @@ def _cue_features(
 
     A cue on an element that holds nearly everything, like "has-sidebar", means little.
     """
-    is_article, is_furniture = forest.cues == ARTICLE_CUE, forest.cues > ARTICLE_CUE
-    marks = [is_article, is_furniture, *(forest.cues >> bit & 1 > 0 for bit in range(1, len(CUES)))]
+    is_article, *others = (forest.cues & bit > 0 for bit in CUE_BITS.values())
+    marks = [is_article, is_furniture(forest.cues), *others]
     closest = [forest.nearest(marked) for marked in marks]
     article, furniture = closest[:2]
     n_articles = forest.subtree_sum(is_article)
@@ -80,7 +77,7 @@ def _cue_features(
     return [
         *(np.where(marked[at], page_share[at], -1) for marked, at in zip(marks, closest)),
         depth[furniture] - depth[article],
-        forest.path_sum(is_furniture & (n_articles == 0) & (n_headlines == 0)),
+        forest.path_sum(is_furniture(forest.cues) & (n_articles == 0) & (n_headlines == 0)),
         n_articles,
         n_articles[root],
     ]

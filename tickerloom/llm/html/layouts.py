@@ -32,7 +32,7 @@ class PageComposer:
     def page(self) -> str:
         """The next page. Each names its parts in a style of its own: by tag, by class, or not."""
         self.by_tag = self.random.choice((0, 0.5, 1))
-        self.by_class = self.random.choice((0.3, 0.8, 1, 1))
+        self.by_class = self.random.choice((0, 0.3, 0.8, 1, 1))
         article = self._article()
         column = article + self._some(0.4, self._comments, self._sidebar, self._form, self._advert)
         columns = [self._wrapped(column), self._some(0.5, self._sidebar)]
@@ -49,7 +49,12 @@ class PageComposer:
             blocks.append(f"<{tag}>{self._prose(MAIN_WORD, least_words, 250)}</{tag}>")
             blocks.append(self._some(0.06, self._subheading, self._listing, self._quotation))
             blocks.append(self._some(0.025, self._advert, self._sidebar, self._notice, self._form))
-        body = "".join(blocks)
+        # Some articles go on in a second box, after a break.
+        goes_on = self.by_class == 1 and self._chance(0.15)
+        cut = self.random.randint(1, len(blocks)) if goes_on else len(blocks)
+        body, rest = "".join(blocks[:cut]), "".join(blocks[cut:])
+        if rest:
+            rest = self._some(0.6, self._advert) + self._box("article", rest)
         if self._chance(0.3):
             body = self._box("article", body)
         level = self.random.choice("1112")
@@ -57,7 +62,7 @@ class PageComposer:
         if self._chance(0.1):
             headline = f"<header>{headline}</header>"
         ending = self._some(0.12, self._footer, self._comments, self._menu)
-        return self._box("article", self._some(0.1, self._menu) + headline + body + ending)
+        return self._box("article", self._some(0.1, self._menu) + headline + body + ending) + rest
 
     def _subheading(self) -> str:
         return f"<h2>{self._words(MAIN_WORD, 1, 9)}</h2>"
@@ -104,10 +109,10 @@ class PageComposer:
 
     def _comments(self) -> str:
         tag, named = self.random.choice(("div", "li", "article")), self._chance(0.5)
-        signed = self._chance(0.7)
+        signed, link = self._chance(0.7), self.random.choice("ab")
         comments = [f"<h3>{self._words(OTHER_WORD, 1, 3)}</h3>" * self._chance(0.6)]
         for _ in range(self._count(1, 12)):
-            author = f"<div><a>{self._words(OTHER_WORD, 1, 3)}</a></div>" * signed
+            author = f"<div><{link}>{self._words(OTHER_WORD, 1, 3)}</{link}></div>" * signed
             comment = author + self._paragraphs(OTHER_WORD, 2, 200)
             comments.append(self._box("comment", comment) if named else f"<{tag}>{comment}</{tag}>")
         return self._box("comment", "".join(comments), always_named=not signed)
@@ -126,8 +131,11 @@ class PageComposer:
         if purpose in _SEMANTIC_TAGS and self._chance(self.by_tag):
             tag = self.random.choice(_SEMANTIC_TAGS[purpose])
             return f"<{tag}>{content}</{tag}>"
-        named = always_named or self._chance(self.by_class)
-        return f'<div class="{self.random.choice(CUES[purpose].split()) * named}">{content}</div>'
+        purposes = [purpose] * (always_named or self._chance(self.by_class))
+        if purposes == ["article"] and self._chance(0.15):
+            purposes.append(self.random.choice(list(CUES)))
+        names = " ".join(self.random.choice(CUES[each].split()) for each in purposes)
+        return f'<div class="{names}">{content}</div>'
 
     def _wrapped(self, content: str) -> str:
         """Perhaps inside layout boxes, whose names may point the wrong way."""
