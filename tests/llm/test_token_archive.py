@@ -1,7 +1,7 @@
 """The range coder's round trip, and archives against the tokenizer library itself."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +94,18 @@ def test_remembered_words_give_the_ids_of_the_library(cache_and_tokenizer, texts
 
 
 def test_a_full_cache_forgets_words_but_stays_right(tokenizer, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHE_WORDS", 250)
+    monkeypatch.setattr(word_cache, "CACHE_SLOTS", 128)
+    monkeypatch.setattr(word_cache, "CACHE_IDS", 1000)
     cache = word_cache.WordCache(tokenizer.to_str())
     for text in map(prose, range(40)):
         assert cache.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
-    assert 0 < len(cache.words) < 400
+    assert 0 < len(cache.ids) < 1500
+
+
+def test_no_three_awkward_pieces_in_a_row_change_the_ids(tokenizer):
+    texts = ["".join(pieces) for pieces in product(AWKWARD, repeat=3)]
+    ids, _ = word_cache.WordCache(tokenizer.to_str()).encode(pa.array(texts))
+    assert ids.tolist() == [each for text in texts for each in ids_of(tokenizer, text)]
 
 
 def test_an_archive_of_odd_rows_in_many_files_and_blocks(spark, tokenizer, tmp_path):

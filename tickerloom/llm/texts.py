@@ -34,7 +34,7 @@ class TextBuffer:
 
     def __init__(self, texts: pa.Array, prefix: bytes = b"") -> None:
         encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        self.raw = prefix + (b"\n" + prefix).join(encoded) + b"\n"
+        self.raw = bytearray().join([prefix, (b"\n" + prefix).join(encoded), b"\n"])
         self.data = np.frombuffer(self.raw, np.uint8)
         self.bounds = bounds_of([len(prefix) + len(text) + 1 for text in encoded])
 
@@ -50,6 +50,8 @@ class TextBuffer:
         """The runs between white space. A run of ASCII ``marks`` is a word of its own."""
         classes = self.classes(WHITE_SPACE, marks)
         edges = np.flatnonzero(classes != np.concatenate([classes[-1:], classes[:-1]]))
+        if not marks:
+            return self.spans(edges[::2], edges[1::2])
         opening = np.flatnonzero(classes[edges] != 1)
         return self.spans(edges[opening], edges[opening + 1])
 
@@ -59,15 +61,22 @@ class TextBuffer:
 
     def hashes(self, spans: Spans) -> np.ndarray:
         """A 64-bit hash of all bytes of each span, read eight at a time."""
+        # Entry i of this view is the eight bytes from i on.
+        octets = np.ndarray(len(self.raw), "<u8", self.raw + bytes(7), strides=(1,))
+
+        def chunk_hashes(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            chunks = octets[starts] & _LOW_BYTES.take(n_left, mode="clip")
+            return mix(chunks + n_left.view(np.uint64) * STRIDE)
+
         lengths = spans.ends - spans.starts
-        bounds = bounds_of((lengths + 7) >> 3)
+        hashes = chunk_hashes(spans.starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        bounds = bounds_of(lengths[long] - 1 >> 3)
         span = owners(bounds)
-        offset = (np.arange(len(span)) - bounds[span]) << 3
-        octets = np.ndarray(len(self.raw), "<u8", self.raw + bytes(7), strides=(1,))
-        chunks = octets[spans.starts[span] + offset]
-        chunks &= _LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
-        totals = bounds_of(mix(chunks + (offset + 1).view(np.uint64) * STRIDE), np.uint64)
-        return mix(np.diff(totals[bounds]) + lengths.view(np.uint64))
+        starts = (spans.starts[long] + 8 - 8 * bounds[:-1])[span] + 8 * np.arange(len(span))
+        later = chunk_hashes(starts, spans.ends[long][span] - starts)
+        hashes[long] += np.diff(bounds_of(later, np.uint64)[bounds])
+        return hashes
 
 
 def mix(values):

@@ -6,13 +6,15 @@ two (order 2). The mixing weights follow how well each order has done in the sam
 it is integer arithmetic, so a block decodes alike on every machine.
 
 A block is cut into lanes that share one model but have a coder each, which lets NumPy take one
-step in thousands of lanes at once. The model starts afresh in every block.
+step in thousands of lanes at once. The model starts afresh in every block. It works on *symbols*,
+the ranks of the ids that the block uses, so that its tables fit the CPU cache.
 
 A block, little-endian::
 
-    header    magic "TIDB", number of ids, size of the alphabet, CRC-32 of the ids as uint32
+    header    magic "TIDB", number of ids, bytes in the bitmap, CRC-32 of the ids as uint32
+    bitmap    one bit per id: whether the block uses it; deflated
     lengths   uint16 per lane: how many words its coder wrote
-    words     uint32, lane after lane
+    words     uint32: every lane's first word, then every second word, and so on
     trailer   CRC-32 of all bytes before it
 """
 
@@ -25,22 +27,24 @@ MAGIC = b"TIDB"
 HEADER = "<4sIII"
 HEADER_BYTES = struct.calcsize(HEADER)
 LANE_IDS = 512
+ID_BITS = 19
 
-# Order-0 frequencies sum to 2 ** COUNT_BITS, and the three mixing weights to 2 ** WEIGHT_BITS.
-COUNT_BITS = 20
+# The three mixing weights sum to 2 ** WEIGHT_BITS. Order-0 frequencies sum to a power of two that
+# is at least 2 ** MIN_COUNT_BITS, and over four times the number of symbols.
 WEIGHT_BITS = 8
-TOTAL_BITS = COUNT_BITS + WEIGHT_BITS
-ID_BITS = 19
-PAIR_BITS = 18
+MIN_COUNT_BITS = 16
+
+# Pairs of symbols are hashed into 2 ** PAIR_BITS contexts, by these two odd factors.
+PAIR_BITS = 16
+PAIR_FACTORS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 
-# A guess is stored as its id, below a confidence from 0 (no guess) to 3, below the step it dates
-# from. This gives the next confidence after a miss and after a hit.
-NEXT_CONFIDENCE = np.array([[1, 1], [1, 2], [1, 3], [1, 3]]).ravel() << ID_BITS
+# A guess has a confidence from 0 (none yet) to 3. Both confidences, and whether the guesses agree,
+# make the situation that selects the weights.
 N_SITUATIONS = 32
 CREDIT_PER_ID = 1 << 12
 
-# The weights adapt in each of the first steps, and then once in this many.
-ADAPT_EVERY = 16
+# The model's tables are rebuilt whenever the steps have doubled, and once in this many.
+ADAPT_EVERY = 32
 
 WORD = 1 << 32
 
@@ -51,40 +55,41 @@ class CorruptBlock(ValueError):
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress ids, each from 0 up to ``2 ** ID_BITS``, into a block that stands on its own."""
-    alphabet = int(ids.max(initial=0)) + 1
-    if alphabet > 1 << ID_BITS or ids.min(initial=0) < 0:
+    if ids.max(initial=0) >> ID_BITS or ids.min(initial=0) < 0:
         raise ValueError(f"token ids must be from 0 to {(1 << ID_BITS) - 1}")
     n_lanes, n_steps = _layout(len(ids))
-    steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.copy()
-    model = _Mixture(alphabet, n_lanes)
-    words, lane_starts = _lane_words(n_lanes, n_steps)
-    place = lane_starts.copy()
+    padded = np.pad(ids, (0, n_lanes * n_steps - len(ids)))
+    used = np.zeros(ids.max(initial=0) + 1, bool)
+    used[0] = used[padded] = True
+    symbol_of = np.cumsum(used, dtype=np.int32) - 1
+    model = _Mixture(int(used.sum()), n_lanes)
+    words, place = np.zeros((n_steps + 2) * n_lanes, "<u4"), np.arange(n_lanes)
     low, width = np.zeros(n_lanes, np.uint64), np.full(n_lanes, WORD * WORD - 1, np.uint64)
 
     def advance(distance: np.ndarray | int) -> None:
         np.add(low, distance, out=low)
-        carried = place[np.flatnonzero(low < distance)]
+        carried = place[(low < distance).nonzero()]
         while len(carried):
-            carried -= 1
+            carried -= n_lanes
             words[carried] += 1
             carried = carried[words[carried] == 0]
 
-    for step in steps:
-        start, size = model.learn(step.astype(np.int64))
-        unit = width >> TOTAL_BITS
-        advance(unit * start)
-        width = unit * size
-        narrow = np.flatnonzero(width < WORD)
+    for step in padded.reshape(n_lanes, n_steps).T.copy():
+        start, size = model.learn(_at(symbol_of, step))
+        width >>= model.total_bits
+        advance(width * start)
+        width *= size
+        narrow = (width < WORD).nonzero()
         at, settled = place[narrow], low[narrow]
-        words[at], place[narrow], low[narrow] = settled >> 32, at + 1, settled << 32
+        words[at], place[narrow], low[narrow] = settled >> 32, at + n_lanes, settled << 32
         width[narrow] <<= 32
 
     # One more word, followed by zeros, names a point inside each lane's last interval.
     advance(WORD - 1)
     words[place] = low >> 32
-    lengths = place + 1 - lane_starts
-    header = struct.pack(HEADER, MAGIC, len(ids), alphabet, zlib.crc32(ids.astype("<u4")))
-    body = header + lengths.astype("<u2").tobytes() + words[_filled(lengths, n_steps)].tobytes()
+    lengths, bitmap = (place // n_lanes + 1).astype("<u2"), zlib.compress(np.packbits(used))
+    header = struct.pack(HEADER, MAGIC, len(ids), len(bitmap), zlib.crc32(ids.astype("<u4")))
+    body = b"".join([header, bitmap, lengths, words[_filled(lengths, n_steps)]])
     return body + _trailer(body)
 
 
@@ -93,26 +98,30 @@ def decode_block(block: bytes) -> np.ndarray:
     body, trailer = block[:-4], block[-4:]
     if not body.startswith(MAGIC) or trailer != _trailer(body):
         raise CorruptBlock("the block's bytes don't match their checksum")
-    _, n_ids, alphabet, checksum = struct.unpack_from(HEADER, body)
+    _, n_ids, bitmap_bytes, checksum = struct.unpack_from(HEADER, body)
     n_lanes, n_steps = _layout(n_ids)
-    lengths = np.frombuffer(body, "<u2", n_lanes, HEADER_BYTES)
-    words, place = _lane_words(n_lanes, n_steps)
-    words[_filled(lengths, n_steps)] = np.frombuffer(body, "<u4", -1, HEADER_BYTES + 2 * n_lanes)
-
-    model = _Mixture(alphabet, n_lanes)
-    offset = words[place].astype(np.uint64) << 32 | words[place + 1]
-    place += 2
+    ends = np.cumsum([HEADER_BYTES, bitmap_bytes, 2 * n_lanes])
+    _, bitmap, lengths, written = np.split(np.frombuffer(body, np.uint8), ends)
+    used = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))
+    id_of = np.flatnonzero(used).astype("<u4")
+    words = np.zeros((n_steps + 2) * n_lanes, "<u4")
+    words[_filled(lengths.view("<u2"), n_steps)] = written.view("<u4")
+
+    model = _Mixture(len(id_of), n_lanes)
+    offset = words[:n_lanes].astype(np.uint64) << 32 | words[n_lanes : 2 * n_lanes]
+    place = np.arange(n_lanes) + 2 * n_lanes
     width = np.full(n_lanes, WORD * WORD - 1, np.uint64)
     steps = np.empty((n_steps, n_lanes), "<u4")
     for step in steps:
-        unit = width >> TOTAL_BITS
-        step[:] = found = model.ids_at((offset // unit).view(np.int64))
-        start, size = model.learn(found)
-        offset -= unit * start
-        width = unit * size
-        narrow = np.flatnonzero(width < WORD)
+        width >>= model.total_bits
+        symbols = model.symbols_at((offset // width).astype(np.int32))
+        step[:] = _at(id_of, symbols)
+        start, size = model.learn(symbols)
+        offset -= width * start
+        width *= size
+        narrow = (width < WORD).nonzero()
         at = place[narrow]
-        offset[narrow], place[narrow] = offset[narrow] << 32 | words[at], at + 1
+        offset[narrow], place[narrow] = offset[narrow] << 32 | words[at], at + n_lanes
         width[narrow] <<= 32
 
     ids = steps.T.ravel()[:n_ids]
@@ -122,103 +131,103 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 class _Guesses:
-    """Per context, the id that followed it last."""
+    """Per context, the symbol that followed it last, above two bits of confidence."""
 
     def __init__(self, n_contexts: int, n_lanes: int) -> None:
-        self.table = np.zeros(n_contexts, np.int64)
-        self.look_up(np.zeros(n_lanes, np.int64))
+        self.table = np.zeros(n_contexts, np.int32)
+        self.look_up(np.zeros(n_lanes, np.intp))
 
     def look_up(self, contexts: np.ndarray) -> None:
-        entries = self.table[contexts]
-        self.contexts = contexts
-        self.ids, self.confidence = entries & (1 << ID_BITS) - 1, entries >> ID_BITS & 3
+        entries = _at(self.table, contexts)
+        self.contexts, self.symbols = contexts, entries >> 2
+        self.confidence = entries.astype(np.int8) & 3
 
-    def learn(self, ids: np.ndarray, hit: np.ndarray, step: int) -> None:
-        # Taking the maximum settles lanes that write to one context, whatever their order.
-        stamps = NEXT_CONFIDENCE | step << ID_BITS + 2
-        np.maximum.at(self.table, self.contexts, stamps[self.confidence * 2 + hit] | ids)
+    def learn(self, symbols: np.ndarray, hit: np.ndarray) -> None:
+        """A hit raises the confidence and a miss resets it. Of several lanes, the last wins."""
+        raised = self.confidence - (self.confidence == 3).view(np.int8)
+        self.table[self.contexts] = symbols << 2 | raised * hit.view(np.int8) + 1
 
 
 class _Mixture:
-    """The distribution of every lane's next id, as adjoining intervals of ``2 ** TOTAL_BITS``.
+    """The distribution of every lane's next symbol, as adjoining intervals of ``2 ** total_bits``.
 
-    An id's interval is its order-0 frequency times the weight of that order, and is longer by the
-    whole mass of each higher order that guesses it.
+    A symbol's interval is its order-0 frequency times the weight of that order, and is longer by
+    the whole mass of each higher order that guesses it.
     """
 
-    def __init__(self, alphabet: int, n_lanes: int) -> None:
+    def __init__(self, n_symbols: int, n_lanes: int) -> None:
         self.step = 0
-        self.counts = np.zeros(alphabet, np.int64)
-        self.first, self.second = _Guesses(alphabet, n_lanes), _Guesses(1 << PAIR_BITS, n_lanes)
-        # Per order and situation, its share in the probability of the ids that came lately.
+        self.count_bits = max(n_symbols.bit_length() + 2, MIN_COUNT_BITS)
+        self.total_bits = self.count_bits + WEIGHT_BITS
+        self.counts = np.ones(n_symbols, np.int64)
+        self.first, self.second = _Guesses(n_symbols, n_lanes), _Guesses(1 << PAIR_BITS, n_lanes)
+        self.previous_hash = np.zeros(n_lanes, np.uint32)
+        # Per order and situation, its share in the probability of the symbols that came lately.
         self.credit = np.full((3, N_SITUATIONS), CREDIT_PER_ID)
         self._rebuild()
-        self._reweigh()
         self._weigh()
 
-    def ids_at(self, points: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold these points."""
-        if self.id_of_slot is None:
-            self.id_of_slot = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+    def symbols_at(self, points: np.ndarray) -> np.ndarray:
+        """The symbols whose intervals hold these points."""
         # Cut both guesses' masses out of the line. What remains is the order-0 distribution.
-        first, second = self.first.ids, self.second.ids
-        first_start = self.starts[first] * self.weight + self.second_mass * (second < first)
-        second_start = self.starts[second] * self.weight + self.first_mass * (first <= second)
-        cut = np.minimum(np.maximum(points - first_start, 0), self.first_mass)
-        cut += np.minimum(np.maximum(points - second_start, 0), self.second_mass)
-        return self.id_of_slot[(points - cut) // self.weight].astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each id's interval. The model then moves on past these ids."""
-        first_hit, second_hit = self.first.ids == ids, self.second.ids == ids
-        start = self.starts[ids] * self.weight
-        start += self.first_mass * (self.first.ids < ids)
-        start += self.second_mass * (self.second.ids < ids)
+        first, second = self.first.symbols, self.second.symbols
+        first_start = _at(self.starts, first) * self.weight + self.second_mass * (second < first)
+        second_start = _at(self.starts, second) * self.weight + self.first_mass * (first <= second)
+        cut = np.minimum(np.maximum(points, first_start) - first_start, self.first_mass)
+        cut += np.minimum(np.maximum(points, second_start) - second_start, self.second_mass)
+        return _at(self.symbol_of_slot, (points - cut) // self.weight)
+
+    def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each symbol's interval. The model then moves on past them."""
+        first, second, places = self.first, self.second, symbols.astype(np.intp)
+        first_hit, second_hit = first.symbols == symbols, second.symbols == symbols
+        start = _at(self.starts, places) * self.weight
+        start += self.first_mass * (first.symbols < symbols)
+        start += self.second_mass * (second.symbols < symbols)
         parts = (
-            self.sizes[ids] * self.weight,
+            _at(self.sizes, places) * self.weight,
             self.first_mass * first_hit,
             self.second_mass * second_hit,
         )
         size = parts[0] + parts[1] + parts[2]
 
         self.step += 1
-        np.add.at(self.counts, ids, 1)
-        if self.step < ADAPT_EVERY or self.step % ADAPT_EVERY == 0:
+        np.add.at(self.counts, places, 4)
+        if self.step.bit_count() == 1 or self.step % ADAPT_EVERY == 0:
             self.credit -= self.credit >> 1
             for credit, part in zip(self.credit, parts):
-                np.add.at(credit, self.situation, part * CREDIT_PER_ID // size)
-            self._reweigh()
-        self.first.learn(ids, first_hit, self.step)
-        self.second.learn(ids, second_hit, self.step)
-        pairs = (self.first.contexts << ID_BITS | ids).view(np.uint64) * 0x9E3779B97F4A7C15
-        self.second.look_up((pairs >> 64 - PAIR_BITS).view(np.int64))
-        self.first.look_up(ids)
-        if self.step.bit_count() == 1 or self.step % 128 == 0:
+                np.add.at(credit, self.situation, part.astype(np.int64) * CREDIT_PER_ID // size)
             self._rebuild()
+        first.learn(symbols, first_hit)
+        second.learn(symbols, second_hit)
+        own_hash, as_previous = (symbols.view(np.uint32) * factor for factor in PAIR_FACTORS)
+        pairs, self.previous_hash = own_hash + self.previous_hash, as_previous
+        first.look_up(places)
+        second.look_up((pairs >> 32 - PAIR_BITS).astype(np.intp))
         self._weigh()
-        return start.view(np.uint64), size.view(np.uint64)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _weigh(self) -> None:
-        """Pick each lane's weights by both guesses' confidence and by whether they agree."""
-        agree = self.first.ids == self.second.ids
-        self.situation = self.first.confidence * 8 + self.second.confidence * 2 + agree
-        self.weight, self.first_mass, self.second_mass = (
-            by_situation[self.situation] for by_situation in self.weights
-        )
+        agree = (self.first.symbols == self.second.symbols).view(np.int8)
+        situation = self.first.confidence * 8 + self.second.confidence * 2 + agree
+        self.situation = situation.astype(np.intp)
+        self.first_mass, self.second_mass = (_at(masses, self.situation) for masses in self.masses)
+        self.weight = (1 << WEIGHT_BITS) - (self.first_mass + self.second_mass >> self.count_bits)
 
     def _rebuild(self) -> None:
-        """Turn the counts into tables. Every id keeps a chance."""
-        counts = self.counts if self.step else self.counts + 1
-        self.sizes = 1 + counts * ((1 << COUNT_BITS) - len(counts)) // counts.sum()
-        self.sizes[np.argmax(counts)] += (1 << COUNT_BITS) - self.sizes.sum()
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.id_of_slot = None
+        """Turn counts and credit into tables. Every symbol and every order keeps a chance."""
+        total, counts = 1 << self.count_bits, self.counts
+        self.sizes = (1 + counts * (total - len(counts)) // counts.sum()).astype(np.int32)
+        self.sizes[np.argmax(counts)] += total - self.sizes.sum()
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.symbol_of_slot = np.repeat(np.arange(len(counts), dtype=np.int32), self.sizes)
+        weights = 1 + self.credit[1:] * ((1 << WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
+        self.masses = (weights << self.count_bits).astype(np.int32)
+
 
-    def _reweigh(self) -> None:
-        """Turn the credit into weights. Every order keeps a chance to earn more."""
-        _, first, second = 1 + self.credit * ((1 << WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
-        rest = (1 << WEIGHT_BITS) - first - second
-        self.weights = rest, first << COUNT_BITS, second << COUNT_BITS
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` without the cost of checking bounds."""
+    return table.take(places, mode="wrap")
 
 
 def _trailer(body: bytes) -> bytes:
@@ -231,10 +240,6 @@ def _layout(n_ids: int) -> tuple[int, int]:
     return n_lanes, -(-n_ids // n_lanes)
 
 
-def _lane_words(n_lanes: int, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Room for the most words that the lanes can need, and where each lane's room starts."""
-    return np.zeros(n_lanes * (n_steps + 2), "<u4"), np.arange(n_lanes) * (n_steps + 2)
-
-
 def _filled(lengths: np.ndarray, n_steps: int) -> np.ndarray:
-    return (np.arange(n_steps + 2) < lengths[:, None]).ravel()
+    """Which words were written, of the most that the lanes could have needed."""
+    return (np.arange(n_steps + 2, dtype=np.uint16)[:, None] < lengths).ravel()

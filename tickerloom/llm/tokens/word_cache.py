@@ -1,30 +1,40 @@
 """Encoding texts with a ``tokenizers`` tokenizer, asking it about each different word only once."""
 
 import os
-from collections import defaultdict
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched, chain, count, islice
+from itertools import batched, chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickerloom.llm.texts import bounds_of
+from tickerloom.llm.frames import WHITE_SPACE
+from tickerloom.llm.texts import Spans, TextBuffer, bounds_of, slices
 
-# Beyond this many words, some 200 MB, the later half is forgotten. Common words come early.
-CACHE_WORDS = 1_300_000
+# Words are known by a 64-bit hash. Each has one slot, which it takes over from any other word.
+CACHE_SLOTS = 1 << 22
 
-# New words go to the tokenizer in one text, parted by a word that real texts hardly ever hold.
-WORDS_PER_CALL = 200
+# Once this many ids are remembered, the cache starts afresh. In all it takes 128 MB.
+CACHE_IDS = 1 << 24
+
+# New words go to the tokenizer many in one text, parted by a word that hardly ever occurs.
+WORDS_PER_TEXT = 100
 PARTING_WORD = b"\x01"
 
-# A tokenizer that encodes this word by word as it does whole pays no heed to white space.
-SPACING_PROBE = " It's  12 o'clock,\tand\nall is\r\n\fwell !\v( e ́ ) 3 4 ".encode()
+# After a letter, one of these begins a new word.
+MARKS = ".,;:!?#$%&*"
+
+# A tokenizer that encodes this by its words as it does whole can be asked word by word.
+PROBE = " It's  12 O'clock,\tand\nAll is\r\n\fwell !\v( e ́ ) 3 4 U.S. a;b:c!d?e#f$g%h&i*"
+
+_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
 
 
 class WordCache:
-    """A tokenizer that remembers words, if it is one whose tokens never span white space.
+    """A tokenizer that remembers words, if it ignores spacing and case and splits off punctuation.
 
     Any other tokenizer is given whole texts. The ids are the library's own either way, without
     special tokens added.
@@ -32,9 +42,7 @@ class WordCache:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        # Word number n has the ids from bounds[n] up to the next bound.
-        self.words: defaultdict[bytes, int] = defaultdict()
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.entries, self.ids, self.n_ids = None, None, 0
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -49,54 +57,96 @@ class WordCache:
     @cached_property
     def parting_id(self) -> int | None:
         """The id of ``PARTING_WORD``, if a text's ids are those of its words one after another."""
-        parting = self._ask(PARTING_WORD)
-        by_word = list(chain.from_iterable(map(self._ask, SPACING_PROBE.split())))
-        return parting[0] if len(parting) == 1 and by_word == self._ask(SPACING_PROBE) else None
+        buffer, words = _words(pa.array([PROBE]))
+        by_word, whole, parting = (
+            self._ask(texts)[0].tolist()
+            for texts in (_spelled(buffer, words, slice(None)), [PROBE.encode()], [PARTING_WORD])
+        )
+        return parting[0] if len(parting) == 1 and by_word == whole else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text. A null text has none."""
-        encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
         if self.parting_id is None:
-            ids, lengths = self._ask_singly(encoded)
+            ids, lengths = self._ask(texts.fill_null("").cast(pa.large_binary()).to_pylist())
             return ids, bounds_of(lengths)
-
-        if len(self.words) > CACHE_WORDS:
-            self._forget_from(CACHE_WORDS // 2)
-        self.words.default_factory = count(len(self.words)).__next__
-        by_text = [np.fromiter(map(self.words.__getitem__, x.split()), np.int64) for x in encoded]
-        self._learn_new_words()
-
-        numbers = np.concatenate(by_text)
-        starts = self.bounds[numbers]
-        lengths = self.bounds[1:][numbers] - starts
-        bounds = bounds_of(lengths)
-        places = np.repeat(starts - bounds[:-1], lengths)
-        places += np.arange(len(places))
-        return self.ids[places], bounds[bounds_of([len(each) for each in by_text])]
-
-    def _forget_from(self, number: int) -> None:
-        self.words = defaultdict(None, islice(self.words.items(), number))
-        self.bounds, self.ids = self.bounds[: number + 1], self.ids[: self.bounds[number]]
-
-    def _learn_new_words(self) -> None:
-        new = list(islice(reversed(self.words), len(self.words) + 1 - len(self.bounds)))[::-1]
-        if new:
-            ids, lengths = zip(*map(self._ask_together, batched(new, WORDS_PER_CALL)))
-            self.ids = np.concatenate([self.ids, *ids])
-            self.bounds = np.append(self.bounds, self.bounds[-1] + np.concatenate(lengths).cumsum())
-
-    def _ask_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has."""
-        ids = np.array(self._ask((b" %b " % PARTING_WORD).join([*words, b""])), np.int32)
+        ids, lengths = zip(*(self._encode_by_word(texts[part]) for part in slices(texts)))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.entries is None or self.n_ids > CACHE_IDS:
+            self.entries, self.ids = np.zeros(CACHE_SLOTS, _ENTRY), np.zeros(CACHE_IDS, np.int32)
+            self.n_ids = 0
+        buffer, words = _words(texts)
+        numbers, hashes = pd.factorize(buffer.hashes(words))
+        slots = (hashes & CACHE_SLOTS - 1).view(np.int64)
+        entries = self.entries.take(slots)
+
+        new = np.flatnonzero(entries["hash"] != hashes)
+        if len(new):
+            example = np.empty(len(hashes), np.int64)
+            example[numbers] = np.arange(len(numbers))
+            learned = self._learn(hashes[new], _spelled(buffer, words, example[new]))
+            entries.put(new, learned)
+            self.entries.put(slots[new], learned)
+
+        # The different words' ids are first copied side by side, where they are quick to reach.
+        lengths = entries["length"].astype(np.int64)
+        ids, bounds = _ranges(self.ids, entries["start"], lengths)
+        ids, bounds = _ranges(ids, bounds[numbers], lengths[numbers])
+        return ids, np.diff(bounds[words.bounds])
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Store the ids of new words, and return their entries."""
+        ids, lengths = self._ask_together(words)
+        bounds = self.n_ids + bounds_of(lengths)
+        self.n_ids = bounds[-1]
+        if self.n_ids > len(self.ids):
+            self.ids = np.pad(self.ids, (0, self.n_ids - len(self.ids)))
+        self.ids[bounds[0] : self.n_ids] = ids
+        return np.rec.fromarrays([hashes, bounds[:-1], lengths], _ENTRY)
+
+    def _ask_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parting = b" %b " % PARTING_WORD
+        ids, _ = self._ask(parting.join(some) + parting for some in batched(words, WORDS_PER_TEXT))
         is_parting = ids == self.parting_id
         ends = np.flatnonzero(is_parting)
         if len(ends) != len(words):
-            return self._ask_singly(words)
+            return self._ask(words)
         return ids[~is_parting], np.diff(ends, prepend=-1) - 1
 
-    def _ask_singly(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(self._ask(piece), np.int32) for piece in pieces]
-        return np.concatenate(each), np.array([len(ids) for ids in each])
+    def _ask(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encode = self.tokenizer.encode_batch_fast
+        each = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(each), np.int32), np.array([*map(len, each)])
 
-    def _ask(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+def _words(texts: pa.Array) -> tuple[TextBuffer, Spans]:
+    """The words of some texts, cut and spelled so that "The", "the" and "the," share one.
+
+    An initial is lowered only if it is ASCII and can't combine with the character after it.
+    """
+    buffer = TextBuffer(texts)
+    classes = buffer.classes(WHITE_SPACE, string.ascii_letters, MARKS)
+    before = np.roll(classes, 1)
+    edges = np.flatnonzero(((classes == 1) != (before == 1)) | (before == 2) & (classes == 3))
+    opening = np.flatnonzero(classes[edges] != 1)
+    starts, data = edges[opening], buffer.data
+    capitals = starts[data[starts] - ord("A") < 26]
+    data[capitals[data[capitals + 1] < 0x80]] += ord("a") - ord("A")
+    return buffer, buffer.spans(starts, edges[opening + 1])
+
+
+def _spelled(buffer: TextBuffer, words: Spans, chosen: np.ndarray | slice) -> list[bytes]:
+    ranges = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())
+    return [buffer.raw[start:end] for start, end in ranges]
+
+
+def _ranges(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """These ranges of ``values`` one after another, and their bounds."""
+    bounds = bounds_of(lengths)
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(len(places))
+    return values[places], bounds
