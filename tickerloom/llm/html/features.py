@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tickerloom.llm.html.dom import ARTICLE_CUE, CUE_BITS, KINDS, Forest, is_furniture
+from tickerloom.llm.html.dom import CUE_BITS, KINDS, Forest, is_furniture
 
 
 def node_features(forest: Forest) -> np.ndarray:
