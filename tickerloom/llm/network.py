@@ -63,7 +63,7 @@ class Network:
         random = np.random.default_rng(seed)
         n_inputs, n_classes = inputs.shape[1], targets.shape[1]
         seen = inputs if len(inputs) else np.zeros((1, n_inputs))
-        deviation = seen.std(axis=0, dtype=np.float64)
+        deviation = np.array([column.std(dtype=np.float64) for column in seen.T])
         parameters = (
             random.normal(0, np.sqrt(2 / n_inputs), (n_inputs, hidden_units)),
             np.zeros(hidden_units),

@@ -7,6 +7,7 @@ of labelled documents. No text is shuffled, in fitting or in scoring.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,8 +102,10 @@ def _examples(
         .groupBy(F.xxhash64("doc_id").alias("place"), "quality")
         .agg(F.min("inputs").alias("inputs"))
         .toArrow()
-        .sort_by("place")
     )
     shipped.unpersist()
-    inputs = examples["inputs"].combine_chunks().flatten().to_numpy()
-    return inputs.reshape(-1, vectors.pooled_size), examples["quality"].to_numpy()
+    order = np.argsort(examples["place"].to_numpy())
+    parts = (part.to_numpy(zero_copy_only=False) for part in examples["inputs"].chunks)
+    rows = list(chain.from_iterable(parts))
+    inputs = np.reshape([rows[number] for number in order], (-1, vectors.pooled_size))
+    return inputs, examples["quality"].to_numpy()[order]

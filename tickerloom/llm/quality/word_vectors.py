@@ -11,11 +11,13 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.llm.texts import TextBuffer, owners, slices
 
@@ -28,9 +30,9 @@ POOLING_WORDS = 2048
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector per word bucket."""
+    """A vector per word bucket. Half precision is enough to keep and ship them in."""
 
-    table: np.ndarray
+    stored: np.ndarray
 
     @classmethod
     def fit(
@@ -43,8 +45,8 @@ class WordVectors:
     ) -> WordVectors:
         """Sum the contexts of all words of all ``docs``, ``window`` words to either side."""
         random = np.random.default_rng(seed)
-        places = random.random((buckets, dimensions), np.float32).argsort(axis=1, kind="stable")
-        places = places[:, : len(INDEX_SIGNS)].T.astype(np.int16, order="C")
+        shuffled = random.permuted(np.tile(np.int16(range(dimensions)), (buckets, 1)), axis=1)
+        places = shuffled[:, : len(INDEX_SIGNS)].T.copy()
         names = [f"d{dimension}" for dimension in range(dimensions)]
 
         def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,22 +58,30 @@ class WordVectors:
             yield pa.record_batch([used, *sums[used].T], ["bucket", *names])
 
         schema = ", ".join(f"{name} bigint" for name in ("bucket", *names))
-        totals = docs.select("text").mapInArrow(sum_contexts, schema).groupBy("bucket").sum(*names)
-        used, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-        contexts, own = np.zeros((2, buckets, dimensions), np.float32)
-        for dimension, column in enumerate(columns):
-            contexts[used, dimension] = column
-        np.put_along_axis(own, places.T, INDEX_SIGNS, axis=1)
+        sums = docs.select("text").mapInArrow(sum_contexts, schema)
+        totals = sums.groupBy("bucket").agg(F.array(*map(F.sum, names)).cast("array<float>"))
+        contexts = np.zeros((buckets, dimensions), np.float32)
+        for batch in totals.toArrow().to_batches():
+            contexts[batch[0]] = batch[1].flatten().to_numpy().reshape(-1, dimensions)
 
         # All contexts are dominated by the same few common words, so that direction is taken out.
         # A word's own index vector then sets it apart from others that keep the same company.
-        typical = _unit(contexts.sum(axis=0, keepdims=True))
-        return cls(_unit(contexts - contexts @ typical.T * typical) + _unit(own))
+        (typical,) = _unit(contexts.sum(axis=0, keepdims=True))
+        for some in np.array_split(contexts, 32):
+            some[:] = _unit(some - np.outer(some @ typical, typical))
+        for place, sign in zip(places, INDEX_SIGNS):
+            contexts[np.arange(buckets), place] += sign / np.sqrt(len(INDEX_SIGNS))
+        return cls(contexts.astype(np.float16))
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The vectors in the precision that tasks compute in."""
+        return self.stored.astype(np.float32)
 
     @property
     def pooled_size(self) -> int:
         """The length of a document's vector."""
-        return 2 * self.table.shape[1]
+        return 2 * self.stored.shape[1]
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, over all its words; zeros for a text without any.
