@@ -72,6 +72,13 @@ def test_skips_are_those_of_a_plain_agenda(vocabulary, dropout):
         assert encode(vocabulary, texts, dropout, key).to_pylist() == expected
 
 
+def test_the_size_of_the_window_changes_nothing(vocabulary, monkeypatch):
+    texts = [prose(1), "", "inthe" * 40, None, prose(2)]
+    whole = encode(vocabulary, texts, 0.3)
+    monkeypatch.setattr("tickerloom.llm.tokens.merge_dropout.WINDOW_SYMBOLS", 7)
+    assert encode(vocabulary, texts, 0.3) == whole
+
+
 def test_more_dropout_gives_more_tokens(vocabulary):
     lengths = [len(encode(vocabulary, [prose(1, 50)], share)[0]) for share in (0, 0.1, 0.5, 1)]
     assert lengths == sorted(set(lengths))

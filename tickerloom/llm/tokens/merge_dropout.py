@@ -8,6 +8,7 @@ the position and the piece decides that, so a task that is run again gives the s
 """
 
 import heapq
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,9 @@ SPACE_MARK = "▁"
 # give every text back.
 NORMALISATION_PROBE = " Aﬁ  ①\té\n "
 
+# Symbols are merged about this many at a time, however long a text is.
+WINDOW_SYMBOLS = 1 << 16
+
 # Longer stretches get a heap for an agenda, since scanning for the best would be quadratic.
 LONGEST_SCANNED = 64
 
@@ -40,7 +44,7 @@ class Vocabulary:
     def __init__(self, model: bytes) -> None:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size, self.unknown = len(processor), processor.unk_id()
-        self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.byte_ids = np.int32([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         unchanged = f" {NORMALISATION_PROBE}".replace(" ", SPACE_MARK)
         if self.unknown in self.byte_ids or processor.normalize(NORMALISATION_PROBE) != unchanged:
             raise ValueError("lossless coding needs byte fallback and no text normalisation")
@@ -77,9 +81,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text, skipping the share ``dropout`` of merges as its key decides."""
         symbols, bounds = self._characters(texts)
-        text = owners(bounds)
-        places = keys[text] + (np.arange(len(symbols)) - bounds[text]).view(np.uint64) * STRIDE
-        symbols = _Merger(self, symbols, places, dropout).run()
+        origins = keys - bounds[:-1].view(np.uint64) * STRIDE
+        for start, cuts in self._windows(symbols):
+            end = start + cuts[-1]
+            places = np.arange(start, end, dtype=np.uint64) * STRIDE
+            places += origins[owners(bounds.clip(start, end))]
+            symbols[start:end] = _Merger(self, symbols[start:end], places, dropout).run(cuts)
         kept = np.flatnonzero((symbols != MERGED_AWAY) & (symbols != self.unknown))
         bounds = np.searchsorted(kept, bounds).astype(np.int32)
         ids = symbols[kept].astype(np.int32)
@@ -113,17 +120,31 @@ class Vocabulary:
         kept = np.flatnonzero(is_lead | (own < 0))
         return symbols[kept], np.searchsorted(kept, buffer.bounds)
 
+    def _windows(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The start of each window, and where its stretches end, counted from there.
 
-class _Merger:
-    """Symbols as a linked list, and at each one the candidate that it forms with the next.
+        No piece spans two characters that are never neighbours inside one. The text falls apart at
+        such places into stretches, mostly words, whose agendas don't affect each other.
+        """
+        start, length = 0, WINDOW_SYMBOLS
+        while start < len(symbols) - 1:
+            window = symbols[start : start + length].astype(np.int64)
+            apart = self.inner_pairs.get_indexer(window[:-1] * self.size + window[1:]) < 0
+            if len(cuts := np.flatnonzero(apart) + 1):
+                yield start, cuts
+                start, length = start + cuts[-1], WINDOW_SYMBOLS
+            else:
+                length *= 2
 
-    No piece spans two characters that are never neighbours inside one. The text falls apart at such
-    places into stretches, mostly words, whose agendas don't affect each other.
-    """
+
+class _Merger:
+    """Symbols as a linked list, and at each one the candidate that it forms with the next."""
 
     def __init__(
         self, vocabulary: Vocabulary, symbols: np.ndarray, places: np.ndarray, dropout: float
     ) -> None:
+        # The list is a ring, closed by a symbol that merges with nothing.
+        symbols = np.append(symbols, vocabulary.unknown)
         self.vocabulary, self.symbols, self.places = vocabulary, symbols, places
         self.skip_below = int(dropout * (1 << 53))
         positions = np.arange(len(symbols))
@@ -131,16 +152,14 @@ class _Merger:
         self.merged, self.agenda = np.empty((2, len(symbols)), np.int64)
         self._propose(positions)
 
-    def run(self) -> np.ndarray:
-        """The symbols once every agenda is empty."""
-        pairs = self.symbols[:-1] * self.vocabulary.size + self.symbols[1:]
-        cuts = np.flatnonzero(self.vocabulary.inner_pairs.get_indexer(pairs) < 0) + 1
+    def run(self, cuts: np.ndarray) -> np.ndarray:
+        """The symbols once the agendas of the stretches that end at ``cuts`` are empty."""
         stretches = np.stack([np.append(0, cuts[:-1]), cuts], axis=1)
         lengths = stretches[:, 1] - stretches[:, 0]
         self._merge_together(stretches[(lengths > 1) & (lengths <= LONGEST_SCANNED)])
         for start, end in stretches[lengths > LONGEST_SCANNED]:
             self._merge_by_heap(start, end)
-        return self.symbols
+        return self.symbols[:-1]
 
     def _merge_together(self, stretches: np.ndarray) -> None:
         """Each pass takes the top candidate off the agenda of every stretch."""
