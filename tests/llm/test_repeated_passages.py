@@ -25,17 +25,19 @@ from tickerloom.llm.dedup.sentences import remove_repeated_spans
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s|$)|\S(?=[^\S\n]*$))""", re.M | re.ASCII)
 
 
-def lines_removed_in_turn(texts, length):
+def lines_removed_in_turn(texts, length, min_words=float("inf")):
     seen, results = set(), []
     for text in texts:
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         removed = set()
-        for at in range(len(filled) - length + 1):
-            run = tuple(lines[number].strip() for number in filled[at : at + length])
-            if run in seen:
-                removed.update(range(filled[at], filled[at + length - 1] + 1))
-            seen.add(run)
+        for at, count in product(range(len(filled)), range(1, length + 1)):
+            run = tuple(lines[number].strip() for number in filled[at : at + count])
+            is_long = count == length or len(split_words(" ".join(run))) >= min_words
+            if len(run) == count and is_long:
+                if run in seen:
+                    removed.update(range(filled[at], filled[at + count - 1] + 1))
+                seen.add(run)
         kept = (line for number, line in enumerate(lines) if number not in removed)
         results.append(("\n".join(kept), sorted(removed)))
     return results
@@ -68,6 +70,30 @@ def test_every_repeated_run_of_lines_goes_however_common_its_lines_are(spark, le
     assert [(row.text, row.removed_lines) for row in rows] == lines_removed_in_turn(texts, length)
 
 
+@pytest.mark.parametrize("line_words", [(60,), (30, 30), (59, 1), (9,), (2, 1)])
+def test_a_passage_goes_though_it_has_only_one_or_two_lines(spark, line_words):
+    passage = "\n".join(sentence(seed, length) for seed, length in enumerate(line_words))
+    rows = [
+        (f"Title\n{passage}\nEnd", f"Title\n{passage}\nEnd"),
+        (f"Above\n{passage}\nBelow", "Above\nBelow"),
+        (passage, ""),
+        (f"{passage}\n{sentence('own')}\nTitle", f"{sentence('own')}\nTitle"),
+    ]
+    texts, expected = zip(*rows)
+    found = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert tuple(row.text for row in found) == expected
+
+
+@pytest.mark.parametrize("settings", [(3, 3), (4, 6)])
+def test_every_repeated_run_with_enough_words_goes(spark, settings):
+    draw = random.Random(settings[0])
+    lines = ["", " ", *(" \t".join(f"{key}" * n) + "\r" for key in range(7) for n in (1, 2, 4, 7))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 12))) for _ in range(150)]
+    rows = remove_repeated_lines(documents(spark, texts), *settings).orderBy("doc_id").collect()
+    expected = lines_removed_in_turn(texts, *settings)
+    assert [(row.text, row.removed_lines) for row in rows] == expected
+
+
 def test_winnowing_selects_few_lines_but_one_in_every_window(spark):
     text = "\n".join(f"line {number}" for number in range(3000))
     selected = sorted(row.line for row in fingerprints(documents(spark, [text]), 7).collect())

@@ -3,12 +3,13 @@
 1. **Winnow.** Every window of ``min_lines`` line hashes selects its smallest as a fingerprint
    (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003). Two copies
    of a run that long are certain to select the same line, yet only about ``2 / (min_lines + 1)``
-   of all lines are selected.
+   of all lines are selected. A line may be a whole paragraph, so every shorter run that has
+   ``min_words`` selects its smallest too.
 2. **Join** the positions that share a fingerprint. Most share it with none, and end here.
 3. **Extend** each match to the lines before and after it. Comparing positions pair by pair would
    be quadratic, and comparing them only with the first would miss a run whose fingerprint first
    occurs in other company. So they are extended together: for every way of growing the match to
-   ``min_lines``, the positions that still agree form a group.
+   such a run, the positions that still agree form a group.
 4. **Delete** all but the earliest of each group. Fingerprints are at most a window apart, so their
    extensions overlap and add up to whole runs, however long.
 
@@ -29,8 +30,14 @@ MIN_LINES = 3
 DOCUMENT = ("doc_id", "text_hash")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts at an earlier place.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = None
+) -> DataFrame:
+    """Delete every run of lines that also starts at an earlier place.
+
+    A run is at least ``min_lines`` lines, or fewer that have ``min_words``. By default these are
+    the fewest words that ``min_lines`` lines can hold, one each, so it doesn't matter over how many
+    lines a passage is spread. Anything shorter, such as a lone heading or bracket, stays.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Lines
     compare without the white space at their ends. Blank lines are stepped over: they don't count,
@@ -42,14 +49,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
+    min_words = min_lines if min_words is None else min_words
     texts = docs.select("doc_id", "text").dropna()
-    prints = staged(fingerprints(texts, min_lines), "line-fingerprints")
+    prints = staged(fingerprints(texts, min_lines, min_words), "line-fingerprints")
     shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1)
     placed = prints.withColumn("place", F.xxhash64("doc_id", "line"))
     matches = lookup(placed, shared, ["fingerprint"], "place", counts=shared)
 
-    runs = staged(_extended(matches, min_lines), "line-runs")
-    position = [*DOCUMENT, "first_line"]
+    runs = staged(_extended(matches, min_lines, min_words), "line-runs")
+    position = [*DOCUMENT, "first_line", "last_line"]
     earliest = runs.groupBy("run").agg(F.min(F.struct(*position)).alias("at")).select("at.*")
     deletions = (
         runs.join(earliest, position, "left_anti")
@@ -67,59 +75,80 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     )
 
 
-def fingerprints(docs: DataFrame, window: int) -> DataFrame:
+def fingerprints(docs: DataFrame, window: int, min_words: int | None = None) -> DataFrame:
     """One row per selected ``line``: its ``fingerprint``, and the lines ``before`` and ``after``.
 
-    Of equal smallest hashes, a window selects the last. A text shorter than a window has none.
+    Every window selects a line, and so does every shorter run with ``min_words``, if that is given.
+    Of equal smallest hashes, it selects the last. ``n_words`` is counted only up to ``min_words``.
     """
 
     def numbered(line: Column, number: Column) -> Column:
-        bare = F.btrim(line, F.lit(WHITE_SPACE))
-        return F.when(bare != "", F.struct(*named(hash=F.xxhash64(bare), number=number)))
+        def described(bare: Column) -> Column:
+            n_words = F.size(F.split(bare, f"[{WHITE_SPACE}]+", min_words or 1))
+            fields = named(hash=F.xxhash64(bare), number=number, n_words=n_words)
+            return F.when(bare != "", F.struct(*fields))
+
+        return let(F.btrim(line, F.lit(WHITE_SPACE)), described)
 
     def selected(lines: Column) -> Column:
-        def minimum_at(_: Column, start: Column) -> Column:
-            backwards = F.reverse(F.slice(lines, start + 1, window)["hash"])
-            from_end = F.array_position(backwards, F.array_min(backwards)).cast("int")
-            return start + window - from_end
+        def minima(length: int) -> Column:
+            def minimum_at(_: Column, start: Column) -> Column:
+                run = F.slice(lines, start + 1, length)
+                backwards = F.reverse(run["hash"])
+                from_end = F.array_position(backwards, F.array_min(backwards)).cast("int")
+                return F.when(_is_run(run, window, min_words), start + length - from_end)
+
+            firsts = F.slice(lines, 1, F.greatest(F.size(lines) - length + 1, F.lit(0)))
+            return F.transform(firsts, minimum_at)
 
         def with_neighbours(at: Column) -> Column:
             n_before = F.least(at, F.lit(window - 1))
             return F.struct(
                 *named(fingerprint=lines[at]["hash"], line=lines[at]["number"]),
+                lines[at]["n_words"].alias("n_words"),
                 F.slice(lines, at - n_before + 1, n_before).alias("before"),
                 F.slice(lines, at + 2, window - 1).alias("after"),
             )
 
-        firsts = F.slice(lines, 1, F.greatest(F.size(lines) - window + 1, F.lit(0)))
-        return F.transform(F.array_distinct(F.transform(firsts, minimum_at)), with_neighbours)
+        places = F.array_compact(F.concat(*map(minima, range(1, window + 1))))
+        return F.transform(F.array_distinct(places), with_neighbours)
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), numbered))
     identified = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     return identified.select(*DOCUMENT, F.inline(let(lines, selected)))
 
 
-def _extended(matches: DataFrame, length: int) -> DataFrame:
-    """Every ``run`` of ``length`` lines that a fingerprint grows into, to either side.
+def _is_run(lines: Column, window: int, min_words: int | None) -> Column:
+    """Whether these lines fill a window or have ``min_words``."""
+    is_window = F.size(lines) == window
+    if min_words is None:
+        return is_window
+    n_words = F.aggregate(lines["n_words"], F.lit(0), lambda total, count: total + count)
+    return is_window | (n_words >= min_words)
+
+
+def _extended(matches: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Every ``run`` of up to ``window`` lines that a fingerprint grows into, to either side.
 
     A run with a smaller hash in it is left to that fingerprint.
     """
-    own = F.array(F.struct(*named(hash=F.col("fingerprint"), number=F.col("line"))))
+    own = named(hash=F.col("fingerprint"), number=F.col("line"), n_words=F.col("n_words"))
     n_before = F.col("n_before")
+    most_after = F.least(F.size("after"), window - 1 - n_before)
     lines = F.concat(
         F.slice("before", F.size("before") - n_before + 1, n_before),
-        own,
-        F.slice("after", 1, length - 1 - n_before),
+        F.array(F.struct(*own)),
+        F.slice("after", 1, F.col("n_after")),
     )
     hashes, numbers = F.col("lines.hash"), F.col("lines.number")
+    ends = named(first_line=F.array_min(numbers), last_line=F.array_max(numbers))
     return (
         matches.withColumn("n_before", F.explode(F.sequence(F.lit(0), F.size("before"))))
+        .withColumn("n_after", F.explode(F.sequence(F.lit(0), most_after)))
         .withColumn("lines", lines)
-        .where((F.size(hashes) == length) & (F.array_min(hashes) == F.col("fingerprint")))
-        .select(
-            *DOCUMENT,
-            *named(run=F.xxhash64(hashes), first_line=numbers[0], last_line=numbers[length - 1]),
-        )
+        .where(F.array_min(hashes) == F.col("fingerprint"))
+        .where(_is_run(F.col("lines"), window, min_words))
+        .select(*DOCUMENT, F.xxhash64(hashes).alias("run"), *ends)
     )
 
 

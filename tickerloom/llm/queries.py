@@ -120,14 +120,20 @@ LINE_DEDUP_SQL = r"""WITH lines AS (
   SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
   FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), filled AS (
-  SELECT doc_id, number, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
+  SELECT doc_id, number, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare,
+         len(regexp_extract_all(line, '[^ \t-\r]+')) AS n_words
   FROM lines WHERE bare <> ''
-), runs AS (
-  SELECT doc_id, number AS first_line, max(number) OVER run AS last_line, list(bare) OVER run AS run
+), windows AS (
+  SELECT doc_id, list(number) OVER ahead AS numbers, list(bare) OVER ahead AS bare_lines,
+         list(n_words) OVER ahead AS word_counts
   FROM filled
-  WINDOW run AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+  SELECT doc_id, numbers[1] AS first_line, numbers[n] AS last_line, bare_lines[1:n] AS run
+  FROM windows, range(1, 4) AS lengths(n)
+  WHERE n <= len(numbers) AND list_sum(word_counts[1:n]) >= 3
 ), repeats AS (
-  SELECT * FROM runs WHERE len(run) = 3
+  SELECT * FROM runs
   QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), removed AS (
   SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number, true AS is_removed
