@@ -43,7 +43,7 @@ def lines_removed_in_turn(texts, length, min_words=float("inf")):
     return results
 
 
-def spans_removed_in_turn(texts, length=3, span_words=25, min_words=25):
+def spans_removed_in_turn(texts, length=3, span_words=25, min_words=4):
     seen, results = set(), []
     for text in texts:
         sentences, covered = list(SENTENCE.finditer(text)), set()
@@ -147,6 +147,14 @@ def test_every_repeated_span_of_sentences_goes(spark, settings):
         assert ranges or row.text == text
 
 
+@pytest.mark.parametrize("sentence_words", [(2, 1, 1), (8, 8, 8)])
+def test_a_repeated_span_of_short_sentences_goes(spark, sentence_words):
+    passage = " ".join(sentence(seed, length) for seed, length in enumerate(sentence_words))
+    docs = documents(spark, [passage, f"Before. {passage} After."])
+    found = remove_repeated_spans(docs).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [passage, "Before. After."]
+
+
 def test_span_dedup_on_the_sample(spark, sample_dir):
     texts = dict(sorted(stored(sample_dir, "documents", "doc_id", "text").items()))
     rows = by_key(queries.span_dedup(spark, sample_dir), "doc_id")

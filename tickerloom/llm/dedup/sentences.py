@@ -22,8 +22,8 @@ SPAN_SENTENCES = 3
 # Fewer sentences make a span too if they have this many words, so long ones can't hide a passage.
 SPAN_WORDS = 25
 
-# A few very short sentences in a row repeat by chance, so a shorter passage is left alone.
-MIN_WORDS = 25
+# Three one-word sentences, such as "Yes. No. Yes.", may repeat by chance. Any longer passage goes.
+MIN_WORDS = 4
 
 STOPS = ".!?"
 CLOSERS = "\"')]"
