@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, prices, run_sql
 from tickerloom.operators import skew
-from tickerloom.operators.components import component_roots
+from tickerloom.operators.components import _contract_batches, component_roots
 from tickerloom.operators.correlations import watchlist_correlations
 from tickerloom.operators.groups import map_groups
 from tickerloom.operators.returns import daily_returns
@@ -97,6 +97,22 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, request, batches):
     assert_same_rows(roots, expected)
 
 
+def test_few_links_are_contracted_on_all_cores_even_around_one_hub(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    n_busy = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        batches = list(batches)
+        n_busy.add(int(bool(batches)))
+        return _contract_batches(batches)
+
+    monkeypatch.setattr("tickerloom.operators.components._contract_batches", counted)
+    links = spark.range(1, 100 * n_cores).withColumn("hub", F.lit(0))
+    roots = component_roots(links, "id", "hub")
+    assert_same_rows(roots, [(node, 0) for node in range(1, 100 * n_cores)])
+    assert n_busy.value >= n_cores
+
+
 def all_twins(returns):
     """Every twin pair, from the full correlation matrix of each year."""
     twins = {}

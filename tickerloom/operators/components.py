@@ -26,7 +26,10 @@ def component_roots(links: DataFrame, source: str, target: str) -> DataFrame:
     """``(node, root)`` for every linked node but the roots, the smallest of their components."""
     ends = named(high=F.greatest(source, target), low=F.least(source, target))
     edges = staged(links.select(*ends), "links")
-    edges = edges.coalesce(edges.count() // LINKS_PER_TASK + 1)
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, edges.count() // LINKS_PER_TASK + 1)
+    # Ranges keep a node's links together, yet cut those of a hub, which a hash would give one task.
+    edges = edges.repartitionByRange(n_tasks, "low", "high")
     with temporary_defaults(links.sparkSession, CONTRACTION_SETTINGS):
         edges = checkpoint(edges.mapInPandas(_contract_batches, edges.schema).distinct())
     while not _are_stars(edges):
