@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tickerloom.models.forest import Forest
+from tickerloom.models.forest import Forest, fit_forests
 from tickerloom.models.logistic import Logistic
 
 both_learners = pytest.mark.parametrize("learner", [Logistic(), Forest()], ids=["lr", "rf"])
@@ -100,3 +100,27 @@ def test_forest_depends_on_its_seed_and_on_nothing_else():
 def test_forest_refuses_a_depth_that_it_cannot_grow():
     with pytest.raises(ValueError, match="max_depth"):
         Forest(max_depth=0)
+
+
+def test_forests_grown_together_equal_those_grown_alone():
+    features, labels = sample(400)
+    features[:, 1], features[:, 3] = features[:, 1].round(), 7
+    forests = [Forest(30, 2), Forest(7, 4, 3), Forest(), Forest(9, 1, 1, seed=5), Forest(30, 2)]
+    for forest, models in zip(forests, fit_forests(forests, features, labels, [3, 200, 400])):
+        for cut, model in zip([3, 200, 400], models, strict=True):
+            np.testing.assert_equal(model, forest.fit(features, labels, [cut])[0])
+
+
+def test_a_forest_is_the_same_beside_a_fold_with_thousands_of_rows():
+    features, labels = sample(4500)
+    beside, _ = Forest().fit(features, labels, [3700, 4500])
+    np.testing.assert_equal(beside, Forest().fit(features, labels, [3700])[0])
+
+
+def test_leaving_out_the_nodes_that_no_scored_row_reaches_changes_no_answer():
+    features, labels = sample(510)
+    forest, block = Forest(max_depth=4), features[500:]
+    (whole,) = forest.fit(features, labels, [500])
+    ((partial,),) = fit_forests([forest], features, labels, [500], [block])
+    assert (partial.predict(block) == whole.predict(block)).all()
+    assert np.isfinite(partial.thresholds).sum() < np.isfinite(whole.thresholds).sum()
