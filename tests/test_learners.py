@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tickerloom.models.forest import Forest, fit_forests
-from tickerloom.models.logistic import Logistic
+from tickerloom.models.logistic import Logistic, loss_sums, loss_terms
 
 both_learners = pytest.mark.parametrize("learner", [Logistic(), Forest()], ids=["lr", "rf"])
 
@@ -124,3 +124,17 @@ def test_leaving_out_the_nodes_that_no_scored_row_reaches_changes_no_answer():
     ((partial,),) = fit_forests([forest], features, labels, [500], [block])
     assert (partial.predict(block) == whole.predict(block)).all()
     assert np.isfinite(partial.thresholds).sum() < np.isfinite(whole.thresholds).sum()
+
+
+@pytest.mark.parametrize("scale", [0, 1, 1000])
+def test_terms_prepared_once_give_each_model_the_sums_over_its_own_rows(scale):
+    features, labels = sample(50)
+    sizes, coefficients = np.array([0, 20, 45]), scale * np.linspace(-1, 1, 21).reshape(3, 7)
+    found = loss_sums(loss_terms(features, labels, np.zeros(6)), sizes, coefficients)
+    for size, weights, sums in zip(sizes, coefficients, found):
+        design, rises = np.column_stack([np.ones(size), features[:size]]), labels[:size]
+        logits = design @ weights
+        chances = np.exp(-np.logaddexp(0, -logits))
+        loss = (np.logaddexp(0, logits) - rises * logits).sum()
+        hessian = design.T * chances * (1 - chances) @ design
+        assert sums == pytest.approx([loss, *(chances - rises) @ design, *hessian.flat], abs=1e-9)

@@ -65,39 +65,62 @@ class Logistic:
     ) -> list[LogisticModel]:
         """One model for each of the rising ``cuts``, trained on that many leading rows."""
         origin = features[: cuts[0]].mean(axis=0)
-        design = design_matrix(features[: cuts[-1]], origin)
+        terms = loss_terms(features[: cuts[-1]], labels[: cuts[-1]], origin)
         models = []
         for start in range(0, len(cuts), FOLDS_AT_ONCE):
             sizes = np.asarray(cuts[start : start + FOLDS_AT_ONCE])
-            trains = np.arange(sizes[-1])[:, None] < sizes
-            sums_at = partial(loss_sums, design[: sizes[-1]], labels[: sizes[-1]], trains)
+            sums_at = partial(loss_sums, terms, sizes)
             models += fit_together(sums_at, origin, len(sizes), self.penalty)
         return models
 
 
-def design_matrix(features: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    """A column of ones, then the features as distances from ``origin``."""
-    distances = np.clip(features - origin, -LARGEST_VALUE, LARGEST_VALUE)
-    return np.column_stack([np.ones(len(features)), distances])
+class LossTerms(NamedTuple):
+    """What every pass needs of the rows, with one column per row.
+
+    A row's design is a one, then its features as distances from an origin. ``signed`` is that with
+    the sign flipped on rises, which makes a logit the log-odds of the wrong label. ``products``
+    has the product of every two of its entries, and ``pairs`` finds each by its place in a Hessian.
+    """
+
+    signed: np.ndarray
+    products: np.ndarray
+    pairs: np.ndarray
+
+
+def loss_terms(features: np.ndarray, labels: np.ndarray, origin: np.ndarray) -> LossTerms:
+    """The part of :func:`loss_sums` that doesn't depend on the coefficients."""
+    design = np.ones((len(origin) + 1, len(features)))
+    design[1:] = np.clip(features - origin, -LARGEST_VALUE, LARGEST_VALUE).T
+    one, other = np.triu_indices(len(design))
+    pairs = np.empty((len(design), len(design)), int)
+    pairs[one, other] = pairs[other, one] = np.arange(len(one))
+    return LossTerms(design * (1.0 - 2.0 * labels), design[one] * design[other], pairs.ravel())
 
 
-def loss_sums(
-    design: np.ndarray, labels: np.ndarray, trains: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
-    """Per model, one row with its log-loss, gradient and flattened Hessian over these rows.
+def loss_sums(terms: LossTerms, sizes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """Per model, one row with its log-loss, gradient and flattened Hessian.
 
-    ``trains`` says, by row and model, which rows belong to which training set.
+    Each model trains on as many leading rows as ``sizes`` says.
     """
-    # With the sign flipped on rises, a logit is the log-odds of the wrong label.
-    signed = design * (1 - 2 * labels[:, None])
-    logits = signed @ coefficients.T * trains
-    capped = np.minimum(logits, LARGEST_LOGIT)
-    odds = np.exp(capped) * trains
-    right = 1 / (1 + odds)
-    wrong = odds * right
-    loss = (logits - capped - np.log(right)).sum(axis=0)
-    products = (design[:, :, None] * design[:, None, :]).reshape(len(design), -1)
-    return np.column_stack([loss, wrong.T @ signed, (wrong * right).T @ products])
+    n_shared, n_rows = sizes.min(), sizes.max()
+    signed, products = terms.signed[:, :n_rows], terms.products[:, :n_rows]
+    trains = np.arange(n_shared, n_rows) < sizes[:, None]
+    logits = coefficients @ signed
+    logits[:, n_shared:] *= trains
+    excess = 0.0
+    if logits.max(initial=0) > LARGEST_LOGIT:
+        excess = np.maximum(logits - LARGEST_LOGIT, 0).sum(axis=1)
+        np.minimum(logits, LARGEST_LOGIT, out=logits)
+    # Arrays are overwritten once they are used up, so that a pass stays in the CPU's cache.
+    odds = np.exp(logits, out=logits)
+    odds[:, n_shared:] *= trains
+    right = 1 + odds
+    np.divide(1, right, out=right)
+    wrong = np.multiply(odds, right, out=odds)
+    gradient = wrong @ signed.T
+    hessian = np.multiply(wrong, right, out=wrong) @ products.T
+    loss = excess - np.log(right, out=right).sum(axis=1)
+    return np.column_stack([loss, gradient, hessian[:, terms.pairs]])
 
 
 def fit_together(

@@ -18,9 +18,9 @@ from tickerloom.models.forest import Forest
 from tickerloom.models.logistic import (
     Logistic,
     LogisticModel,
-    design_matrix,
     fit_together,
     loss_sums,
+    loss_terms,
 )
 from tickerloom.models.walk_forward import feature_matrix, from_lists, signal_from, to_lists
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row
@@ -199,9 +199,10 @@ def _partial_sums(
 ) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
-        design = design_matrix(feature_matrix(batch), origin)
-        trains = batch["known_from"].to_numpy()[:, None] <= np.asarray(periods)
-        sums = loss_sums(design, batch["label"].to_numpy(), trains, coefficients)
+        batch = batch.sort_by("known_from")
+        terms = loss_terms(feature_matrix(batch), batch["label"].to_numpy(), origin)
+        sizes = batch["known_from"].to_numpy().searchsorted(periods, "right")
+        sums = loss_sums(terms, sizes, coefficients)
         total = sums if total is None else total + sums
     if total is not None:
         yield pa.record_batch({"entry": np.arange(total.size), "part": total.ravel()})
