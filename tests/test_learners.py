@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tickerloom.models.forest import Forest, fit_forests
-from tickerloom.models.logistic import Logistic, loss_sums, loss_terms
+from tickerloom.models.logistic import Logistic, fit_together, loss_sums, loss_terms
 
 both_learners = pytest.mark.parametrize("learner", [Logistic(), Forest()], ids=["lr", "rf"])
 
@@ -138,3 +138,19 @@ def test_terms_prepared_once_give_each_model_the_sums_over_its_own_rows(scale):
         loss = (np.logaddexp(0, logits) - rises * logits).sum()
         hessian = design.T * chances * (1 - chances) @ design
         assert sums == pytest.approx([loss, *(chances - rises) @ design, *hessian.flat], abs=1e-9)
+
+
+def test_a_small_fit_that_converges_slowly_costs_the_large_one_no_passes():
+    features, labels = sample(2000)
+    features[:200], labels[:200] = np.tile(features[:5], (40, 1)), np.tile([0, 1, 1, 0, 1], 40)
+    origin, sizes, passes = features[:200].mean(axis=0), np.array([200, 2000]), np.zeros(2)
+    terms = loss_terms(features, labels, origin)
+
+    def sums_at(models, coefficients):
+        passes[models] += 1
+        return loss_sums(terms, sizes[models], coefficients)
+
+    for size, model in zip(sizes, fit_together(sums_at, origin, 2, 1.0)):
+        expected = brute_force.logistic_weights(features[:size], labels[:size])
+        assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-6)
+    assert passes[1] <= 5 < passes[0]

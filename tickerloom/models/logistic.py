@@ -69,7 +69,7 @@ class Logistic:
         models = []
         for start in range(0, len(cuts), FOLDS_AT_ONCE):
             sizes = np.asarray(cuts[start : start + FOLDS_AT_ONCE])
-            sums_at = partial(loss_sums, terms, sizes)
+            sums_at = partial(_fold_sums, terms, sizes)
             models += fit_together(sums_at, origin, len(sizes), self.penalty)
         return models
 
@@ -123,23 +123,36 @@ def loss_sums(terms: LossTerms, sizes: np.ndarray, coefficients: np.ndarray) ->
     return np.column_stack([loss, gradient, hessian[:, terms.pairs]])
 
 
+def _fold_sums(
+    terms: LossTerms, sizes: np.ndarray, models: np.ndarray, coefficients: np.ndarray
+) -> np.ndarray:
+    return loss_sums(terms, sizes[models], coefficients)
+
+
 def fit_together(
-    sums_at: Callable[[np.ndarray], np.ndarray], origin: np.ndarray, n_models: int, penalty: float
+    sums_at: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    origin: np.ndarray,
+    n_models: int,
+    penalty: float,
 ) -> list[LogisticModel]:
     """Fit ``n_models`` models, given a pass that returns :func:`loss_sums` over all rows.
 
+    A pass is given the numbers and the coefficients of only those models that haven't converged.
+    One small training set that needs many passes thus doesn't drag the large ones along.
+
     ``origin`` should be the feature means of the smallest training set. That lies inside all the
     others, which keeps the sums well conditioned for each of them.
     """
     size = len(origin) + 1
 
-    def one_pass(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        loss, gradient, hessian = np.split(sums_at(coefficients), [1, 1 + size], axis=1)
-        return loss[:, 0], gradient, hessian.reshape(-1, size, size)
-
     # At zero every probability is one half, so the first pass also yields counts and moments.
     best = np.zeros((n_models, size))
-    loss, gradient, hessian = one_pass(best)
+    sums = sums_at(np.arange(n_models), best)
+
+    def newest_sums() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return sums[:, 0], sums[:, 1 : 1 + size], sums[:, 1 + size :].reshape(-1, size, size)
+
+    loss, gradient, hessian = newest_sums()
     n_rows = 4 * hessian[:, 0, 0]
     n_up = n_rows / 2 - gradient[:, 0]
     moments = 4 * hessian / n_rows[:, None, None]
@@ -169,7 +182,9 @@ def fit_together(
         step[~is_open] = 0
         if not is_open.any():
             break
-        loss, gradient, hessian = one_pass(((best + step)[:, None, :] @ standardise)[:, 0])
+        coefficients = ((best + step)[:, None, :] @ standardise)[:, 0]
+        sums[is_open] = sums_at(np.flatnonzero(is_open), coefficients[is_open])
+        loss, gradient, hessian = newest_sums()
 
     intercepts = best[:, 0] + one_class_intercept
     return list(map(LogisticModel, intercepts, best[:, 1:], origin + shifts, scales, ~is_open))

@@ -29,6 +29,9 @@ from tickerloom.sources.schemas import BAR_KEY
 
 FOREST_BINS = 128
 
+# A task sums this many rows at a time, which keeps its arrays of models by rows in the CPU's cache.
+ROWS_AT_ONCE = 2000
+
 # The parts of a logistic model that its linear term is made of.
 LOGIT_PARTS = ("intercept", "weights", "means", "scales")
 
@@ -168,7 +171,7 @@ def _fit_growing_sets(
     """For each of the rising ``periods``, a model of the rows that are ``known_from`` it or before.
 
     In every pass a task boils its rows down to 57 sums per model, and only their totals leave
-    the cluster.
+    the cluster. A pass takes only the rows of the models that haven't converged yet.
     """
     training = rows.where(F.col("known_from") <= periods[-1]).select(
         *FEATURES, "label", "known_from"
@@ -178,11 +181,13 @@ def _fit_growing_sets(
         return []
     origin = np.array(means)
 
-    def sums_at(coefficients: np.ndarray) -> np.ndarray:
-        task = partial(_partial_sums, origin=origin, periods=periods, coefficients=coefficients)
-        parts = training.mapInArrow(task, "entry bigint, part double")
+    def sums_at(models: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        due = [periods[model] for model in models]
+        task = partial(_partial_sums, origin=origin, periods=due, coefficients=coefficients)
+        needed = training.where(F.col("known_from") <= due[-1])
+        parts = needed.mapInArrow(task, "entry bigint, part double")
         totals = parts.groupBy("entry").agg(F.sum("part").alias("total")).collect()
-        return np.array([row.total for row in sorted(totals)]).reshape(len(periods), -1)
+        return np.array([row.total for row in sorted(totals)]).reshape(len(due), -1)
 
     models = fit_together(sums_at, origin, len(periods), learner.penalty)
     if n_open := sum(not model.converged for model in models):
@@ -199,10 +204,13 @@ def _partial_sums(
 ) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
-        batch = batch.sort_by("known_from")
-        terms = loss_terms(feature_matrix(batch), batch["label"].to_numpy(), origin)
-        sizes = batch["known_from"].to_numpy().searchsorted(periods, "right")
-        sums = loss_sums(terms, sizes, coefficients)
-        total = sums if total is None else total + sums
+        for rows in pa.table(batch).sort_by("known_from").to_batches(ROWS_AT_ONCE):
+            terms = loss_terms(feature_matrix(rows), rows["label"].to_numpy(), origin)
+            sizes = rows["known_from"].to_numpy().searchsorted(periods, "right")
+            first = sizes.searchsorted(1)
+            sums = loss_sums(terms, sizes[first:], coefficients[first:])
+            if total is None:
+                total = np.zeros((len(periods), sums.shape[1]))
+            total[first:] += sums
     if total is not None:
         yield pa.record_batch({"entry": np.arange(total.size), "part": total.ravel()})
