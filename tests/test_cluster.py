@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tickerloom import cluster
 from tickerloom.cluster import cached, checkpoint, in_parallel, scratch_folder, shared_folder
 from tickerloom.session import temporary_defaults, temporary_settings
 
@@ -53,3 +54,12 @@ def test_parallel_actions_return_in_order_and_pass_failures_on(spark):
     assert in_parallel(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_tasks_follow_the_size_of_the_input_files(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "100% of the+rows"
+    spark.range(0, 1000, 1, 3).write.parquet(str(folder))
+    n_bytes = sum(file.stat().st_size for file in folder.glob("part-*"))
+    monkeypatch.setattr(cluster, "INPUT_BYTES_PER_TASK", 1)
+    assert cluster.tasks_for_input(spark.read.parquet(str(folder))) == n_bytes
+    assert cluster.tasks_for_input(spark.range(1000)) == 0

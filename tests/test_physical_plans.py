@@ -1,11 +1,14 @@
 """The properties of the physical plans on which behaviour at scale depends."""
 
+import math
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows
+from tickerloom import cluster
 from tickerloom.operators.freshness import price_freshness
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.returns import price_history
@@ -144,3 +147,19 @@ def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monke
     assert "Broadcast" not in plan_of(many)
     assert plan_of(many).index("Join") < plan_of(many).index("WindowGroupLimit")
     assert_same_rows(few, many)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "next_day_forecast",
+    ],
+)
+def test_indicators_and_fits_get_more_tasks_as_prices_grow(
+    large, small_dir, plan_of, monkeypatch, name
+):
+    n_bytes = Path(small_dir, "prices.parquet").stat().st_size
+    monkeypatch.setattr(cluster, "INPUT_BYTES_PER_TASK", 20)
+    plan, tasks = plan_of(QUERIES[name](large, small_dir)), math.ceil(n_bytes / 20)
+    counts = re.findall(r"Exchange hashpartitioning\(ticker.*?, (\d+)\)", plan)
+    assert list(map(int, counts)) == [tasks + 1, tasks]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickerloom.cluster import task_count
+from tickerloom.cluster import task_count, tasks_for_input
 from tickerloom.functions.timeline import BY_TICKER
 from tickerloom.models.folds import Schedule, with_folds
 from tickerloom.models.forest import Forest, ForestModel, fit_forests
@@ -58,15 +58,17 @@ def fold_batches(rows: DataFrame) -> GroupedData:
     The work for a ticker grows with the square of its history. Batches spread a long one over
     several tasks, while its rows are copied only once per batch rather than once per fold. Outside
     its own batch, a row is there for training only and has no ``cut``. A ticker without any fold
-    is left out.
+    is left out. The number of tasks follows the input, which bounds what each of them sorts.
     """
+    # One more than the indicators use, or Spark would take this for a repeat of their shuffle.
+    tasks = max(task_count(rows.sparkSession, waves=4), tasks_for_input(rows) + 1)
     own_batch = F.floor(F.col("cut") / BATCH_ROWS)
     return (
         rows.withColumn("batches", BY_TICKER.overall(F.collect_set(own_batch)))
         .select(*rows.columns, F.explode("batches").alias("batch"))
         .where(F.isnull("cut") | (own_batch <= F.col("batch")))
         .withColumn("cut", F.when(own_batch == F.col("batch"), F.col("cut")))
-        .repartition(task_count(rows.sparkSession, waves=4), "ticker", "batch")
+        .repartition(tasks, "ticker", "batch")
         .groupBy("ticker", "batch")
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.cluster import in_bounded_shares
 from tickerloom.functions.aggregates import correlation, named
 from tickerloom.functions.numeric import all_finite
 from tickerloom.functions.timeline import BY_TICKER
@@ -69,7 +70,8 @@ def is_forecast_row() -> Column:
 
 def indicator_days(prices: DataFrame) -> DataFrame:
     """Every usable bar with its return, features and label."""
-    return with_indicators(prices.select(*BAR_KEY, *indicator_inputs()))
+    inputs = prices.select(*BAR_KEY, *indicator_inputs())
+    return with_indicators(in_bounded_shares(inputs, "ticker"))
 
 
 def technical_indicators(prices: DataFrame) -> DataFrame:
