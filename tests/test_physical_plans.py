@@ -163,3 +163,11 @@ def test_indicators_and_fits_get_more_tasks_as_prices_grow(
     plan, tasks = plan_of(QUERIES[name](large, small_dir)), math.ceil(n_bytes / 20)
     counts = re.findall(r"Exchange hashpartitioning\(ticker.*?, (\d+)\)", plan)
     assert list(map(int, counts)) == [tasks + 1, tasks]
+
+
+@pytest.mark.parametrize("name", ["retrain_interval_sweep"])
+def test_rows_are_repeated_per_fold_only_after_the_last_window(large, small_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](large, small_dir))
+    before_dealing = plan.partition("FlatMapGroupsInArrow")[2].partition("Exchange")[2]
+    assert before_dealing.count("- Sort ") == 1
+    assert before_dealing.rindex("Generate") < before_dealing.index("Window")
