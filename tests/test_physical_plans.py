@@ -165,7 +165,7 @@ def test_indicators_and_fits_get_more_tasks_as_prices_grow(
     assert list(map(int, counts)) == [tasks + 1, tasks]
 
 
-@pytest.mark.parametrize("name", ["retrain_interval_sweep"])
+@pytest.mark.parametrize("name", ["retrain_interval_sweep", "leakage_comparison"])
 def test_rows_are_repeated_per_fold_only_after_the_last_window(large, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](large, small_dir))
     before_dealing = plan.partition("FlatMapGroupsInArrow")[2].partition("Exchange")[2]
