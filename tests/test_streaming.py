@@ -252,3 +252,15 @@ def test_backfilled_days_are_called_once_and_flagged_as_late(spark, landing, fol
     assert column(late, "trade_date") == [row[1] for row in history[239:259] + history[290:295]]
     expected = walk_forward(build_features(table(spark, "prices", history)), schedule=SCHEDULE)
     assert_same_rows(late.select(*CALL), expected.join(late, "trade_date", "semi").select(*CALL))
+
+
+def test_freshness_reads_large_files_in_small_splits(spark, landing, folder):
+    splits = []
+
+    class Observed(LiveFreshness):
+        def save(self, batch, batch_id):
+            splits.append(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+            super().save(batch, batch_id)
+
+    landing.deliver(Observed(spark, folder), download(bars("A", [1]), LAST_DAY, 1))
+    assert set(splits) == {str(8 * 2**20)}

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tickerloom.cluster import INPUT_BYTES_PER_TASK
 from tickerloom.operators.freshness import FreshnessRule, delivered_days
 from tickerloom.operators.run_history import averages_per_run
 from tickerloom.sources.keyed_table import TableSpec
@@ -14,7 +15,11 @@ from tickerloom.streaming.job import LARGE_STATE_SETTINGS, TableJob
 class LiveFreshness(TableJob):
     """Tracks, from a stream of feed rows, how many days each ticker has and how recent they are."""
 
-    settings = LARGE_STATE_SETTINGS
+    # To collect the days of many tickers, Spark sorts all the rows that a task reads.
+    settings = {
+        **LARGE_STATE_SETTINGS,
+        "spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_TASK),
+    }
     spec = TableSpec(
         "delivery_status",
         schema(ticker=STRING, n_rows=BIGINT, latest_date=DATE, last_fetched_at=WALL_CLOCK),
