@@ -16,6 +16,7 @@ from tickerloom.plans import refresh
 from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.common import NOW, TODAY, store_copy
+from tickerloom.sources.buckets import Buckets
 from tickerloom.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -171,3 +172,17 @@ def test_rows_are_repeated_per_fold_only_after_the_last_window(large, small_dir,
     before_dealing = plan.partition("FlatMapGroupsInArrow")[2].partition("Exchange")[2]
     assert before_dealing.count("- Sort ") == 1
     assert before_dealing.rindex("Generate") < before_dealing.index("Window")
+
+
+def test_a_repair_shuffles_the_bars_by_ticker_only_once(large, small_dir, plan_of, monkeypatch):
+    plans, write = [], Buckets.write
+
+    def recording(buckets, rows, *where):
+        plans.append(plan_of(buckets.align(rows)))
+        write(buckets, rows, *where)
+
+    monkeypatch.setattr(Buckets, "write", recording)
+    repaired = plan_of(QUERIES["repair_price_basis"](large, small_dir))
+    (versions,) = plans
+    assert versions.count("Exchange") == 2 and versions.count("FileScan") == 3
+    assert repaired.count("Bucketed: true") == 3

@@ -17,14 +17,16 @@ the store. Each vintage is linked to a newer one by a price ratio, which rests o
 Chaining the links gives the factor to the newest basis.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import staged
+from tickerloom.cluster import INPUT_BYTES_PER_TASK, tasks_for_input
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.numeric import is_positive
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators.returns import daily_returns, usable_bars
+from tickerloom.session import temporary_defaults, temporary_settings
+from tickerloom.sources.buckets import staged_in_buckets
 from tickerloom.sources.feed import DELIVERY_ORDER, dated_deliveries, delivered_bars
 from tickerloom.sources.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
 from tickerloom.sources.versions import newest_per_key
@@ -59,7 +61,7 @@ def repair_price_basis(
     done. ``rests_on`` is the evidence for the link of the bar's own vintage, or "newest". Volumes
     follow splits but not payouts. ``daily_return`` is that of the repaired closes.
     """
-    versions = staged(_versions(prices, feed, downloads), "price-versions")
+    versions = _staged_versions(prices, feed, downloads)
     factors = _follow_links(_links(_evidence(versions), corporate_actions(feed)))
     price_factor, share_factor = F.col("basis.price_factor"), F.col("basis.share_factor")
     volume = F.rint(F.col("volume") * share_factor).try_cast("bigint")
@@ -124,28 +126,44 @@ def _is_near(one: Column, other: Column, tolerance: float = SPLIT_TOLERANCE) ->
     return F.abs(F.try_divide(one, other) - 1) < tolerance
 
 
-def _versions(prices: DataFrame, feed: DataFrame, downloads: DataFrame | None) -> DataFrame:
+def _staged_versions(prices: DataFrame, feed: DataFrame, downloads: DataFrame | None) -> DataFrame:
+    """The :func:`_versions`, bucketed so that they are never shuffled again.
+
+    Splits, partitions and buckets all follow the size of the input, so that no sort has to spill.
+    """
+    spark, partitions = prices.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for_input(prices, feed))
+    with (
+        temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_TASK)}),
+        temporary_settings(spark, {partitions: str(max(tasks, int(spark.conf.get(partitions))))}),
+    ):
+        versions = _versions(prices, feed, downloads, tasks)
+        return staged_in_buckets(versions, "price_versions", "ticker", tasks)
+
+
+def _versions(
+    prices: DataFrame, feed: DataFrame, downloads: DataFrame | None, tasks: int
+) -> DataFrame:
     """One bar per day and vintage, beside the vintage and close of that day's newest bar.
 
     Once repeats within a vintage are gone, the calendar bounds a ticker's rows. They are then
-    shuffled by ticker, which serves every later step.
+    shuffled by ticker, which serves every later step. Download days are sorted in among the bars,
+    since a join would shuffle the store once more.
     """
     fetched = usable_bars(delivered_bars(feed)).withColumn(
         "vintage", _vintage(F.col("fetched_at").cast("date"), "provider")
     )
     fetched = newest_per_key(fetched, (*BAR_KEY, "vintage"), DELIVERY_ORDER)
     stored = usable_bars(prices).select(*BAR_COLUMNS)
-    if downloads is None:
-        stored = stored.withColumn("downloaded_on", F.lit(None).cast("date"))
-    else:
-        stored = stored.join(downloads.select(*BAR_KEY, "downloaded_on"), list(BAR_KEY), "left")
-
-    both = fetched.select(*BAR_COLUMNS, "vintage").unionByName(stored, allowMissingColumns=True)
-    both = _without_upserted_copies(both.repartition("ticker"))
-    is_stored = F.isnull("vintage")
-    rows = both.where(~is_stored).unionByName(_segments(both.where(is_stored)))
-    day = Window.partitionBy(*BAR_KEY)
-    return rows.drop("downloaded_on").withColumns(
+    stored = stored.withColumn("downloaded_on", F.lit(None).cast("date"))
+    rows = fetched.select(*BAR_COLUMNS, "vintage").unionByName(stored, allowMissingColumns=True)
+    if downloads is not None:
+        known = downloads.select(*BAR_KEY, "downloaded_on").dropna()
+        rows = rows.unionByName(known, allowMissingColumns=True)
+
+    bars = _without_upserted_copies(_with_download_days(rows.repartition(tasks, "ticker")))
+    day = _backwards().rangeBetween(Window.currentRow, Window.currentRow)
+    return _segments(bars).withColumns(
         {
             "newest_vintage": F.max("vintage").over(day),
             "newest_close": F.max_by("close_price", "vintage").over(day),
@@ -153,6 +171,21 @@ def _versions(prices: DataFrame, feed: DataFrame, downloads: DataFrame | None) -
     )
 
 
+def _backwards() -> WindowSpec:
+    return BY_TICKER.window.orderBy(F.desc("trade_date"))
+
+
+def _with_download_days(rows: DataFrame) -> DataFrame:
+    """The bars among ``rows``, with their ``download_end`` if fetched, else ``downloaded_on``."""
+    downloaded_on = F.max("downloaded_on").over(Window.partitionBy(*BAR_KEY))
+    download_end = F.max("trade_date").over(Window.partitionBy("ticker", "vintage"))
+    return (
+        rows.withColumn("download_end", download_end)
+        .withColumn("downloaded_on", F.when(F.isnull("vintage"), downloaded_on))
+        .where(F.isnotnull("close_price"))
+    )
+
+
 def _without_upserted_copies(rows: DataFrame) -> DataFrame:
     """Leave out the stored rows that came from a download of the feed, which stands for them.
 
@@ -161,37 +194,43 @@ def _without_upserted_copies(rows: DataFrame) -> DataFrame:
     """
     day, is_stored = F.col("trade_date"), F.isnull("vintage")
     store_end = BY_TICKER.overall(F.max(F.when(is_stored, day)))
-    download_end = F.max(day).over(Window.partitionBy("ticker", "vintage"))
-    merged_close = F.when(~is_stored & (download_end <= store_end), F.col("close_price"))
+    merged_close = F.when(~is_stored & (F.col("download_end") <= store_end), F.col("close_price"))
     merged_closes = F.collect_set("merged_close").over(Window.partitionBy(*BAR_KEY))
     return (
         rows.withColumn("merged_close", merged_close)
         .withColumn("is_copy", is_stored & F.array_contains(merged_closes, F.col("close_price")))
         .where(~F.col("is_copy"))
-        .select(*rows.columns)
+        .drop("download_end", "merged_close", "is_copy")
     )
 
 
-def _segments(stored: DataFrame) -> DataFrame:
+def _segments(bars: DataFrame) -> DataFrame:
     """Give stored rows their vintage: that of their download, or of their run of undated rows.
 
     An undated row between two of one download belongs to it. An undated run is cut at every jump.
+    Fetched rows pass through unchanged. Splitting them off would compute ``bars`` twice.
     """
-    ahead = BY_TICKER.window.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0)
-    known = F.last("downloaded_on", ignorenulls=True)
-    before, after = BY_TICKER.so_far(known), known.over(ahead)
-    close = F.col("close_price")
-    ends_run = (
-        BY_TICKER.following(close).isNull()
-        | BY_TICKER.following("downloaded_on").isNotNull()
-        | _is_jump(_ratio(BY_TICKER.following(close), close))
-    )
+    ahead, beyond = (_backwards().rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+
+    def of_next_stored(value: Column) -> Column:
+        return F.last(F.when(F.isnull("vintage"), value), ignorenulls=True).over(beyond)
+
+    known, close = F.last("downloaded_on", ignorenulls=True), F.col("close_price")
+    next_close = F.col("next_close")
+    ends_run = next_close.isNull() | F.col("next_is_dated") | _is_jump(_ratio(next_close, close))
+    following = {
+        "next_close": of_next_stored(close),
+        "next_is_dated": of_next_stored(F.isnotnull("downloaded_on")),
+    }
     dated = _vintage(F.col("downloaded_on"), "store")
+    undated = _vintage(F.min("run_end").over(ahead), "undated")
+    # The one window that looks back comes first, so that the rows are turned round only once.
     return (
-        stored.withColumn("downloaded_on", F.when(before == after, before))
-        .withColumn("run_end", F.when(ends_run, F.col("trade_date")))
-        .withColumn("vintage", F.coalesce(dated, _vintage(F.min("run_end").over(ahead), "undated")))
-        .drop("run_end")
+        bars.withColumn("before", BY_TICKER.so_far(known))
+        .withColumn("downloaded_on", F.when(F.col("before") == known.over(ahead), F.col("before")))
+        .withColumns(following)
+        .withColumn("run_end", F.when(F.isnull("vintage") & ends_run, F.col("trade_date")))
+        .select(*BAR_COLUMNS, F.coalesce("vintage", dated, undated).alias("vintage"))
     )
 
 

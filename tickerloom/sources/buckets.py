@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tickerloom.cluster import scratch_folder
 from tickerloom.sources.locations import Location
 
 LAYOUT_FILE = "_buckets"
@@ -75,3 +76,11 @@ class Buckets:
         )
         # Spark loses track of the buckets in a union if the columns still carry the table's name.
         return files.spark.table(self.table).toDF(*schema.names)
+
+
+def staged_in_buckets(rows: DataFrame, purpose: str, column: str, count: int) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for readers that all group by ``column``."""
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, purpose))
+    buckets = Buckets.create(folder, purpose, column, count)
+    buckets.write(rows, folder / "rows", [column])
+    return buckets.read(folder / "rows", rows.schema)
