@@ -186,3 +186,10 @@ def test_a_repair_shuffles_the_bars_by_ticker_only_once(large, small_dir, plan_o
     (versions,) = plans
     assert versions.count("Exchange") == 2 and versions.count("FileScan") == 3
     assert repaired.count("Bucketed: true") == 3
+
+
+def test_the_ranked_portfolio_is_the_same_from_many_small_shares(large, small_dir, monkeypatch):
+    from_few = QUERIES["ranked_portfolio_backtest"](large, small_dir)
+    n_bytes = Path(small_dir, "prices.parquet").stat().st_size
+    monkeypatch.setattr(cluster, "INPUT_BYTES_PER_TASK", n_bytes // 40)
+    assert_same_rows(QUERIES["ranked_portfolio_backtest"](large, small_dir), from_few)
