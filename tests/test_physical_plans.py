@@ -154,6 +154,7 @@ def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monke
     "name",
     [
         "next_day_forecast",
+        "walk_forward_calibration",
     ],
 )
 def test_indicators_and_fits_get_more_tasks_as_prices_grow(
