@@ -155,6 +155,7 @@ def test_only_a_few_stale_tickers_are_broadcast(large, small_dir, plan_of, monke
     [
         "next_day_forecast",
         "walk_forward_calibration",
+        "walk_forward_coefficients",
     ],
 )
 def test_indicators_and_fits_get_more_tasks_as_prices_grow(
