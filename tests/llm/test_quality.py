@@ -186,3 +186,18 @@ def test_without_trusted_documents_the_base_rules_decide(spark, texts):
 def test_applying_the_rules_needs_neither_python_nor_a_shuffle(spark, rules, sample_dir, capsys):
     rules.apply(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange|RDD", capsys.readouterr().out)
+
+
+def test_every_trusted_document_counts_however_many_ids_there_are(spark, rules):
+    trusted = spark.range(1_000_000).toDF("doc_id")
+    trusted = trusted.where(f"doc_id >= {len(TEXTS)} OR doc_id < 240 AND doc_id % 3 > 0")
+    assert QualityRules.fit(documents(spark, TEXTS), trusted, buckets=1024) == rules
+
+
+@pytest.mark.parametrize("loss", [0, 0.25])
+def test_the_threshold_is_the_exact_quantile_of_the_held_back_scores(spark, loss):
+    docs = documents(spark, TEXTS[:90] * 3)
+    fitted = QualityRules.fit(docs, docs, buckets=64, loss=loss)
+    held_back = fitted.apply(docs.where("pmod(xxhash64(doc_id), 5) = 0")).collect()
+    scores = [row.log_ratio for row in held_back if not row.base_failed]
+    assert fitted.threshold == np.quantile(scores, loss, method="inverted_cdf")

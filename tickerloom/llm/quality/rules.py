@@ -5,7 +5,8 @@ documents and another the raw corpus (as in Xie et al., "Data Selection for Lang
 Importance Resampling", 2023). A document's score is the log of the ratio of its likelihoods under
 the two, per n-gram, and it is kept if that reaches a threshold. Nothing is drawn at random.
 
-Only bucket counts are shuffled. Applying the rules is a projection, which also works on a stream.
+Fitting shuffles a text at most once, to meet the trusted ids. Applying the rules is a projection,
+which also works on a stream.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.cluster import staged
 from tickerloom.functions.aggregates import named
-from tickerloom.llm.frames import WORD_PATTERN, let, packed, sample_ids, unpacked, words_of
+from tickerloom.llm.frames import WORD_PATTERN, let, packed, unpacked, with_total_before, words_of
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -48,25 +49,26 @@ class QualityRules:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        trusted: DataFrame,
-        buckets: int = 1 << 15,
-        max_trusted: int = 200_000,
-        loss: float = 0.005,
-        seed: int = 42,
+        cls, docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, *, loss: float = 0.005
     ) -> QualityRules:
         """Compare all of ``docs`` with those whose ``doc_id`` is in ``trusted``.
 
-        The raw multinomial counts every document. The trusted one takes a sample of at most
-        ``max_trusted`` ids, which bounds their broadcast. The threshold is the score that all but
-        the share ``loss`` of held-back trusted documents reach. If there are none to set it by,
-        the base rules alone decide.
+        The raw multinomial counts every document, and the trusted one every trusted document that
+        isn't held back. The threshold is the score that all but the share ``loss`` of the
+        held-back ones reach. If there are none to set it by, the base rules alone decide.
         """
+        if not 0 <= loss <= 1:
+            raise ValueError(f"loss must be between 0 and 1, not {loss}")
+        docs = docs.select("doc_id", "text")
+        # A hash join spares the texts a sort.
+        ids = trusted.select("doc_id").dropna().distinct().hint("shuffle_hash")
         held_back = F.pmod(F.xxhash64("doc_id"), CALIBRATION_EVERY) == 0
-        roles = sample_ids(trusted, "doc_id", max_trusted, seed).withColumn("held_back", held_back)
-        roles = F.broadcast(staged(roles, "trusted"))
-        texts = docs.select("doc_id", "text").join(roles, "doc_id", "left")
+        may_count = F.isnotnull("doc_id") & ~held_back
+        texts = (
+            docs.where(may_count)
+            .join(ids.withColumn("is_trusted", F.lit(True)), "doc_id", "left")
+            .unionByName(docs.where(~may_count), allowMissingColumns=True)
+        )
 
         words = F.col("words")
         neighbours = F.inline(F.arrays_zip(words, _following(words))).alias("word", "next")
@@ -74,18 +76,18 @@ class QualityRules:
         ngrams = F.explode(F.array(own, F.when(F.isnotnull("next"), pair)))
         counts = (
             texts.withColumn("words", words_of(F.col("text")))
-            .select("held_back", neighbours)
-            .select("held_back", ngrams.alias("bucket"))
+            .select("is_trusted", neighbours)
+            .select("is_trusted", ngrams.alias("bucket"))
             .dropna(subset="bucket")
             .groupBy("bucket")
-            .agg(F.count("*"), F.count_if(~F.col("held_back")))
+            .agg(F.count("*"), F.count("is_trusted"))
         )
         rules = cls(_log_ratios(counts.collect(), buckets))
 
-        judged = rules.apply(texts.where("held_back"))
-        scores = judged.select(F.when(~F.col("base_failed"), F.col("log_ratio")).alias("score"))
-        lowest = F.expr(f"percentile_disc({loss}) WITHIN GROUP (ORDER BY score)")
-        threshold = scores.agg(lowest).head()[0]
+        score = F.when(~F.col("base_failed"), F.col("log_ratio")).alias("score")
+        judged = rules.apply(docs.where(held_back)).select("doc_id", score)
+        scores = staged(judged.join(ids, "doc_id", "left_semi").select("score"), "scores")
+        threshold = _quantile(scores.dropna(), loss)
         return rules if threshold is None else replace(rules, threshold=threshold)
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -142,6 +144,16 @@ class QualityRules:
         return F.when(F.size(hashes) > 0, total * WEIGHT_UNIT / (2 * F.size(hashes) - 1))
 
 
+def _quantile(scores: DataFrame, share: float) -> float | None:
+    """The lowest ``score`` with ``share`` of all at or below it, or ``None`` if there are none.
+
+    This is ``percentile_disc``, which however would gather all scores in one task.
+    """
+    ranked = with_total_before(scores.groupBy("score").count(), F.col("count"), ["score"])
+    reached = ranked.where(F.col("total_before") + F.col("count") >= share * scores.count())
+    return reached.agg(F.min("score")).head()[0]
+
+
 def _log_ratios(counts: list[tuple[int, int, int]], buckets: int) -> tuple[int, ...]:
     """Each bucket's weight, from rows of bucket, raw count and trusted count."""
     n_raw, n_trusted = (sum(row[side] for row in counts) for side in (1, 2))
