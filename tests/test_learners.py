@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
+from tickerloom.models import forest as forest_module
 from tickerloom.models.forest import Forest, fit_forests
 from tickerloom.models.logistic import Logistic, fit_together, loss_sums, loss_terms
 
@@ -154,3 +155,34 @@ def test_a_small_fit_that_converges_slowly_costs_the_large_one_no_passes():
         expected = brute_force.logistic_weights(features[:size], labels[:size])
         assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-6)
     assert passes[1] <= 5 < passes[0]
+
+
+def test_neighbouring_folds_share_one_search_per_level_and_keep_their_own_trees(monkeypatch):
+    features, labels = sample(660)
+    features[:, 1], features[:, 3] = features[:, 1].round(), 7
+    cuts, searches, search = range(500, 660, 10), [], forest_module._best_splits
+    alone = [Forest().fit(features[:cut], labels[:cut], [cut])[0] for cut in cuts]
+
+    def counted(*arguments):
+        searches.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(forest_module, "_best_splits", counted)
+    np.testing.assert_equal(Forest().fit(features, labels, cuts), alone)
+    assert len(searches) == Forest.max_depth
+
+
+@pytest.mark.parametrize("rows", [7, 8, 200, 260, 5000, 70_000])
+def test_every_leaf_has_the_share_of_rises_of_its_bootstrap_rows(rows):
+    features, labels = sample(rows)
+    features[:, 1] = features[:, 1].round()
+    forest = Forest(num_trees=9)
+    (model,) = forest.fit(features, labels, [rows])
+    for tree, copies in enumerate(forest._draw(6, rows)[1]):
+        node = np.full(rows, tree)
+        for n_nodes in (9, 18, 36):
+            split = node + n_nodes - 9
+            values = features[np.arange(rows), model.split_features[split]]
+            node += n_nodes * (values > model.thresholds[split])
+        for leaf in np.unique(node[copies > 0]):
+            assert model.up_shares[leaf] == np.average(labels, weights=copies * (node == leaf))

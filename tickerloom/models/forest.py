@@ -7,8 +7,9 @@ chosen from histograms of binned features, and all trees growing together, a lev
 Within a level, the nodes of all trees are numbered together. If a level has ``n`` nodes, the
 children of its node ``i`` are the nodes ``i`` (left) and ``i + n`` (right) of the next.
 
-Counting takes most of the time, so it is one matrix product per feature and label: the copies
-that each node holds of each row, times the side of every possible split that the row is on.
+Counting takes most of the time. The rows are therefore laid out once per feature, by label and then
+by value, where the counts left of all splits are running totals. Neighbouring folds share a layout
+and grow as if they were one forest, in which the fold is the fastest part of a tree's number.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,8 +21,21 @@ import numpy as np
 
 BINS = 64
 
-# Two counts below this fit exactly into one single-precision number, which halves the products.
-SMALL_COUNT = 1 << 12
+# The bin of the rows that a fold doesn't train on. It lies on neither side of any split.
+UNSEEN = 255
+
+# More folds at a time share more work, but the earliest has to pass over more unseen rows.
+FOLDS_AT_ONCE = 16
+
+# Offers are counted in portions of about this many bytes, which stay in the CPU's cache.
+PORTION_BYTES = 300_000
+
+# Above zero, but below any gain that counts of rows can give.
+NO_GAIN = np.finfo(np.float32).tiny
+
+# A word holds the copies of eight rows. Multiplied by ones, each byte is the total up to itself.
+WORD = np.dtype("<u8")
+ONE_PER_BYTE = np.uint64(0x0101010101010101)
 
 
 class ForestModel(NamedTuple):
@@ -37,30 +51,35 @@ class ForestModel(NamedTuple):
     def predict(self, features: np.ndarray) -> np.ndarray:
         """For each row, the mean over all trees of its leaf's share of label 1."""
         n_trees = n_nodes = len(self.up_shares) - len(self.thresholds)
-        row, node = np.arange(len(features))[:, None], np.arange(n_trees)
+        values, node = features.ravel(), np.arange(n_trees)
+        row_start = np.arange(0, features.size, features.shape[1])[:, None]
         while n_nodes < len(self.up_shares):
-            split = node + (n_nodes - n_trees)
-            goes_right = features[row, self.split_features[split]] > self.thresholds[split]
+            level = slice(n_nodes - n_trees, None)
+            tested = values.take(row_start + self.split_features[level].take(node))
+            goes_right = tested > self.thresholds[level].take(node)
             node, n_nodes = node + n_nodes * goes_right, 2 * n_nodes
-        return self.up_shares[node].mean(axis=1)
+        return self.up_shares.take(node).mean(axis=1)
 
 
-class _Fold(NamedTuple):
-    """A fold's training rows, of which the first ``n_down`` have label 0 and the others label 1.
+class _Folds(NamedTuple):
+    """Neighbouring folds' rows in one layout per feature: the falls by value, then the rises.
 
-    ``copies``, the bootstrap samples, is by tree and row. ``edges`` is by feature and bin, and
-    ``bins`` by feature and row. ``goes_left`` says by feature and row which splits send it left.
+    ``copies``, the bootstrap samples, is by layout, tree and place; their sums fit ``count_type``.
+    ``bins`` is by layout, fold, the side from which they are counted, feature and place. ``edges``
+    is by fold, feature and bin, and ``ends``, the place of a bin's last row, by layout, fold, label
+    and bin. ``up_shares`` is each fold's share of label 1.
     """
 
-    n_down: int
     copies: np.ndarray
-    edges: np.ndarray
+    count_type: np.dtype
     bins: np.ndarray
-    goes_left: np.ndarray
+    edges: np.ndarray
+    ends: np.ndarray
+    up_shares: np.ndarray
 
 
 class _Level(NamedTuple):
-    """A level's splits and its children's shares of label 1, by node within a tree and by tree."""
+    """A level's splits and its children's shares of label 1, by fold, node in a tree and tree."""
 
     split_features: np.ndarray
     thresholds: np.ndarray
@@ -133,14 +152,16 @@ def fit_forests(
     ends = accumulate((forest.num_trees for forest in deepest_first), initial=0)
     trees_of = {forest: slice(*span) for forest, span in zip(deepest_first, pairwise(ends))}
     models = {forest: [] for forest in forests}
-    folds = _folds(features, labels[: cuts[-1]], copies, cuts)
-    for fold, rows in zip(folds, to_score or [None] * len(cuts)):
-        levels = list(_grow(fold, offers, rows))
+    to_score = to_score or [None] * len(cuts)
+    for start in range(0, len(cuts), FOLDS_AT_ONCE):
+        together = slice(start, start + FOLDS_AT_ONCE)
+        folds = _lay_out(features, labels, copies, np.asarray(cuts[together]))
+        levels = list(_grow(folds, offers, to_score[together]))
         for forest, trees in trees_of.items():
             split_features, thresholds, up_shares = zip(*levels[: forest.max_depth])
             parts = (split_features, thresholds, up_shares[-1:])
-            own = (np.concatenate([level[:, trees] for level in part]).ravel() for part in parts)
-            models[forest].append(ForestModel(*own))
+            own = (np.hstack([level[:, :, trees] for level in part]) for part in parts)
+            models[forest] += map(ForestModel, *(part.reshape(len(part), -1) for part in own))
     return [models[forest] for forest in forests]
 
 
@@ -162,148 +183,213 @@ def _draws_for(
     return kept[key]
 
 
-def _folds(
-    features: np.ndarray, labels: np.ndarray, copies: np.ndarray, cuts: Sequence[int]
-) -> Iterator[_Fold]:
-    """With the falls laid out backwards and then the rises, each fold's rows are one slice."""
-    downs, ups = np.flatnonzero(labels == 0), np.flatnonzero(labels)
-    order = np.concatenate([downs[::-1], ups])
-    values, copies = features.T.take(order, axis=1), copies.take(order, axis=1)
-    sides = np.triu(np.ones((BINS, BINS), np.float32))
-    if copies.sum(axis=1).max() < SMALL_COUNT:
-        sides = sides[:, : BINS // 2] + SMALL_COUNT * sides[:, BINS // 2 :]
-    by_value = np.argsort(values)
-    feature = np.arange(len(values))[:, None]
-    ordered, positions = values[feature, by_value], order[by_value]
-    every_bin = np.tile(np.arange(BINS, dtype=np.uint8), len(values))
-
-    for cut, n_down in zip(cuts, downs.searchsorted(cuts).tolist()):
-        first = len(downs) - n_down
-        known = np.flatnonzero(positions < cut).reshape(-1, cut)
-        edges, sizes = _binned(ordered.take(known))
-        bins = np.empty(known.shape, np.uint8)
-        places = by_value.take(known) + (feature * cut - first)
-        bins.ravel()[places.ravel()] = every_bin.repeat(sizes.ravel())
-        yield _Fold(n_down, copies[:, first : first + cut], edges, bins, sides.take(bins, axis=0))
-
-
-def _binned(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From each feature's sorted values, the upper edges of its bins and their numbers of rows.
-
-    With a weak signal the best splits tend to cut off a few extreme rows, so the bins get narrower
-    towards both ends, down to a single row.
+def _lay_out(
+    features: np.ndarray, labels: np.ndarray, copies: np.ndarray, cuts: np.ndarray
+) -> _Folds:
+    """Sort and bin the rows of the folds with these ``cuts``."""
+    n_rows, n_features = int(cuts[-1]), features.shape[1]
+    values, is_up = features[:n_rows].T, labels[:n_rows] != 0
+    feature, by_value = np.arange(n_features)[:, None], np.argsort(values)
+    edges, n_left = _binned(values[feature, by_value], by_value, cuts)
+    up_left = np.pad(is_up[by_value].cumsum(axis=1), [(0, 0), (1, 0)])[feature, n_left]
+    ends = np.stack([n_left - up_left, np.count_nonzero(~is_up) + up_left]).swapaxes(0, 2)
+
+    # An unseen extra row comes first, for leading empty bins to end on, and fills the last word.
+    layouts = by_value[feature, is_up[by_value].argsort(kind="stable")]
+    filling = [(0, 0), (1, -(n_rows + 1) % WORD.itemsize)]
+    layouts = np.pad(layouts, filling, constant_values=n_rows)
+
+    every_bin = np.tile(np.arange(BINS, dtype=np.uint8), len(cuts) * n_features)
+    in_order = every_bin.repeat(np.diff(n_left, prepend=0).ravel())
+    by_row = np.empty((len(cuts), n_features, n_rows + 1), np.uint8)
+    by_row[:, feature, by_value] = in_order.reshape(-1, n_features, n_rows)
+    for cut, own in zip(cuts, by_row):
+        own[:, cut:] = UNSEEN
+    from_left = _in_layouts(by_row, layouts)
+    # Counted from the right, an unseen row wraps around and is again beyond the last bin.
+    bins = np.stack([from_left, BINS - 1 - from_left], axis=2)
+
+    copies = copies[:, :n_rows]
+    count_type = np.min_scalar_type(copies.sum(axis=1).max())
+    up_shares = is_up.cumsum()[cuts - 1] / cuts
+    return _Folds(_in_layouts(copies, layouts), count_type, bins, edges, ends, up_shares)
+
+
+def _in_layouts(by_row: np.ndarray, layouts: np.ndarray) -> np.ndarray:
+    """An array whose last axis is the row, once per layout and with the rows in their places."""
+    placed = np.moveaxis(by_row, -1, 0).take(layouts, axis=0, mode="clip")
+    return np.ascontiguousarray(np.moveaxis(placed, 1, -1))
+
+
+def _binned(
+    ordered: np.ndarray, positions: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By fold, feature and bin, its upper edge and how many of the sorted values don't exceed it.
+
+    Only the values whose ``positions`` are before a fold's cut decide its edges. With a weak signal
+    the best splits tend to cut off a few extreme rows, so the bins get narrower towards both ends,
+    down to a single row.
     """
-    n_features, n_rows = ordered.shape
-    steps = np.arange(1, BINS)
+    steps, sizes = np.arange(1, BINS), cuts[:, None]
     quantiles = steps**2 / (steps**2 + steps[::-1] ** 2)
-    ranks = steps + np.rint(quantiles * max(n_rows - BINS, 0)).astype(int)
-    above = np.minimum(ranks, n_rows - 1)
-    edges = np.full((n_features, BINS), np.inf)
-    edges[:, :-1] = ordered.take(above - 1, axis=1) / 2 + ordered.take(above, axis=1) / 2
-    n_before = np.zeros((n_features, BINS + 1), int)
-    n_before[:, 1:] = [values.searchsorted(ends, "right") for values, ends in zip(ordered, edges)]
-    return edges, n_before[:, 1:] - n_before[:, :-1]
-
-
-def _grow(fold: _Fold, offers: list[np.ndarray], to_score: np.ndarray | None) -> Iterator[_Level]:
-    """Grow all trees. ``held`` has, for each of the ``nodes`` to split, its copies of each row."""
-    n_trees, n_rows = fold.copies.shape
-    held, nodes = np.ascontiguousarray(fold.copies), np.arange(n_trees)
-    # By node, the rows to score that reach it.
-    reach = None if to_score is None else np.ones((n_trees, len(to_score)), bool)
+    ranks = steps + np.rint(quantiles * np.maximum(sizes - BINS, 0)).astype(int)
+    edges = np.full((len(cuts), len(ordered), BINS), np.inf)
+    for cut, above, own in zip(cuts, np.minimum(ranks, sizes - 1), edges):
+        known = ordered[positions < cut].reshape(-1, cut)
+        own[:, :-1] = known.take(above - 1, axis=1) / 2 + known.take(above, axis=1) / 2
+    by_feature = zip(ordered, edges.swapaxes(0, 1))
+    return edges, np.stack([values.searchsorted(own, "right") for values, own in by_feature], 1)
+
+
+def _grow(
+    folds: _Folds, offers: list[np.ndarray], to_score: Sequence[np.ndarray | None]
+) -> Iterator[_Level]:
+    """Grow all folds' trees.
+
+    Each of the ``nodes`` to split has one step in ``paths`` per split above it. A step is a side
+    and a feature as one number, and how many bins from that side lead towards the node.
+    """
+    n_folds, n_features, _ = folds.edges.shape
+    nodes = np.arange(offers[0][0].size * n_folds)
+    paths = np.empty((2, 0, len(nodes)), np.int32)
+    sides = np.stack([_sides_taken(*fold) for fold in zip(to_score, folds.edges)], axis=1)
+    reach = ~np.zeros(len(nodes), np.uint64)
     for offered, following in pairwise([*offers, None]):
-        n_nodes, n_trees = offered[0].size, offered.shape[2]
-        choices = offered.reshape(-1, n_nodes).take(nodes, axis=1)
-        feature, last_left_bin, (n_child, n_up) = _best_splits(fold, held, choices)
-        threshold = fold.edges.take(feature * BINS + last_left_bin)
+        n_nodes, n_trees = offered[0].size * n_folds, offered.shape[2]
+        within_fold, fold = np.divmod(nodes, n_folds)
+        choices = offered.reshape(len(offered), -1).take(within_fold, axis=1)
+        feature, last_left_bin, (n_child, n_up) = _best_splits(
+            folds, fold, within_fold % n_trees, paths, choices
+        )
+        split = (fold * n_features + feature) * BINS + last_left_bin
         children = np.concatenate([nodes, nodes + n_nodes])
 
         # With very few rows a tree's sample can be empty. It then answers with the overall share.
-        overall = (n_rows - fold.n_down) / n_rows
+        up_shares = np.where(n_child > 0, n_up / np.maximum(n_child, 1), folds.up_shares[fold])
         unreached = np.full(2 * n_nodes, np.nan)
         level = _Level(np.zeros(n_nodes, int), np.full(n_nodes, np.inf), unreached)
-        level.split_features[nodes], level.thresholds[nodes] = feature, threshold
-        level.up_shares[children] = np.where(n_child > 0, n_up / np.maximum(n_child, 1), overall)
-        yield _Level(*(part.reshape(-1, n_trees) for part in level))
+        level.split_features[nodes], level.thresholds[nodes] = feature, folds.edges.take(split)
+        level.up_shares[children] = up_shares.ravel()
+        yield _Level(*(part.reshape(-1, n_trees, n_folds).transpose(2, 0, 1) for part in level))
         if following is None:
             return
 
-        within_tree, tree = np.divmod(children, n_trees)
-        goes_on = tree < following.shape[2]
-        if to_score is not None:
-            right = to_score.T.take(feature, axis=0) > threshold[:, None]
-            reach = np.concatenate([reach & ~right, reach & right])
-            goes_on &= reach.any(axis=1)
-            reach = reach.compress(goes_on, axis=0)
-        held = _moved_down(fold.bins, held, feature, last_left_bin, goes_on)
-        nodes = (within_tree * following.shape[2] + tree)[goes_on]
-
+        n_deeper = following.shape[2] * n_folds
+        within_tree, tree = np.divmod(children, n_trees * n_folds)
+        reach = (reach & sides.reshape(2, -1).take(split, axis=1)).ravel()
+        goes_on = np.flatnonzero((tree < n_deeper) & (reach > 0))
+        left, right = [feature, last_left_bin + 1], [n_features + feature, BINS - 1 - last_left_bin]
+        step = np.hstack([left, right], dtype=paths.dtype)[:, None]
+        paths = np.hstack([np.tile(paths, 2), step]).take(goes_on, axis=2)
+        nodes, reach = (within_tree * n_deeper + tree)[goes_on], reach[goes_on]
 
-def _moved_down(
-    bins: np.ndarray, held: np.ndarray, feature: np.ndarray, last_left: np.ndarray, kept: np.ndarray
-) -> np.ndarray:
-    """The copies of each row in the ``kept`` children, of which the left ones come first."""
-    parent, n_left = np.flatnonzero(kept) % len(held), np.count_nonzero(kept[: len(held)])
-    inside = bins.take(feature[parent], axis=0) > last_left[parent, None].astype(np.uint8)
-    np.logical_not(inside[:n_left], out=inside[:n_left])
-    children = held.take(parent, axis=0)
-    children *= inside.view(np.uint8)
-    return children
 
+def _sides_taken(rows: np.ndarray | None, edges: np.ndarray) -> np.ndarray:
+    """By side, feature and bin, a bit for each of the ``rows`` that this split sends to that side.
 
-def _counts_left(
-    fold: _Fold, held: np.ndarray, offered: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and the rises up to each bin, by bin and column; and the column of each offer."""
-    by_feature = offered.ravel().astype(np.int16).argsort(kind="stable")
-    column = np.empty_like(by_feature)
-    column[by_feature] = np.arange(offered.size)
-    node, width = by_feature % len(held), fold.goes_left.shape[2]
-    products = np.empty((2, offered.size, width), np.float32)
-    ends = np.bincount(offered.ravel()).cumsum().tolist()
-    for goes_left, (start, stop) in zip(fold.goes_left, pairwise([0, *ends])):
-        copies, n_down = held.take(node[start:stop], axis=0).astype(np.float32), fold.n_down
-        np.matmul(copies[:, :n_down], goes_left[:n_down], out=products[0, start:stop])
-        np.matmul(copies[:, n_down:], goes_left[n_down:], out=products[1, start:stop])
-    products[0] += products[1]
-
-    counts = np.empty((2, BINS, offered.size), np.float32)
-    low, high = counts[:, :width], counts[:, width:]
-    low[:] = products.mT
-    if width < BINS:
-        np.floor(np.multiply(low, 1 / SMALL_COUNT, out=high), out=high)
-        low -= high * SMALL_COUNT
-    return counts, column.reshape(offered.shape)
+    More than 64 rows share bits, which at worst has a node split that none of them reaches.
+    """
+    if rows is None:
+        return np.ones((2, *edges.shape), np.uint64)
+    bits = 1 << np.arange(len(rows), dtype=np.uint64)[:, None, None] % 64
+    goes_right = rows[:, :, None] > edges
+    return np.bitwise_or.reduce(np.array([~goes_right, goes_right]) * bits, axis=1)
 
 
 def _best_splits(
-    fold: _Fold, held: np.ndarray, offered: np.ndarray
+    folds: _Folds, fold: np.ndarray, tree: np.ndarray, paths: np.ndarray, offered: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's split with the greatest Gini gain. Ties go to the first bin, then offer.
 
-    Returns the feature, the last bin that goes left, and the children's rows and rises.
+    Returns the feature, the last bin that goes left, and the rows and rises by side and node.
+    """
+    (n_folds, n_features, _), n_nodes = folds.edges.shape, len(fold)
+    # The offers of one feature in one fold share their layout and bins, and are counted together.
+    groups = (offered * n_folds + fold).ravel()
+    in_order = groups.astype(np.min_scalar_type(n_folds * n_features)).argsort(kind="stable")
+    node, layout = np.tile(np.arange(n_nodes), len(offered))[in_order], offered.take(in_order)
+    starts = np.r_[0, np.bincount(groups).cumsum()]
+    if not paths.shape[1]:
+        # A root gets a step that takes all bins, and so leaves out just the unseen rows.
+        paths = np.broadcast_to([[[0]], [[BINS]]], (2, 1, n_nodes))
+    tested, n_bins = paths.take(node, axis=2)
+    tested, n_bins = groups[in_order] * 2 * n_features + tested, n_bins.astype(np.uint8)[:, :, None]
+    sample = layout * folds.copies.shape[1] + tree[node]
+
+    n_places = folds.copies.shape[2]
+    samples, bins = folds.copies.reshape(-1, n_places), folds.bins.reshape(-1, n_places)
+    ends = folds.ends.reshape(-1, 2 * BINS)
+    _, firsts = np.unique(starts[:-1] * n_places // PORTION_BYTES, return_index=True)
+    found, starts = [], starts.tolist()
+    for first, last in pairwise([*firsts.tolist(), len(starts) - 1]):
+        bounds = starts[first : last + 1]
+        own = slice(bounds[0], bounds[-1])
+        held = samples.take(sample[own], axis=0)
+        for step in range(len(tested)):
+            held *= (bins.take(tested[step, own], axis=0) < n_bins[step, own]).view(np.uint8)
+        found.append(_best_bins(_counts_left(held, bounds, ends[first:last], folds.count_type)))
+
+    column = np.empty_like(in_order)
+    column[in_order] = np.arange(offered.size)
+    gain, last_left_bin, left, whole = (np.hstack(part) for part in zip(*found))
+    gain, last_left_bin = (part[column].reshape(offered.shape) for part in (gain, last_left_bin))
+    offer = np.where(gain == gain.max(axis=0), last_left_bin, BINS).argmin(axis=0)
+    chosen = offer * n_nodes + np.arange(n_nodes)
+    left, whole = (part.take(column[chosen], axis=1) for part in (left, whole))
+    sizes = np.stack([left, whole - left], axis=1, dtype=float)
+    return offered.take(chosen), last_left_bin.take(chosen), sizes
+
+
+def _counts_left(
+    held: np.ndarray, bounds: list[int], ends: np.ndarray, count_type: np.dtype
+) -> np.ndarray:
+    """The rows and the rises up to each bin, by bin and offer.
+
+    ``held``, which is used up, has each offer's copies of each row in its feature's layout. The
+    offers between two neighbouring ``bounds`` have the same feature and fold, and so the same ends.
+    """
+    n_offers, size = len(held), WORD.itemsize
+    words, by_place = held.view(WORD), held.T
+    words *= ONE_PER_BYTE
+    before = np.zeros((words.shape[1], n_offers + -n_offers % size), count_type)
+    before[1:, :n_offers] = by_place[size - 1 : -1 : size]
+    # No total outgrows its type, so those of several offers can be added up as one word.
+    before = np.add.accumulate(before.view(np.uint64)).view(count_type)
+
+    whole_words, last_word = [], []
+    for places, word, (start, stop) in zip(ends, ends // size, pairwise(bounds)):
+        own = slice(start - bounds[0], stop - bounds[0])
+        whole_words.append(before[:, own].take(word, axis=0))
+        last_word.append(by_place[places, own])
+    counts = np.concatenate(whole_words, axis=1)
+    counts += np.concatenate(last_word, axis=1, out=np.empty_like(counts))
+    counts = counts.reshape(2, BINS, n_offers)
+    n_left, up_left = counts[0], counts[1]
+    # The rises lie behind all falls.
+    up_left -= n_left[-1]
+    n_left += up_left
+    return counts
+
+
+def _best_bins(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each offer's best gain and its first bin; the rows and rises up to there; and all of them.
+
+    Without any gain it is the last bin, which passes all rows to the left.
     """
-    counts, column = _counts_left(fold, held, offered)
-    (n_left, up_left), (n_rows, n_up) = counts, counts[:, -1]
+    n_offers, whole = counts.shape[2], counts[:, -1].astype(np.float32)
+    n_left, gain = counts[0].astype(np.float32), counts[1].astype(np.float32)
     # For two classes this is the fall in Gini impurity, up to a factor that a node's splits share.
-    gain, spread = up_left * n_rows, n_left * n_up
+    spread = n_left * whole[1]
+    gain *= whole[0]
     gain -= spread
     np.square(gain, out=gain)
-    np.subtract(n_rows, n_left, out=spread)
+    np.subtract(whole[0], n_left, out=spread)
     spread *= n_left
     # A split with an empty side gives 0 / 0, which fmax passes over.
     with np.errstate(invalid="ignore"):
         gain /= spread
-    best = np.fmax.reduce(gain, initial=0)
-    countdown = np.arange(BINS, 0, -1, dtype=np.uint8)[:, None]
-    earliness = ((gain == best).view(np.uint8) * countdown).max(axis=0)
-
-    best, earliness = best.take(column), earliness.take(column)
-    greatest = best.max(axis=0)
-    earliness *= (best == greatest) & (greatest > 0)
-    chosen = earliness.argmax(axis=0) * len(held) + np.arange(len(held))
-    last_left_bin = BINS - np.maximum(earliness.take(chosen), 1).astype(int)
-    column = column.take(chosen)
-    left = counts.reshape(2, -1).take(last_left_bin * len(n_rows) + column, axis=1)
-    right = counts[:, -1].take(column, axis=1) - left
-    return offered.take(chosen), last_left_bin, np.concatenate([left, right], axis=1, dtype=float)
+    best = np.fmax.reduce(gain, initial=NO_GAIN)
+    attained = (gain == best).ravel().nonzero()[0]
+    first = np.arange(gain.size - n_offers, gain.size)
+    np.minimum.at(first, attained % n_offers, attained)
+    return best, first // n_offers, counts.reshape(2, gain.size).take(first, axis=1), whole
