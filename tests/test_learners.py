@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tickerloom.models import forest as forest_module
-from tickerloom.models.forest import Forest, fit_forests
+from tickerloom.models.forest import Forest, fit_forests, predict_blocks
 from tickerloom.models.logistic import Logistic, fit_together, loss_sums, loss_terms
 
 both_learners = pytest.mark.parametrize("learner", [Logistic(), Forest()], ids=["lr", "rf"])
@@ -186,3 +186,11 @@ def test_every_leaf_has_the_share_of_rises_of_its_bootstrap_rows(rows):
             node += n_nodes * (values > model.thresholds[split])
         for leaf in np.unique(node[copies > 0]):
             assert model.up_shares[leaf] == np.average(labels, weights=copies * (node == leaf))
+
+
+def test_blocks_scored_in_one_descent_get_the_answers_of_their_own_folds():
+    features, labels = sample(330)
+    cuts, forest = [300, 301, 311, 330], Forest(num_trees=20, max_depth=4)
+    models, blocks = forest.fit(features, labels, cuts), np.split(features, cuts)[1:]
+    singly = np.concatenate([model.predict(block) for model, block in zip(models, blocks)])
+    np.testing.assert_array_equal(predict_blocks(models, blocks), singly)

@@ -50,15 +50,22 @@ class ForestModel(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """For each row, the mean over all trees of its leaf's share of label 1."""
-        n_trees = n_nodes = len(self.up_shares) - len(self.thresholds)
-        values, node = features.ravel(), np.arange(n_trees)
-        row_start = np.arange(0, features.size, features.shape[1])[:, None]
-        while n_nodes < len(self.up_shares):
-            level = slice(n_nodes - n_trees, None)
-            tested = values.take(row_start + self.split_features[level].take(node))
-            goes_right = tested > self.thresholds[level].take(node)
-            node, n_nodes = node + n_nodes * goes_right, 2 * n_nodes
-        return self.up_shares.take(node).mean(axis=1)
+        return predict_blocks([self], [features])
+
+
+def predict_blocks(models: Sequence[ForestModel], blocks: Sequence[np.ndarray]) -> np.ndarray:
+    """What each of one learner's models predicts for its own block of rows, all in one descent."""
+    split_features, thresholds, up_shares = map(np.concatenate, zip(*models))
+    n_splits, n_leaves = len(models[0].thresholds), len(models[0].up_shares)
+    n_trees = n_nodes = n_leaves - n_splits
+    features, node = np.concatenate(blocks), np.arange(n_trees)
+    row_start = np.arange(0, features.size, features.shape[1])[:, None]
+    model = np.arange(len(models)).repeat([len(block) for block in blocks])[:, None]
+    while n_nodes < n_leaves:
+        split = node + (model * n_splits + n_nodes - n_trees)
+        goes_right = features.take(row_start + split_features.take(split)) > thresholds.take(split)
+        node, n_nodes = node + n_nodes * goes_right, 2 * n_nodes
+    return up_shares.take(node + model * n_leaves).mean(axis=1)
 
 
 class _Folds(NamedTuple):

@@ -15,7 +15,7 @@ from tickerloom.cluster import task_count, tasks_for_input
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.timeline import BY_TICKER
 from tickerloom.models.folds import Schedule, with_folds
-from tickerloom.models.forest import Forest, ForestModel, fit_forests
+from tickerloom.models.forest import Forest, ForestModel, fit_forests, predict_blocks
 from tickerloom.models.logistic import Logistic, LogisticModel
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row, is_forecast_row
 from tickerloom.sources.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
@@ -143,8 +143,7 @@ def _score_batch(rows: pa.Table, learners: Learners) -> pa.Table:
 
     result = {name: scored[name] for name in rows.column_names if name not in (*FEATURES, "batch")}
     for name in learners:
-        probabilities = [fold[name].predict(block) for fold, block in zip(folds, blocks)]
-        result[f"{name}_probability"] = np.concatenate(probabilities)
+        result[f"{name}_probability"] = _predict([fold[name] for fold in folds], blocks)
     for name in _logistic(learners):
         result[f"{name}_converged"] = np.repeat([fold[name].converged for fold in folds], sizes)
     if remembers:
@@ -155,6 +154,12 @@ def _score_batch(rows: pa.Table, learners: Learners) -> pa.Table:
     return pa.table(result)
 
 
+def _predict(models: Sequence[Model], blocks: Sequence[np.ndarray]) -> np.ndarray:
+    if isinstance(models[0], ForestModel):
+        return predict_blocks(models, blocks)
+    return np.concatenate([model.predict(block) for model, block in zip(models, blocks)])
+
+
 def _fit_folds(
     history: pa.Table,
     saved: dict[int, str | None],
