@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, whatever the order of arrival and despite restarts."""
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -32,9 +33,11 @@ from tickerloom.operators.freshness import price_freshness
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.run_history import averages_per_run
 from tickerloom.queries.prices import upsert_prices
+from tickerloom.session import temporary_settings
 from tickerloom.sources.export_files import stream_export_text
 from tickerloom.sources.feed import provider_bars, rejected_deliveries
 from tickerloom.sources.tables import read_table, stream_files
+from tickerloom.streaming import retraining
 from tickerloom.streaming.figures import LiveCrossover, LiveDirection, LiveMetrics
 from tickerloom.streaming.loading import FileIngest, PriceUpserts
 from tickerloom.streaming.retraining import LiveWalkForward
@@ -254,6 +257,25 @@ def test_backfilled_days_are_called_once_and_flagged_as_late(spark, landing, fol
     assert_same_rows(late.select(*CALL), expected.join(late, "trade_date", "semi").select(*CALL))
 
 
+def test_feature_rows_are_neither_shuffled_nor_sorted_until_they_are_dealt_out(
+    spark, landing, folder, monkeypatch, capsys
+):
+    history, cached = bars("A", random_walk(260, 2)), retraining.cached
+    job = LiveWalkForward(spark, folder, SCHEDULE)
+    landing.deliver(job, download(history[:243], LAST_DAY, 0))
+
+    def explained(rows):
+        rows.explain()
+        return cached(rows)
+
+    monkeypatch.setattr(retraining, "cached", explained)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        landing.deliver(job, download(history[243:], LAST_DAY, 1000))
+    after_indicators = capsys.readouterr().out.partition("sum(close_price")[0]
+    assert re.findall(r"- (Sort|Exchange) ", after_indicators) == ["Sort", "Exchange"]
+    assert column(job.table.read(), "trade_date") == [row[1] for row in history[239:]]
+
+
 def test_freshness_reads_large_files_in_small_splits(spark, landing, folder):
     splits = []
 

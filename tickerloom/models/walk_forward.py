@@ -69,6 +69,15 @@ def in_variants(rows: DataFrame, variants: Sequence[Mapping[str, Column]]) -> Da
     return rows.withColumn(BATCHES, batches).select(*own, BATCHES, F.inline_outer(each))
 
 
+def with_batches(rows: DataFrame) -> DataFrame:
+    """Add the windows that :func:`score_folds` needs for saving models, while rows are in order.
+
+    After the join that brings the ``SAVED_MODELS``, they would have to be sorted again.
+    """
+    is_newest = BY_TICKER.following("position").isNull()
+    return rows.withColumns({BATCHES: _batches(F.col("cut")), "is_newest": is_newest})
+
+
 def _batches(*cuts: Column) -> Column:
     sets = [BY_TICKER.overall(F.collect_set(F.floor(cut / BATCH_ROWS))) for cut in cuts]
     return reduce(F.array_union, sets)
@@ -108,11 +117,12 @@ def score_folds(rows: DataFrame, learners: Learners) -> DataFrame:
     If ``rows`` has the column ``SAVED_MODELS``, a fold that holds models there isn't fitted again.
     In the result it holds the models of a ticker's newest row, if they are newly fitted.
     """
-    kept = [StructField(x.name, x.dataType) for x in rows.drop(*FEATURES, BATCHES).schema]
+    passed_on = rows.drop(*FEATURES, BATCHES, "is_newest")
+    kept = [StructField(x.name, x.dataType) for x in passed_on.schema]
     added = [StructField(f"{name}_probability", DOUBLE) for name in learners]
     added += [StructField(f"{name}_converged", BOOLEAN) for name in _logistic(learners)]
-    if SAVED_MODELS in rows.columns:
-        rows = rows.withColumn("is_newest", BY_TICKER.following("position").isNull())
+    if SAVED_MODELS in rows.columns and "is_newest" not in rows.columns:
+        rows = with_batches(rows)
     return (
         fold_batches(rows)
         .applyInArrow(lambda batch: _score_batch(batch, learners), StructType(kept + added))
