@@ -20,12 +20,12 @@ from tests.support import (
 from tickerloom.models.walk_forward import walk_forward
 from tickerloom.operators.benchmark import MissingBenchmarkError, compare_to_benchmark
 from tickerloom.operators.crossover import crossover_summary
-from tickerloom.operators.features import build_features
+from tickerloom.operators.features import FEATURES, build_features
 from tickerloom.operators.freshness import FreshnessRule
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.signals import follow_signals, summarize_signals
 from tickerloom.operators.strategies import common_days, common_window_results
-from tickerloom.plans import refresh, snapshots
+from tickerloom.plans import analysis, refresh, snapshots
 from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries import prices, runs
 from tickerloom.sources.schemas import BAR_COLUMNS
@@ -237,3 +237,18 @@ def test_model_evaluation_sums_up_the_daily_backtest(spark, odd_dir):
     )
     assert expected.count() == 2
     assert_same_rows(runs.model_evaluation_run(spark, odd_dir), expected)
+
+
+def test_a_run_with_aligned_starts_sends_no_crossover_through_the_fits(
+    spark, tmp_path, monkeypatch
+):
+    sent = []
+
+    def recording(rows, **settings):
+        sent.extend(rows.columns)
+        return walk_forward(rows, **settings)
+
+    monkeypatch.setattr(analysis, "walk_forward", recording)
+    run = Workplace(spark, tmp_path).run(use_models=True, stop_after="prices")
+    assert rows_of(run.models.select("ticker", "model_days")) == [("FRESH", 19)]
+    assert sent == ["ticker", "trade_date", *FEATURES, "label", "daily_return"]

@@ -60,23 +60,22 @@ def strategy_summary(prices: DataFrame, calls: DataFrame | None = None) -> DataF
     return with_drawdown(days).groupBy("ticker").agg(*named(**metric_columns(), **rule, **models))
 
 
-def summarize_trained(scored: DataFrame) -> DataFrame:
+def summarize_trained(scored: DataFrame, align: str = "common") -> DataFrame:
     """Per ticker, the models' figures from its first scored bar, and all on ``common`` days.
 
     ``scored`` has the columns of ``crossover.with_crossover`` as well as both signals. The common
-    days are the scored bars but the first, and ``common`` is null if there are none.
+    days are the scored bars but the first, and ``common`` is null if there are none. With
+    ``align="start"`` it is left out, and the columns of the crossover aren't needed.
     """
     shared = F.isnotnull("lr_held")
     means = {f"{model}_exposure": f"{model}_signal" for model in MODELS} | {"base_rate": "label"}
     from_start = model_columns() | {"model_days": F.count_if(shared)}
-    common = from_start | crossover.summary_columns(shared)
-    common |= {name: F.avg(F.when(shared, F.col(column))) for name, column in means.items()}
-    figures = named(
-        **from_start,
-        start_date=F.min("trade_date"),
-        common=F.when(F.count_if(shared) > 0, F.struct(*named(**common))),
-    )
-    return with_model_returns(scored).groupBy("ticker").agg(*figures)
+    figures = from_start | {"start_date": F.min("trade_date")}
+    if align == "common":
+        common = from_start | crossover.summary_columns(shared)
+        common |= {name: F.avg(F.when(shared, F.col(column))) for name, column in means.items()}
+        figures["common"] = F.when(F.count_if(shared) > 0, F.struct(*named(**common)))
+    return with_model_returns(scored).groupBy("ticker").agg(*named(**figures))
 
 
 def aligned_figures(bars: DataFrame, trained: DataFrame, align: str) -> DataFrame:

@@ -263,10 +263,11 @@ class AnalysisRun:
     def _evaluate_models(self) -> DataFrame:
         if self.schedule is None:
             raise ValueError("this run was started without models")
-        rows = with_crossover(with_indicators(self.bars)).where(is_feature_row())
-        returns = ("daily_return", "strategy_return")
-        rows = rows.select(*BAR_KEY, *FEATURES, "label", "signal", *returns)
-        return strategies.summarize_trained(walk_forward(rows, schedule=self.schedule))
+        days, carried = with_indicators(self.bars), ["daily_return"]
+        if self.align == "common":
+            days, carried = with_crossover(days), [*carried, "signal", "strategy_return"]
+        rows = days.where(is_feature_row()).select(*BAR_KEY, *FEATURES, "label", *carried)
+        return strategies.summarize_trained(walk_forward(rows, schedule=self.schedule), self.align)
 
     def _summarise(self) -> DataFrame:
         figures = self.metrics
