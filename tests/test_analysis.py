@@ -24,7 +24,7 @@ from tickerloom.operators.features import FEATURES, build_features
 from tickerloom.operators.freshness import FreshnessRule
 from tickerloom.operators.metrics import performance_metrics
 from tickerloom.operators.signals import follow_signals, summarize_signals
-from tickerloom.operators.strategies import common_days, common_window_results
+from tickerloom.operators.strategies import aligned_figures, common_days, common_window_results
 from tickerloom.plans import analysis, refresh, snapshots
 from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries import prices, runs
@@ -252,3 +252,15 @@ def test_a_run_with_aligned_starts_sends_no_crossover_through_the_fits(
     run = Workplace(spark, tmp_path).run(use_models=True, stop_after="prices")
     assert rows_of(run.models.select("ticker", "model_days")) == [("FRESH", 19)]
     assert sent == ["ticker", "trade_date", *FEATURES, "label", "daily_return"]
+
+
+def test_a_ticker_with_common_days_is_not_backtested_a_second_time(spark, tmp_path):
+    run = Workplace(spark, tmp_path).run(use_models=True, align="common", stop_after="prices")
+    refusal = F.when(F.col("ticker") == "FRESH", F.raise_error("backtested again"))
+    guarded = run.bars.withColumn("mean_close_50", refusal.otherwise(F.col("mean_close_50")))
+    figures = by_key(aligned_figures(guarded, run.models, "common"), "ticker")
+    days = {ticker: row.model_days for ticker, row in figures.items()}
+    assert days == {"FRESH": 19, "STALE": None, "MARKET": None}
+    assert figures["FRESH"].n_days == 19
+    alone = by_key(crossover_summary(run.bars), "ticker")["STALE"].asDict()
+    assert {name: figures["STALE"][name] for name in alone} == alone

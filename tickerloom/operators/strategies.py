@@ -88,16 +88,10 @@ def aligned_figures(bars: DataFrame, trained: DataFrame, align: str) -> DataFram
     if align == "start":
         models = trained.select("ticker", *model_figures)
         return crossover.crossover_summary(bars, trained).join(models, "ticker", "left")
-    common = F.col("common")
-    rule = {
-        name: F.when(common.isNull(), F.col(name)).otherwise(common[name])
-        for name in crossover.summary_columns()
-    }
-    return (
-        crossover.crossover_summary(bars)
-        .join(trained.select("ticker", common), "ticker", "left")
-        .select("ticker", *named(**rule, **{name: common[name] for name in model_figures}))
-    )
+    modelled = trained.where(F.isnotnull("common")).select("ticker", "common.*")
+    others = crossover.crossover_summary(bars.join(modelled, "ticker", "left_anti"))
+    figures = modelled.select("ticker", *crossover.summary_columns(), *model_figures)
+    return figures.unionByName(others.drop("beats_buy_hold"), allowMissingColumns=True)
 
 
 def strategy_results(summary: DataFrame) -> DataFrame:
