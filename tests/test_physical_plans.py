@@ -7,15 +7,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bars, random_walk, write_tables
 from tickerloom import cluster
 from tickerloom.operators.freshness import price_freshness
 from tickerloom.operators.metrics import performance_metrics
+from tickerloom.operators.ranked_portfolio import ranked_portfolio
 from tickerloom.operators.returns import price_history
 from tickerloom.plans import refresh
 from tickerloom.plans.analysis import run_analysis
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.common import NOW, TODAY, store_copy
+from tickerloom.session import temporary_settings
 from tickerloom.sources.buckets import Buckets
 from tickerloom.sources.tables import read_table
 
@@ -196,3 +198,28 @@ def test_the_ranked_portfolio_is_the_same_from_many_small_shares(large, small_di
     n_bytes = Path(small_dir, "prices.parquet").stat().st_size
     monkeypatch.setattr(cluster, "INPUT_BYTES_PER_TASK", n_bytes // 40)
     assert_same_rows(QUERIES["ranked_portfolio_backtest"](large, small_dir), from_few)
+
+
+@pytest.fixture
+def one_ticker_dir(tmp_path):
+    return write_tables(tmp_path, prices=bars("A", random_walk(720, 1)))
+
+
+def test_shares_are_not_left_to_be_merged_when_many_partitions_are_configured(
+    large, one_ticker_dir, plan_of, monkeypatch
+):
+    tasks = 3 * large.sparkContext.defaultParallelism
+    monkeypatch.setattr(cluster, "tasks_for_input", lambda rows: tasks)
+    with temporary_settings(large, {"spark.sql.shuffle.partitions": str(10 * tasks)}):
+        plan = plan_of(QUERIES["build_features"](large, one_ticker_dir))
+    assert re.findall(r"Exchange .* (\d+)\), (\w+)", plan) == [(str(tasks), "REPARTITION_BY_NUM")]
+
+
+def test_candidates_and_holdings_are_sorted_in_bounded_shares(
+    large, one_ticker_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(cluster, "tasks_for_input", lambda rows: 77)
+    prices = read_table(large, one_ticker_dir, "prices")
+    forecasts = prices.selectExpr("*", "volume / 2000 AS chance", "0.01D AS gain")
+    plan = re.sub(r"#\d+L?", "", plan_of(ranked_portfolio(forecasts, "chance")))
+    assert re.findall(r"hashpartitioning\((.*), 77\), REP", plan) == ["ticker", "trade_date, band"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.cluster import staged
+from tickerloom.cluster import in_bounded_shares, staged
 from tickerloom.functions.aggregates import named
 from tickerloom.functions.timeline import BY_TICKER, Timeline
 from tickerloom.operators.features import FEATURES, indicator_days, is_feature_row
@@ -49,10 +49,14 @@ def ranked_portfolio(
     n_better = F.sum("n_rows").over(best_first) - F.col("n_rows")
     reached = bands.withColumn("n_better", n_better).join(days, "trade_date")
     in_band = Window.partitionBy("trade_date", "band").orderBy(F.desc(probability), "ticker")
-    held = (
-        candidates.join(reached.where("n_better < n_held"), ["trade_date", "band"])
+    holdings = (
+        in_bounded_shares(candidates, "trade_date", "band")
+        .join(reached.where("n_better < n_held"), ["trade_date", "band"])
         .withColumn("place", F.col("n_better") + F.row_number().over(in_band))
         .where("place <= n_held")
+    )
+    held = (
+        in_bounded_shares(holdings, "ticker")
         .withColumn("stays", BY_TICKER.previous("day") == F.col("day") - 1)
         .groupBy("trade_date")
         .agg(*named(gross_return=F.avg("gain"), n_staying=F.count_if("stays")))
