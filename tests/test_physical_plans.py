@@ -39,6 +39,10 @@ WITH_JOINS = """
     watchlist_portfolio_metrics watchlist_correlations near_twin_search
 """.split()
 
+FITS_WITHOUT_RETURNS = """
+    walk_forward_calibration
+""".split()
+
 
 @pytest.fixture(scope="module")
 def large(spark):
@@ -223,3 +227,9 @@ def test_candidates_and_holdings_are_sorted_in_bounded_shares(
     forecasts = prices.selectExpr("*", "volume / 2000 AS chance", "0.01D AS gain")
     plan = re.sub(r"#\d+L?", "", plan_of(ranked_portfolio(forecasts, "chance")))
     assert re.findall(r"hashpartitioning\((.*), 77\), REP", plan) == ["ticker", "trade_date, band"]
+
+
+@pytest.mark.parametrize("name", FITS_WITHOUT_RETURNS)
+def test_returns_are_not_sorted_for_fits_that_ignore_them(large, one_ticker_dir, plan_of, name):
+    (fit,) = re.findall("FlatMapGroupsInArrow.*", plan_of(QUERIES[name](large, one_ticker_dir)))
+    assert "volume_change" in fit and "daily_return" not in fit
