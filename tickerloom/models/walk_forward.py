@@ -232,7 +232,8 @@ def fold_coefficients(
     They are null for a fold that saw only one class.
     """
     weights = dict.fromkeys(("intercept", *FEATURES), DOUBLE)
-    return fold_batches(with_folds(features, schedule)).applyInArrow(
+    rows = with_folds(features.select(*BAR_KEY, *FEATURES, "label"), schedule)
+    return fold_batches(rows).applyInArrow(
         lambda batch: _describe_batch(batch, learner),
         schema(ticker=STRING, cut=INT, train_end=DATE, **weights, converged=BOOLEAN),
     )
