@@ -262,5 +262,6 @@ def test_a_ticker_with_common_days_is_not_backtested_a_second_time(spark, tmp_pa
     days = {ticker: row.model_days for ticker, row in figures.items()}
     assert days == {"FRESH": 19, "STALE": None, "MARKET": None}
     assert figures["FRESH"].n_days == 19
-    alone = by_key(crossover_summary(run.bars), "ticker")["STALE"].asDict()
+    assert "beats_buy_hold" not in figures["STALE"]
+    alone = by_key(crossover_summary(run.bars).drop("beats_buy_hold"), "ticker")["STALE"].asDict()
     assert {name: figures["STALE"][name] for name in alone} == alone
