@@ -40,7 +40,7 @@ WITH_JOINS = """
 """.split()
 
 FITS_WITHOUT_RETURNS = """
-    walk_forward_calibration walk_forward_coefficients
+    walk_forward_calibration walk_forward_coefficients walk_forward_logistic walk_forward_forest
 """.split()
 
 
